@@ -19,7 +19,7 @@ def scored(results: DataFrame, *required: str) -> DataFrame:
     return kept.withColumns(
         {
             "rank": parse_int(F.col("driver_Race_Final_Position")),
-            "points": F.coalesce(F.col("driver_Race_Points").cast("double"), F.lit(0.0)),
+            "points": F.coalesce("driver_Race_Points", F.lit(0).cast("float")).cast("double"),
         }
     )
 

@@ -23,6 +23,10 @@ PROBLEMS = {
 }
 
 
+class MissingSetting(ValueError):
+    """A folder that every run needs is not configured."""
+
+
 class InvalidRequest(ValueError):
     """A run was refused before anything was written. ``problem`` is a key of ``PROBLEMS``."""
 
@@ -61,7 +65,7 @@ class RunConfig:
         def required(name: str) -> str:
             if value := optional(name):
                 return value
-            raise ValueError(f"the setting {SETTING_PREFIX}{name} is required")
+            raise MissingSetting(f"the setting {SETTING_PREFIX}{name} is required")
 
         def switch(name: str) -> bool:
             return str(optional(name)).lower() == "true"

@@ -23,10 +23,13 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# No web server, and no call into the JVM to record the source line of every column expression.
+_STARTUP_SETTINGS = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings, except where ``settings`` or spark-submit set their own."""
-    chosen = {"spark.ui.enabled": "false", **(settings or {})}
+    chosen = {**_STARTUP_SETTINGS, **(settings or {})}
     spark = SparkSession.builder.appName("race_lake").config(map=chosen).getOrCreate()
     submitted = spark.sparkContext.getConf()
     for key, value in RECOMMENDED_SETTINGS.items():
