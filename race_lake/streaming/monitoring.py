@@ -103,8 +103,11 @@ def follow_request_fulfilment(
     request_hour, load_hour = (
         F.floor(F.unix_seconds(instant) / _FULFILMENT_SECONDS) for instant in ("requested_at", "load_date_time")
     )
+    # Each side ends in a projection. Its nullability, which the saved state must keep, then does not
+    # depend on whether the optimiser drops the filters of a batch that is empty on that side.
     matches = (
-        asked.withColumn("hour", F.explode(F.array(request_hour, request_hour + 1)))
+        asked.withColumn("hour", F.explode(F.lit([0, 1])))
+        .withColumn("hour", request_hour + F.col("hour"))
         .join(loaded.withColumn("hour", load_hour), [*race, "hour"])
         .where(f"load_date_time BETWEEN requested_at AND requested_at + INTERVAL {_FULFILMENT_SECONDS} SECONDS")
         .selectExpr(

@@ -101,6 +101,15 @@ def test_a_very_late_payload_answers_its_request_unless_the_delay_is_bounded(del
     assert deliver(fulfilment, raw_row(7, "2024-01-01T11:30", {})) == [(0, *answer), (1, 8, 1)]
 
 
+def test_requests_and_payloads_may_arrive_in_turns(spark, messy, tmp_path):
+    data_dir = write_tables(tmp_path / "data")
+    for half in (0, 1):
+        for table in ("run_requests", "raw_race"):
+            add_rows(data_dir, table, messy[table][half::2])
+            matched = jobs.stream_request_fulfilment(spark, data_dir, str(tmp_path / "warehouse"))
+            assert_same_rows(matched, run_sql(data_dir, definition("stream_request_fulfilment")))
+
+
 def test_live_and_other_payloads_go_to_separate_tables(spark, deliver, tmp_path):
     days = ["2024-05-31", "2024-05-01", "2024-04-30", "TBC"]
     for number, day in enumerate(days):
