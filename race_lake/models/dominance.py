@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from math import log
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from race_lake.functions.conditions import present
@@ -22,18 +24,17 @@ def dominance_scores(facts: DataFrame, relative_error: float = 0.004) -> DataFra
     proportion to their votes. Those who never voted spread theirs evenly. That only scales the
     solution, so it is left out of the iteration and restored by normalising.
 
-    Scores are sums of non-negative multiples of the base score. Meeting every equation within a
-    share of the base therefore bounds each score's error by the same share, and normalising at
-    most doubles that.
+    The iteration ends when no equation is missed by more than ``_tolerance`` allows.
     """
     ranked = materialize(
         scored(facts, "race_Id", "driver_Id")
         .where(present("rank"))
-        .select("race_Id", F.col("rank").cast("long"), "driver_Id", F.concat(F.lit("driver "), "driver_Id").alias("node"))
-    )
-    crowds = materialize(_crowded_steps(ranked))
-    votes = materialize(_votes(ranked, crowds))
-    tallies = materialize(
+        .select("race_Id", F.col("rank").cast("long"), "driver_Id")
+    ).withColumn("node", F.concat(F.lit("driver "), "driver_Id"))
+    votes = materialize(_votes(ranked, materialize(_crowded_steps(ranked))))
+
+    is_driver = present("driver_Id")
+    unknowns = (
         ranked.select("node", "driver_Id")
         .unionByName(votes.selectExpr("target AS node", "votes AS received"), allowMissingColumns=True)
         .unionByName(votes.selectExpr("source AS node", "votes AS given"), allowMissingColumns=True)
@@ -44,26 +45,31 @@ def dominance_scores(facts: DataFrame, relative_error: float = 0.004) -> DataFra
             F.sum("received").alias("votes_received"),
             F.sum("given").alias("votes_given"),
         )
+        .withColumns({"constant": F.when(is_driver, _BASE_SCORE).otherwise(0.0), "guess": F.lit(1.0)})
     )
-
-    is_driver = present("driver_Id")
-    allowance = _BASE_SCORE * relative_error / 2
-    unknowns = tallies.withColumns(
-        {
-            "constant": F.when(is_driver, _BASE_SCORE).otherwise(0.0),
-            "guess": F.lit(1.0),
-            "tolerance": F.when(is_driver, 0.9 * allowance).otherwise(0.1 * allowance / max(crowds.count(), 1)),
-        }
-    )
-    share = F.col("votes") / F.col("votes_given")
-    terms = votes.join(tallies.withColumnRenamed("node", "source"), "source").select(
-        "source", "target", F.when(is_driver, DAMPING * share).otherwise(share).alias("factor")
-    )
-    solved = solve_fixed_point(unknowns, terms).where(is_driver)
+    share = F.col("votes") / F.col("sender.votes_given")
+    solved = solve_fixed_point(
+        unknowns,
+        votes,
+        factor=F.when(present("sender.driver_Id"), DAMPING * share).otherwise(share),
+        tolerance=_tolerance(relative_error, ranked.count()),
+    ).where(is_driver)
     mean = solved.agg(F.avg("value")).first()[0]
     return solved.select("driver_Id", "votes_received", "votes_given", (F.col("value") / F.lit(mean)).alias("score"))
 
 
+def _tolerance(relative_error: float, most_drivers: int) -> Column:
+    """By how much an equation may be missed. Normalising at most doubles an error, so half is allowed here.
+
+    A score is a sum of non-negative multiples of the base score. A miss by a share of the base thus
+    puts it off by no more than that share, and most of the allowance is given in this form. The rest
+    is relative to the score, so that very high scores settle too. Relative misses add up, twice per
+    vote if it passes a pool, over the ``reach`` after which damping leaves less than one base score.
+    """
+    reach = 2 + log((most_drivers + 1) / _BASE_SCORE**2, 1 / DAMPING)
+    return relative_error / 2 * (0.75 * _BASE_SCORE + 0.25 * F.abs("value") / (2 * reach))
+
+
 def _crowded_steps(ranked: DataFrame) -> DataFrame:
     """The ranks of a race that many drivers share while many also share the rank ahead."""
     ties = ranked.groupBy("race_Id", "rank").agg(F.count("*").alias("voters")).where(F.col("voters") > _MAX_PAIRED_TIE)

@@ -37,23 +37,19 @@ def driver_and_team_effects(facts: DataFrame, absolute_error: float = 0.002) ->
     )
     mean = seats.agg(F.try_divide(F.sum("score"), F.sum("shared"))).first()[0]
 
-    both_ways = seats.toDF("target", "source", "shared", "score").union(seats.select("team", "driver", "shared", "score"))
-    entities = materialize(
-        both_ways.groupBy(F.col("target").alias("node"))
+    terms = seats.toDF("target", "source", "shared", "score").union(seats.select("team", "driver", "shared", "score"))
+    results, diagonal = F.col("results"), F.col("diagonal")
+    unknowns = (
+        terms.groupBy(F.col("target").alias("node"))
         .agg(F.sum("shared").alias("results"), F.sum("score").alias("total"))
-        .withColumn("diagonal", F.col("results") + PENALTY)
+        .withColumn("diagonal", results + PENALTY)
+        .withColumns({"constant": (F.col("total") - results * F.lit(mean)) / diagonal, "guess": F.lit(0.0)})
     )
-    diagonal = F.col("diagonal")
-    unknowns = entities.withColumns(
-        {
-            "constant": (F.col("total") - F.col("results") * F.lit(mean)) / diagonal,
-            "guess": F.lit(0.0),
-            "tolerance": PENALTY * absolute_error / diagonal,
-        }
-    )
-    terms = both_ways.join(entities.withColumnRenamed("node", "target"), "target").select(
-        "source", "target", (-F.col("shared") / diagonal).alias("factor")
-    )
-    return solve_fixed_point(unknowns, terms, symmetric_under="diagonal").select(
-        "node.kind", "node.entity_id", "results", (1 + F.col("value")).alias("rating")
+    solved = solve_fixed_point(
+        unknowns,
+        terms,
+        factor=-F.col("shared") / F.col("receiver.diagonal"),
+        tolerance=PENALTY * absolute_error / diagonal,
+        symmetric_under="diagonal",
     )
+    return solved.select("node.kind", "node.entity_id", "results", (1 + F.col("value")).alias("rating"))

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,18 +26,25 @@ _FIELD = ["race_Id", "race_Date"]
 def predict_podiums(facts: DataFrame, circuits: DataFrame, first_day: date = FIRST_PREDICTED_DAY) -> DataFrame:
     """Each start from ``first_day`` on, with its ``probability`` of a podium and whether it was one.
 
-    A logistic regression, and the scaling of its inputs, is fitted on the earlier starts only.
+    A logistic regression is fitted on the earlier starts only. With so few features, reweighted least
+    squares needs a handful of passes over them where gradient steps need dozens.
     """
-    examples = materialize(podium_examples(facts, circuits)).withColumn("features", array_to_vector("features"))
-    training, later = examples.where(F.col("race_Date") < first_day), examples.where(F.col("race_Date") >= first_day)
-    starts, podiums = training.agg(F.count("*"), F.count_if("podium")).first()
-    if 0 < podiums < starts:
-        model = LogisticRegression(regParam=max(1 / starts, 1e-4), maxIter=60, tol=1e-4)
-        fitted = model.fit(training.withColumn("label", F.col("podium").cast("double")))
-        later, probability = fitted.transform(later), vector_to_array("probability")[1]
-    else:
-        probability = F.lit((podiums + 1) / (starts + 2))
-    return later.select("race_Id", "driver_Id", "race_Date", "podium", probability.alias("probability"))
+    examples = podium_examples(facts, circuits).withColumn("features", array_to_vector("features"))
+    later = examples.where(F.col("race_Date") >= first_day)
+    label = F.col("podium").cast("double").alias("label")
+    training = examples.where(F.col("race_Date") < first_day).select("features", label).persist()
+    try:
+        starts, podiums = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+        if 0 < podiums < starts:
+            model = GeneralizedLinearRegression(
+                family="binomial", regParam=max(1 / starts, 1e-5), tol=0.01, predictionCol="probability"
+            )
+            predicted = model.fit(training).transform(later)
+        else:
+            predicted = later.withColumn("probability", F.lit((podiums + 1) / (starts + 2)))
+    finally:
+        training.unpersist()
+    return predicted.select("race_Id", "driver_Id", "race_Date", "podium", "probability")
 
 
 def podium_examples(facts: DataFrame, circuits: DataFrame) -> DataFrame:
@@ -63,9 +70,8 @@ def podium_examples(facts: DataFrame, circuits: DataFrame) -> DataFrame:
         informed = lookup(informed, _earlier_record(starts, entrant), [f"{entrant}_Id", "race_Date"])
     records = [f"{entrant}_{figure}" for entrant in ("driver", "team") for figure in ("merit", "podiums", "experience")]
     informed = materialize(informed.fillna(0.0, records))
-    fields = informed.groupBy(*_FIELD).agg(
-        F.count("*").alias("entrants"), *(F.avg(record).alias(f"field_{record}") for record in records)
-    )
+    averages = [F.avg(record).alias(f"field_{record}") for record in records]
+    fields = materialize(informed.groupBy(*_FIELD).agg(F.count("*").alias("entrants"), *averages))
 
     slot = F.coalesce("slot", F.lit(_BACK_OF_FIELD))
     features = [
@@ -79,7 +85,7 @@ def podium_examples(facts: DataFrame, circuits: DataFrame) -> DataFrame:
         *(F.col(record) for record in records),
         *(F.col(record) - F.col(f"field_{record}") for record in records),
     ]
-    return lookup(informed, fields, _FIELD, "inner").select(
+    return informed.join(fields, _FIELD).select(
         *_FIELD, "driver_Id", "podium", F.array(*(feature.cast("double") for feature in features)).alias("features")
     )
 

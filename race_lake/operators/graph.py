@@ -6,16 +6,22 @@ written out. Every step of an iteration is stored, so a lost executor costs at m
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
-from itertools import count
+from itertools import count, islice
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from race_lake.operators.joins import lookup
 from race_lake.storage.scratch import materialize
 
 _LEVELS_PER_PLAN = 32
+# Arrow batches have 10,000 rows by default, so a task holds about a million edges at a time.
+_BATCHES_PER_CHUNK = 100
 
 
 def distinct_cliques(members: DataFrame) -> DataFrame:
@@ -58,18 +64,15 @@ def neighbour_counts(members: DataFrame) -> DataFrame:
 def connected_components(members: DataFrame) -> DataFrame:
     """Each node of ``distinct_cliques`` with a ``component`` label that all nodes linked to it share.
 
-    This is randomised contraction (Boegeholz, Brand and Todor, 2020). Every node merges into the
-    one of its neighbourhood with the least hash. That shrinks any graph by a constant factor in
-    expectation, so even a long chain takes only logarithmically many steps, each smaller than the last.
+    This is randomised contraction (Boegeholz, Brand and Todor, 2020). Nodes draw lots, and each
+    merges into the luckiest node that any one task sees it linked to. That shrinks any graph by a
+    constant factor in expectation, so even a long chain takes only logarithmically many steps.
     """
     merges = [members.select("node", F.col("node").alias("component")).distinct()]
     edges = _stored_edges(members, "node", "least_node")
     while not edges.isEmpty():
-        merged = materialize(
-            edges.select(F.explode(F.array("a", "b")).alias("node"), _luckier_end(len(merges)).alias("choice"))
-            .groupBy("node")
-            .agg(F.min("choice")["end"].alias("component"))
-        )
+        choices = _luckiest_linked(edges, seed=len(merges))
+        merged = materialize(choices.groupBy("node").agg(F.min(F.struct("lot", "choice"))["choice"].alias("component")))
         relabelled = edges.join(merged.toDF("a", "new_a"), "a").join(merged.toDF("b", "new_b"), "b")
         edges = _stored_edges(relabelled, "new_a", "new_b")
         merges.append(merged)
@@ -107,5 +110,25 @@ def _stored_edges(rows: DataFrame, one_end: str, other_end: str) -> DataFrame:
     return materialize(rows.where(F.col(one_end) != F.col(other_end)).select(*ends).distinct())
 
 
-def _luckier_end(seed: int) -> Column:
-    return F.least(*(F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("end")) for end in "ab"))
+def _luckiest_linked(edges: DataFrame, seed: int) -> DataFrame:
+    """Within each bounded chunk of a task's edges: every ``node``, the ``choice`` it is linked to and that one's ``lot``."""
+    batches_per_chunk = _BATCHES_PER_CHUNK
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while chunk := list(islice(batches, batches_per_chunk)):
+            a, b, lot_a, lot_b = pa.concat_batches(chunk).columns
+            ends, lots = pa.concat_arrays([a, b]), pa.concat_arrays([lot_a, lot_b])
+            nodes = ends.take(pc.sort_indices(lots)).unique()
+            pairs = pc.index_in(ends, nodes).to_numpy().reshape(2, -1)
+            # Hook the root of one end under the luckier root of the other, then flatten the trees.
+            roots = np.arange(len(nodes))
+            while (roots[pairs[0]] != roots[pairs[1]]).any():
+                np.minimum.at(roots, roots[pairs].max(axis=0), roots[pairs].min(axis=0))
+                while (roots[roots] != roots).any():
+                    roots = roots[roots]
+            choices = nodes.take(roots)
+            yield pa.record_batch({"node": nodes, "choice": choices, "lot": lots.take(pc.index_in(choices, ends))})
+
+    node_type = edges.schema["a"].dataType.simpleString()
+    drawn = edges.select("a", "b", *(F.xxhash64(F.lit(seed), end).alias(f"lot_{end}") for end in "ab"))
+    return drawn.mapInArrow(choose, f"node {node_type}, choice {node_type}, lot long")

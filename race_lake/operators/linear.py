@@ -5,86 +5,116 @@ from __future__ import annotations
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from race_lake.session import iteration_settings
 from race_lake.storage.scratch import materialize
 
-_STEPS_PER_PLAN = 9
-_MAX_PLANS = 2_000
-_TERMS_PER_SHARD = 100_000
+_STEPS_PER_PASS = 12
+_BLENDED_STEPS = 9
+_MAX_PASSES = 2_000
+_TERMS_PER_SHARD = 500_000
 
 
-def solve_fixed_point(unknowns: DataFrame, terms: DataFrame, symmetric_under: str | None = None) -> DataFrame:
-    """Find the ``value`` of each unknown: its ``constant`` plus ``factor`` times the value of each term's source.
+def solve_fixed_point(
+    unknowns: DataFrame, terms: DataFrame, factor: Column, tolerance: Column, symmetric_under: str | None = None
+) -> DataFrame:
+    """Find the ``value`` of each unknown: its ``constant`` plus, for each term, ``factor`` times its source's value.
 
-    ``unknowns`` has ``node``, ``constant``, a first ``guess`` and a ``tolerance``; ``terms`` has
-    ``source``, ``target`` and ``factor`` and should be stored rows. Substituting values repeatedly
-    must converge. The result is ``unknowns`` with values that meet every equation within its tolerance.
+    ``unknowns`` has ``node``, ``constant`` and a first ``guess``. ``terms`` has the nodes ``source``
+    and ``target`` and should be stored rows. ``factor`` may use a term's columns and, as ``sender``
+    and ``receiver``, the rows of its two unknowns. ``tolerance`` says by how much an equation may be
+    missed, and may use the unknown's columns and its ``value``. Repeated substitution must converge.
 
-    The values never leave the executors. Several substitutions form one plan, which shuffles the
-    terms only once, and each plan's outcome is stored. A node with very many terms has them spread
-    over shards, each of which gets a copy of its value.
+    The values never leave the executors. A pass substitutes them several times, at one shuffle each,
+    and stores the outcome.
 
     If weighting each equation with a column of ``unknowns`` makes the system symmetric, name it in
-    ``symmetric_under``. Each plan then ends with the blend of its steps that has the least residual,
-    which takes far fewer steps (reduced rank extrapolation).
+    ``symmetric_under``. A pass then ends with the blend of its last steps that misses least, which
+    takes far fewer passes (reduced rank extrapolation).
     """
-    nodes, links = _numbered(unknowns, terms)
-    weight = [F.col(symmetric_under).alias("weight")] if symmetric_under else []
-    state = nodes.select("id", "shards", F.col("guess").cast("double").alias("x0"))
-    for _ in range(_MAX_PLANS):
-        for step in range(1, _STEPS_PER_PLAN + 1):
-            state = _substitute(state, links, step, kept=range(0 if symmetric_under else step - 1, step))
-        steps = materialize(state.join(nodes.select("id", "tolerance", *weight), "id"))
-
-        blend = _least_residual_blend(steps) if symmetric_under else {_STEPS_PER_PLAN - 1: 1.0}
-        value = " + ".join(f"{share:.17e} * x{step}" for step, share in blend.items())
-        substituted = " + ".join(f"{share:.17e} * x{step + 1}" for step, share in blend.items())
-        if steps.where(f"abs(({substituted}) - ({value})) > tolerance").isEmpty():
-            return nodes.join(steps.selectExpr("id", f"{value} AS value"), "id").drop("id", "shards")
-        state = steps.selectExpr("id", "shards", f"{substituted} AS x0")
-    raise ArithmeticError(f"no convergence in {_MAX_PLANS * _STEPS_PER_PLAN} steps")
-
-
-def _numbered(unknowns: DataFrame, terms: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The system with numbers for nodes. Each node also gets an ``own`` link that carries its constant."""
-    shards = terms.groupBy(F.col("source").alias("node")).agg(F.ceil(F.count("*") / _TERMS_PER_SHARD).alias("shards"))
-    nodes = materialize(
-        unknowns.join(shards, "node", "left").fillna({"shards": 1}).withColumn("id", F.monotonically_increasing_id())
-    )
+    nodes = _numbered_nodes(unknowns, terms)
+    link_count, most_shards = nodes.agg(F.sum(F.col("_terms") + 1), F.max("shards")).fillna(0).first()
+    keys = ["id", "shard"] if most_shards > 1 else ["id"]
+    stored_links = _numbered_links(nodes, terms, factor)
+    # The values of the last steps, oldest first.
+    recent = [f"x{step}" for step in range((_BLENDED_STEPS if symmetric_under else 1) + 1)]
+
+    with iteration_settings(nodes.sparkSession, link_count):
+        links = stored_links.repartition(*keys).persist()
+        try:
+            reached = nodes.withColumn("substituted", F.col("guess").cast("double"))
+            for _ in range(_MAX_PASSES):
+                state = reached.selectExpr("id", "shards", *(f"substituted AS {name}" for name in recent))
+                for _ in range(_STEPS_PER_PASS):
+                    state = _substitute(state, links, keys, recent)
+                steps = materialize(state.join(nodes.drop("shards").hint("shuffle_hash"), "id"))
+
+                shares = _least_missing_blend(steps, symmetric_under) if symmetric_under else [1.0]
+                reached = steps.withColumns({"value": _blend(shares, recent), "substituted": _blend(shares, recent[1:])})
+                if reached.agg(F.count_if(F.abs(F.col("substituted") - F.col("value")) > tolerance)).first()[0] == 0:
+                    return reached.select(*unknowns.columns, "value")
+        finally:
+            links.unpersist()
+    raise ArithmeticError(f"no convergence in {_MAX_PASSES * _STEPS_PER_PASS} steps")
+
+
+def _numbered_nodes(unknowns: DataFrame, terms: DataFrame) -> DataFrame:
+    """The unknowns with an ``id``. The source of very many terms has them spread over several ``shards``."""
+    counts = terms.groupBy(F.col("source").alias("node")).agg(F.count("*").alias("_terms"))
+    numbering = {"id": F.monotonically_increasing_id(), "shards": F.floor(F.col("_terms") / _TERMS_PER_SHARD) + 1}
+    return materialize(unknowns.join(counts, "node", "left").fillna({"_terms": 0}).withColumns(numbering))
+
+
+def _numbered_links(nodes: DataFrame, terms: DataFrame, factor: Column) -> DataFrame:
+    """The terms between ids. Each node also gets an ``own`` link, which carries its constant and earlier values."""
+    sender, receiver = (nodes.select(F.struct("*").alias(end)) for end in ("sender", "receiver"))
     between = (
-        terms.join(nodes.selectExpr("node AS source", "id", "shards"), "source")
-        .join(nodes.selectExpr("node AS target", "id AS target_id"), "target")
+        terms.join(sender, F.col("source") == F.col("sender.node"))
+        .join(receiver, F.col("target") == F.col("receiver.node"))
+        .withColumn("factor", factor)
         .selectExpr(
-            "id", "pmod(xxhash64(target_id), shards) AS shard", "target_id", "factor", "0D AS constant", "false AS own"
+            "sender.id",
+            "pmod(xxhash64(receiver.id), sender.shards) AS shard",
+            "receiver.id AS target_id",
+            "factor",
+            "0D AS constant",
+            "false AS own",
         )
     )
     own = nodes.selectExpr("id", "0L AS shard", "id AS target_id", "0D AS factor", "constant", "true AS own")
-    return nodes, materialize(between.unionByName(own))
-
-
-def _substitute(state: DataFrame, links: DataFrame, step: int, kept: range) -> DataFrame:
-    """Compute the values of ``step`` from those before, and carry the ``kept`` steps along."""
-    carried = ["shards", *(f"x{earlier}" for earlier in kept)]
-    return (
-        state.selectExpr("*", "explode(sequence(0, shards - 1)) AS shard")
-        .join(links, ["id", "shard"])
-        .groupBy(F.expr("target_id AS id"))
-        .agg(
-            F.expr(f"sum(constant + factor * x{step - 1}) AS x{step}"),
-            *(F.expr(f"max({name}) FILTER (WHERE own) AS {name}") for name in carried),
-        )
-    )
+    return materialize(between.unionByName(own))
+
+
+def _substitute(state: DataFrame, links: DataFrame, keys: list[str], recent: list[str]) -> DataFrame:
+    """One step: compute new values from the newest, and forget the oldest."""
+    if "shard" in keys:
+        state = state.selectExpr("*", "explode(sequence(0, shards - 1)) AS shard")
+    kept = {"shards": "shards", **dict(zip(recent, recent[1:]))}
+    columns = [f"max({earlier}) FILTER (WHERE own) AS {name}" for name, earlier in kept.items()]
+    columns.append(f"sum(constant + factor * {recent[-1]}) AS {recent[-1]}")
+    return links.join(state.hint("shuffle_hash"), keys).groupBy(F.expr("target_id AS id")).agg(*map(F.expr, columns))
 
 
-def _least_residual_blend(steps: DataFrame) -> dict[int, float]:
-    """Shares of the steps, summing to one, whose blend has the least weighted squared residual."""
-    last = _STEPS_PER_PLAN - 1
-    residuals = [f"(x{step + 1} - x{step})" for step in range(last + 1)]
-    vectors = [f"({residual} - {residuals[last]})" for residual in residuals[:last]] + [residuals[last]]
+def _blend(shares: list[float], steps: list[str]) -> Column:
+    return F.expr(" + ".join(f"{share:.17e} * {step}" for share, step in zip(shares, steps)))
+
+
+def _least_missing_blend(steps: DataFrame, weight: str) -> list[float]:
+    """Shares of the steps, summing to one, whose blend has the least weighted sum of squared misses.
+
+    Spark sums the products of the steps' misses. What is left is least squares in a few numbers.
+    """
+    last = _BLENDED_STEPS - 1
+    misses = [f"(x{step + 1} - x{step})" for step in range(last + 1)]
+    vectors = [f"{miss} - {misses[last]}" for miss in misses[:last]] + [misses[last]]
     pairs = list(combinations_with_replacement(range(last + 1), 2))
-    sums = steps.selectExpr(*(f"coalesce(sum(weight * {vectors[i]} * {vectors[j]}), 0D)" for i, j in pairs)).first()
+    sums = (
+        steps.selectExpr(weight, *(f"{vector} AS v{index}" for index, vector in enumerate(vectors)))
+        .selectExpr(*(f"coalesce(sum({weight} * v{i} * v{j}), 0D)" for i, j in pairs))
+        .first()
+    )
     products = np.zeros((last + 1, last + 1))
     for (i, j), product in zip(pairs, sums):
         products[i, j] = products[j, i] = product
@@ -93,4 +123,4 @@ def _least_residual_blend(steps: DataFrame) -> dict[int, float]:
     scale[scale == 0] = 1
     scaled = products[:last, :last] / np.outer(scale, scale)
     shares = np.linalg.lstsq(scaled, -products[:last, last] / scale, rcond=1e-12)[0] / scale
-    return dict(enumerate([*shares, 1 - shares.sum()]))
+    return [*shares, 1 - shares.sum()]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -23,8 +23,18 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# No web server, and no call into the JVM to record the source line of every column expression.
-_STARTUP_SETTINGS = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
+# No web server, and no call into the JVM to record the source line of every column expression. A run
+# generates more classes than Spark keeps by default, and with isolation each of its streams would
+# compile them again under a class loader of its own.
+_STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
+_LEAST_PARTITION_ROWS = 40_000
+_MOST_PARTITION_ROWS = 2_000_000
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -54,6 +64,24 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+def iteration_settings(spark: SparkSession, rows: int) -> AbstractContextManager[None]:
+    """Settings for a loop that shuffles about ``rows`` evenly spread rows again and again.
+
+    Their number is known, so the partitions are sized once. Adaptive execution would measure them
+    and plan the whole chain anew after every shuffle. Equal steps also share their generated code.
+    """
+    enough_work = min(spark.sparkContext.defaultParallelism, rows // _LEAST_PARTITION_ROWS)
+    partitions = max(enough_work, rows // _MOST_PARTITION_ROWS + 1)
+    settings = {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.constraintPropagation.enabled": "false",
+        "spark.sql.codegen.useIdInClassName": "false",
+    }
+    return session_settings(spark, settings)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark actions at once, so that one's stragglers leave no executor idle.
 

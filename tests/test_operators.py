@@ -147,10 +147,13 @@ def test_neighbours_are_counted_once_across_overlapping_cliques(spark, cliques):
     assert dict(counted.collect()) == {node: len(others) for node, others in neighbours_of(cliques).items()}
 
 
-def test_components_are_found_however_long_their_chains(spark, cliques):
+@pytest.mark.parametrize("edges_per_chunk", ["3", "10000"])
+def test_components_are_found_however_long_their_chains(spark, cliques, monkeypatch, edges_per_chunk):
+    monkeypatch.setattr(graph, "_BATCHES_PER_CHUNK", 1)
     chain = [[f"c{number:04}", f"c{number + 1:04}"] for number in range(600)]
     neighbours = neighbours_of(cliques + chain)
-    labelled = graph.connected_components(memberships(spark, cliques + chain))
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": edges_per_chunk}):
+        labelled = graph.connected_components(memberships(spark, cliques + chain))
     found = [set(row[1]) for row in labelled.groupBy("component").agg(F.collect_list("node")).collect()]
 
     assert sum(map(len, found)) == len(neighbours)
@@ -181,6 +184,8 @@ def test_linear_systems_are_solved_with_sharded_nodes(spark, monkeypatch, symmet
             "node long, constant double, guess double, tolerance double, weight double",
         ),
         frame(spark, [(j, i, factors[i, j]) for i, j in zip(*factors.nonzero())], "source long, target long, factor double"),
+        F.col("factor"),
+        F.col("tolerance"),
         symmetric_under,
     )
     values = [value for _, value in tuples(solved.select("node", "value"))]
