@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 _INTEGER = r"^ *[+-]?\d+ *\z"
 _ISO_DATE = r"^(?!0000)\d{4}-\d\d-\d\d\z"
-_DAY_FIRST_DATE = r"^(\d\d)/(\d\d)/(\d{4})\z"
+_DAY_FIRST_DATE = r"^\d\d/\d\d/(?!0000)\d{4}\z"
 _LAP_TIME = r"^\d{1,2}:[0-5]\d\.\d{3}\z"
 _LENGTH = r"(?i)^ *(\d+(?:\.\d+)?) *k?m *\z"
 
@@ -24,7 +24,8 @@ def parse_date(text: Column) -> Column:
 
 def parse_birthday(text: Column) -> Column:
     """A day in either of the feed's two forms, ``yyyy-MM-dd`` or ``dd/MM/yyyy``."""
-    return parse_date(F.regexp_replace(text, _DAY_FIRST_DATE, "$3-$2-$1"))
+    turned = F.concat_ws("-", text.substr(7, 4), text.substr(4, 2), text.substr(1, 2))
+    return F.when(text.rlike(_ISO_DATE), text).when(text.rlike(_DAY_FIRST_DATE), turned).try_cast("date")
 
 
 def clock_ms(text: Column) -> Column:

@@ -68,6 +68,10 @@ def latest_track_types(track_types: DataFrame) -> DataFrame:
 
 def dim_circuits(race_circuits: DataFrame, track_types: DataFrame) -> DataFrame:
     """One row per circuit, from its most recent race, with its latest track type if it has one."""
-    circuits = latest_per_key(race_circuits, ["circuit_Id"], CIRCUIT_ORDER)
+    return with_latest_track_type(latest_per_key(race_circuits, ["circuit_Id"], CIRCUIT_ORDER), track_types)
+
+
+def with_latest_track_type(circuits: DataFrame, track_types: DataFrame) -> DataFrame:
+    """The circuit dimension from one row per circuit. Track types neither add nor drop a row."""
     types = latest_track_types(track_types).select("circuit_Id", "track_type")
     return circuits.join(types, "circuit_Id", "left").select(*schemas.DIM_CIRCUITS.names)

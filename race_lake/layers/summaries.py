@@ -14,6 +14,8 @@ from race_lake.functions.conditions import present
 from race_lake.functions.results import scored, wins_and_podiums
 from race_lake.operators.joins import lookup
 
+DRIVER_SEASON = ("season_year", "driver_Id", "team_Id")
+
 
 def team_names(teams: DataFrame) -> DataFrame:
     """The team dimension as ``team_Id`` and ``team_name``."""
@@ -21,14 +23,29 @@ def team_names(teams: DataFrame) -> DataFrame:
 
 
 def driver_performance(facts: DataFrame, drivers: DataFrame, teams: DataFrame) -> DataFrame:
-    """Races, wins, podiums, points and finishes of each driver per season and team.
+    """Races, wins, podiums, points and finishes of each driver per season and team."""
+    return describe_drivers(driver_figures(facts), drivers, teams)
+
+
+def team_performance(facts: DataFrame, teams: DataFrame) -> DataFrame:
+    """All-time races, wins, podiums, points and number of drivers of each team."""
+    return describe_teams(team_figures(facts), teams)
+
+
+def circuit_summary(facts: DataFrame, circuits: DataFrame) -> DataFrame:
+    """Races held, first and last race day, lap record and track type of each circuit with results."""
+    return describe_circuits(circuit_figures(facts), circuits)
+
+
+def driver_figures(facts: DataFrame) -> DataFrame:
+    """The numbers of the driver summary.
 
     ``best_finish_position`` is the least position as text, where ``10`` sorts before ``2``, and is
     kept for existing queries. ``best_finish_rank`` is the numeric best.
     """
-    seasons = (
+    return (
         scored(facts, "driver_Id", "team_Id")
-        .groupBy("season_year", "driver_Id", "team_Id")
+        .groupBy(*DRIVER_SEASON)
         .agg(
             # A driver has one fact per race, so their races need no distinct count.
             F.count("race_Id").alias("races_entered"),
@@ -39,14 +56,11 @@ def driver_performance(facts: DataFrame, drivers: DataFrame, teams: DataFrame) -
             F.min("rank").alias("best_finish_rank"),
         )
     )
-    named = lookup(seasons, drivers.select("driver_Id", F.col("name").alias("driver_name")), "driver_Id", "inner")
-    named = lookup(named, team_names(teams), "team_Id", "inner")
-    return _stamped(named).select(*schemas.DRIVER_PERFORMANCE_SUMMARY.names)
 
 
-def team_performance(facts: DataFrame, teams: DataFrame) -> DataFrame:
-    """All-time races, wins, podiums, points and number of drivers of each team."""
-    totals = (
+def team_figures(facts: DataFrame) -> DataFrame:
+    """The numbers of the team summary."""
+    return (
         scored(facts, "team_Id")
         .groupBy("team_Id")
         .agg(
@@ -56,12 +70,11 @@ def team_performance(facts: DataFrame, teams: DataFrame) -> DataFrame:
             F.count_distinct("driver_Id").alias("drivers_used"),
         )
     )
-    return _stamped(totals.join(team_names(teams), "team_Id")).select(*schemas.TEAM_PERFORMANCE_SUMMARY.names)
 
 
-def circuit_summary(facts: DataFrame, circuits: DataFrame) -> DataFrame:
-    """Races held, first and last race day, lap record and track type of each circuit with results."""
-    held = (
+def circuit_figures(facts: DataFrame) -> DataFrame:
+    """The numbers of the circuit summary."""
+    return (
         facts.where(present("circuit_Id"))
         .groupBy("circuit_Id")
         .agg(
@@ -70,10 +83,26 @@ def circuit_summary(facts: DataFrame, circuits: DataFrame) -> DataFrame:
             F.max("race_Date").alias("last_race_date"),
         )
     )
+
+
+def describe_drivers(figures: DataFrame, drivers: DataFrame, teams: DataFrame) -> DataFrame:
+    """The driver summary from its numbers, with today's names even for old seasons."""
+    named = lookup(figures, drivers.select("driver_Id", F.col("name").alias("driver_name")), "driver_Id", "inner")
+    named = lookup(named, team_names(teams), "team_Id", "inner")
+    return _stamped(named).select(*schemas.DRIVER_PERFORMANCE_SUMMARY.names)
+
+
+def describe_teams(figures: DataFrame, teams: DataFrame) -> DataFrame:
+    """The team summary from its numbers."""
+    return _stamped(figures.join(team_names(teams), "team_Id")).select(*schemas.TEAM_PERFORMANCE_SUMMARY.names)
+
+
+def describe_circuits(figures: DataFrame, circuits: DataFrame) -> DataFrame:
+    """The circuit summary from its numbers."""
     described = circuits.withColumnsRenamed(
         {"name": "circuit_name", "lap_Record": "lap_record_time", "fastest_Lap_Driver_Id": "fastest_lap_driver_id"}
     )
-    return _stamped(held.join(described, "circuit_Id")).select(*schemas.CIRCUIT_SUMMARY.names)
+    return _stamped(figures.join(described, "circuit_Id")).select(*schemas.CIRCUIT_SUMMARY.names)
 
 
 def top_driver_seasons(driver_summary: DataFrame, count: int = 10) -> DataFrame:

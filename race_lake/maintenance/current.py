@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from race_lake.functions.conditions import present
 from race_lake.layers import prepared
 from race_lake.layers.curated import ENTRANT_ORDER, PAYLOAD_ORDER, RESULT_KEY, RESULT_ORDER
-from race_lake.operators.joins import join_null_safe, lookup
-from race_lake.storage.merge import merge_latest, swap_rows
+from race_lake.operators.joins import join_null_safe
+from race_lake.storage.merge import Merge, merge_latest, swap_rows
 from race_lake.storage.scratch import materialize
 from race_lake.storage.warehouse import Warehouse
 
@@ -21,17 +21,17 @@ RESULTS_TABLE = "current_results"
 DRIVERS_TABLE = "current_drivers"
 
 
-def merge_results(warehouse: Warehouse, payloads: DataFrame) -> DataFrame:
+def merge_results(warehouse: Warehouse, payloads: DataFrame) -> Merge:
     """Merge the payloads' results into their table, which has one folder per season.
 
-    Only seasons that gain or lose a row are rewritten. Returns the outcomes of ``merge_latest``.
+    Only seasons that gain or lose a row are rewritten.
     """
     with warehouse.update() as update:
         return merge_latest(update, RESULTS_TABLE, prepared.results(payloads), RESULT_KEY, RESULT_ORDER, "season_year")
 
 
-def merge_drivers(warehouse: Warehouse, payloads: DataFrame) -> DataFrame:
-    """Merge the payloads' drivers into their table. Returns the outcomes of ``merge_latest``."""
+def merge_drivers(warehouse: Warehouse, payloads: DataFrame) -> Merge:
+    """Merge the payloads' drivers into their table. A backfilled old race changes no driver."""
     with warehouse.update() as update:
         return merge_latest(update, DRIVERS_TABLE, prepared.drivers(payloads), ["driver_Id"], ENTRANT_ORDER)
 
@@ -39,8 +39,7 @@ def merge_drivers(warehouse: Warehouse, payloads: DataFrame) -> DataFrame:
 def backfill_seasons(warehouse: Warehouse, payloads: DataFrame) -> DataFrame:
     """Merge any number of races into the stored results, and report on every season before and after."""
     before = warehouse.read(RESULTS_TABLE)
-    applied = merge_results(warehouse, payloads).where("action != 'stale'")
-    rewritten = applied.select("season_year").union(applied.where("action = 'updated'").select("stored.season_year"))
+    rewritten = merge_results(warehouse, payloads).touched("season_year").withColumn("rewritten", F.lit(True))
 
     after = warehouse.read(RESULTS_TABLE).select("season_year", "race_Id", "driver_Race_Points")
     seasons = (
@@ -54,8 +53,7 @@ def backfill_seasons(warehouse: Warehouse, payloads: DataFrame) -> DataFrame:
             F.coalesce(F.sum("driver_Race_Points"), F.lit(0.0)).alias("points_after"),
         )
     )
-    flags = rewritten.distinct().withColumn("rewritten", F.lit(True))
-    return join_null_safe(seasons, flags, ["season_year"], "left").fillna({"rewritten": False})
+    return join_null_safe(seasons, rewritten, ["season_year"], "left").fillna({"rewritten": False})
 
 
 def remove_withdrawn(warehouse: Warehouse) -> DataFrame:
@@ -64,17 +62,19 @@ def remove_withdrawn(warehouse: Warehouse) -> DataFrame:
     Every entry of that list is a current result, so the stored table alone tells which list it is.
     A payload without results leaves no row there and so withdraws nobody.
     """
+    reported = [*RESULT_KEY, "team_Id", "driver_Race_Final_Position", "driver_Race_Points"]
     with warehouse.update() as update:
-        results = update.read(RESULTS_TABLE).where(present("race_Id"))
-        lists = results.groupBy("race_Id").agg(F.max(F.struct(*PAYLOAD_ORDER)).alias("newest"))
-        is_withdrawn = present("driver_Id") & (F.struct(*PAYLOAD_ORDER) < F.col("newest"))
-        withdrawn = materialize(lookup(results, lists, "race_Id", "inner").where(is_withdrawn))
-        swap_rows(update, RESULTS_TABLE, RESULT_KEY, removed=withdrawn, added=withdrawn.where(F.lit(False)))
-    return withdrawn.select(
-        *RESULT_KEY,
-        "team_Id",
-        "driver_Race_Final_Position",
-        "driver_Race_Points",
-        F.col("load_date_time").alias("last_listed_at"),
-        F.col("newest.payload_id").alias("current_payload_id"),
+        results = update.read(RESULTS_TABLE).where(present("race_Id")).select(*reported, *PAYLOAD_ORDER, "season_year")
+        arrival = F.struct(*PAYLOAD_ORDER)
+        mixed_races = (
+            results.groupBy("race_Id")
+            .agg(F.min(arrival).alias("oldest"), F.max(arrival).alias("newest"))
+            .where(F.col("oldest") < F.col("newest"))
+            .drop("oldest")
+        )
+        is_withdrawn = present("driver_Id") & (arrival < F.col("newest"))
+        withdrawn = materialize(results.join(materialize(mixed_races), "race_Id").where(is_withdrawn))
+        swap_rows(update, RESULTS_TABLE, RESULT_KEY, removed=withdrawn, added=None)
+    return withdrawn.selectExpr(
+        *reported, "load_date_time AS last_listed_at", "newest.payload_id AS current_payload_id"
     )

@@ -7,13 +7,14 @@ Given the same ``warehouse_dir`` again it reads only the landed files.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from race_lake import schemas
 from race_lake.layers import curated, prepared
 from race_lake.layers.history import History
-from race_lake.maintenance import current, export, reloads, versions
+from race_lake.maintenance import current, export, reloads, running_summaries, versions
 from race_lake.operators.joins import join_null_safe
 from race_lake.sources.payloads import parse_payloads
 from race_lake.sources.tables import read_landed_files
@@ -24,8 +25,8 @@ from race_lake.storage.warehouse import Warehouse
 def upsert_fact_results(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Merge the landed files into the stored facts, and return all facts with what happened to each."""
     warehouse = _filled(spark, data_dir, warehouse_dir, current.RESULTS_TABLE, current.merge_results)
-    outcomes = current.merge_results(warehouse, _landed_payloads(spark, data_dir))
-    actions = outcomes.where("action != 'stale'").select(*curated.RESULT_KEY, "action")
+    merge = current.merge_results(warehouse, _landed_payloads(spark, data_dir))
+    actions = merge.added.select(*curated.RESULT_KEY, "action")
     facts = curated.as_facts(warehouse.read(current.RESULTS_TABLE))
     return join_null_safe(facts, actions, curated.RESULT_KEY, "left").fillna({"action": "kept"})
 
@@ -33,11 +34,20 @@ def upsert_fact_results(spark: SparkSession, data_dir: str, warehouse_dir: str |
 def upsert_dim_drivers(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Merge the landed files into the stored drivers, and return all drivers with what happened to each."""
     warehouse = _filled(spark, data_dir, warehouse_dir, current.DRIVERS_TABLE, current.merge_drivers)
-    actions = current.merge_drivers(warehouse, _landed_payloads(spark, data_dir)).select("driver_Id", "action")
+    merge = current.merge_drivers(warehouse, _landed_payloads(spark, data_dir))
+    actions = merge.outcomes.select("driver_Id", "action")
     drivers = warehouse.read(current.DRIVERS_TABLE).select(*schemas.DIM_DRIVERS.names)
     return join_null_safe(drivers, actions, ["driver_Id"], "left").fillna({"action": "kept"})
 
 
+def upsert_summaries(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Carry the landed files through to all three summaries without a rebuild, and return that of the drivers."""
+    merge = partial(running_summaries.merge_into_summaries, track_types=History(spark, data_dir).track_types)
+    warehouse = _filled(spark, data_dir, warehouse_dir, running_summaries.DRIVER_SUMMARY_TABLE, merge)
+    merge(warehouse, materialize(_landed_payloads(spark, data_dir)))
+    return warehouse.read(running_summaries.DRIVER_SUMMARY_TABLE).drop("refreshed_at")
+
+
 def backfill_season_partitions(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Backfill the landed files into the stored facts, and report which seasons were rewritten."""
     warehouse = _filled(spark, data_dir, warehouse_dir, current.RESULTS_TABLE, current.merge_results)
@@ -93,7 +103,7 @@ def _filled(
     data_dir: str,
     warehouse_dir: str | None,
     table: str,
-    merge: Callable[[Warehouse, DataFrame], DataFrame],
+    merge: Callable[[Warehouse, DataFrame], object],
 ) -> Warehouse:
     warehouse = Warehouse(spark, warehouse_dir)
     if table not in warehouse.snapshot():

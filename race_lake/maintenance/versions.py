@@ -35,10 +35,10 @@ def merge_team_versions(warehouse: Warehouse, payloads: DataFrame) -> DataFrame:
     keys = ["team_id", "race_Date"]
     with warehouse.update() as update:
         arrivals = prepared.teams(payloads).where(present(*keys))
-        changed = merge_latest(update, _TEAM_DAYS_TABLE, arrivals, keys, RESULT_ORDER).where("action != 'stale'")
+        merge = merge_latest(update, _TEAM_DAYS_TABLE, arrivals, keys, RESULT_ORDER)
         days = update.read(_TEAM_DAYS_TABLE)
         if TEAM_HISTORY_TABLE in update:
-            teams = changed.select("team_id").distinct()
+            teams = merge.touched("team_id")
             versions = _team_versions(days.join(teams, "team_id", "left_semi"))
             swap_rows(update, TEAM_HISTORY_TABLE, ["team_id"], removed=teams, added=versions)
         else:

@@ -41,6 +41,8 @@ class RunConfig:
 
     ``history_dir`` is a data folder whose ``raw_race`` and ``circuit_track_type`` were loaded before
     the warehouse existed. They are adopted where they lie, and a full refresh keeps them.
+
+    With ``audit``, new derived tables are only published if they pass ``quality.release``.
     """
 
     warehouse_dir: str
@@ -54,6 +56,7 @@ class RunConfig:
     race_round: str | None = None
     full_refresh: str | None = None
     full_refresh_all: bool = False
+    audit: bool = False
 
     @classmethod
     def from_session(cls, spark: SparkSession) -> RunConfig:
@@ -82,6 +85,7 @@ class RunConfig:
             race_round=optional("round"),
             full_refresh=optional("full_refresh"),
             full_refresh_all=switch("full_refresh_all"),
+            audit=switch("audit"),
         )
 
     def check(self, needs_race: bool = False) -> None:

@@ -39,7 +39,7 @@ class Dataset:
     """One table of the warehouse.
 
     ``build`` takes the ``upstream`` datasets in order, as streams for a prepared dataset. For an
-    ingested one it takes the session and the sources.
+    ingested one it takes the session and the sources. A derived dataset has one row per ``key``.
     """
 
     name: str
@@ -48,6 +48,7 @@ class Dataset:
     build: Callable[..., DataFrame]
     schema: StructType
     comment: str
+    key: tuple[str, ...] = ()
 
     @property
     def streamed(self) -> bool:
@@ -129,6 +130,7 @@ _DEFINITIONS = (
         curated.fact_race_results,
         schemas.FACT_RACE_RESULTS,
         "The current result of each driver in each race.",
+        key=curated.RESULT_KEY,
     ),
     Dataset(
         "dim_drivers",
@@ -137,6 +139,7 @@ _DEFINITIONS = (
         curated.dim_drivers,
         schemas.DIM_DRIVERS,
         "Each driver as of their most recent race.",
+        key=("driver_Id",),
     ),
     Dataset(
         "dim_teams",
@@ -145,6 +148,7 @@ _DEFINITIONS = (
         curated.dim_teams,
         schemas.DIM_TEAMS,
         "Each team as of its most recent race.",
+        key=("team_id",),
     ),
     Dataset(
         "dim_circuits",
@@ -153,6 +157,7 @@ _DEFINITIONS = (
         curated.dim_circuits,
         schemas.DIM_CIRCUITS,
         "Each circuit as of its most recent race, with its latest track type.",
+        key=("circuit_Id",),
     ),
     Dataset(
         "driver_performance_summary",
@@ -161,6 +166,7 @@ _DEFINITIONS = (
         summaries.driver_performance,
         schemas.DRIVER_PERFORMANCE_SUMMARY,
         "Races, wins, podiums and points of each driver per season and team.",
+        key=summaries.DRIVER_SEASON,
     ),
     Dataset(
         "team_performance_summary",
@@ -169,6 +175,7 @@ _DEFINITIONS = (
         summaries.team_performance,
         schemas.TEAM_PERFORMANCE_SUMMARY,
         "All-time races, wins, podiums, points and drivers of each team.",
+        key=("team_Id",),
     ),
     Dataset(
         "circuit_summary",
@@ -177,6 +184,7 @@ _DEFINITIONS = (
         summaries.circuit_summary,
         schemas.CIRCUIT_SUMMARY,
         "Races held, lap record and track type of each circuit.",
+        key=("circuit_Id",),
     ),
 )
 

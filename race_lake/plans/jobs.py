@@ -11,16 +11,19 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from race_lake.layers import prepared, summaries
+from race_lake.layers import curated, prepared, summaries
 from race_lake.layers.history import History
 from race_lake.operators.conform import conform
-from race_lake.plans.config import RunConfig
+from race_lake.plans.config import SETTING_PREFIX, RunConfig
 from race_lake.plans.datasets import DATASETS
 from race_lake.plans.pipeline import Pipeline
 from race_lake.plans.requests import judge_requests
+from race_lake.quality.release import AUDIT_TABLE
 from race_lake.sources.feed import ArchivedFeed
 from race_lake.sources.folders import WatchedFolder
+from race_lake.sources.payloads import DEFAULT_BASE_URL, land_payloads
 from race_lake.sources.tables import read_table, stream_table, table_path
+from race_lake.sources.track_types import land_track_types
 from race_lake.storage import catalog
 from race_lake.storage.warehouse import Warehouse
 from race_lake.streaming.flows import append_stream
@@ -30,7 +33,8 @@ def warehouse_config(spark: SparkSession, warehouse_dir: str | None = None, **op
     """A configuration whose watched folders take bundles and lie inside the warehouse, unless given."""
     root = Warehouse(spark, warehouse_dir).root
     folders = {name: WatchedFolder(f"{root}/incoming/{name}", bundled=True) for name in ("landing", "track_types")}
-    return RunConfig(root, **(folders | options))
+    base_url = spark.conf.get(f"{SETTING_PREFIX}base_url", DEFAULT_BASE_URL)
+    return RunConfig(root, **(folders | {"base_url": base_url} | options))
 
 
 def run_all_datasets(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -71,6 +75,30 @@ def run_reference_increment(spark: SparkSession, data_dir: str, warehouse_dir: s
     return summary.join(previous, "circuit_Id", "left")
 
 
+def publish_consistent_refresh(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Rebuild the seven derived tables beside the old ones, audit them and publish them in one step.
+
+    Readers keep the release that they opened, and a refresh that fails or is found unsound publishes
+    nothing. Returns the audit's line about each table.
+    """
+    config = warehouse_config(spark, warehouse_dir, history_dir=data_dir, audit=True)
+    return Pipeline(spark, config).run().read(AUDIT_TABLE)
+
+
+def rebuild_from_history(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Move the loaded history into a new warehouse as JSON and CSV files, and return its circuit summary.
+
+    Unlike one that adopts the history, that warehouse can be refreshed in full from its own folders.
+    """
+    warehouse, history = Warehouse(spark, warehouse_dir), History(spark, data_dir)
+    landing, track_types = (WatchedFolder(f"{warehouse.root}/incoming/{name}") for name in ("json", "csv"))
+    if "raw_race" not in warehouse.snapshot():
+        land_payloads(history.payloads, landing)
+        land_track_types(curated.latest_track_types(history.track_types), track_types)
+    config = warehouse_config(spark, warehouse.root, landing=landing, track_types=track_types)
+    return Pipeline(spark, config).run().read("circuit_summary").drop("refreshed_at")
+
+
 def check_run_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge each queued request for a run, and give the address that an accepted one would fetch."""
     return judge_requests(read_table(spark, data_dir, "run_requests"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from race_lake.operators.conform import conform, schema_differences
 from race_lake.plans.config import RunConfig
 from race_lake.plans.datasets import DATASETS, Dataset, Stage, with_upstream
+from race_lake.quality.release import require_sound
 from race_lake.session import run_together
 from race_lake.sources.feed import Feed, LiveFeed
 from race_lake.sources.tables import table_path
@@ -133,6 +134,8 @@ class Pipeline:
         with self.warehouse.update() as update:
             for stage in _stages(derived):
                 run_together(self.spark, [partial(_recompute, update, dataset) for dataset in stage])
+            if derived and self.config.audit:
+                require_sound(update, {dataset.name: dataset.key for dataset in derived})
 
     def _register(self, datasets: Sequence[Dataset]) -> Snapshot:
         snapshot = self.warehouse.snapshot()

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from race_lake.functions.conditions import present
 from race_lake.functions.times import utc_date
+from race_lake.layers.curated import PAYLOAD_ORDER
+from race_lake.layers.prepared import race_date, result_count
 from race_lake.operators.ordered import OrderedGroups
 from race_lake.storage.scratch import materialize
 from race_lake.storage.warehouse import Snapshot
@@ -84,3 +86,32 @@ def missing_rounds(results: DataFrame) -> DataFrame:
         (race_round - 1).alias("last_round"),
         (race_round - F.col("first_round")).alias("rounds_missing"),
     )
+
+
+def load_delays(payloads: DataFrame) -> DataFrame:
+    """Per season, how many UTC days after race day the first results of its dated races were loaded.
+
+    A race is ``loaded_on_time`` on its day or the next. Its season and day are those of its newest
+    result list. The percentiles are exact: they are taken over counts per number of days.
+    """
+    newest = F.max(F.struct(*PAYLOAD_ORDER, F.col("season").try_cast("int").alias("year"), race_date().alias("day")))
+    delay = F.col("delay")
+    races = (
+        payloads.where(present("races.raceId") & (result_count() > 0))
+        .groupBy("races.raceId")
+        .agg(
+            newest["year"].alias("season_year"),
+            F.datediff(utc_date(F.min("load_date_time")), newest["day"]).alias("delay"),
+            F.count("*").alias("loads"),
+        )
+        .where(delay.isNotNull())
+    )
+    return races.groupBy("season_year").agg(
+        F.count("*").alias("races"),
+        F.count_if(delay < 0).alias("loaded_early"),
+        F.count_if(delay.between(0, 1)).alias("loaded_on_time"),
+        F.count_if(F.col("loads") > 1).alias("reloaded"),
+        F.percentile(delay, 0.5).alias("median_delay_days"),
+        F.percentile(delay, 0.95).alias("p95_delay_days"),
+        F.max(delay).alias("max_delay_days"),
+    )

@@ -2,86 +2,80 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import json
+from collections import Counter
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, DataType, LongType, StructType
 
 from race_lake import schemas
 from race_lake.functions.documents import is_json_object
-from race_lake.session import session_settings
 from race_lake.sources.payloads import payload_lines
-from race_lake.storage.scratch import materialize
+
+_LONGS = range(-(1 << 63), 1 << 63)
 
 
 def schema_drift(landed: DataFrame) -> DataFrame:
     """Every ``path`` with an ``unknown`` key, a ``missing`` one or a value of the wrong ``type``.
 
-    Each document is parsed once, without a schema, and walked by an expression that is generated
-    from the declared one. Only the findings are shuffled.
+    The documents are those that the ingest accepts. Each is compared where it is read, and only its
+    counts of findings are shuffled.
     """
-    document = F.try_parse_json(F.when(is_json_object(F.col("line")), F.col("line")))
-    # The ingest accepts a repeated key and takes its last value, so the comparison must as well.
-    with session_settings(landed.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
-        return materialize(
-            payload_lines(landed)
-            .withColumn("document", document)
-            .select("file_name", "landed_at", F.inline(_findings(F.col("document"), schemas.PAYLOAD, "")))
-            .groupBy("path", "problem")
-            .agg(
-                F.count("*").alias("occurrences"),
-                F.count_distinct("file_name").alias("file_count"),
-                F.min("landed_at").alias("first_landed"),
-            )
+    return (
+        payload_lines(landed)
+        .where(is_json_object(F.col("line")))
+        .select("file_name", "landed_at", F.inline(_comparison(schemas.PAYLOAD)("line")))
+        .groupBy("path", "problem")
+        .agg(
+            F.sum("occurrences").alias("occurrences"),
+            F.count_distinct("file_name").alias("file_count"),
+            F.min("landed_at").alias("first_landed"),
         )
-
-
-def _findings(value: Column, declared: StructType | ArrayType, path: str) -> Column:
-    """The findings in a value that is declared as an object or an array."""
-    if isinstance(declared, ArrayType):
-        shape = "array<variant>"
-
-        def inside(elements: Column) -> Column:
-            return _flat_map(elements, lambda element: _findings(element, declared.elementType, path))
-    else:
-        shape = "map<string,variant>"
-
-        def inside(fields: Column) -> Column:
-            return _findings_in_object(fields, declared, f"{path}." if path else "")
-
-    holds_something = value.isNotNull() & ~F.is_variant_null(value)
-    return _flat_map(
-        F.array(F.try_variant_get(value, "$", shape)),
-        lambda content: F.when(content.isNotNull(), inside(content))
-        .when(holds_something, _reported(F.lit([path]), "", "type"))
-        .otherwise(F.array()),
     )
 
 
-def _findings_in_object(fields: Column, declared: StructType, prefix: str) -> Column:
-    nested = [field for field in declared if isinstance(field.dataType, (StructType, ArrayType))]
-    plain = {field.name: field.dataType.simpleString().upper() for field in declared if field not in nested}
-    plain_types = F.map_from_arrays(F.lit(list(plain)), F.lit(list(plain.values())))
-
-    def is_mistyped(key: Column, value: Column) -> Column:
-        wanted = F.try_element_at(plain_types, key)
-        return wanted.isNotNull() & ~F.schema_of_variant(value).isin(wanted, F.lit("VOID"))
-
-    found_keys, declared_keys = F.map_keys(fields), F.lit(declared.names)
-    return F.concat(
-        _reported(F.array_except(found_keys, declared_keys), prefix, "unknown"),
-        _reported(F.array_except(declared_keys, found_keys), prefix, "missing"),
-        _reported(F.map_keys(F.map_filter(fields, is_mistyped)), prefix, "type"),
-        *(_findings(fields[field.name], field.dataType, prefix + field.name) for field in nested),
-    )
+def _shape(declared: DataType) -> object:
+    """A declared type in the form of parsed JSON: a dictionary, a list of one shape, ``int`` or ``str``."""
+    if isinstance(declared, StructType):
+        return {field.name: _shape(field.dataType) for field in declared}
+    if isinstance(declared, ArrayType):
+        return [_shape(declared.elementType)]
+    return int if isinstance(declared, LongType) else str
 
 
-def _reported(keys: Column, prefix: str, problem: str) -> Column:
-    return F.transform(
-        keys, lambda key: F.struct(F.concat(F.lit(prefix), key).alias("path"), F.lit(problem).alias("problem"))
-    )
+def _comparison(declared: StructType) -> Callable[[str], Column]:
+    """A function from a column of documents to their findings.
 
-
-def _flat_map(values: Column, findings: Callable[[Column], Column]) -> Column:
-    return F.flatten(F.transform(values, findings))
+    It runs on Arrow batches. Spark's variant functions can express the same walk, but they copy a
+    document once for every level of nesting and take several times as long.
+    """
+    document_shape = _shape(declared)
+    finding = pa.struct({"path": pa.string(), "problem": pa.string(), "occurrences": pa.int64()})
+
+    def walk(value: object, shape: object, path: str) -> Iterator[tuple[str, str]]:
+        if type(value) is type(shape) is list:
+            for element in value:
+                yield from walk(element, shape[0], path)
+        elif type(value) is type(shape) is dict:
+            prefix = f"{path}." if path else ""
+            for key in value.keys() ^ shape.keys():
+                yield prefix + key, "missing" if key in shape else "unknown"
+            for key, inner in shape.items():
+                found = value.get(key)
+                if type(found) is not inner or (inner is int and found not in _LONGS):
+                    yield from walk(found, inner, prefix + key)
+        elif value is not None:
+            yield path, "type"
+
+    def count_findings(document: str) -> list[tuple[bytes, str, int]]:
+        counts = Counter(walk(json.loads(document), document_shape, ""))
+        # An escaped key may be half of a surrogate pair, which UTF-8 cannot hold.
+        return [(path.encode(errors="replace"), problem, count) for (path, problem), count in counts.items()]
+
+    def compare(documents: pa.Array) -> pa.Array:
+        return pa.array([count_findings(document.as_py()) for document in documents], pa.list_(finding))
+
+    return F.arrow_udf(compare, "array<struct<path:string,problem:string,occurrences:long>>")

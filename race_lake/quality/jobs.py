@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from race_lake.layers import summaries
 from race_lake.layers.history import History
-from race_lake.quality import completeness, drift, payloads, quarantine, track_files
+from race_lake.quality import completeness, drift, payloads, quarantine, references, track_files
 from race_lake.sources.folders import WatchedFolder
 from race_lake.sources.tables import read_landed_files, read_table, table_path
 from race_lake.sources.track_types import parse_track_types
@@ -67,3 +67,14 @@ def summary_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranges of each season's rounds that a backfill should fetch."""
     return completeness.missing_rounds(History(spark, data_dir).results)
+
+
+def load_delay_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How promptly the results of each season's races reached the warehouse."""
+    return completeness.load_delays(History(spark, data_dir).payloads)
+
+
+def dangling_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lap record holders and classified circuits that no dimension knows."""
+    history = History(spark, data_dir)
+    return references.dangling_references(history.circuits, history.drivers, history.teams, history.track_types)

@@ -1,4 +1,4 @@
-"""Track types: from uploaded CSV files to rows."""
+"""Track types: from uploaded CSV files to rows, and back."""
 
 from __future__ import annotations
 
@@ -7,12 +7,16 @@ from pyspark.sql import functions as F
 
 from race_lake import schemas
 from race_lake.functions.text import content_lines
+from race_lake.sources.folders import WatchedFolder
 
 CSV_SUFFIX = ".csv"
 
 # The track types that a file is meant to hold.
 TRACK_TYPES = ("street", "permanent", "hybrid")
 
+# The ingest reads a loose file in one piece; this many lines make about 30 MB.
+_LINES_PER_FILE = 1_000_000
+
 
 def csv_files(uploaded: DataFrame) -> DataFrame:
     """The CSV files among the uploaded ones, each with its non-blank ``lines``, header first."""
@@ -39,3 +43,13 @@ def parse_track_types(uploaded: DataFrame) -> DataFrame:
             F.col("landed_at").alias("load_date_time"),
         )
     )
+
+
+def land_track_types(track_types: DataFrame, folder: WatchedFolder) -> None:
+    """Write track types as one new delivery of CSV files.
+
+    They will share a load time, so pass one per circuit. Empty text will be read back as null.
+    """
+    writer = track_types.select(*schemas.TRACK_TYPE_LINE.names).write.option("maxRecordsPerFile", _LINES_PER_FILE)
+    as_written = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    writer.csv(folder.new_delivery(), compression="none", header=True, escape='"', **as_written)

@@ -117,6 +117,9 @@ class Update(Snapshot):
 
     def replace(self, name: str, rows: DataFrame, split_by: str | None = None) -> DataFrame:
         """Give a table new content, and return it as stored."""
+        if split_by:
+            # This gives few, evenly sized files per part and spreads a large part over many tasks.
+            rows = rows.hint("rebalance", split_by)
         self.tables[name] = Table(rows.schema.json(), self._write(name, rows, split_by), split_by)
         return self.read(name)
 
@@ -143,8 +146,7 @@ class Update(Snapshot):
         if split_by is None:
             rows.write.parquet(path)
             return [version]
-        # Rebalancing gives few, evenly sized files per part and spreads a large part over many tasks.
-        rows.hint("rebalance", split_by).write.partitionBy(split_by).parquet(path)
+        rows.write.partitionBy(split_by).parquet(path)
         return [f"{version}/{part}" for part in files.subfolders(self.spark, path) if part.startswith(split_by)]
 
 
@@ -173,6 +175,14 @@ class Warehouse:
         with self.update() as update:
             return update.replace(name, rows, split_by)
 
+    def compact(self, name: str) -> None:
+        """Rewrite a table that appends or merges have left in many folders as one version of evenly sized files."""
+        with self.update() as update:
+            table, rows = update.tables[name], update.read(name)
+            if table.streamed:
+                raise ValueError(f"the files of {name} belong to its stream; a full refresh rewrites them")
+            update.replace(name, rows if table.split_by else rows.hint("rebalance"), table.split_by)
+
     @contextmanager
     def update(self) -> Iterator[Update]:
         """Collect changes and publish them as one release, unless the block raises."""

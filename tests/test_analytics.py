@@ -6,17 +6,9 @@ from math import ceil, floor
 import pytest
 
 from race_lake.analytics import circuits, jobs, teammates, teams
-from race_lake.sql_definitions import complete, definition
+from race_lake.sql_definitions import definition
 from tests.compare import assert_same_rows, run_sql, tuples
 
-EXACT_TEAM_COUNTS = complete("""
--- uses: facts
-SELECT team_Id, season_year, count(*), count(DISTINCT race_Id), count(DISTINCT driver_Id)
-FROM facts
-WHERE team_Id IS NOT NULL AND season_year IS NOT NULL
-GROUP BY team_Id, ROLLUP (season_year)
-""")
-
 
 @pytest.fixture(params=["sample_dir", "messy_dir"])
 def data_dir(request):
@@ -24,7 +16,8 @@ def data_dir(request):
 
 
 def test_distinct_estimates_are_close_to_the_exact_counts(spark, data_dir):
-    found, exact = tuples(jobs.approx_team_distinct_counts(spark, data_dir)), tuples(run_sql(data_dir, EXACT_TEAM_COUNTS))
+    found = tuples(jobs.approx_team_distinct_counts(spark, data_dir))
+    exact = tuples(run_sql(data_dir, definition("exact_team_distinct_counts")))
     assert [row[:3] for row in found] == [row[:3] for row in exact]
     assert all(row[3:] == pytest.approx(truth[3:], rel=0.03, abs=1) for row, truth in zip(found, exact))
 

@@ -30,7 +30,7 @@ CASES = {
     parse_birthday: {
         "1997-09-30": date(1997, 9, 30),
         "01/09/1994": date(1994, 9, 1),
-        **dict.fromkeys(["09/30/1997", "1/9/1994", "01/09/1994\n", "x", None]),
+        **dict.fromkeys(["09/30/1997", "1/9/1994", "01/09/1994\n", "01/01/0000", "x", None]),
     },
     parse_lap_ms: {
         "1:29.897": 89_897,

@@ -6,10 +6,11 @@ import pytest
 
 from race_lake.layers import curated, prepared
 from race_lake.layers.history import History
-from race_lake.maintenance import current, export, jobs, versions
+from race_lake.maintenance import current, export, jobs, running_summaries, versions
+from race_lake.sql_definitions import definition
 from race_lake.storage.warehouse import Warehouse
 from tests.builders import document, landed_file, raw_row, result, write_tables
-from tests.compare import assert_same_rows, tuples
+from tests.compare import assert_same_rows, run_sql, tuples
 
 
 @pytest.mark.parametrize(
@@ -31,6 +32,39 @@ def test_merging_the_same_files_again_changes_nothing_and_needs_no_history(spark
     assert_same_rows(warehouse.read(table), once)
 
 
+def test_merged_summaries_equal_rebuilt_ones(spark, messy_dir, tmp_path):
+    warehouse, history = Warehouse(spark, str(tmp_path)), History(spark, messy_dir)
+    for arriving in ("payload_id >= 600", "payload_id < 900"):
+        running_summaries.merge_into_summaries(warehouse, history.payloads.where(arriving), history.track_types)
+
+    rebuilt = {
+        running_summaries.DRIVER_SUMMARY_TABLE: "driver_performance_summary",
+        running_summaries.TEAM_SUMMARY_TABLE: "team_performance_summary",
+        running_summaries.CIRCUIT_SUMMARY_TABLE: "circuit_summary",
+    }
+    for table, name in rebuilt.items():
+        assert_same_rows(warehouse.read(table).drop("refreshed_at"), run_sql(messy_dir, definition(name)))
+
+
+def test_merged_summaries_drop_emptied_groups_and_rename_untouched_ones(spark, tmp_path):
+    stored = [document("r1", [result("ada", "red")], circuit_id="park"), document("r2", [result("bo", "blue")])]
+    corrected = document("r1", [result("ada", team={"teamId": "blue", "teamName": "renamed"})])
+    data_dir = write_tables(
+        tmp_path / "data",
+        raw_race=[raw_row(number, "2024-06-01", content) for number, content in enumerate(stored)],
+        landed_files=[landed_file("a.json", "2025-07-01", corrected)],
+    )
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+
+    by_driver = jobs.upsert_summaries(spark, data_dir, warehouse.root)
+
+    assert tuples(by_driver.select("driver_Id", "team_name")) == [("ada", "renamed"), ("bo", "renamed")]
+    by_team = warehouse.read(running_summaries.TEAM_SUMMARY_TABLE)
+    assert tuples(by_team.select("team_Id", "drivers_used")) == [("blue", 2)]
+    by_circuit = warehouse.read(running_summaries.CIRCUIT_SUMMARY_TABLE)
+    assert tuples(by_circuit.select("circuit_Id", "total_races_held")) == [("ring", 2)]
+
+
 def test_a_backfill_moves_facts_and_leaves_other_seasons_files_alone(spark, tmp_path):
     stored = [raw_row(year, "2024-01-01", document(f"r{year}", [result("ada")], season=year)) for year in (2021, 2022)]
     moved = landed_file("a.json", "2025-07-01", document("r2022", [result("ada", points=5)], season=2023))

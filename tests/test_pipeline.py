@@ -13,11 +13,14 @@ from race_lake.layers import prepared
 from race_lake.operators.conform import SchemaMismatch
 from race_lake.plans.config import InvalidRequest, MissingSetting, RunConfig
 from race_lake.plans.datasets import DATASETS
+from race_lake.plans.jobs import rebuild_from_history
 from race_lake.plans.pipeline import Pipeline
 from race_lake.plans.requests import judge_requests
+from race_lake.quality.release import AuditFailed
 from race_lake.session import session_settings
 from race_lake.sources.folders import MARKER_FILE, WatchedFolder
 from race_lake.sql_definitions import definition
+from race_lake.storage.warehouse import Warehouse
 from tests.builders import document, landed_file, records, result, write_loose
 from tests.compare import assert_same_rows, run_sql, tuples
 
@@ -133,6 +136,35 @@ def test_readers_see_the_old_tables_during_and_after_a_failed_refresh(spark, con
     assert (old.read("fact_race_results").count(), spark.table("failed_refresh.fact_race_results").count()) == (2, 3)
 
 
+@pytest.mark.parametrize(
+    ("name", "spoil", "problem"),
+    [
+        ("dim_circuits", lambda rows: rows.union(rows), "repeated_keys"),
+        ("fact_race_results", lambda rows: rows.where("driver_Id != 'bo'"), "lost_rows"),
+        ("team_performance_summary", lambda rows: rows.where("team_Id != 'red'"), "wrong_points"),
+    ],
+)
+def test_unsound_tables_are_not_published(spark, config, name, spoil, problem):
+    config = replace(config, audit=True)
+    write_loose(config.landing.path, FIRST)
+    sound = Pipeline(spark, config).run(name)
+    spoilt = redefined(name, build=lambda *upstream: spoil(DATASETS[name].build(*upstream)))
+
+    with pytest.raises(AuditFailed, match=f"^{name}: {problem}$"):
+        Pipeline(spark, config, spoilt).refresh(name)
+    assert sound.warehouse.snapshot().release == sound.release
+
+
+def test_a_warehouse_rebuilt_from_files_has_the_same_current_rows(spark, messy_dir, tmp_path):
+    rebuild_from_history(spark, messy_dir, str(tmp_path))
+
+    tables, load_times = Warehouse(spark, str(tmp_path)).snapshot(), ("refreshed_at", "load_date_time")
+    for name in DERIVED:
+        rebuilt = tables.read(name).drop(*load_times)
+        expected = run_sql(messy_dir, definition(name, track_type_rows="track_types_through_csv"))
+        assert_same_rows(rebuilt, expected.select(rebuilt.columns))
+
+
 def test_a_full_refresh_replays_everything_with_the_same_winners(spark, config):
     write_loose(config.track_types.path, TYPES)
     for file in (CORRECTION, FIRST):

@@ -77,11 +77,26 @@ def test_superseded_folders_are_listed_and_left_in_place(spark, warehouse):
     assert warehouse.snapshot(2).read("changing").count() == 1
 
 
+def test_compaction_keeps_the_rows_and_refuses_a_streamed_table(spark, warehouse):
+    with warehouse.update() as update:
+        update.reset_streamed("streamed", spark.range(1).schema)
+        for size in (1, 2, 3):
+            update.append("appended", spark.range(size))
+    fragmented = warehouse.read("appended")
+
+    warehouse.compact("appended")
+
+    assert tuples(warehouse.read("appended")) == tuples(fragmented)
+    assert len(warehouse.read("appended").inputFiles()) == 1 < len(fragmented.inputFiles())
+    with pytest.raises(ValueError, match="belong to its stream"):
+        warehouse.compact("streamed")
+
+
 def test_a_merge_rewrites_only_touched_parts_and_drops_emptied_ones(spark, warehouse):
     def merge(*rows):
         with warehouse.update() as update:
-            outcomes = merge_latest(update, "t", frame(spark, rows, ROWS), ["key"], ["turn"], split_by="part")
-        return dict(outcomes.select("key", "action").collect())
+            done = merge_latest(update, "t", frame(spark, rows, ROWS), ["key"], ["turn"], split_by="part")
+        return dict(done.outcomes.select("key", "action").collect())
 
     merge(("stays", 1, 5), ("moves", 2, 5), (None, None, 5))
     (untouched,) = (folder for folder in warehouse.snapshot().locations("t") if folder.endswith("part=1"))
