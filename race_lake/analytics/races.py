@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from race_lake.functions.conditions import first_match, present
@@ -44,25 +44,35 @@ def rollup(facts: DataFrame, circuits: DataFrame) -> DataFrame:
     """Starts, points and exact numbers of races, drivers and teams by season, country and track type.
 
     ``depth`` says by how many of these three a row is grouped. A plain rollup with three distinct
-    counts would copy every fact sixteen times. Here it is copied once per id and reduced to the
-    finest groups first, and only what is left is copied for the subtotals.
+    counts would copy every fact sixteen times. Here each id is reduced to the finest groups it occurs
+    in, and counts for a subtotal only in the first of them, so that the subtotals are mere sums.
     """
     levels = ["season_year", "country", "track_type"]
     ids = {"races": "race_Id", "drivers": "driver_Id", "teams": "team_Id"}
     totals = [F.sum("starts").alias("starts"), F.sum("points").alias("points")]
+
+    groups_of_id = Window.partitionBy("kind", "id").orderBy(*levels)
+    differs = [F.row_number().over(groups_of_id) == 1]
+    differs += [~F.col(level).eqNullSafe(F.lag(level).over(groups_of_id)) for level in levels]
+    new_from_depth = F.coalesce(*(F.when(present("id") & change, depth) for depth, change in enumerate(differs)))
     finest = (
         lookup(scored(facts), circuits.select("circuit_Id", "country", "track_type"), "circuit_Id")
         .select(*levels, "points", F.lit(1).alias("starts"), F.posexplode(F.array(*ids.values())).alias("kind", "id"))
         .groupBy(*levels, "kind", "id")
         .agg(*totals)
+        .withColumn("new_from_depth", new_from_depth)
+        .groupBy(*levels, "kind", "new_from_depth")
+        .agg(F.count("*").alias("ids"), *totals)
     )
-    groupings = [[*levels[:depth], "kind", "id"] for depth in range(len(levels) + 1)]
-    depth = len(levels) - sum(F.grouping(level) for level in levels)
-    members = finest.groupingSets(groupings, *levels, "kind", "id").agg(depth.cast("int").alias("depth"), *totals)
 
-    kind = F.col("kind")
-    return members.groupBy("depth", *levels).agg(
-        F.sum(F.when(kind == 0, F.col("starts"))).alias("starts"),
-        *(F.count_if((kind == index) & present("id")).alias(name) for index, name in enumerate(ids)),
-        F.sum(F.when(kind == 0, F.col("points"))).alias("points"),
+    depth, kind = F.col("depth"), F.col("kind")
+    new_ids = F.when(F.col("new_from_depth") <= depth, F.col("ids")).otherwise(0)
+    return (
+        finest.withColumn("depth", F.explode(F.lit(list(range(len(levels) + 1)))))
+        .groupBy(depth, *(F.when(depth > above, F.col(level)).alias(level) for above, level in enumerate(levels)))
+        .agg(
+            F.sum(F.when(kind == 0, F.col("starts"))).alias("starts"),
+            *(F.sum(F.when(kind == index, new_ids)).alias(name) for index, name in enumerate(ids)),
+            F.sum(F.when(kind == 0, F.col("points"))).alias("points"),
+        )
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -12,18 +12,21 @@ _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false
 def is_json_object(text: Column) -> Column:
     """Whether the whole text is exactly one valid JSON object.
 
-    Spark stops reading after the first value, so the text is put in an array with a closing
-    element that is only reached if nothing else follows. No field is converted, only skipped.
+    Spark stops reading after the first value, so the text is put in an array before a closing
+    element, which comes second only if nothing else does. No field is converted, only skipped.
     """
-    elements = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), "array<struct<_:string>>", _STANDARD_JSON)
-    bare = F.btrim(text, F.lit(" \t\r\n"))
-    return bare.startswith("{") & bare.endswith("}") & F.array_size(elements).eqNullSafe(2)
+    enclosed = F.concat(F.lit("["), text, F.lit(',{"_end_of_text":true}]'))
+    elements = F.from_json(enclosed, "array<struct<_end_of_text:boolean>>", _STANDARD_JSON)
+    return F.ltrim(text, F.lit(" \t\r\n")).startswith("{") & F.get(elements, 1)["_end_of_text"].eqNullSafe(True)
 
 
-def parse_object(text: Column, schema: StructType) -> Column:
-    """One JSON object read with a declared schema; null unless the text is a valid object.
+def with_document(rows: DataFrame, text: Column, schema: StructType) -> DataFrame:
+    """Add the text as a ``document`` with a declared schema; null unless it is a valid JSON object.
 
     Unknown keys are dropped, missing ones are null, a number is accepted where text is declared,
     and any other value of the wrong type is null without affecting its neighbours.
     """
-    return F.from_json(F.when(is_json_object(text), text), schema, _STANDARD_JSON)
+    document = F.from_json(F.when(is_json_object(text), text), schema, _STANDARD_JSON)
+    # Spark would copy a projection into every later filter on the document, and parse it again for
+    # each. It leaves a generator where it is.
+    return rows.withColumn("document", F.explode(F.array(document)))

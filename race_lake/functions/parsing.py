@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 _INTEGER = r"^ *[+-]?\d+ *\z"
 _ISO_DATE = r"^(?!0000)\d{4}-\d\d-\d\d\z"
 _DAY_FIRST_DATE = r"^\d\d/\d\d/(?!0000)\d{4}\z"
-_LAP_TIME = r"^\d{1,2}:[0-5]\d\.\d{3}\z"
+_LAP_TIME = r"^(?!0+:00\.000)\d{1,2}:[0-5]\d\.\d{3}\z"
 _LENGTH = r"(?i)^ *(\d+(?:\.\d+)?) *k?m *\z"
 
 
@@ -39,9 +39,9 @@ def clock_ms(text: Column) -> Column:
 
 def parse_lap_ms(text: Column) -> Column:
     """A lap time ``M:SS.mmm`` above zero, in milliseconds."""
-    digits = F.translate(F.when(text.rlike(_LAP_TIME), text), ":.", "").try_cast("long")
-    minutes = F.floor(digits / 100_000)
-    return F.when(digits > 0, minutes * 60_000 + digits % 100_000)
+    parts = (F.substring_index(text, ":", 1), text.substr(-6, 2), text.substr(-3, 3))
+    minutes, seconds, milliseconds = (part.try_cast("long") for part in parts)
+    return F.when(text.rlike(_LAP_TIME), (minutes * 60 + seconds) * 1000 + milliseconds)
 
 
 def parse_length_m(text: Column) -> Column:

@@ -14,7 +14,7 @@ def lines(body: Column) -> Column:
 
 def has_content(line: Column) -> Column:
     """Whether a line holds more than spaces and tabs."""
-    return F.btrim(line, F.lit(" \t")) != ""
+    return F.ltrim(line, F.lit(" \t")) != ""
 
 
 def content_lines(body: Column) -> Column:

@@ -1,58 +1,78 @@
-"""The curated tables as lazy views of a data folder's loaded history."""
+"""The loaded history of a data folder, and the layers above it."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from race_lake.layers import curated, prepared
 from race_lake.sources.tables import read_table
+from race_lake.storage.warehouse import Warehouse
 
 
-@dataclass
 class History:
-    """The layers over ``raw_race`` and ``circuit_track_type``, computed on demand.
+    """What the reports read.
 
-    Nothing is stored, so a report reads only the nested fields that it uses. Where a warehouse
-    already holds the curated tables, pass those to the reports instead.
+    If the folder is a warehouse, the layers that it stores are read from its newest release. Any
+    other layer is a lazy view of the one below, from which a report reads only the fields it uses.
     """
 
-    spark: SparkSession
-    data_dir: str
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self._spark = spark
+        self._data_dir = data_dir
+        self._stored = Warehouse(spark, data_dir).snapshot()
 
     @cached_property
     def payloads(self) -> DataFrame:
         """Every loaded payload."""
-        return read_table(self.spark, self.data_dir, "raw_race")
+        return read_table(self._spark, self._data_dir, "raw_race")
 
     @cached_property
     def track_types(self) -> DataFrame:
         """Every loaded track type line."""
-        return read_table(self.spark, self.data_dir, "circuit_track_type")
+        return read_table(self._spark, self._data_dir, "circuit_track_type")
 
     @cached_property
     def results(self) -> DataFrame:
         """Every loaded result, superseded ones included."""
-        return prepared.results(self.payloads)
+        return self._layer("race_results_unnested", lambda: prepared.results(self.payloads))
+
+    @cached_property
+    def race_drivers(self) -> DataFrame:
+        """The driver of every loaded result."""
+        return self._layer("race_drivers", lambda: prepared.drivers(self.payloads))
+
+    @cached_property
+    def race_teams(self) -> DataFrame:
+        """The team of every loaded result."""
+        return self._layer("race_teams", lambda: prepared.teams(self.payloads))
+
+    @cached_property
+    def race_circuits(self) -> DataFrame:
+        """The circuit of every loaded payload."""
+        return self._layer("race_circuits", lambda: prepared.circuits(self.payloads))
 
     @cached_property
     def facts(self) -> DataFrame:
         """The current result of each driver in each race."""
-        return curated.fact_race_results(self.results)
+        return self._layer("fact_race_results", lambda: curated.fact_race_results(self.results))
 
     @cached_property
     def drivers(self) -> DataFrame:
         """The driver dimension."""
-        return curated.dim_drivers(prepared.drivers(self.payloads))
+        return self._layer("dim_drivers", lambda: curated.dim_drivers(self.race_drivers))
 
     @cached_property
     def teams(self) -> DataFrame:
         """The team dimension."""
-        return curated.dim_teams(prepared.teams(self.payloads))
+        return self._layer("dim_teams", lambda: curated.dim_teams(self.race_teams))
 
     @cached_property
     def circuits(self) -> DataFrame:
         """The circuit dimension."""
-        return curated.dim_circuits(prepared.circuits(self.payloads), self.track_types)
+        return self._layer("dim_circuits", lambda: curated.dim_circuits(self.race_circuits, self.track_types))
+
+    def _layer(self, name: str, derive: Callable[[], DataFrame]) -> DataFrame:
+        return self._stored.read(name) if name in self._stored else derive()

@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from race_lake import schemas
-from race_lake.layers import curated, prepared
+from race_lake.layers import curated
 from race_lake.layers.history import History
 from race_lake.maintenance import current, export, reloads, running_summaries, versions
 from race_lake.operators.joins import join_null_safe
@@ -70,7 +70,7 @@ def merge_team_history(spark: SparkSession, data_dir: str, warehouse_dir: str |
 
 def driver_history(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Replace the table of every version of every driver's attributes."""
-    race_drivers = prepared.drivers(History(spark, data_dir).payloads)
+    race_drivers = History(spark, data_dir).race_drivers
     return Warehouse(spark, warehouse_dir).replace("driver_history", versions.driver_versions(race_drivers))
 
 

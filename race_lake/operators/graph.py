@@ -88,13 +88,14 @@ def shortest_paths(members: DataFrame, origins: DataFrame) -> DataFrame:
     """Every node that can be reached from the ``origins``, with its ``hops`` and the least neighbour ``via``.
 
     A breadth-first search without a depth limit. New nodes are checked against the last two levels
-    only, since no edge of an undirected graph reaches further back.
+    only, since no edge of an undirected graph reaches further back. Both halves of a step are stored,
+    so the memberships are only scanned, not shuffled, while the frontier measures small.
     """
     frontier = materialize(origins.select("node", F.lit(0).alias("hops"), F.lit(None).cast("string").alias("via")))
     levels, recent = [frontier], frontier
     for hops in count(1):
         entered = members.join(frontier, "node", "left_semi").groupBy("clique").agg(F.min("node").alias("via"))
-        reached = lookup(members, entered, "clique", "inner").groupBy("node").agg(F.min("via").alias("via"))
+        reached = members.join(materialize(entered), "clique").groupBy("node").agg(F.min("via").alias("via"))
         level = materialize(reached.join(recent, "node", "left_anti").select("node", F.lit(hops).alias("hops"), "via"))
         if level.isEmpty():
             break

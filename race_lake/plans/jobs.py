@@ -21,7 +21,7 @@ from race_lake.plans.requests import judge_requests
 from race_lake.quality.release import AUDIT_TABLE
 from race_lake.sources.feed import ArchivedFeed
 from race_lake.sources.folders import WatchedFolder
-from race_lake.sources.payloads import DEFAULT_BASE_URL, land_payloads
+from race_lake.sources.payloads import DEFAULT_BASE_URL, land_payloads, line_number
 from race_lake.sources.tables import read_table, stream_table, table_path
 from race_lake.sources.track_types import land_track_types
 from race_lake.storage import catalog
@@ -113,7 +113,7 @@ def ingest_race_payloads(spark: SparkSession, data_dir: str, warehouse_dir: str
         .read("raw_race")
         .select(
             "file_name",
-            F.col("payload_id").alias("line_number"),
+            line_number().alias("line_number"),
             "source_url",
             "season_requested",
             "round_requested",
@@ -160,19 +160,18 @@ def fact_race_results(spark: SparkSession, data_dir: str, warehouse_dir: str | N
 
 def dim_drivers(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Replace the driver dimension: each driver as of their most recent race."""
-    return _rebuild(Warehouse(spark, warehouse_dir), "dim_drivers", prepared.drivers(History(spark, data_dir).payloads))
+    return _rebuild(Warehouse(spark, warehouse_dir), "dim_drivers", History(spark, data_dir).race_drivers)
 
 
 def dim_teams(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Replace the team dimension: each team as of its most recent race."""
-    return _rebuild(Warehouse(spark, warehouse_dir), "dim_teams", prepared.teams(History(spark, data_dir).payloads))
+    return _rebuild(Warehouse(spark, warehouse_dir), "dim_teams", History(spark, data_dir).race_teams)
 
 
 def dim_circuits(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Replace the circuit dimension: each circuit as of its most recent race, with its track type."""
     history = History(spark, data_dir)
-    race_circuits = prepared.circuits(history.payloads)
-    return _rebuild(Warehouse(spark, warehouse_dir), "dim_circuits", race_circuits, history.track_types)
+    return _rebuild(Warehouse(spark, warehouse_dir), "dim_circuits", history.race_circuits, history.track_types)
 
 
 def driver_performance_summary(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -83,7 +83,7 @@ def race_integrity(payloads: DataFrame) -> DataFrame:
     lists = payloads.where(F.col("races.raceId").isNotNull()).withColumns(
         {
             "ranks": F.filter(F.transform("races.results.position", parse_int), lambda rank: rank > 0),
-            "drivers": F.array_sort(F.array_compact(driver_ids)),
+            "drivers": F.sort_array(driver_ids),
         }
     )
     incomplete = F.zip_with(driver_ids, team_ids, lambda driver, team: driver.isNull() | team.isNull())

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from race_lake import schemas
 from race_lake.functions.conditions import first_match
-from race_lake.functions.documents import parse_object
+from race_lake.functions.documents import with_document
 from race_lake.functions.text import has_content, lines
 from race_lake.operators.conform import conform
 from race_lake.session import run_together
@@ -33,12 +33,8 @@ class BadFile(ValueError):
 def judge_files(landed: DataFrame) -> DataFrame:
     """Each landed file with its ``status``, its size, and its ``document`` at ``line_index``."""
     is_json_file = F.col("file_name").endswith(JSON_SUFFIX)
-    measured = landed.withColumns(
-        {
-            "filled": F.transform(lines(F.col("body")), has_content),
-            "document": parse_object(F.when(is_json_file, F.col("body")), schemas.PAYLOAD),
-        }
-    ).withColumns(
+    parsed = with_document(landed, F.when(is_json_file, F.col("body")), schemas.PAYLOAD)
+    measured = parsed.withColumn("filled", F.transform(lines(F.col("body")), has_content)).withColumns(
         {
             "line_count": F.array_size(F.array_remove("filled", False)).cast("long"),
             "line_index": F.array_position("filled", True) - 1,

@@ -89,8 +89,8 @@ RUN_REQUESTS = _joined(
 # Bronze: append-only tables.
 #
 # These three columns identify a payload and, in this order, decide which of two is newer. A landed
-# payload has its file's name and its line number; one from the adopted history has no file name
-# and its landing number, so it loses against a landed payload with the same load time.
+# payload has its file's name and an id that rises line by line. One from the adopted history has its
+# landing number and no file name, so it loses against a landed payload with the same load time.
 ARRIVAL = _joined(_required(load_date_time=TIMESTAMP), _optional(file_name=TEXT), _required(payload_id=LONG))
 RESULT_ARRIVAL = _joined(ARRIVAL, _required(result_index=INT))
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from race_lake import schemas
-from race_lake.functions.documents import parse_object
+from race_lake.functions.documents import with_document
 from race_lake.functions.text import has_content, lines
 from race_lake.sources.folders import WatchedFolder
 
@@ -45,8 +45,7 @@ def parse_payloads(landed: DataFrame, base_url: str = DEFAULT_BASE_URL) -> DataF
     A line that is not a JSON object gives a row whose payload columns are null, so that a broken
     answer stays visible.
     """
-    documents = payload_lines(landed).withColumn("document", parse_object(F.col("line"), schemas.PAYLOAD))
-    return raw_rows(documents, base_url)
+    return raw_rows(with_document(payload_lines(landed), F.col("line"), schemas.PAYLOAD), base_url)
 
 
 def raw_rows(documents: DataFrame, base_url: str) -> DataFrame:
@@ -66,10 +65,15 @@ def raw_rows(documents: DataFrame, base_url: str) -> DataFrame:
         race_round.alias("round_requested"),
         F.col("landed_at").alias("load_date_time"),
         "file_name",
-        (F.col("line_index") + 1).cast("long").alias("payload_id"),
+        (_first_payload_id() + F.col("line_index")).alias("payload_id"),
     )
 
 
+def line_number() -> Column:
+    """The line of its file, from 1, that a landed raw row came from."""
+    return F.col("payload_id") - _first_payload_id() + 1
+
+
 def land_payloads(payloads: DataFrame, folder: WatchedFolder) -> None:
     """Write raw rows as one new delivery of JSON files in the feed's shape, a document per line.
 
@@ -87,3 +91,8 @@ def read_documents(spark: SparkSession, folder: WatchedFolder) -> DataFrame:
     """The documents in a folder's loose JSON files, in the feed's shape, with their ``file_name``."""
     reader = spark.read.schema(schemas.PAYLOAD).options(pathGlobFilter=f"*{JSON_SUFFIX}", recursiveFileLookup=True)
     return reader.json(folder.path).select("_metadata.file_name", "*")
+
+
+def _first_payload_id() -> Column:
+    """A file's ids count up from a hash of its name, so that they need no coordination and survive a replay."""
+    return F.shiftrightunsigned(F.xxhash64("file_name"), 2)

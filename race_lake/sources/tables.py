@@ -1,4 +1,8 @@
-"""The input tables of a data folder. Each is ``NAME.parquet``, one file or a folder of files."""
+"""The input tables of a data folder.
+
+Each is ``NAME.parquet``, one file or a folder of files. A warehouse serves as a data folder too, for
+the tables that it holds.
+"""
 
 from __future__ import annotations
 
@@ -6,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from race_lake import schemas
 from race_lake.storage.parquet import stream_parquet
+from race_lake.storage.warehouse import Warehouse
 
 INPUT_SCHEMAS = {
     "raw_race": schemas.RAW_RACE,
@@ -23,11 +28,15 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table with its declared schema. History that has no ``file_name`` gets null there."""
+    if name in (stored := Warehouse(spark, data_dir).snapshot()):
+        return stored.read(name)
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a stream, in which each of its files comes once."""
+    if name in (stored := Warehouse(spark, data_dir).snapshot()):
+        return stored.stream(name)
     return stream_parquet(spark, table_path(data_dir, name), INPUT_SCHEMAS[name])
 
 

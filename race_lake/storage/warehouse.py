@@ -40,7 +40,7 @@ class ConcurrentUpdate(RuntimeError):
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame with the given columns."""
-    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
+    return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
 
 
 @dataclass(frozen=True)

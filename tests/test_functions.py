@@ -47,6 +47,7 @@ CASES = {
         **dict.fromkeys(["{}", ' {"a": [1, {"b": null}]}\r\n', '{"a": 1, "a": 2}', '{"_": {"x": 1}}'], True),
         **dict.fromkeys(["", "null", "[{}]", "{} x", "{}{}", "{},{}", '{"a": {}', "{'a': 1}", '{"a": NaN}', None], False),
         **dict.fromkeys(['{"a": 1,}', '{"a": 01}', '{"a": "x\ty"}', '{"a": "\\q"}', '{"a": 1}]}', '{"a": 1}}'], False),
+        **dict.fromkeys(["{},{}]}", '{"a": [{}', '{"a": "x', "{"], False),
     },
 }
 

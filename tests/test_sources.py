@@ -11,7 +11,7 @@ from race_lake import schemas
 from race_lake.sources.feed import ArchivedFeed, LiveFeed
 from race_lake.sources.folders import MARKER_FILE, WatchedFolder
 from race_lake.sources.jobs import land_payload_files
-from race_lake.sources.payloads import parse_payloads
+from race_lake.sources.payloads import line_number, parse_payloads
 from race_lake.sources.track_types import parse_track_types
 from race_lake.sql_definitions import definition
 from tests.builders import FEED, document, landed_file, records, result, write_loose
@@ -36,7 +36,7 @@ def test_a_wrong_type_costs_only_its_own_field(spark):
 def test_every_filled_line_is_a_row_and_broken_ones_are_null(spark):
     body = '{"season": 1}\r\n \t\n{"season": 2\n<html>\n{"season": 3} x\n{"season": 4}'
     parsed = parse_payloads(files_of(spark, **{"a.json": body, "b.JSON": body, "c.json.tmp": body, "d.json": ""}))
-    assert tuples(parsed.select("payload_id", "season")) == [(1, 1), (3, None), (4, None), (5, None), (6, 4)]
+    assert tuples(parsed.select(line_number(), "season")) == [(1, 1), (3, None), (4, None), (5, None), (6, 4)]
 
 
 def test_lineage_comes_from_the_file_name_or_else_the_document(spark):
