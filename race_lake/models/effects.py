@@ -24,8 +24,9 @@ def driver_and_team_effects(facts: DataFrame, absolute_error: float = 0.002) ->
     normal equations are solved as tables. Their diagonal exceeds the rest of its row by the
     penalty; meeting each within the penalty times the allowed error thus bounds every effect's error.
     """
-    ranked = scored(facts, "race_Id", "driver_Id", "team_Id").where(present("rank"))
-    scores = with_share_beaten(materialize(ranked.select("race_Id", "driver_Id", "team_Id", "rank")), ["race_Id"], "rank")
+    ids = ["race_Id", "driver_Id", "team_Id"]
+    ranked = materialize(scored(facts, *ids).where(present("rank")).select(*ids, "rank"))
+    scores = with_share_beaten(ranked, ["race_Id"], "rank")
     driver, team = (
         F.struct(F.lit(kind).alias("kind"), F.col(f"{kind}_Id").alias("entity_id")).alias(kind)
         for kind in ("driver", "team")

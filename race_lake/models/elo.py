@@ -34,8 +34,9 @@ def elo_ratings(facts: DataFrame) -> DataFrame:
     in turn, each reading only its own folder of entries; all within a season is parallel.
     """
     spark, contest = facts.sparkSession, ["season_year", "race_Id"]
-    ranked = scored(facts, *contest, "driver_Id").where(present("rank")).select(*contest, "driver_Id", "rank")
-    entries = Warehouse(spark).replace("entries", with_share_beaten(materialize(ranked), contest, "rank"), "season_year")
+    entry = [*contest, "driver_Id"]
+    ranked = materialize(scored(facts, *entry).where(present("rank")).select(*entry, "rank"))
+    entries = Warehouse(spark).replace("entries", with_share_beaten(ranked, contest, "rank"), split_by="season_year")
     largest_fields = dict(entries.groupBy("season_year").agg(F.max("field")).collect())
 
     tables = [no_rows(spark, StructType.fromDDL(_RATINGS))]
@@ -78,15 +79,13 @@ def _surprises_in_large_fields(rated: DataFrame) -> DataFrame:
     """
     position = F.col("rating") / _GRID_SPACING
     cell = F.floor(position)
-    shares = [
-        F.struct(
-            ((cell + offset) * _GRID_SPACING).alias("point"),
-            prod((position - cell - other) / (offset - other) for other in _GRID_OFFSETS if other != offset).alias("share"),
-        )
-        for offset in _GRID_OFFSETS
-    ]
+
+    def grid_point(offset: int) -> Column:
+        share = prod((position - cell - other) / (offset - other) for other in _GRID_OFFSETS if other != offset)
+        return F.struct(((cell + offset) * _GRID_SPACING).alias("point"), share.alias("share"))
+
     grids = (
-        rated.select("race_Id", F.inline(F.array(*shares)))
+        rated.select("race_Id", F.inline(F.array(*map(grid_point, _GRID_OFFSETS))))
         .groupBy("race_Id", "point")
         .agg(F.sum("share").alias("weight"))
         .groupBy("race_Id")

@@ -53,6 +53,7 @@ def _best_fit(profiles: DataFrame, clusters: int) -> KMeansModel:
     for attempt in range(_ATTEMPTS):
         seeds = range(attempt * _FITS_PER_ATTEMPT, (attempt + 1) * _FITS_PER_ATTEMPT)
         fits = [partial(estimator.copy({estimator.seed: seed}).fit, profiles) for seed in seeds]
-        if complete := [model for model in run_together(profiles.sparkSession, fits) if all(model.summary.clusterSizes)]:
+        models = run_together(profiles.sparkSession, fits)
+        if complete := [model for model in models if all(model.summary.clusterSizes)]:
             return min(complete, key=lambda model: model.summary.trainingCost)
     raise ArithmeticError(f"no fit used all {clusters} clusters")

@@ -112,7 +112,7 @@ def _stored_edges(rows: DataFrame, one_end: str, other_end: str) -> DataFrame:
 
 
 def _luckiest_linked(edges: DataFrame, seed: int) -> DataFrame:
-    """Within each bounded chunk of a task's edges: every ``node``, the ``choice`` it is linked to and that one's ``lot``."""
+    """Each ``node`` of a bounded chunk of edges, with the luckiest ``choice`` they link it to and its ``lot``."""
     batches_per_chunk = _BATCHES_PER_CHUNK
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

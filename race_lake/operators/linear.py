@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from race_lake.session import iteration_settings
+from race_lake.session import iteration_session
 from race_lake.storage.scratch import materialize
 
 _STEPS_PER_PASS = 12
@@ -37,26 +37,27 @@ def solve_fixed_point(
     nodes = _numbered_nodes(unknowns, terms)
     link_count, most_shards = nodes.agg(F.sum(F.col("_terms") + 1), F.max("shards")).fillna(0).first()
     keys = ["id", "shard"] if most_shards > 1 else ["id"]
-    stored_links = _numbered_links(nodes, terms, factor)
     # The values of the last steps, oldest first.
     recent = [f"x{step}" for step in range((_BLENDED_STEPS if symmetric_under else 1) + 1)]
 
-    with iteration_settings(nodes.sparkSession, link_count):
-        links = stored_links.repartition(*keys).persist()
-        try:
-            reached = nodes.withColumn("substituted", F.col("guess").cast("double"))
-            for _ in range(_MAX_PASSES):
-                state = reached.selectExpr("id", "shards", *(f"substituted AS {name}" for name in recent))
-                for _ in range(_STEPS_PER_PASS):
-                    state = _substitute(state, links, keys, recent)
-                steps = materialize(state.join(nodes.drop("shards").hint("shuffle_hash"), "id"))
-
-                shares = _least_missing_blend(steps, symmetric_under) if symmetric_under else [1.0]
-                reached = steps.withColumns({"value": _blend(shares, recent), "substituted": _blend(shares, recent[1:])})
-                if reached.agg(F.count_if(F.abs(F.col("substituted") - F.col("value")) > tolerance)).first()[0] == 0:
-                    return reached.select(*unknowns.columns, "value")
-        finally:
-            links.unpersist()
+    loop = iteration_session(unknowns.sparkSession, link_count)
+    links = materialize(_numbered_links(nodes, terms, factor), into=loop).repartition(*keys).persist()
+    try:
+        nodes = materialize(nodes, into=loop)
+        reached = nodes.withColumn("substituted", F.col("guess").cast("double"))
+        for _ in range(_MAX_PASSES):
+            state = reached.selectExpr("id", "shards", *(f"substituted AS {name}" for name in recent))
+            for _ in range(_STEPS_PER_PASS):
+                state = _substitute(state, links, keys, recent)
+            steps = materialize(state.join(nodes.drop("shards").hint("shuffle_hash"), "id"))
+
+            shares = _least_missing_blend(steps, symmetric_under) if symmetric_under else [1.0]
+            value, substituted = _blend(shares, recent[:-1]), _blend(shares, recent[1:])
+            reached = steps.withColumns({"value": value, "substituted": substituted})
+            if reached.agg(F.count_if(F.abs(substituted - value) > tolerance)).first()[0] == 0:
+                return materialize(reached.select(*unknowns.columns, "value"), into=unknowns.sparkSession)
+    finally:
+        links.unpersist()
     raise ArithmeticError(f"no convergence in {_MAX_PASSES * _STEPS_PER_PASS} steps")
 
 
@@ -84,7 +85,7 @@ def _numbered_links(nodes: DataFrame, terms: DataFrame, factor: Column) -> DataF
         )
     )
     own = nodes.selectExpr("id", "0L AS shard", "id AS target_id", "0D AS factor", "constant", "true AS own")
-    return materialize(between.unionByName(own))
+    return between.unionByName(own)
 
 
 def _substitute(state: DataFrame, links: DataFrame, keys: list[str], recent: list[str]) -> DataFrame:

@@ -42,7 +42,8 @@ class RunConfig:
     ``history_dir`` is a data folder whose ``raw_race`` and ``circuit_track_type`` were loaded before
     the warehouse existed. They are adopted where they lie, and a full refresh keeps them.
 
-    With ``audit``, new derived tables are only published if they pass ``quality.release``.
+    A ``strict`` run fails on a line that is not a JSON object. With ``audit``, new derived tables are
+    only published if they pass ``quality.release``.
     """
 
     warehouse_dir: str
@@ -56,6 +57,7 @@ class RunConfig:
     race_round: str | None = None
     full_refresh: str | None = None
     full_refresh_all: bool = False
+    strict: bool = False
     audit: bool = False
 
     @classmethod
@@ -85,6 +87,7 @@ class RunConfig:
             race_round=optional("round"),
             full_refresh=optional("full_refresh"),
             full_refresh_all=switch("full_refresh_all"),
+            strict=switch("strict"),
             audit=switch("audit"),
         )
 

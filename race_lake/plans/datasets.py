@@ -32,6 +32,7 @@ class Sources(Protocol):
     landing: WatchedFolder
     track_types: WatchedFolder
     base_url: str
+    strict: bool
 
 
 @dataclass(frozen=True)
@@ -67,7 +68,7 @@ class Dataset:
 
 
 def _landed_payloads(spark: SparkSession, sources: Sources) -> DataFrame:
-    return parse_payloads(sources.landing.stream(spark, JSON_SUFFIX), sources.base_url)
+    return parse_payloads(sources.landing.stream(spark, JSON_SUFFIX), sources.base_url, sources.strict)
 
 
 def _uploaded_track_types(spark: SparkSession, sources: Sources) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -64,8 +64,8 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
-def iteration_settings(spark: SparkSession, rows: int) -> AbstractContextManager[None]:
-    """Settings for a loop that shuffles about ``rows`` evenly spread rows again and again.
+def iteration_session(spark: SparkSession, rows: int) -> SparkSession:
+    """A session of its own for a loop that shuffles about ``rows`` evenly spread rows again and again.
 
     Their number is known, so the partitions are sized once. Adaptive execution would measure them
     and plan the whole chain anew after every shuffle. Equal steps also share their generated code.
@@ -79,7 +79,10 @@ def iteration_settings(spark: SparkSession, rows: int) -> AbstractContextManager
         "spark.sql.constraintPropagation.enabled": "false",
         "spark.sql.codegen.useIdInClassName": "false",
     }
-    return session_settings(spark, settings)
+    own = spark.newSession()
+    for key, value in (spark.conf.getAll | settings).items() - own.conf.getAll.items():
+        own.conf.set(key, value)
+    return own
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:

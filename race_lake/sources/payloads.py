@@ -39,13 +39,17 @@ def payload_lines(landed: DataFrame) -> DataFrame:
     )
 
 
-def parse_payloads(landed: DataFrame, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
+def parse_payloads(landed: DataFrame, base_url: str = DEFAULT_BASE_URL, strict: bool = False) -> DataFrame:
     """One raw row for every non-blank line of the JSON files. Works on streams too.
 
     A line that is not a JSON object gives a row whose payload columns are null, so that a broken
-    answer stays visible.
+    answer stays visible. With ``strict`` it fails the job instead.
     """
-    return raw_rows(with_document(payload_lines(landed), F.col("line"), schemas.PAYLOAD), base_url)
+    documents = with_document(payload_lines(landed), F.col("line"), schemas.PAYLOAD)
+    if strict:
+        complaint = F.format_string("line %d of %s is not a JSON object", F.col("line_index") + 1, "file_name")
+        documents = documents.withColumn("document", F.coalesce("document", F.raise_error(complaint)))
+    return raw_rows(documents, base_url)
 
 
 def raw_rows(documents: DataFrame, base_url: str) -> DataFrame:

@@ -30,8 +30,8 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_application_folders[application]}/{files.unique_name(f'{label}-')}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once, as a scratch table, and go on from there.
+def materialize(rows: DataFrame, into: SparkSession | None = None) -> DataFrame:
+    """Compute rows once, as a scratch table, and go on from there, in the session ``into`` if given.
 
     This cuts the lineage in a way that survives lost executors. Later joins are also planned from
     the table's measured size instead of an estimate, and read only the columns they need.
@@ -39,4 +39,4 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, "rows")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return (into or spark).read.schema(rows.schema).parquet(path)

@@ -16,6 +16,7 @@ any table.
 from __future__ import annotations
 
 import json
+import logging
 from bisect import bisect_left
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
@@ -32,6 +33,7 @@ from race_lake.storage.scratch import scratch_path
 
 _NULL_PART = "__HIVE_DEFAULT_PARTITION__"
 _publishing = Lock()
+_log = logging.getLogger(__name__)
 
 
 class ConcurrentUpdate(RuntimeError):
@@ -103,6 +105,8 @@ class Snapshot:
     def stream(self, name: str) -> DataFrame:
         """A streamed table as the source of another stream."""
         table = self.tables[name]
+        if not table.streamed:
+            raise ValueError(f"{name} is replaced as a whole, so no stream can follow it")
         rows = stream_parquet(self.spark, self.locations(name)[0], table.schema)
         return rows.union(stream_parquet(self.spark, table.history, table.schema)) if table.history else rows
 
@@ -216,6 +220,7 @@ class Warehouse:
                 "batches": newest.batches | batches,
             }
             files.create_text(self.spark, self._release_path(newest.release + 1), json.dumps(content, indent=1))
+        _log.info("published release %d of %s: %s", newest.release + 1, self.root, ", ".join(sorted(tables)))
 
     def _release_path(self, release: int) -> str:
         return f"{self.root}/_releases/{release:010d}.json"

@@ -6,7 +6,9 @@ a crash, goes on where they stopped.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
+from threading import Lock
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
@@ -14,7 +16,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from race_lake.operators.conform import conform
-from race_lake.storage.warehouse import Update, Warehouse
+from race_lake.storage.warehouse import Update, Warehouse, no_rows
+
+_log = logging.getLogger(__name__)
+# PySpark sets up its callbacks at the first use, which two threads must not do at once.
+_registering = Lock()
 
 
 def append_stream(warehouse: Warehouse, name: str, stream: DataFrame, schema: StructType | None = None) -> None:
@@ -26,7 +32,7 @@ def append_stream(warehouse: Warehouse, name: str, stream: DataFrame, schema: St
         if name not in tables:
             tables.reset_streamed(name, schema or stream.schema)
     writer = conform(stream, tables.tables[name].schema).writeStream.format("parquet")
-    _drain(writer.option("path", tables.locations(name)[0]), tables.progress(name))
+    _drain(name, writer.option("path", tables.locations(name)[0]), tables.progress(name))
 
 
 def fold_stream(
@@ -36,10 +42,11 @@ def fold_stream(
     fold: Callable[[DataFrame, Update], None],
     output_mode: str = "append",
 ) -> None:
-    """Let ``fold`` apply each batch of a stream to any tables of the warehouse.
+    """Let ``fold`` apply each batch of a stream to the table ``name`` and any others.
 
     The batch number is published in the same release as the changes. A batch that Spark repeats
     after a crash is recognised by it and not applied again. An error in ``fold`` is raised as it is.
+    If nothing has arrived yet, it is given no rows, so that its tables exist.
     """
     failures: list[Exception] = []
 
@@ -56,17 +63,24 @@ def fold_stream(
             failures.append(failure)
             raise
 
+    with _registering:
+        writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply_once)
     try:
-        _drain(stream.writeStream.outputMode(output_mode).foreachBatch(apply_once), f"{warehouse.root}/_progress/{name}")
+        _drain(name, writer, f"{warehouse.root}/_progress/{name}")
     except StreamingQueryException:
         if failures:
             raise failures[0] from None
         raise
+    with warehouse.update() as update:
+        if name not in update:
+            fold(no_rows(warehouse.spark, stream.schema), update)
 
 
-def _drain(writer: DataStreamWriter, checkpoint: str) -> None:
+def _drain(name: str, writer: DataStreamWriter, checkpoint: str) -> None:
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
+    if _log.isEnabledFor(logging.INFO):
+        _log.info("%s is up to date, rows read: %d", name, sum(batch.numInputRows for batch in query.recentProgress))

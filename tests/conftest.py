@@ -1,6 +1,8 @@
 """The Spark session and the data folders that the tests share."""
 
+import inspect
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
@@ -9,6 +11,27 @@ from race_lake.session import build_session, session_settings
 from tests.builders import write_tables
 from tests.messy import messy_tables
 
+OUTCOME = pytest.StashKey[Future]()
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem):
+    """Run all cases of a test marked ``side_by_side`` at once, since one small job leaves most cores idle.
+
+    They share the fixtures of the first case, and each reports its own outcome.
+    """
+    if not pyfuncitem.get_closest_marker("side_by_side"):
+        return None
+    if OUTCOME not in pyfuncitem.stash:
+        test = pyfuncitem.function
+        fixtures = {name: pyfuncitem.funcargs[name] for name in inspect.signature(test).parameters}
+        with ThreadPoolExecutor(6) as pool:
+            for case in pyfuncitem.session.items:
+                if case.function is test:
+                    case.stash[OUTCOME] = pool.submit(test, **(fixtures | case.callspec.params))
+    pyfuncitem.stash[OUTCOME].result()
+    return True
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

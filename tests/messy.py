@@ -13,6 +13,7 @@ from tests.builders import FEED, instant, landed_file, raw_row
 TOO_LARGE = 2**32 + 5
 CIRCUITS = ["ring"] * 4 + ["park", "parc", "Park ", "loop", "éloop", "", None]
 TRACK_TYPES = ["street", "permanent", "hybrid"] * 3 + ["Street", " street", "oval", " ", None]
+OTHER_TIMES = ["+1:02.534", "+1 lap", "+12 laps", "DNF", "1:29:59.999", "+1:60.000", " +1.0"]
 
 
 class _World:
@@ -52,7 +53,7 @@ class _World:
             "grid": self.mostly(str(self.pick(range(1, 9))), "pit lane", "0", "-2", "99999999999"),
             "points": self.mostly(max(6 - place, 0), -9, -20, TOO_LARGE),
             "fastLap": self.mostly(f"1:{self.pick(range(20, 40))}.000", "0:00.000", "1:60.000", "10:01.500", "1:2.3"),
-            "time": self.mostly(usual_time, "+1:02.534", "+1 lap", "+12 laps", "DNF", "1:29:59.999", "+1:60.000", " +1.0"),
+            "time": self.mostly(usual_time, *OTHER_TIMES),
             "retired": self.pick([None] * 6 + ["Engine", " engine ", "GEARBOX", "Éclaté", " ", ""]),
         }
 

@@ -25,7 +25,8 @@ CASES = {
     parse_date: {
         "2024-02-29": date(2024, 2, 29),
         "0001-01-01": date(1, 1, 1),
-        **dict.fromkeys(["2023-02-29", "2024-2-9", "2024-02-09 ", "2024-02-09T00:00", "09/02/2024", "0000-01-01", None]),
+        **dict.fromkeys(["2023-02-29", "2024-2-9", "2024-02-09 ", "2024-02-09T00:00"]),
+        **dict.fromkeys(["09/02/2024", "0000-01-01", None]),
     },
     parse_birthday: {
         "1997-09-30": date(1997, 9, 30),
@@ -45,9 +46,9 @@ CASES = {
     fold_name: {" Zoé  VÄLE ": "zoe vale", "Zoé": "zoe", "Ørn": "ørn", "İz": "iz", None: None},
     is_json_object: {
         **dict.fromkeys(["{}", ' {"a": [1, {"b": null}]}\r\n', '{"a": 1, "a": 2}', '{"_": {"x": 1}}'], True),
-        **dict.fromkeys(["", "null", "[{}]", "{} x", "{}{}", "{},{}", '{"a": {}', "{'a': 1}", '{"a": NaN}', None], False),
+        **dict.fromkeys(["", "null", "[{}]", "{} x", "{}{}", "{},{}", '{"a": {}', "{'a': 1}", None], False),
         **dict.fromkeys(['{"a": 1,}', '{"a": 01}', '{"a": "x\ty"}', '{"a": "\\q"}', '{"a": 1}]}', '{"a": 1}}'], False),
-        **dict.fromkeys(["{},{}]}", '{"a": [{}', '{"a": "x', "{"], False),
+        **dict.fromkeys(["{},{}]}", '{"a": [{}', '{"a": "x', "{", '{"a": NaN}'], False),
     },
 }
 

@@ -48,7 +48,11 @@ def test_track_types_neither_add_nor_drop_circuits(history_of):
     history = history_of(
         ("2024-05-06", document("r1", [result("ada")], circuit_id="ring")),
         ("2024-05-06", document("r2", [], circuit_id="park")),
-        track_types=[("2020-01-01", "ring", "street"), ("2021-01-01", "ring", "hybrid"), ("2021-01-01", "PARK", "street")],
+        track_types=[
+            ("2020-01-01", "ring", "street"),
+            ("2021-01-01", "ring", "hybrid"),
+            ("2021-01-01", "PARK", "street"),
+        ],
     )
     assert tuples(history.circuits.select("circuit_Id", "track_type")) == [("park", None), ("ring", "hybrid")]
     held = summaries.circuit_summary(history.facts, history.circuits)

@@ -21,12 +21,14 @@ from tests.compare import assert_same_rows, run_sql, tuples
         (jobs.merge_team_history, versions.TEAM_HISTORY_TABLE),
     ],
 )
-def test_merging_the_same_files_again_changes_nothing_and_needs_no_history(spark, messy, messy_dir, tmp_path, job, table):
-    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+@pytest.mark.side_by_side
+def test_merging_files_again_changes_nothing_and_needs_no_history(spark, messy, messy_dir, tmp_path, job, table):
+    only_files = write_tables(tmp_path / table / "data", landed_files=messy["landed_files"])
+    warehouse = Warehouse(spark, str(tmp_path / table / "warehouse"))
     job(spark, messy_dir, warehouse.root)
     once = warehouse.read(table)
 
-    again = job(spark, write_tables(tmp_path / "only_files", landed_files=messy["landed_files"]), warehouse.root)
+    again = job(spark, only_files, warehouse.root)
 
     assert again.where("action IN ('inserted', 'updated')").isEmpty()
     assert_same_rows(warehouse.read(table), once)

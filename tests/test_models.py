@@ -45,15 +45,17 @@ def outcome(fact, other):
 
 def test_elo_ratings_equal_meeting_every_opponent(spark, data_dir):
     ratings, expected = defaultdict(lambda: 1500.0), {}
+
+    def surprise(fact, other):
+        behind = ratings[other["driver_Id"]] - ratings[fact["driver_Id"]]
+        return outcome(fact, other) - 1 / (1 + 10 ** (behind / 400))
+
     seasons = grouped(facts_with(data_dir, "season_year", "race_Id", "driver_Id", "rank"), "season_year")
     for (season,), facts in sorted(seasons.items()):
         surprises = defaultdict(list)
         for race in (race for race in grouped(facts, "race_Id").values() if len(race) > 1):
             for fact in race:
-                own, others = ratings[fact["driver_Id"]], (other for other in race if other is not fact)
-                surprises[fact["driver_Id"]].append(
-                    mean(outcome(fact, other) - 1 / (1 + 10 ** ((ratings[other["driver_Id"]] - own) / 400)) for other in others)
-                )
+                surprises[fact["driver_Id"]].append(mean(surprise(fact, other) for other in race if other is not fact))
         for driver, values in surprises.items():
             expected[season, driver] = (len(values), ratings[driver], ratings[driver] + 400 * mean(values))
             ratings[driver] = expected[season, driver][2]
@@ -155,7 +157,8 @@ def test_a_circuits_own_type_does_not_influence_its_prediction(spark, sample_dir
 def test_the_only_classified_circuit_has_nothing_to_learn_from(spark):
     rows = [{"circuit_Id": "a", "track_type": "street", "corners": 9}, {"circuit_Id": "b", "track_type": "oval"}]
     circuits, facts = records(spark, rows, schemas.DIM_CIRCUITS), records(spark, [], schemas.FACT_RACE_RESULTS)
-    assert tuples(track_type.predict_track_types(circuits, facts)) == [("a", "street", None, None), ("b", None, "street", 1)]
+    predicted = track_type.predict_track_types(circuits, facts)
+    assert tuples(predicted) == [("a", "street", None, None), ("b", None, "street", 1)]
 
 
 def squared_distances(points, labels):

@@ -71,12 +71,12 @@ def test_standing_counts_those_ahead_and_level(spark, skewed, least_slice):
 
 
 def test_a_day_is_in_exactly_one_block_of_each_range_that_holds_it(spark):
-    days = [date(1, 1, 1), date(1969, 12, 31), *(date(2024, 1, 1) + timedelta(n) for n in range(18)), date(9999, 12, 31)]
+    days = [date.min, date(1969, 12, 31), *(date(2024, 1, 1) + timedelta(n) for n in range(18)), date.max]
     ranges = [(first, end) for first in days for end in [*days, None] if end is None or first <= end]
     tiles = frame(spark, ranges, "first date, end date").withColumn(
         "block", F.explode(blocks_of_range(F.col("first"), F.col("end")))
     )
-    points = frame(spark, [(day,) for day in days], "day date").withColumn("block", F.explode(blocks_of_day(F.col("day"))))
+    points = frame(spark, zip(days), "day date").withColumn("block", F.explode(blocks_of_day(F.col("day"))))
 
     found = [tuple(row) for row in tiles.join(points, "block").drop("block").collect()]
     expected = [(first, end, day) for first, end in ranges for day in days if first <= day and (not end or day < end)]
@@ -108,7 +108,8 @@ def test_near_matches_equal_comparing_every_pair(spark):
         if near := [(distance, label) for text, label in entries if (distance := edit_distance(query, text)) <= 1]:
             expected.append((query, len(near), *reversed(min(near))))
 
-    found = within_one_edit(frame(spark, zip(queries), "text string"), frame(spark, entries, "text string, label string"))
+    sought = frame(spark, zip(queries), "text string")
+    found = within_one_edit(sought, frame(spark, entries, "text string, label string"))
     assert tuples(found) == sorted(expected)
 
 
@@ -176,6 +177,7 @@ def test_linear_systems_are_solved_with_sharded_nodes(spark, monkeypatch, symmet
     couplings += couplings.T
     weights = couplings.sum(axis=1) + 4
     factors, constants = -couplings / weights[:, None], pick.normal(size=size)
+    terms = [(source, target, factors[target, source]) for target, source in zip(*factors.nonzero())]
 
     solved = linear.solve_fixed_point(
         frame(
@@ -183,7 +185,7 @@ def test_linear_systems_are_solved_with_sharded_nodes(spark, monkeypatch, symmet
             [(node, constants[node], 0.0, 1e-5, weights[node]) for node in range(size)],
             "node long, constant double, guess double, tolerance double, weight double",
         ),
-        frame(spark, [(j, i, factors[i, j]) for i, j in zip(*factors.nonzero())], "source long, target long, factor double"),
+        frame(spark, terms, "source long, target long, factor double"),
         F.col("factor"),
         F.col("tolerance"),
         symmetric_under,

@@ -1,4 +1,4 @@
-"""Whole runs: increments, stops, full refreshes, validation and what readers see meanwhile."""
+"""Whole runs: increments, stops, full refreshes, validation and readers. All files are made up for the tests."""
 
 import json
 from dataclasses import replace
@@ -27,7 +27,8 @@ from tests.compare import assert_same_rows, run_sql, tuples
 STREAMED = [name for name, dataset in DATASETS.items() if dataset.streamed]
 DERIVED = [name for name in DATASETS if name not in STREAMED]
 
-FIRST = landed_file("2024_1_1.json", "2025-07-01", document("r1", [result("ada", points=25), result("bo", "blue", "2")]))
+FIRST_RESULTS = [result("ada", points=25), result("bo", "blue", "2")]
+FIRST = landed_file("2024_1_1.json", "2025-07-01", document("r1", FIRST_RESULTS))
 CORRECTION = landed_file("2024_1_0.json", "2025-07-02", document("r1", [result("ada", position="DQ")]))
 BACKDATED = landed_file("2024_2_2.json", "2024-01-01", document("r2", [result("ada", points=25)]))
 TYPES = landed_file("types.csv", "2025-07-01", "circuit_Id,track_type\nring,street\n")
@@ -64,7 +65,8 @@ def test_loose_files_give_the_same_tables_as_the_sql(spark, config, messy, messy
 
     assert_same_rows(pipeline.execute(), run_sql(messy_dir, definition("run_all_datasets")))
     for name in DERIVED:
-        expected = run_sql(messy_dir, definition(name, payloads="landed_payloads", track_type_rows="ingest_track_types"))
+        over_files = definition(name, payloads="landed_payloads", track_type_rows="ingest_track_types")
+        expected = run_sql(messy_dir, over_files)
         assert_same_rows(spark.table(f"loose_files.{name}").select(*expected.column_names), expected)
     for name, dataset in DATASETS.items():
         assert spark.table(f"loose_files.{name}").schema.simpleString() == dataset.schema.simpleString()
@@ -231,6 +233,16 @@ def test_rows_that_break_the_declared_schema_are_not_written(spark, config):
     assert pipeline.warehouse.read("race_teams").isEmpty()
 
 
+def test_a_strict_run_loads_nothing_of_a_batch_with_a_broken_line(spark, config):
+    write_loose(config.landing.path, FIRST, landed_file("cut.json", "2025-07-01", '{}\n{"season": 20'))
+    strict = Pipeline(spark, replace(config, strict=True))
+
+    with pytest.raises(StreamingQueryException, match="line 2 of cut.json is not a JSON object"):
+        strict.run()
+    assert strict.warehouse.read("raw_race").isEmpty()
+    assert Pipeline(spark, config).run("raw_race").read("raw_race").count() == 3
+
+
 def test_validation_writes_nothing_and_marks_no_file_as_loaded(spark, config):
     write_loose(config.landing.path, FIRST)
     dry_run = Pipeline(spark, replace(config, mode="validate", season="2024", race_round="1"))

@@ -13,7 +13,8 @@ from tests.compare import assert_same_rows, tuples
 def test_bad_files_are_kept_unchanged_and_good_ones_load_as_usual(spark, messy, messy_dir, tmp_path):
     verdicts = {row.file_name: row for row in jobs.quarantine_bad_payloads(spark, messy_dir, str(tmp_path)).collect()}
 
-    tables, files = Warehouse(spark, str(tmp_path)).snapshot(), {file["file_name"]: file for file in messy["landed_files"]}
+    tables = Warehouse(spark, str(tmp_path)).snapshot()
+    files = {file["file_name"]: file for file in messy["landed_files"]}
     assert len({verdict.status for verdict in verdicts.values()}) == 7
     assert tuples(tables.read(quarantine.QUARANTINE_TABLE).select("file_name", "status", "body")) == sorted(
         (name, verdict.status, files[name]["body"]) for name, verdict in verdicts.items() if verdict.quarantined
@@ -25,19 +26,22 @@ def test_bad_files_are_kept_unchanged_and_good_ones_load_as_usual(spark, messy,
 def test_a_strict_run_fails_on_a_bad_file_and_stores_nothing(spark, tmp_path):
     harmless = [landed_file("good.json", "2025-07-01", document("r", [])), landed_file(".keep", "2025-07-01", "")]
     broken = [*harmless, landed_file("bad.json", "2025-07-01", "<html>")]
+    broken_dir = write_tables(tmp_path / "broken", landed_files=broken)
+    harmless_dir = write_tables(tmp_path / "harmless", landed_files=harmless)
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
 
     with pytest.raises(quarantine.BadFile, match="bad.json: not_json"):
-        jobs.quarantine_bad_payloads(spark, write_tables(tmp_path / "a", landed_files=broken), warehouse.root, strict=True)
+        jobs.quarantine_bad_payloads(spark, broken_dir, warehouse.root, strict=True)
     assert not warehouse.snapshot().tables
-    assert jobs.quarantine_bad_payloads(spark, write_tables(tmp_path / "b", landed_files=harmless), strict=True).count() == 2
+    assert jobs.quarantine_bad_payloads(spark, harmless_dir, strict=True).count() == 2
 
 
 def test_drift_descends_only_into_values_of_the_declared_shape(spark):
     body = (
         '{"api": 1, "api": "last wins", "limit": 1.0, "offset": 1e2, "season": 9223372036854775808, "total": null,'
-        ' "URL": {"unseen": 1}, "races": {"date": true, "raceId": "", "raceName": [], "round": null, "time": "", "url": "",'
-        ' "circuit": {"unseen": 1}, "results": [null, 5, [], {"driver": "ada", "team": null, "fastLap": "", "grid": "",'
+        ' "URL": {"unseen": 1}, "races": {"date": true, "raceId": "", "raceName": [], "round": null,'
+        ' "time": "", "url": "", "circuit": {"unseen": 1},'
+        ' "results": [null, 5, [], {"driver": "ada", "team": null, "fastLap": "", "grid": "",'
         ' "position": "", "points": -9223372036854775808, "retired": null}]}}'
     )
     found = drift.schema_drift(records(spark, [landed_file("a.json", "2025-07-01", body)], schemas.FILES))

@@ -30,7 +30,8 @@ def test_a_wrong_type_costs_only_its_own_field(spark):
     (row,) = parse_payloads(files_of(spark, **{"a.json": content})).collect()
 
     assert (row.season, row.total, row.races.circuit, row.races.round) == (2024, None, None, "3")
-    assert [(entry.position, entry.points, entry.grid) for entry in row.races.results] == [("2", None, "4"), ("1", 7, None)]
+    entries = [(entry.position, entry.points, entry.grid) for entry in row.races.results]
+    assert entries == [("2", None, "4"), ("1", 7, None)]
 
 
 def test_every_filled_line_is_a_row_and_broken_ones_are_null(spark):
@@ -64,7 +65,10 @@ def test_csv_fields_bind_by_position_and_stay_as_written(spark):
 
 
 def test_loose_files_read_like_a_bundle_of_them(spark, tmp_path):
-    files = [landed_file("a b+%20é.json", "2025-07-01T10:00", "one\r\ntwo \U0001f3c1\n"), landed_file("b", "2020-01-01", "x")]
+    files = [
+        landed_file("a b+%20é.json", "2025-07-01T10:00", "one\r\ntwo \U0001f3c1\n"),
+        landed_file("b", "2020-01-01", "x"),
+    ]
     write_loose(tmp_path / "loose", *files)
     bundles = WatchedFolder(str(tmp_path / "bundles"), bundled=True)
     bundles.add_bundle(records(spark, files, schemas.FILES))

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from race_lake.cli import all_jobs
-from race_lake.sources.tables import stream_table
+from race_lake.sources.tables import stream_table, table_path
 from race_lake.sql_definitions import definition
 from race_lake.storage.warehouse import Warehouse
 from race_lake.streaming import jobs, monitoring, routing
@@ -38,12 +38,13 @@ def forget_last_commit(warehouse_dir):
 
 
 @pytest.mark.parametrize("name", STREAMED_INPUTS)
+@pytest.mark.side_by_side
 def test_three_deliveries_and_a_crash_give_the_batch_answer(spark, messy, tmp_path, name):
     streamed = {table: random.Random(5).sample(messy[table], len(messy[table])) for table in STREAMED_INPUTS[name]}
     if name == "stream_late_payload_routing":
         streamed["raw_race"].sort(key=lambda row: row["load_date_time"])
-    data_dir = write_tables(tmp_path / "data", **{table: messy[table] for table in messy.keys() - streamed.keys()})
-    warehouse_dir = str(tmp_path / "warehouse")
+    at_rest = {table: rows for table, rows in messy.items() if table not in streamed}
+    data_dir, warehouse_dir = write_tables(tmp_path / name / "data", **at_rest), str(tmp_path / name / "warehouse")
 
     for third in range(3):
         for table, rows in streamed.items():
@@ -117,11 +118,13 @@ def test_live_and_other_payloads_go_to_separate_tables(spark, deliver, tmp_path)
 
     tables = Warehouse(spark, str(tmp_path / "warehouse")).snapshot()
     assert tuples(tables.read(routing.LIVE_TABLE).select("payload_id", "days_behind")) == [(0, None), (1, 30)]
-    assert tuples(tables.read(routing.BACKFILL_TABLE).select("payload_id", "route")) == [(2, "backfill"), (3, "undated")]
+    others = tables.read(routing.BACKFILL_TABLE)
+    assert tuples(others.select("payload_id", "route")) == [(2, "backfill"), (3, "undated")]
 
 
 def test_a_batch_that_fails_half_way_changes_no_table_and_is_applied_later(spark, messy, messy_dir, tmp_path):
-    warehouse, payloads = Warehouse(spark, str(tmp_path)), stream_table(spark, messy_dir, "raw_race").select("payload_id")
+    warehouse = Warehouse(spark, str(tmp_path))
+    payloads = stream_table(spark, messy_dir, "raw_race").select("payload_id")
 
     def copy(batch, update):
         update.append("copy", batch)
@@ -135,3 +138,15 @@ def test_a_batch_that_fails_half_way_changes_no_table_and_is_applied_later(spark
     assert "copy" not in warehouse.snapshot()
     fold_stream(warehouse, "copy", payloads, copy)
     assert warehouse.read("copy").count() == len(messy["raw_race"])
+
+
+@pytest.mark.parametrize("name", STREAMED_INPUTS)
+@pytest.mark.side_by_side
+def test_a_stream_may_start_before_anything_has_arrived(spark, messy, tmp_path, name):
+    data_dir, warehouse_dir = str(tmp_path / name / "data"), str(tmp_path / name / "warehouse")
+    for table in messy:
+        Path(table_path(data_dir, table)).mkdir(parents=True)
+    assert all_jobs()[name](spark, data_dir, warehouse_dir).isEmpty()
+
+    write_tables(data_dir, **messy)
+    assert_same_rows(all_jobs()[name](spark, data_dir, warehouse_dir), run_sql(data_dir, definition(name)))
