@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from race_lake import schemas
 from race_lake.layers import prepared
 from race_lake.operators.conform import SchemaMismatch
+from race_lake.plans import jobs
 from race_lake.plans.config import InvalidRequest, MissingSetting, RunConfig
 from race_lake.plans.datasets import DATASETS
-from race_lake.plans.jobs import rebuild_from_history
 from race_lake.plans.pipeline import Pipeline
 from race_lake.plans.requests import judge_requests
 from race_lake.quality.release import AuditFailed
@@ -94,6 +94,18 @@ def test_each_file_is_loaded_once_however_late_or_often_it_is_written(spark, con
     assert len(loaded_after()) == 2
 
 
+@pytest.mark.parametrize("job", [jobs.run_one_race, jobs.run_reference_increment, jobs.rebuild_from_history])
+@pytest.mark.side_by_side
+def test_a_repeated_job_appends_nothing(spark, messy_dir, tmp_path, job):
+    warehouse = Warehouse(spark, str(tmp_path / job.__name__))
+    first = job(spark, messy_dir, warehouse.root).drop("previous_track_type")
+    appended = [name for name in STREAMED if name in warehouse.snapshot()]
+    before = sizes(warehouse, appended)
+
+    assert_same_rows(job(spark, messy_dir, warehouse.root).drop("previous_track_type"), first)
+    assert sizes(warehouse, appended) == before
+
+
 def test_a_stopped_run_resumes_without_lost_or_doubled_rows(spark, config):
     write_loose(config.landing.path, FIRST)
     before = Pipeline(spark, config).run()
@@ -158,7 +170,7 @@ def test_unsound_tables_are_not_published(spark, config, name, spoil, problem):
 
 
 def test_a_warehouse_rebuilt_from_files_has_the_same_current_rows(spark, messy_dir, tmp_path):
-    rebuild_from_history(spark, messy_dir, str(tmp_path))
+    jobs.rebuild_from_history(spark, messy_dir, str(tmp_path))
 
     tables, load_times = Warehouse(spark, str(tmp_path)).snapshot(), ("refreshed_at", "load_date_time")
     for name in DERIVED:
