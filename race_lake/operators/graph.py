@@ -1,7 +1,8 @@
 """Graphs in which ``node`` values are neighbours when they share a ``clique``.
 
 The input is one row per membership. A clique of n nodes stands for n squared edges, which are never
-written out. Every step of an iteration is stored, so a lost executor costs at most that step.
+written out for a large one. Every step of an iteration is stored, so a lost executor costs at most
+that step.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from race_lake.operators.joins import lookup
 from race_lake.storage.scratch import materialize
 
+_MAX_SMALL_CLIQUE = 16
 _LEVELS_PER_PLAN = 32
 # Arrow batches have 10,000 rows by default, so a task holds about a million edges at a time.
 _BATCHES_PER_CHUNK = 100
@@ -27,11 +29,10 @@ _BATCHES_PER_CHUNK = 100
 def distinct_cliques(members: DataFrame) -> DataFrame:
     """Store each set of nodes once, however many cliques have it, with its ``size`` and ``least_node``.
 
-    No node may occur twice in one clique. A set is known by a 128-bit hash of its nodes.
+    No node may occur twice in one clique.
     """
-    fingerprint = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "node")).alias(half) for half in ("high", "low")))
     cliques = members.groupBy("clique").agg(
-        fingerprint.alias("fingerprint"), F.count("*").alias("size"), F.min("node").alias("least_node")
+        _fingerprint("node").alias("fingerprint"), F.count("*").alias("size"), F.min("node").alias("least_node")
     )
     named = lookup(members, cliques, "clique", "inner")
     return materialize(named.select(F.col("fingerprint").alias("clique"), "node", "size", "least_node").distinct())
@@ -40,25 +41,23 @@ def distinct_cliques(members: DataFrame) -> DataFrame:
 def neighbour_counts(members: DataFrame) -> DataFrame:
     """The number of distinct ``neighbours`` of each node of ``distinct_cliques``.
 
-    A node's largest clique counts by its size alone. Only what its other cliques add to that one is
-    listed, and is worked out once for all nodes with the same two cliques. So a huge clique costs
-    one row per member.
+    The large cliques that a node is in make up its circle. A circle's nodes are listed and counted
+    once, for all who have that circle. Only what small cliques add to it is listed node by node.
     """
-    largest = F.max(F.struct("size", "clique"))
-    homes = members.groupBy("node").agg(largest["clique"].alias("home"), largest["size"].alias("home_size"))
-    visits = lookup(members, homes, "node", "inner").where(F.col("clique") != F.col("home"))
-    others = members.select("clique", F.col("node").alias("neighbour"))
-    strangers = (
-        lookup(others, visits.select("home", "clique").distinct(), "clique", "inner")
-        .join(others.withColumnRenamed("clique", "home"), ["home", "neighbour"], "left_anti")
-    )
-    met = lookup(visits, strangers, ["home", "clique"], "inner").select("node", "neighbour").distinct()
-    return (
-        homes.select("node", (F.col("home_size") - 1).alias("neighbours"))
-        .union(met.select("node", F.lit(1)))
-        .groupBy("node")
-        .agg(F.sum("neighbours").alias("neighbours"))
-    )
+    large, small = members.where(F.col("size") > _MAX_SMALL_CLIQUE), members.where(F.col("size") <= _MAX_SMALL_CLIQUE)
+    met = small.join(_as_neighbours(small), "clique").select("node", "neighbour").distinct()
+    counts = met.select("node", F.lit(1).alias("count"))
+    if not large.isEmpty():
+        circles = materialize(large.groupBy("node").agg(_fingerprint("clique").alias("circle")))
+        cliques = large.join(circles, "node").select("circle", "clique").distinct()
+        circled = materialize(
+            _as_neighbours(large).join(materialize(cliques), "clique").select("circle", "neighbour").distinct()
+        )
+        outside = met.join(circles, "node", "left").join(circled, ["circle", "neighbour"], "left_anti")
+        inside = lookup(circles, circled.groupBy("circle").count(), "circle")
+        counts = inside.select("node", "count").union(outside.select("node", F.lit(1)))
+    # Every node has been counted once as its own neighbour.
+    return counts.groupBy("node").agg((F.sum("count") - 1).alias("neighbours"))
 
 
 def connected_components(members: DataFrame) -> DataFrame:
@@ -106,6 +105,15 @@ def shortest_paths(members: DataFrame, origins: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, levels)
 
 
+def _fingerprint(element: str) -> Column:
+    """An aggregate of 128 bits that stands for a set of distinct values, whatever their order."""
+    return F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), element)).alias(half) for half in ("high", "low")))
+
+
+def _as_neighbours(members: DataFrame) -> DataFrame:
+    return members.select("clique", F.col("node").alias("neighbour"))
+
+
 def _stored_edges(rows: DataFrame, one_end: str, other_end: str) -> DataFrame:
     ends = [F.least(one_end, other_end).alias("a"), F.greatest(one_end, other_end).alias("b")]
     return materialize(rows.where(F.col(one_end) != F.col(other_end)).select(*ends).distinct())

@@ -81,7 +81,9 @@ def iteration_session(spark: SparkSession, rows: int) -> SparkSession:
     }
     own = spark.newSession()
     for key, value in (spark.conf.getAll | settings).items() - own.conf.getAll.items():
-        own.conf.set(key, value)
+        # Settings outside Spark's namespace, such as credentials, are meant for the file system.
+        if own.conf.isModifiable(key) or not key.startswith("spark."):
+            own.conf.set(key, value)
     return own
 
 

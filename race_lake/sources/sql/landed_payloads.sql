@@ -1,4 +1,5 @@
 -- The landed JSON files as raw rows. A number must be written as an integer, or it is null.
+-- The line number stands in for the payload's id, which orders a file's rows in the same way.
 -- uses: landed_lines
 SELECT line_number AS payload_id, d.api, d."limit" AS page_limit, d."offset" AS page_offset,
        d.races, d.season, d.total, d.url,

@@ -1,5 +1,7 @@
 """The column expressions, value by value. The malformed inputs are made up for the tests."""
 
+import json
+import random
 from datetime import date
 
 import pytest
@@ -61,6 +63,30 @@ def test_reads_each_value(spark, function, ansi):
         assert dict(texts.select("text", function(F.col("text"))).collect()) == CASES[function]
 
 
+def test_damaged_documents_are_judged_like_a_standard_parser_does(spark):
+    pick = random.Random(6)
+    whole = json.dumps({"a": [1, -2.5e3, {"b": None, "c": []}], "d": {"e": 'x"é', "f": True}, "g": {}})
+
+    def damaged():
+        text = whole
+        for _ in range(pick.randint(1, 3)):
+            place = pick.randrange(len(text) + 1)
+            inserted, removed = pick.choice(["", *'{}[]",:\\ \t0.-ex']), pick.choice([0, 1, 1, 9, 99])
+            text = text[:place] + inserted + text[place + removed :]
+        return text
+
+    def is_object(text):
+        try:
+            return isinstance(json.loads(text), dict)
+        except ValueError:
+            return False
+
+    texts = frame(spark, [(damaged(),) for _ in range(20_000)], "text string")
+    verdicts = dict(texts.select("text", is_json_object(F.col("text"))).collect())
+    assert sum(verdicts.values()) > 100
+    assert [text for text, verdict in verdicts.items() if verdict != is_object(text)] == []
+
+
 def test_days_are_utc_days(spark):
     moments = ["2024-01-01T00:00", "2023-12-31T23:59:59.999999", "1969-12-31T23:59:59.500000"]
     days = frame(spark, [(instant(moment),) for moment in moments], "moment timestamp").select(utc_date("moment"))

@@ -148,6 +148,13 @@ def test_neighbours_are_counted_once_across_overlapping_cliques(spark, cliques):
     assert dict(counted.collect()) == {node: len(others) for node, others in neighbours_of(cliques).items()}
 
 
+def test_huge_overlapping_cliques_are_counted_without_their_pairs(spark):
+    size, shared = 100_000, 50_000
+    rows = spark.range(2 * size).selectExpr(f"id div {size} AS clique", f"id - clique * {shared} AS node")
+    counted = graph.neighbour_counts(graph.distinct_cliques(rows)).groupBy("neighbours").count()
+    assert tuples(counted) == [(size - 1, 2 * (size - shared)), (2 * size - shared - 1, shared)]
+
+
 @pytest.mark.parametrize("edges_per_chunk", ["3", "10000"])
 def test_components_are_found_however_long_their_chains(spark, cliques, monkeypatch, edges_per_chunk):
     monkeypatch.setattr(graph, "_BATCHES_PER_CHUNK", 1)
