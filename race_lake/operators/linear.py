@@ -20,7 +20,7 @@ _TERMS_PER_SHARD = 500_000
 def solve_fixed_point(
     unknowns: DataFrame, terms: DataFrame, factor: Column, tolerance: Column, symmetric_under: str | None = None
 ) -> DataFrame:
-    """Find the ``value`` of each unknown: its ``constant`` plus, for each term, ``factor`` times its source's value.
+    """Find each unknown's ``value``: its ``constant`` plus, for each term, ``factor`` times the source's value.
 
     ``unknowns`` has ``node``, ``constant`` and a first ``guess``. ``terms`` has the nodes ``source``
     and ``target`` and should be stored rows. ``factor`` may use a term's columns and, as ``sender``

@@ -50,7 +50,7 @@ def _comparison(declared: StructType) -> Callable[[str], Column]:
     """A function from a column of documents to their findings.
 
     It runs on Arrow batches. Spark's variant functions can express the same walk, but they copy a
-    document once for every level of nesting and take several times as long.
+    document once for every level of nesting, which makes them slower.
     """
     document_shape = _shape(declared)
     finding = pa.struct({"path": pa.string(), "problem": pa.string(), "occurrences": pa.int64()})
