@@ -7,6 +7,7 @@ that step.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from functools import reduce
 from itertools import count, islice
@@ -14,7 +15,8 @@ from itertools import count, islice
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from race_lake.operators.joins import lookup
@@ -25,6 +27,9 @@ _LEVELS_PER_PLAN = 32
 # Arrow batches have 10,000 rows by default, so a task holds about a million edges at a time.
 _BATCHES_PER_CHUNK = 100
 
+# Tasks carry the code of this module with them, so executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def distinct_cliques(members: DataFrame) -> DataFrame:
     """Store each set of nodes once, however many cliques have it, with its ``size`` and ``least_node``.
@@ -61,14 +66,34 @@ def neighbour_counts(members: DataFrame) -> DataFrame:
 
 
 def connected_components(members: DataFrame) -> DataFrame:
-    """Each node of ``distinct_cliques`` with a ``component`` label that all nodes linked to it share.
+    """Each node of ``distinct_cliques`` with a ``component`` label that all nodes linked to it share."""
+    return _contract(members.select("node"), _stored_edges(members, "node", "least_node"))
+
+
+def components_of_edges(edges: DataFrame) -> DataFrame:
+    """Each ``node`` at an end ``a`` or ``b`` of an edge between two nodes, with its ``component`` label."""
+    stored = _stored_edges(edges, "a", "b")
+    return _contract(stored.select(F.explode(F.array("a", "b")).alias("node")), stored)
+
+
+def merge_trees(roots: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """Inside a task: each node's least linked node, once the nodes in the two rows of ``pairs`` are linked too."""
+    while (ends := roots[pairs[:, roots[pairs[0]] != roots[pairs[1]]]]).size:
+        # Hook the root of one end under the lesser root of the other, then flatten the trees.
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+    return roots
+
+
+def _contract(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Label components by randomised contraction (Boegeholz, Brand and Todor, 2020).
 
-    This is randomised contraction (Boegeholz, Brand and Todor, 2020). Nodes draw lots, and each
-    merges into the luckiest node that any one task sees it linked to. That shrinks any graph by a
-    constant factor in expectation, so even a long chain takes only logarithmically many steps.
+    Nodes draw lots, and each merges into the luckiest node that any one task sees it linked to. That
+    shrinks any graph by a constant factor in expectation, so even a long chain takes only
+    logarithmically many steps.
     """
-    merges = [members.select("node", F.col("node").alias("component")).distinct()]
-    edges = _stored_edges(members, "node", "least_node")
+    merges = [nodes.select("node", F.col("node").alias("component")).distinct()]
     while not edges.isEmpty():
         choices = _luckiest_linked(edges, seed=len(merges))
         merged = materialize(choices.groupBy("node").agg(F.min(F.struct("lot", "choice"))["choice"].alias("component")))
@@ -129,13 +154,7 @@ def _luckiest_linked(edges: DataFrame, seed: int) -> DataFrame:
             ends, lots = pa.concat_arrays([a, b]), pa.concat_arrays([lot_a, lot_b])
             nodes = ends.take(pc.sort_indices(lots)).unique()
             pairs = pc.index_in(ends, nodes).to_numpy().reshape(2, -1)
-            # Hook the root of one end under the luckier root of the other, then flatten the trees.
-            roots = np.arange(len(nodes))
-            while (roots[pairs[0]] != roots[pairs[1]]).any():
-                np.minimum.at(roots, roots[pairs].max(axis=0), roots[pairs].min(axis=0))
-                while (roots[roots] != roots).any():
-                    roots = roots[roots]
-            choices = nodes.take(roots)
+            choices = nodes.take(merge_trees(np.arange(len(nodes)), pairs))
             yield pa.record_batch({"node": nodes, "choice": choices, "lot": lots.take(pc.index_in(choices, ends))})
 
     node_type = edges.schema["a"].dataType.simpleString()

@@ -36,6 +36,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The length of a file in bytes."""
+    system, location = _resolve(spark, path)
+    return system.getFileStatus(location).getLen()
+
+
 def subfolders(spark: SparkSession, path: str) -> list[str]:
     """The names of the folders directly inside a folder."""
     system, location = _resolve(spark, path)
