@@ -20,7 +20,6 @@ START_RATING = 1500.0
 POINTS_PER_TENFOLD_ODDS = 400.0
 POINTS_PER_SURPRISE = 400.0
 
-_MAX_LISTED_FIELD = 512
 _GRID_SPACING = 10.0
 _GRID_OFFSETS = range(-3, 5)
 _RATINGS = "season_year int, driver_Id string, contests bigint, rating_before double, rating_after double"
@@ -37,16 +36,12 @@ def elo_ratings(facts: DataFrame) -> DataFrame:
     entry = [*contest, "driver_Id"]
     ranked = materialize(scored(facts, *entry).where(present("rank")).select(*entry, "rank"))
     entries = Warehouse(spark).replace("entries", with_share_beaten(ranked, contest, "rank"), split_by="season_year")
-    largest_fields = dict(entries.groupBy("season_year").agg(F.max("field")).collect())
 
     tables = [no_rows(spark, StructType.fromDDL(_RATINGS))]
-    for season in sorted(largest_fields):
+    for (season,) in sorted(entries.select("season_year").distinct().collect()):
         ratings = tables[-1].select("driver_Id", F.col("rating_after").alias("rating"))
         rated = entries.where(F.col("season_year") == season).join(ratings, "driver_Id", "left")
-        rated = rated.fillna({"rating": START_RATING})
-        surprises = _surprises_in_small_fields(rated.where(F.col("field") <= _MAX_LISTED_FIELD))
-        if largest_fields[season] > _MAX_LISTED_FIELD:
-            surprises = surprises.union(_surprises_in_large_fields(rated.where(F.col("field") > _MAX_LISTED_FIELD)))
+        surprises = _surprises(rated.fillna({"rating": START_RATING}))
         tables.append(materialize(_after_season(season, surprises.unionByName(ratings, allowMissingColumns=True))))
     return reduce(DataFrame.union, tables).where(F.col("contests") > 0)
 
@@ -65,17 +60,12 @@ def _after_season(season: int, surprises: DataFrame) -> DataFrame:
     )
 
 
-def _surprises_in_small_fields(rated: DataFrame) -> DataFrame:
-    field = F.collect_list("rating").over(Window.partitionBy("race_Id"))
-    return _surprises(rated, F.aggregate(field, F.lit(0.0), lambda total, other: total + _expectation(other)))
-
-
-def _surprises_in_large_fields(rated: DataFrame) -> DataFrame:
-    """Surprises without meeting every opponent, for fields that are too large to list.
+def _surprises(rated: DataFrame) -> DataFrame:
+    """Each entry's surprise, without meeting every opponent.
 
     The expectation is a smooth function of the opponent's rating. Each opponent can therefore be
     replaced by Lagrange weights on the eight nearest points of a grid, with an error below 1e-12.
-    The weights add up, so a field of any size shrinks to a few hundred grid points.
+    The weights add up, so a field of any size shrinks to a few hundred grid points at most.
     """
     position = F.col("rating") / _GRID_SPACING
     cell = F.floor(position)
@@ -91,15 +81,11 @@ def _surprises_in_large_fields(rated: DataFrame) -> DataFrame:
         .groupBy("race_Id")
         .agg(F.collect_list(F.struct("point", "weight")).alias("grid"))
     )
-    expected = F.aggregate("grid", F.lit(0.0), lambda total, at: total + at["weight"] * _expectation(at["point"]))
-    return _surprises(lookup(rated, grids, "race_Id", "inner"), expected)
+    against_field = F.aggregate("grid", F.lit(0.0), lambda total, at: total + at["weight"] * _expectation(at["point"]))
+    # The field includes the driver, who expects one half against their own rating.
+    surprise = F.col("share_beaten") - (against_field - 0.5) / (F.col("field") - 1)
+    return lookup(rated, grids, "race_Id", "inner").select("driver_Id", "rating", surprise.alias("surprise"))
 
 
 def _expectation(opponent: Column) -> Column:
     return 1 / (1 + F.pow(10.0, (opponent - F.col("rating")) / POINTS_PER_TENFOLD_ODDS))
-
-
-def _surprises(rated: DataFrame, expected_against_field: Column) -> DataFrame:
-    # The field includes the driver, who expects one half against their own rating.
-    expected = (expected_against_field - 0.5) / (F.col("field") - 1)
-    return rated.select("driver_Id", "rating", (F.col("share_beaten") - expected).alias("surprise"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from race_lake import schemas
 from race_lake.layers.history import History
-from race_lake.models import dominance, elo, jobs, podium, track_type
+from race_lake.models import dominance, jobs, podium, track_type
 from race_lake.sql_definitions import definition
 from race_lake.storage.scratch import materialize
 from tests.builders import document, raw_row, records, result, write_tables
@@ -22,7 +22,6 @@ def data_dir(request, monkeypatch):
     """The sample tables, and the messy ones with every race treated as if it were huge."""
     if request.param == "messy_dir":
         request.getfixturevalue("as_if_large")
-        monkeypatch.setattr(elo, "_MAX_LISTED_FIELD", 6)
         monkeypatch.setattr(dominance, "_MAX_PAIRED_TIE", 1)
     return request.getfixturevalue(request.param)
 
