@@ -16,13 +16,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from race_lake.operators.joins import lookup
+from race_lake.operators.latest import top_per_key
 from race_lake.storage.scratch import materialize
 
 _MAX_SMALL_CLIQUE = 16
+_HEAD_CLIQUES = 3
 _LEVELS_PER_PLAN = 32
 # Arrow batches have 10,000 rows by default, so a task holds about a million edges at a time.
 _BATCHES_PER_CHUNK = 100
@@ -46,21 +48,14 @@ def distinct_cliques(members: DataFrame) -> DataFrame:
 def neighbour_counts(members: DataFrame) -> DataFrame:
     """The number of distinct ``neighbours`` of each node of ``distinct_cliques``.
 
-    The large cliques that a node is in make up its circle. A circle's nodes are listed and counted
-    once, for all who have that circle. Only what small cliques add to it is listed node by node.
+    They are counted in three tiers, each of which lists only what the ones before it lack. A node's three
+    largest cliques are its head, and what each adds to the larger ones is counted once for all whose
+    heads begin alike. All its large cliques make up its circle, whose other nodes are listed once for all
+    who have that circle. Only what small cliques add is listed node by node.
     """
     large, small = members.where(F.col("size") > _MAX_SMALL_CLIQUE), members.where(F.col("size") <= _MAX_SMALL_CLIQUE)
     met = small.join(_as_neighbours(small), "clique").select("node", "neighbour").distinct()
-    counts = met.select("node", F.lit(1).alias("count"))
-    if not large.isEmpty():
-        circles = materialize(large.groupBy("node").agg(_fingerprint("clique").alias("circle")))
-        cliques = large.join(circles, "node").select("circle", "clique").distinct()
-        circled = materialize(
-            _as_neighbours(large).join(materialize(cliques), "clique").select("circle", "neighbour").distinct()
-        )
-        outside = met.join(circles, "node", "left").join(circled, ["circle", "neighbour"], "left_anti")
-        inside = lookup(circles, circled.groupBy("circle").count(), "circle")
-        counts = inside.select("node", "count").union(outside.select("node", F.lit(1)))
+    counts = met.select("node", F.lit(1).alias("count")) if large.isEmpty() else _counts_by_tier(large, met)
     # Every node has been counted once as its own neighbour.
     return counts.groupBy("node").agg((F.sum("count") - 1).alias("neighbours"))
 
@@ -113,23 +108,61 @@ def shortest_paths(members: DataFrame, origins: DataFrame) -> DataFrame:
 
     A breadth-first search without a depth limit. New nodes are checked against the last two levels
     only, since no edge of an undirected graph reaches further back. Both halves of a step are stored,
-    so the memberships are only scanned, not shuffled, while the frontier measures small.
+    so the memberships are only scanned, not shuffled, while the frontier measures small. Whenever half
+    of them belong to cliques that have been entered, those are dropped.
     """
     frontier = materialize(origins.select("node", F.lit(0).alias("hops"), F.lit(None).cast("string").alias("via")))
     levels, recent = [frontier], frontier
+    spent, spent_rows, rows = [], 0, members.count()
     for hops in count(1):
-        entered = members.join(frontier, "node", "left_semi").groupBy("clique").agg(F.min("node").alias("via"))
-        reached = members.join(materialize(entered), "clique").groupBy("node").agg(F.min("via").alias("via"))
+        touched, tally = members.join(frontier, "node", "left_semi").groupBy("clique", "size"), Observation()
+        entered = materialize(touched.agg(F.min("node").alias("via")).observe(tally, F.sum("size").alias("rows")))
+        reached = members.join(entered, "clique").groupBy("node").agg(F.min("via").alias("via"))
         level = materialize(reached.join(recent, "node", "left_anti").select("node", F.lit(hops).alias("hops"), "via"))
         if level.isEmpty():
             break
         frontier, recent = level, level.union(frontier)
-        levels.append(level)
-        if len(levels) > _LEVELS_PER_PLAN:
-            levels = [materialize(reduce(DataFrame.union, levels))]
+        levels, spent, spent_rows = _gathered(levels, level), _gathered(spent, entered), spent_rows + tally.get["rows"]
+        if 2 * spent_rows >= rows:
+            members = materialize(members.join(reduce(DataFrame.union, spent), "clique", "left_anti"))
+            spent, spent_rows, rows = [], 0, members.count()
     return reduce(DataFrame.union, levels)
 
 
+def _gathered(tables: list[DataFrame], table: DataFrame) -> list[DataFrame]:
+    """The list with one more table, stored as one if a plan over all of them would grow too long."""
+    tables = [*tables, table]
+    return [materialize(reduce(DataFrame.union, tables))] if len(tables) > _LEVELS_PER_PLAN else tables
+
+
+def _counts_by_tier(large: DataFrame, met: DataFrame) -> DataFrame:
+    """Rows of ``node`` and ``count`` that add up to its neighbours in large cliques and those ``met`` in small ones."""
+    listed = _as_neighbours(large)
+
+    def beyond_head(rows: DataFrame, cliques: int = _HEAD_CLIQUES) -> DataFrame:
+        for place in range(cliques):
+            rows = rows.withColumn("clique", F.get("head", place)).join(listed, ["clique", "neighbour"], "left_anti")
+        return rows
+
+    largest = top_per_key(large, ["node"], [F.desc("size"), "clique"], _HEAD_CLIQUES)
+    heads = largest.groupBy("node").agg(F.sort_array(F.collect_list(F.struct("place", "clique"))).clique.alias("head"))
+    nodes = materialize(heads.join(large.groupBy("node").agg(_fingerprint("clique").alias("circle")), "node"))
+
+    steps = nodes.select("node", "head", F.posexplode("head").alias("place", "last"))
+    steps = steps.select("node", "last", F.slice("head", 1, F.col("place")).alias("head"))
+    stepped = materialize(steps.drop("node").distinct()).join(listed.toDF("last", "neighbour"), "last")
+    in_head = lookup(steps, beyond_head(stepped, _HEAD_CLIQUES - 1).groupBy("last", "head").count(), ["last", "head"])
+
+    others = large.join(nodes, "node").where(~F.array_contains("head", F.col("clique")))
+    reached = materialize(others.select("circle", "head", "clique").distinct()).join(listed, "clique")
+    circled = materialize(beyond_head(reached.drop("clique").distinct()).select("circle", "neighbour"))
+    in_circle = lookup(nodes, circled.groupBy("circle").count(), "circle")
+
+    outside = beyond_head(met.join(nodes, "node", "left")).join(circled, ["circle", "neighbour"], "left_anti")
+    tiers = (in_head, in_circle, outside.withColumn("count", F.lit(1)))
+    return reduce(DataFrame.union, (tier.select("node", "count") for tier in tiers))
+
+
 def _fingerprint(element: str) -> Column:
     """An aggregate of 128 bits that stands for a set of distinct values, whatever their order."""
     return F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), element)).alias(half) for half in ("high", "low")))

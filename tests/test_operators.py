@@ -16,6 +16,7 @@ from race_lake.operators.ranking import with_standing
 from race_lake.operators.timeline import blocks_of_day, blocks_of_range
 from race_lake.session import session_settings
 from race_lake.storage.scratch import materialize
+from race_lake.storage.scratch import materialize
 from tests.builders import frame
 from tests.compare import assert_same_rows, tuples
 
@@ -155,6 +156,26 @@ def test_huge_overlapping_cliques_are_counted_without_their_pairs(spark):
     assert tuples(counted) == [(size - 1, 2 * (size - shared)), (2 * size - shared - 1, shared)]
 
 
+def test_neighbours_are_exact_for_nodes_in_many_large_cliques(spark, cliques):
+    pick = random.Random(8)
+    crowded = cliques + [[f"n{number}" for number in pick.sample(range(120), pick.randint(17, 40))] for _ in range(20)]
+    counted = graph.neighbour_counts(memberships(spark, crowded))
+    assert dict(counted.collect()) == {node: len(others) for node, others in neighbours_of(crowded).items()}
+
+
+def test_a_clique_whose_nodes_all_have_another_large_one_is_not_listed_for_each(spark, monkeypatch):
+    def stored_rows(size):
+        stored = []
+        monkeypatch.setattr(graph, "materialize", lambda rows: stored.append(materialize(rows)) or stored[-1])
+        everyone = spark.range(size).selectExpr("-1L AS clique", "id * 17 AS node")
+        own = spark.range(size * 17).selectExpr("id div 17 AS clique", "id AS node")
+        counted = graph.neighbour_counts(graph.distinct_cliques(everyone.union(own))).groupBy("neighbours").count()
+        assert tuples(counted) == [(16, 16 * size), (size + 15, size)]
+        return sum(table.count() for table in stored)
+
+    assert stored_rows(1000) < 2.1 * stored_rows(500)
+
+
 @pytest.mark.parametrize("edges_per_chunk", ["3", "10000"])
 def test_components_are_found_however_long_their_chains(spark, cliques, monkeypatch, edges_per_chunk):
     monkeypatch.setattr(graph, "_BATCHES_PER_CHUNK", 1)
