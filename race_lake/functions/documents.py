@@ -4,29 +4,82 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructField, StructType
+
+from race_lake.functions.binding import bind
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_END = StructField("_end_of_text", BooleanType())
 
 
 def is_json_object(text: Column) -> Column:
-    """Whether the whole text is exactly one valid JSON object.
-
-    Spark stops reading after the first value, so the text is put in an array before a closing
-    element, which comes second only if nothing else does. No field is converted, only skipped.
-    """
-    enclosed = F.concat(F.lit("["), text, F.lit(',{"_end_of_text":true}]'))
-    elements = F.from_json(enclosed, "array<struct<_end_of_text:boolean>>", _STANDARD_JSON)
-    return F.ltrim(text, F.lit(" \t\r\n")).startswith("{") & F.get(elements, 1)["_end_of_text"].eqNullSafe(True)
+    """Whether the whole text is exactly one valid JSON object. No field is converted, only skipped."""
+    return _holds_one_object(text, F.from_json(_enclosed(text), ArrayType(StructType([_END])), _STANDARD_JSON))
 
 
 def with_document(rows: DataFrame, text: Column, schema: StructType) -> DataFrame:
     """Add the text as a ``document`` with a declared schema; null unless it is a valid JSON object.
 
     Unknown keys are dropped, missing ones are null, a number is accepted where text is declared,
-    and any other value of the wrong type is null without affecting its neighbours.
+    and any other value or list element of the wrong type is null without affecting its neighbours.
+    A document that Spark's parser has no complaint about is parsed once.
     """
-    document = F.from_json(F.when(is_json_object(text), text), schema, _STANDARD_JSON)
+    outcome = StructType().add("elements", ArrayType(StructType([*schema, _END]))).add("complaint", StringType())
+    options = {**_STANDARD_JSON, "columnNameOfCorruptRecord": "complaint"}
+
+    def parse(cleaned: Column) -> Column:
+        def settle(attempt: Column) -> Column:
+            flawless = attempt["complaint"].isNull() & _holds_one_object(cleaned, attempt["elements"])
+            at_once = F.when(flawless, attempt["elements"][0].dropFields(_END.name))
+            return at_once.when(is_json_object(cleaned), _parsed_by_element(cleaned, schema))
+
+        wrapped = F.concat(F.lit('{"elements":'), _enclosed(cleaned), F.lit("}"))
+        return bind(F.from_json(wrapped, outcome, options), settle)
+
     # Spark would copy a projection into every later filter on the document, and parse it again for
     # each. It leaves a generator where it is.
-    return rows.withColumn("document", F.explode(F.array(document)))
+    return rows.withColumn("document", F.explode(F.transform(F.array(_without_false_texts(text, schema)), parse)))
+
+
+def _enclosed(text: Column) -> Column:
+    """Spark stops reading after the first value. Here the closing element is second only if nothing follows."""
+    return F.concat(F.lit("["), text, F.lit(f',{{"{_END.name}":true}}]'))
+
+
+def _holds_one_object(text: Column, elements: Column) -> Column:
+    return F.ltrim(text, F.lit(" \t\r\n")).startswith("{") & F.get(elements, 1)[_END.name].eqNullSafe(True)
+
+
+def _without_false_texts(text: Column, schema: StructType) -> Column:
+    """Spark would read an object, a list or a truth value as text. Each is put under an empty key instead."""
+    keys = "|".join(sorted(_text_keys(schema)))
+    return F.regexp_replace(text, rf'"(?=\s*+:\s*+[\[{{tf])(?<="(?:{keys})")', '":null,""')
+
+
+def _text_keys(declared: DataType) -> set[str]:
+    if isinstance(declared, ArrayType):
+        return _text_keys(declared.elementType)
+    if not isinstance(declared, StructType):
+        return set()
+    own = {field.name for field in declared if isinstance(field.dataType, StringType)}
+    return own.union(*(_text_keys(field.dataType) for field in declared))
+
+
+def _parsed_by_element(text: Column, schema: StructType) -> Column:
+    """An object whose lists of objects are parsed element by element. Spark gives up a whole list for one bad one."""
+
+    def loosened(declared: DataType) -> DataType:
+        if isinstance(declared, StructType):
+            return StructType([StructField(field.name, loosened(field.dataType)) for field in declared])
+        return ArrayType(StringType()) if isinstance(declared, ArrayType) else declared
+
+    def tightened(value: Column, declared: DataType) -> Column:
+        if loosened(declared) == declared:
+            return value
+        if isinstance(declared, ArrayType):
+            objects = F.transform(value, lambda element: F.when(element.startswith("{"), element))
+            return F.transform(objects, lambda element: _parsed_by_element(element, declared.elementType))
+        fields = (tightened(value[field.name], field.dataType).alias(field.name) for field in declared)
+        return F.when(value.isNotNull(), F.struct(*fields))
+
+    return bind(F.from_json(text, loosened(schema), _STANDARD_JSON), lambda value: tightened(value, schema))

@@ -16,35 +16,44 @@ from race_lake.operators.latest import latest_per_key
 RESULT_KEY = ("race_Id", "driver_Id")
 PAYLOAD_ORDER = tuple(schemas.ARRIVAL.names)
 RESULT_ORDER = tuple(schemas.RESULT_ARRIVAL.names)
+FACT_ORDER = ("refreshed_at", *schemas.RESULT_LINEAGE.names)
 ENTRANT_ORDER = ("race_Date", *RESULT_ORDER)
 CIRCUIT_ORDER = ("race_Date", *PAYLOAD_ORDER)
 
 
 def current_results(results: DataFrame) -> DataFrame:
-    """The last loaded result of each driver in each race, still with its lineage columns."""
-    return latest_per_key(results, RESULT_KEY, RESULT_ORDER)
+    """The last loaded result of each driver in each race, under the fact table's names and with its lineage."""
+    return latest_per_key(results, RESULT_KEY, RESULT_ORDER).withColumnRenamed("load_date_time", "refreshed_at")
 
 
-def as_facts(current: DataFrame, *more_columns: str) -> DataFrame:
-    """Current results under the fact table's column names."""
-    return current.withColumnRenamed("load_date_time", "refreshed_at").select(
-        *schemas.FACT_RACE_RESULTS.names, *more_columns
-    )
+def current_drivers(race_drivers: DataFrame) -> DataFrame:
+    """Each driver's row from their most recent race, with its lineage."""
+    return latest_per_key(race_drivers, ["driver_Id"], ENTRANT_ORDER)
+
+
+def current_teams(race_teams: DataFrame) -> DataFrame:
+    """Each team's row from its most recent race, with its lineage."""
+    return latest_per_key(race_teams, ["team_id"], ENTRANT_ORDER)
+
+
+def current_circuits(race_circuits: DataFrame, track_types: DataFrame) -> DataFrame:
+    """Each circuit's row from its most recent race, with its lineage and its latest track type."""
+    return with_latest_track_type(latest_per_key(race_circuits, ["circuit_Id"], CIRCUIT_ORDER), track_types)
 
 
 def fact_race_results(results: DataFrame) -> DataFrame:
     """One row per race and driver. A driver whom a later payload omits keeps the older row."""
-    return as_facts(current_results(results))
+    return current_results(results).select(*schemas.FACT_RACE_RESULTS.names)
 
 
 def dim_drivers(race_drivers: DataFrame) -> DataFrame:
     """One row per driver, from their most recent race."""
-    return latest_per_key(race_drivers, ["driver_Id"], ENTRANT_ORDER).select(*schemas.DIM_DRIVERS.names)
+    return current_drivers(race_drivers).select(*schemas.DIM_DRIVERS.names)
 
 
 def dim_teams(race_teams: DataFrame) -> DataFrame:
     """One row per team, from its most recent race."""
-    return latest_per_key(race_teams, ["team_id"], ENTRANT_ORDER).select(*schemas.DIM_TEAMS.names)
+    return current_teams(race_teams).select(*schemas.DIM_TEAMS.names)
 
 
 def track_type_claim() -> Column:
@@ -68,10 +77,10 @@ def latest_track_types(track_types: DataFrame) -> DataFrame:
 
 def dim_circuits(race_circuits: DataFrame, track_types: DataFrame) -> DataFrame:
     """One row per circuit, from its most recent race, with its latest track type if it has one."""
-    return with_latest_track_type(latest_per_key(race_circuits, ["circuit_Id"], CIRCUIT_ORDER), track_types)
+    return current_circuits(race_circuits, track_types).select(*schemas.DIM_CIRCUITS.names)
 
 
 def with_latest_track_type(circuits: DataFrame, track_types: DataFrame) -> DataFrame:
-    """The circuit dimension from one row per circuit. Track types neither add nor drop a row."""
+    """One row per circuit, with its ``track_type`` as it now stands. Track types neither add nor drop a row."""
     types = latest_track_types(track_types).select("circuit_Id", "track_type")
-    return circuits.join(types, "circuit_Id", "left").select(*schemas.DIM_CIRCUITS.names)
+    return circuits.drop("track_type").join(types, "circuit_Id", "left")

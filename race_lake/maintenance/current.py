@@ -1,49 +1,88 @@
-"""Keeping the current results and drivers up to date by merging, without reading the history again.
+"""Keeping the fact table and the dimensions up to date by merging, without reading the history again.
 
-These tables hold the rows of the fact table and the driver dimension together with their lineage
-columns, which a merge needs in order to tell a correction from a stale or repeated row.
+These are the very tables that a run of the pipeline rebuilds. Their hidden lineage columns tell a
+correction from a stale or repeated row, and their ledgers tell which input files are new.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+from threading import Lock
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from race_lake import schemas
 from race_lake.functions.conditions import present
-from race_lake.layers import prepared
-from race_lake.layers.curated import ENTRANT_ORDER, PAYLOAD_ORDER, RESULT_KEY, RESULT_ORDER
+from race_lake.layers.curated import RESULT_KEY, with_latest_track_type
+from race_lake.operators.conform import conform
 from race_lake.operators.joins import join_null_safe
-from race_lake.storage.merge import Merge, merge_latest, swap_rows
+from race_lake.plans.datasets import DATASETS
+from race_lake.storage.ledger import record_read, unread_rows
+from race_lake.storage.merge import Merge, merge_latest, merge_newest, swap_rows
 from race_lake.storage.scratch import materialize
-from race_lake.storage.warehouse import Warehouse
+from race_lake.storage.warehouse import Update, no_rows
 
-RESULTS_TABLE = "current_results"
-DRIVERS_TABLE = "current_drivers"
+FACTS = "fact_race_results"
+_WITHDRAWALS = "withdrawals"
+_CHECKED_FACTS = "facts_checked_for_withdrawals"
+_LIST_ORDER = ("refreshed_at", *schemas.PAYLOAD_LINEAGE.names)
 
 
-def merge_results(warehouse: Warehouse, payloads: DataFrame) -> Merge:
-    """Merge the payloads' results into their table, which has one folder per season.
+@dataclass(frozen=True)
+class PayloadFiles:
+    """A scan of Parquet files, and the step that turns rows of them into raw payloads."""
 
-    Only seasons that gain or lose a row are rewritten.
-    """
-    with warehouse.update() as update:
-        return merge_latest(update, RESULTS_TABLE, prepared.results(payloads), RESULT_KEY, RESULT_ORDER, "season_year")
+    scan: DataFrame
+    parse: Callable[[DataFrame], DataFrame] = lambda payloads: payloads
+
+    def shared(self) -> PayloadFiles:
+        """The same, but tables that ask for the same files, even at the same time, have them parsed once."""
+        parsed: dict[frozenset[str], DataFrame] = {}
+        parsing = Lock()
 
+        def parse_once(rows: DataFrame) -> DataFrame:
+            with parsing:
+                if (paths := frozenset(rows.inputFiles())) not in parsed:
+                    parsed[paths] = materialize(self.parse(rows))
+                return parsed[paths]
 
-def merge_drivers(warehouse: Warehouse, payloads: DataFrame) -> Merge:
-    """Merge the payloads' drivers into their table. A backfilled old race changes no driver."""
-    with warehouse.update() as update:
-        return merge_latest(update, DRIVERS_TABLE, prepared.drivers(payloads), ["driver_Id"], ENTRANT_ORDER)
+        return PayloadFiles(self.scan, parse_once)
 
 
-def backfill_seasons(warehouse: Warehouse, payloads: DataFrame) -> DataFrame:
-    """Merge any number of races into the stored results, and report on every season before and after."""
-    before = warehouse.read(RESULTS_TABLE)
-    rewritten = merge_results(warehouse, payloads).touched("season_year").withColumn("rewritten", F.lit(True))
+def merge_new_files(update: Update, name: str, source: PayloadFiles, *more_upstream: DataFrame) -> Merge:
+    """Merge the payloads of those files that a curated table has not seen, creating the table if need be.
 
-    after = warehouse.read(RESULTS_TABLE).select("season_year", "race_Id", "driver_Race_Points")
+    Of the facts, only the buckets of arriving races are read, and only those of their seasons written.
+    """
+    dataset, unread = DATASETS[name], unread_rows(update, name, source.scan)
+    if unread is None:
+        return Merge.inserting(no_rows(update.spark, dataset.stored_schema))
+    arrivals = DATASETS[dataset.upstream[0]].build(source.parse(unread))
+    if name in update:
+        newest = conform(dataset.build(arrivals, *more_upstream), dataset.stored_schema)
+        if name == FACTS and _WITHDRAWALS in update:
+            newest = _without_withdrawn(update, materialize(newest))
+        merge = merge_newest(update, name, newest, dataset.key, dataset.order)
+    else:
+        merge = Merge.inserting(dataset.store(update, arrivals, *more_upstream))
+    record_read(update, name, source.scan.inputFiles())
+    return merge
+
+
+def apply_track_types(update: Update, track_types: DataFrame) -> None:
+    """Give every stored circuit its latest type among all ``track_types``, whether or not a race has arrived."""
+    table = update.tables["dim_circuits"]
+    circuits = with_latest_track_type(update.read_stored("dim_circuits"), track_types)
+    update.rewrite("dim_circuits", circuits.select(*table.schema.names), table.folders)
+
+
+def season_report(before: DataFrame, after: DataFrame, merge: Merge) -> DataFrame:
+    """The facts of every season before and after a merge, and whether it rewrote any of them."""
+    rewritten = merge.touched("season_year").withColumn("rewritten", F.lit(True))
     seasons = (
-        after.withColumn("is_after", F.lit(True))
+        after.select("season_year", "race_Id", "driver_Race_Points", F.lit(True).alias("is_after"))
         .unionByName(before.select("season_year", F.lit(False).alias("is_after")), allowMissingColumns=True)
         .groupBy("season_year")
         .agg(
@@ -56,25 +95,33 @@ def backfill_seasons(warehouse: Warehouse, payloads: DataFrame) -> DataFrame:
     return join_null_safe(seasons, rewritten, ["season_year"], "left").fillna({"rewritten": False})
 
 
-def remove_withdrawn(warehouse: Warehouse) -> DataFrame:
-    """Delete the stored results of drivers whom their race's newest result list omits, and return them.
+def remove_withdrawn(update: Update) -> DataFrame:
+    """Delete the facts of drivers whom their race's newest result list omits, and return them.
 
-    Every entry of that list is a current result, so the stored table alone tells which list it is.
-    A payload without results leaves no row there and so withdraws nobody.
+    Every entry of that list is a fact, so the table alone tells which list it is. A payload without
+    results leaves no row there and so withdraws nobody. Only buckets that have changed since the last
+    check are read. Each withdrawal is remembered, so that merging an older list does not undo it.
     """
+    changes = update.changes_since(_CHECKED_FACTS, FACTS)
     reported = [*RESULT_KEY, "team_Id", "driver_Race_Final_Position", "driver_Race_Points"]
-    with warehouse.update() as update:
-        results = update.read(RESULTS_TABLE).where(present("race_Id")).select(*reported, *PAYLOAD_ORDER, "season_year")
-        arrival = F.struct(*PAYLOAD_ORDER)
-        mixed_races = (
-            results.groupBy("race_Id")
-            .agg(F.min(arrival).alias("oldest"), F.max(arrival).alias("newest"))
-            .where(F.col("oldest") < F.col("newest"))
-            .drop("oldest")
-        )
-        is_withdrawn = present("driver_Id") & (arrival < F.col("newest"))
-        withdrawn = materialize(results.join(materialize(mixed_races), "race_Id").where(is_withdrawn))
-        swap_rows(update, RESULTS_TABLE, RESULT_KEY, removed=withdrawn, added=None)
-    return withdrawn.selectExpr(
-        *reported, "load_date_time AS last_listed_at", "newest.payload_id AS current_payload_id"
+    facts = (changes[1] if changes else update.read_stored(FACTS)).where(present("race_Id"))
+    facts, arrival = facts.select(*reported, *_LIST_ORDER, "season_year"), F.struct(*_LIST_ORDER)
+    mixed_races = (
+        facts.groupBy("race_Id")
+        .agg(F.min(arrival).alias("oldest"), F.max(arrival).alias("newest"))
+        .where(F.col("oldest") < F.col("newest"))
+        .drop("oldest")
     )
+    is_withdrawn = present("driver_Id") & (arrival < F.col("newest"))
+    withdrawn = materialize(facts.join(materialize(mixed_races), "race_Id").where(is_withdrawn))
+    if not withdrawn.isEmpty():
+        swap_rows(update, FACTS, RESULT_KEY, removed=withdrawn, added=None)
+        struck = withdrawn.select(*RESULT_KEY, "newest")
+        merge_latest(update, _WITHDRAWALS, struck, RESULT_KEY, ["newest"], bucket_by="race_Id")
+    update.bookmark(_CHECKED_FACTS, FACTS)
+    return withdrawn.selectExpr(*reported, "refreshed_at AS last_listed_at", "newest.payload_id AS current_payload_id")
+
+
+def _without_withdrawn(update: Update, arrivals: DataFrame) -> DataFrame:
+    compared = arrivals.join(update.read_near(_WITHDRAWALS, arrivals), list(RESULT_KEY), "left")
+    return compared.where(F.col("newest").isNull() | (F.struct(*_LIST_ORDER) > F.col("newest"))).drop("newest")

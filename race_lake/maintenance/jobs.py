@@ -1,71 +1,88 @@
 """The upkeep jobs, run on a data folder.
 
-A merge job first fills its table from the loaded history if the warehouse does not have it yet.
-Given the same ``warehouse_dir`` again it reads only the landed files.
+A merge job changes the warehouse's own tables, in one release. It first brings them up to date with the
+loaded history, creating them if need be, and then applies the landed files. Of both it reads only the
+Parquet files that neither an earlier call nor a run of the pipeline has taken in.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from race_lake import schemas
 from race_lake.layers import curated
 from race_lake.layers.history import History
 from race_lake.maintenance import current, export, reloads, running_summaries, versions
+from race_lake.maintenance.current import FACTS, PayloadFiles, merge_new_files
 from race_lake.operators.joins import join_null_safe
+from race_lake.session import run_together
 from race_lake.sources.payloads import parse_payloads
-from race_lake.sources.tables import read_landed_files
+from race_lake.sources.tables import on_all_cores, read_table
+from race_lake.storage import catalog
+from race_lake.storage.ledger import record_read, unread_rows
 from race_lake.storage.scratch import materialize
-from race_lake.storage.warehouse import Warehouse
+from race_lake.storage.warehouse import Update, Warehouse
 
 
 def upsert_fact_results(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Merge the landed files into the stored facts, and return all facts with what happened to each."""
-    warehouse = _filled(spark, data_dir, warehouse_dir, current.RESULTS_TABLE, current.merge_results)
-    merge = current.merge_results(warehouse, _landed_payloads(spark, data_dir))
+    with _caught_up(spark, data_dir, warehouse_dir, FACTS) as update:
+        merge = merge_new_files(update, FACTS, _landed(spark, data_dir))
     actions = merge.added.select(*curated.RESULT_KEY, "action")
-    facts = curated.as_facts(warehouse.read(current.RESULTS_TABLE))
-    return join_null_safe(facts, actions, curated.RESULT_KEY, "left").fillna({"action": "kept"})
+    return join_null_safe(update.read(FACTS), actions, curated.RESULT_KEY, "left").fillna({"action": "kept"})
 
 
 def upsert_dim_drivers(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Merge the landed files into the stored drivers, and return all drivers with what happened to each."""
-    warehouse = _filled(spark, data_dir, warehouse_dir, current.DRIVERS_TABLE, current.merge_drivers)
-    merge = current.merge_drivers(warehouse, _landed_payloads(spark, data_dir))
+    with _caught_up(spark, data_dir, warehouse_dir, "dim_drivers") as update:
+        merge = merge_new_files(update, "dim_drivers", _landed(spark, data_dir))
     actions = merge.outcomes.select("driver_Id", "action")
-    drivers = warehouse.read(current.DRIVERS_TABLE).select(*schemas.DIM_DRIVERS.names)
-    return join_null_safe(drivers, actions, ["driver_Id"], "left").fillna({"action": "kept"})
+    return join_null_safe(update.read("dim_drivers"), actions, ["driver_Id"], "left").fillna({"action": "kept"})
 
 
 def upsert_summaries(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Carry the landed files through to all three summaries without a rebuild, and return that of the drivers."""
-    merge = partial(running_summaries.merge_into_summaries, track_types=History(spark, data_dir).track_types)
-    warehouse = _filled(spark, data_dir, warehouse_dir, running_summaries.DRIVER_SUMMARY_TABLE, merge)
-    merge(warehouse, materialize(_landed_payloads(spark, data_dir)))
-    return warehouse.read(running_summaries.DRIVER_SUMMARY_TABLE).drop("refreshed_at")
+    """Carry the landed files through to all seven derived tables, and return the driver summary."""
+    history, landed = History(spark, data_dir), _landed(spark, data_dir).shared()
+    more_upstream = {FACTS: [], "dim_drivers": [], "dim_teams": [], "dim_circuits": [history.track_types]}
+
+    def merge(name: str) -> None:
+        for source in (PayloadFiles(history.payloads), landed):
+            merge_new_files(update, name, source, *more_upstream[name])
+
+    with _caught_up(spark, data_dir, warehouse_dir) as update:
+        run_together(spark, [partial(merge, name) for name in more_upstream])
+        current.apply_track_types(update, history.track_types)
+        running_summaries.update_summaries(update)
+    return update.read("driver_performance_summary").drop("refreshed_at")
 
 
 def backfill_season_partitions(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Backfill the landed files into the stored facts, and report which seasons were rewritten."""
-    warehouse = _filled(spark, data_dir, warehouse_dir, current.RESULTS_TABLE, current.merge_results)
-    return current.backfill_seasons(warehouse, _landed_payloads(spark, data_dir))
+    with _caught_up(spark, data_dir, warehouse_dir, FACTS) as update:
+        before = update.read(FACTS)
+        merge = merge_new_files(update, FACTS, _landed(spark, data_dir))
+    return current.season_report(before, update.read(FACTS), merge)
 
 
 def withdrawn_results(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Delete the stored facts of drivers whom a corrected payload no longer lists, and return them."""
-    warehouse = _filled(spark, data_dir, warehouse_dir, current.RESULTS_TABLE, current.merge_results)
-    return current.remove_withdrawn(warehouse)
+    with _caught_up(spark, data_dir, warehouse_dir, FACTS) as update:
+        return current.remove_withdrawn(update)
 
 
 def merge_team_history(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Merge the landed files into the stored team versions, and return all with what happened to each."""
-    warehouse = _filled(spark, data_dir, warehouse_dir, versions.TEAM_HISTORY_TABLE, versions.merge_team_versions)
-    before = warehouse.read(versions.TEAM_HISTORY_TABLE)
-    after = versions.merge_team_versions(warehouse, _landed_payloads(spark, data_dir))
-    return versions.compare_team_versions(before, after)
+    states = []
+    with _caught_up(spark, data_dir, warehouse_dir) as update:
+        for source in (PayloadFiles(History(spark, data_dir).payloads), _landed(spark, data_dir)):
+            if (unread := unread_rows(update, versions.TEAM_HISTORY_TABLE, source.scan)) is not None:
+                versions.merge_team_versions(update, source.parse(unread))
+                record_read(update, versions.TEAM_HISTORY_TABLE, source.scan.inputFiles())
+            states.append(update.read(versions.TEAM_HISTORY_TABLE))
+    return versions.compare_team_versions(*states)
 
 
 def driver_history(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -94,18 +111,16 @@ def export_results_wide(spark: SparkSession, data_dir: str, warehouse_dir: str |
     return spark.table(export.publish_export(Warehouse(spark, warehouse_dir), wide)).select(*wide.columns)
 
 
-def _landed_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_payloads(read_landed_files(spark, data_dir))
+def _landed(spark: SparkSession, data_dir: str) -> PayloadFiles:
+    return PayloadFiles(read_table(spark, data_dir, "landed_files"), lambda new: parse_payloads(on_all_cores(new)))
 
 
-def _filled(
-    spark: SparkSession,
-    data_dir: str,
-    warehouse_dir: str | None,
-    table: str,
-    merge: Callable[[Warehouse, DataFrame], object],
-) -> Warehouse:
+@contextmanager
+def _caught_up(spark: SparkSession, data_dir: str, warehouse_dir: str | None, *names: str) -> Iterator[Update]:
+    """An update in which the named tables hold the whole loaded history. Catalog names follow when it is published."""
     warehouse = Warehouse(spark, warehouse_dir)
-    if table not in warehouse.snapshot():
-        merge(warehouse, History(spark, data_dir).payloads)
-    return warehouse
+    with warehouse.update() as update:
+        for name in names:
+            merge_new_files(update, name, PayloadFiles(History(spark, data_dir).payloads))
+        yield update
+    catalog.follow(warehouse)

@@ -1,81 +1,145 @@
-"""The three summaries, kept up to date by merging instead of being rebuilt from the whole history.
+"""Bringing the three summaries up to date from just those buckets of facts that have changed.
 
-A run that adds one race to years of history would otherwise sort all results and entrants again.
-Here new payloads are merged into the current rows, and only the drivers, teams and circuits that
-gain or lose a result are aggregated anew. They are recounted, not adjusted, because distinct counts,
-best finishes and first dates cannot be taken back.
+Distinct counts, best finishes and first dates cannot be taken back. So behind each summary lies a
+table of tallies that are fine enough to be plain sums, such as a driver's finishes per position. The
+facts of a race share a bucket, so the tallies of changed buckets can be subtracted as they were and
+added as they are. Figures are then worked out again for the drivers, teams and circuits that this touches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from race_lake.layers import curated, prepared, summaries
-from race_lake.layers.curated import CIRCUIT_ORDER, ENTRANT_ORDER, RESULT_KEY, RESULT_ORDER
-from race_lake.operators.joins import join_null_safe
+from race_lake.functions.conditions import all_of, present
+from race_lake.functions.results import scored, wins_and_podiums
+from race_lake.layers import summaries
+from race_lake.maintenance.current import FACTS
+from race_lake.operators.conform import conform
+from race_lake.plans.datasets import DATASETS
 from race_lake.session import run_together
-from race_lake.storage.merge import Merge, merge_latest
+from race_lake.storage.merge import swap_rows
 from race_lake.storage.scratch import materialize
-from race_lake.storage.warehouse import Update, Warehouse
+from race_lake.storage.warehouse import Update
 
-DRIVER_SUMMARY_TABLE = "running_driver_summary"
-TEAM_SUMMARY_TABLE = "running_team_summary"
-CIRCUIT_SUMMARY_TABLE = "running_circuit_summary"
+_POSITION = "driver_Race_Final_Position"
 
-# The current rows behind the summaries. No other job changes them, so the two cannot drift apart.
-_RESULTS, _DRIVERS, _TEAMS, _CIRCUITS = (f"summarised_{name}" for name in ("results", "drivers", "teams", "circuits"))
 
+@dataclass(frozen=True)
+class _Tallied:
+    """How a summary is kept. ``tally`` sums facts by ``keys``, of which the first names whom a row is about."""
 
-def merge_into_summaries(warehouse: Warehouse, payloads: DataFrame, track_types: DataFrame) -> None:
-    """Carry payloads through to the three summaries, in one release. The payloads should be stored rows.
+    summary: str
+    keys: tuple[str, ...]
+    tally: Callable[[DataFrame], DataFrame]
+    figures: Callable[[DataFrame], DataFrame]
+    describe: Callable[..., DataFrame]
 
-    ``track_types`` is the whole track type table. Names and track types are looked up again for every
-    row, since a renamed team changes rows whose figures stay as they were.
+
+def update_summaries(update: Update) -> None:
+    """Make the summaries agree with the stored facts and dimensions, whichever jobs have changed those.
+
+    After a rebuild of the facts all of them are tallied once. Names and track types are looked up again
+    for every row, since a renamed team changes rows whose figures stay as they were.
     """
-    spark = warehouse.spark
-    with warehouse.update() as update:
-        figures = partial(_updated_figures, update, _merge_current_rows(update, payloads))
-        by_driver, by_team, by_circuit = run_together(
-            spark,
-            [
-                partial(figures, DRIVER_SUMMARY_TABLE, summaries.DRIVER_SEASON, summaries.driver_figures),
-                partial(figures, TEAM_SUMMARY_TABLE, ["team_Id"], summaries.team_figures),
-                partial(figures, CIRCUIT_SUMMARY_TABLE, ["circuit_Id"], summaries.circuit_figures),
-            ],
-        )
-        drivers, teams = update.read(_DRIVERS), update.read(_TEAMS)
-        circuits = curated.with_latest_track_type(update.read(_CIRCUITS), track_types)
-        tables = {
-            DRIVER_SUMMARY_TABLE: summaries.describe_drivers(by_driver, drivers, teams),
-            TEAM_SUMMARY_TABLE: summaries.describe_teams(by_team, teams),
-            CIRCUIT_SUMMARY_TABLE: summaries.describe_circuits(by_circuit, circuits),
-        }
-        run_together(spark, [partial(update.replace, name, rows) for name, rows in tables.items()])
-
-
-def _merge_current_rows(update: Update, payloads: DataFrame) -> Merge:
-    """Merge the payloads into all four tables of current rows, and return what that did to the results."""
-    merge = partial(merge_latest, update)
-    by_season = partial(merge, split_by="season_year", recall=["team_Id", "circuit_Id"])
-    merges = [
-        partial(by_season, _RESULTS, prepared.results(payloads), RESULT_KEY, RESULT_ORDER),
-        partial(merge, _DRIVERS, prepared.drivers(payloads), ["driver_Id"], ENTRANT_ORDER),
-        partial(merge, _TEAMS, prepared.teams(payloads), ["team_id"], ENTRANT_ORDER),
-        partial(merge, _CIRCUITS, prepared.circuits(payloads), ["circuit_Id"], CIRCUIT_ORDER),
-    ]
-    return run_together(update.spark, merges)[0]
-
-
-def _updated_figures(
-    update: Update, merge: Merge, name: str, key: Sequence[str], aggregate: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """A summary's stored figures, with those of the groups that the merge touched worked out again."""
-    results = update.read(_RESULTS)
-    if name not in update:
-        return aggregate(results)
-    touched = materialize(merge.touched(*key))
-    recounted = aggregate(join_null_safe(results, touched, key, "left_semi"))
-    return join_null_safe(update.read(name).select(*recounted.columns), touched, key, "left_anti").union(recounted)
+    changes = update.changes_since("tallied_facts", FACTS)
+    run_together(update.spark, [partial(_update_summary, update, kept, changes) for kept in _SUMMARIES])
+    update.bookmark("tallied_facts", FACTS)
+
+
+def _update_summary(update: Update, kept: _Tallied, changes: tuple[DataFrame, DataFrame] | None) -> None:
+    dataset, table, subject = DATASETS[kept.summary], f"{kept.summary}_tallies", kept.keys[0]
+    if changes is None:
+        figures = kept.figures(update.replace(table, kept.tally(update.read(FACTS)), bucket_by=subject))
+    else:
+        then, now = map(kept.tally, changes)
+        taken_back = then.withColumns({name: -F.col(name) for name in then.columns if name not in kept.keys})
+        difference = materialize(_summed(now.union(taken_back), kept.keys))
+        touched = difference.select(subject).distinct()
+        stored = update.read_near(table, touched).join(touched, subject, "left_semi")
+        tallies = materialize(_summed(stored.unionByName(difference), kept.keys))
+        swap_rows(update, table, [subject], removed=touched, added=tallies)
+        figures = kept.figures(tallies)
+        untouched = update.read(kept.summary).join(touched, subject, "left_anti")
+        figures = figures.union(untouched.select(*figures.columns))
+    described = kept.describe(figures, *map(update.read, dataset.upstream[1:]))
+    update.replace(kept.summary, conform(described, dataset.schema))
+
+
+def _summed(tallies: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """One row per key, unless all its amounts cancel out."""
+    amounts = [name for name in tallies.columns if name not in keys]
+    sums = tallies.groupBy(*keys).agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in amounts))
+    return sums.where(~all_of(F.col(name) == 0 for name in amounts))
+
+
+def _scores() -> list[Column]:
+    """Points are summed as decimals, so that taking them back leaves no rounding error."""
+    points = F.col("driver_Race_Points").cast("double").cast("decimal(28, 6)")
+    counts = [F.count("*").alias("results"), F.count(points).alias("scores"), F.sum(points).alias("points")]
+    return [*counts, *wins_and_podiums()]
+
+
+def _score_figures() -> list[Column]:
+    sums = [F.sum(name).alias(name) for name in ("races_entered", "wins", "podiums")]
+    return [*sums, F.when(F.sum("scores") > 0, F.sum("points")).cast("double").alias("total_points")]
+
+
+def _driver_tallies(facts: DataFrame) -> DataFrame:
+    finishes = scored(facts, "driver_Id", "team_Id").groupBy(*summaries.DRIVER_SEASON, _POSITION, "rank")
+    return finishes.agg(F.count("race_Id").alias("races_entered"), *_scores())
+
+
+def _driver_figures(tallies: DataFrame) -> DataFrame:
+    ranked = F.when(present("rank"), F.col("results"))
+    return tallies.groupBy(*summaries.DRIVER_SEASON).agg(
+        *_score_figures(),
+        (F.sum(F.col("rank").cast("double") * ranked) / F.sum(ranked)).alias("avg_finish_position"),
+        F.min(_POSITION).alias("best_finish_position"),
+        F.min("rank").alias("best_finish_rank"),
+    )
+
+
+def _team_tallies(facts: DataFrame) -> DataFrame:
+    facts = scored(facts, "team_Id")
+    races = facts.groupBy("team_Id").agg(F.count_distinct("race_Id").alias("races_entered"))
+    return facts.groupBy("team_Id", "driver_Id").agg(*_scores()).unionByName(races, allowMissingColumns=True)
+
+
+def _team_figures(tallies: DataFrame) -> DataFrame:
+    return tallies.groupBy("team_Id").agg(*_score_figures(), F.count("driver_Id").alias("drivers_used"))
+
+
+def _circuit_tallies(facts: DataFrame) -> DataFrame:
+    facts = facts.where(present("circuit_Id"))
+    races = facts.groupBy("circuit_Id").agg(F.count_distinct("race_Id").alias("races"))
+    return facts.groupBy("circuit_Id", "race_Date").count().unionByName(races, allowMissingColumns=True)
+
+
+def _circuit_figures(tallies: DataFrame) -> DataFrame:
+    return tallies.groupBy("circuit_Id").agg(
+        F.sum("races").alias("total_races_held"),
+        F.min("race_Date").alias("first_race_date"),
+        F.max("race_Date").alias("last_race_date"),
+    )
+
+
+_SUMMARIES = (
+    _Tallied(
+        "driver_performance_summary",
+        ("driver_Id", "season_year", "team_Id", _POSITION, "rank"),
+        _driver_tallies,
+        _driver_figures,
+        summaries.describe_drivers,
+    ),
+    _Tallied(
+        "team_performance_summary", ("team_Id", "driver_Id"), _team_tallies, _team_figures, summaries.describe_teams
+    ),
+    _Tallied(
+        "circuit_summary", ("circuit_Id", "race_Date"), _circuit_tallies, _circuit_figures, summaries.describe_circuits
+    ),
+)

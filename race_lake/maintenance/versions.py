@@ -12,7 +12,7 @@ from race_lake.layers.curated import RESULT_ORDER
 from race_lake.operators.latest import latest_per_key
 from race_lake.operators.timeline import version_history
 from race_lake.storage.merge import merge_latest, swap_rows
-from race_lake.storage.warehouse import Warehouse
+from race_lake.storage.warehouse import Update
 
 TEAM_HISTORY_TABLE = "team_history"
 _TEAM_DAYS_TABLE = "team_race_days"
@@ -25,25 +25,22 @@ def driver_versions(race_drivers: DataFrame) -> DataFrame:
     return version_history(daily, *keys, schemas.DRIVER_ATTRIBUTES.names)
 
 
-def merge_team_versions(warehouse: Warehouse, payloads: DataFrame) -> DataFrame:
-    """Merge payloads into the stored team history, and return that history.
+def merge_team_versions(update: Update, payloads: DataFrame) -> None:
+    """Merge payloads into the stored team history.
 
     A backfilled race can split a version, and a correction can join two. The versions alone do not
     say on which days they were seen, so one row per team and race day is stored beside them. Only
     the teams for which such a row changes get their versions worked out again.
     """
     keys = ["team_id", "race_Date"]
-    with warehouse.update() as update:
-        arrivals = prepared.teams(payloads).where(present(*keys))
-        merge = merge_latest(update, _TEAM_DAYS_TABLE, arrivals, keys, RESULT_ORDER)
-        days = update.read(_TEAM_DAYS_TABLE)
-        if TEAM_HISTORY_TABLE in update:
-            teams = merge.touched("team_id")
-            versions = _team_versions(days.join(teams, "team_id", "left_semi"))
-            swap_rows(update, TEAM_HISTORY_TABLE, ["team_id"], removed=teams, added=versions)
-        else:
-            update.replace(TEAM_HISTORY_TABLE, _team_versions(days))
-        return update.read(TEAM_HISTORY_TABLE)
+    arrivals = prepared.teams(payloads).where(present(*keys))
+    merge = merge_latest(update, _TEAM_DAYS_TABLE, arrivals, keys, RESULT_ORDER, bucket_by="team_id")
+    if TEAM_HISTORY_TABLE in update:
+        teams = merge.touched("team_id")
+        versions = _team_versions(update.read_near(_TEAM_DAYS_TABLE, teams).join(teams, "team_id", "left_semi"))
+        swap_rows(update, TEAM_HISTORY_TABLE, ["team_id"], removed=teams, added=versions)
+    else:
+        update.replace(TEAM_HISTORY_TABLE, _team_versions(update.read(_TEAM_DAYS_TABLE)))
 
 
 def compare_team_versions(before: DataFrame, after: DataFrame) -> DataFrame:

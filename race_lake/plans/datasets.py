@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from enum import IntEnum
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from race_lake import schemas
 from race_lake.layers import curated, prepared, summaries
+from race_lake.operators.conform import conform
 from race_lake.sources.folders import WatchedFolder
-from race_lake.sources.payloads import JSON_SUFFIX, parse_payloads
-from race_lake.sources.track_types import CSV_SUFFIX, parse_track_types
+from race_lake.sources.payloads import JSON_SUFFIX, parse_payload_lines
+from race_lake.sources.track_types import CSV_SUFFIX, parse_track_type_lines
+from race_lake.storage.warehouse import Update
 
 
 class Stage(IntEnum):
@@ -40,7 +42,9 @@ class Dataset:
     """One table of the warehouse.
 
     ``build`` takes the ``upstream`` datasets in order, as streams for a prepared dataset. For an
-    ingested one it takes the session and the sources. A derived dataset has one row per ``key``.
+    ingested one it takes the lines of its files and the sources. A derived dataset has one row per
+    ``key``. Of two rows of a curated one, that with the greater ``order`` wins; it is stored with its
+    ``lineage`` columns, so that merges can go on from any rebuild.
     """
 
     name: str
@@ -50,6 +54,20 @@ class Dataset:
     schema: StructType
     comment: str
     key: tuple[str, ...] = ()
+    order: tuple[str, ...] = ()
+    lineage: StructType = field(default_factory=StructType)
+    split_by: str | None = None
+    bucket_by: str | None = None
+
+    @property
+    def stored_schema(self) -> StructType:
+        """The columns that ``build`` must yield."""
+        return StructType([*self.schema, *self.lineage])
+
+    def store(self, update: Update, *upstream: DataFrame) -> DataFrame:
+        """Replace a derived dataset with what ``build`` makes of its upstream, and return it as stored."""
+        rows = conform(self.build(*upstream), self.stored_schema)
+        return update.replace(self.name, rows, self.split_by, self.bucket_by, self.lineage.names)
 
     @property
     def streamed(self) -> bool:
@@ -67,12 +85,17 @@ class Dataset:
         return "bronze" if self.streamed else self.stage.name.lower()
 
 
-def _landed_payloads(spark: SparkSession, sources: Sources) -> DataFrame:
-    return parse_payloads(sources.landing.stream(spark, JSON_SUFFIX), sources.base_url, sources.strict)
+def watched_files(sources: Sources) -> dict[str, tuple[WatchedFolder, str]]:
+    """The folder that feeds each ingested dataset, and the suffix of its files."""
+    return {"raw_race": (sources.landing, JSON_SUFFIX), "circuit_track_type": (sources.track_types, CSV_SUFFIX)}
+
+
+def _landed_payloads(lines: DataFrame, sources: Sources) -> DataFrame:
+    return parse_payload_lines(lines, sources.base_url, sources.strict)
 
 
-def _uploaded_track_types(spark: SparkSession, sources: Sources) -> DataFrame:
-    return parse_track_types(sources.track_types.stream(spark, CSV_SUFFIX))
+def _uploaded_track_types(lines: DataFrame, _: Sources) -> DataFrame:
+    return parse_track_type_lines(lines)
 
 
 _DEFINITIONS = (
@@ -128,37 +151,47 @@ _DEFINITIONS = (
         "fact_race_results",
         Stage.CURATED,
         ("race_results_unnested",),
-        curated.fact_race_results,
+        curated.current_results,
         schemas.FACT_RACE_RESULTS,
         "The current result of each driver in each race.",
         key=curated.RESULT_KEY,
+        order=curated.FACT_ORDER,
+        lineage=schemas.RESULT_LINEAGE,
+        split_by="season_year",
+        bucket_by="race_Id",
     ),
     Dataset(
         "dim_drivers",
         Stage.CURATED,
         ("race_drivers",),
-        curated.dim_drivers,
+        curated.current_drivers,
         schemas.DIM_DRIVERS,
         "Each driver as of their most recent race.",
         key=("driver_Id",),
+        order=curated.ENTRANT_ORDER,
+        lineage=schemas.RESULT_LINEAGE,
     ),
     Dataset(
         "dim_teams",
         Stage.CURATED,
         ("race_teams",),
-        curated.dim_teams,
+        curated.current_teams,
         schemas.DIM_TEAMS,
         "Each team as of its most recent race.",
         key=("team_id",),
+        order=curated.ENTRANT_ORDER,
+        lineage=schemas.RESULT_LINEAGE,
     ),
     Dataset(
         "dim_circuits",
         Stage.CURATED,
         ("race_circuits", "circuit_track_type"),
-        curated.dim_circuits,
+        curated.current_circuits,
         schemas.DIM_CIRCUITS,
         "Each circuit as of its most recent race, with its latest track type.",
         key=("circuit_Id",),
+        order=curated.CIRCUIT_ORDER,
+        lineage=schemas.PAYLOAD_LINEAGE,
     ),
     Dataset(
         "driver_performance_summary",

@@ -11,20 +11,20 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from race_lake.layers import curated, prepared, summaries
+from race_lake.layers import prepared, summaries
 from race_lake.layers.history import History
-from race_lake.operators.conform import conform
 from race_lake.plans.config import SETTING_PREFIX, RunConfig
-from race_lake.plans.datasets import DATASETS
+from race_lake.plans.datasets import DATASETS, Stage
 from race_lake.plans.pipeline import Pipeline
 from race_lake.plans.requests import judge_requests
 from race_lake.quality.release import AUDIT_TABLE
 from race_lake.sources.feed import ArchivedFeed
 from race_lake.sources.folders import WatchedFolder
-from race_lake.sources.payloads import DEFAULT_BASE_URL, land_payloads, line_number
+from race_lake.sources.payloads import DEFAULT_BASE_URL, line_number, payload_files
 from race_lake.sources.tables import read_table, stream_table, table_path
-from race_lake.sources.track_types import land_track_types
+from race_lake.sources.track_types import track_type_files
 from race_lake.storage import catalog
+from race_lake.storage.ledger import record_read
 from race_lake.storage.warehouse import Warehouse
 from race_lake.streaming.flows import append_stream
 
@@ -88,14 +88,13 @@ def publish_consistent_refresh(spark: SparkSession, data_dir: str, warehouse_dir
 def rebuild_from_history(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Move the loaded history into a new warehouse as JSON and CSV files, and return its circuit summary.
 
-    Unlike one that adopts the history, that warehouse can be refreshed in full from its own folders.
+    Every row lands, in a bundle, at the time when it was first loaded. Unlike one that adopts the history,
+    that warehouse can be refreshed in full from its own folders.
     """
-    warehouse, history = Warehouse(spark, warehouse_dir), History(spark, data_dir)
-    landing, track_types = (WatchedFolder(f"{warehouse.root}/incoming/{name}") for name in ("json", "csv"))
-    if "raw_race" not in warehouse.snapshot():
-        land_payloads(history.payloads, landing)
-        land_track_types(curated.latest_track_types(history.track_types), track_types)
-    config = warehouse_config(spark, warehouse.root, landing=landing, track_types=track_types)
+    config, history = warehouse_config(spark, warehouse_dir), History(spark, data_dir)
+    if "raw_race" not in Warehouse(spark, config.warehouse_dir).snapshot():
+        config.landing.add_bundle(payload_files(history.payloads))
+        config.track_types.add_bundle(track_type_files(history.track_types))
     return Pipeline(spark, config).run().read("circuit_summary").drop("refreshed_at")
 
 
@@ -219,5 +218,9 @@ def _prepare(warehouse: Warehouse, name: str, data_dir: str) -> DataFrame:
 
 
 def _rebuild(warehouse: Warehouse, name: str, *upstream: DataFrame) -> DataFrame:
-    dataset = DATASETS[name]
-    return warehouse.replace(name, conform(dataset.build(*upstream), dataset.schema))
+    with warehouse.update() as update:
+        stored = DATASETS[name].store(update, *upstream)
+        if DATASETS[name].stage is Stage.CURATED:
+            record_read(update, name, upstream[0].inputFiles())
+    catalog.follow(warehouse)
+    return stored

@@ -9,14 +9,17 @@ from itertools import groupby
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from race_lake.operators.conform import conform, schema_differences
+from race_lake import schemas
+from race_lake.operators.conform import schema_differences
 from race_lake.plans.config import RunConfig
-from race_lake.plans.datasets import DATASETS, Dataset, Stage, with_upstream
+from race_lake.plans.datasets import DATASETS, Dataset, Stage, watched_files, with_upstream
 from race_lake.quality.release import require_sound
 from race_lake.session import run_together
 from race_lake.sources.feed import Feed, LiveFeed
+from race_lake.sources.ingest import ingest_files
 from race_lake.sources.tables import table_path
 from race_lake.storage import catalog, files
+from race_lake.storage.ledger import record_read
 from race_lake.storage.warehouse import Snapshot, Update, Warehouse, no_rows
 from race_lake.streaming.flows import append_stream
 
@@ -58,9 +61,11 @@ class Pipeline:
         streamed = [dataset for dataset in chosen if dataset.streamed]
         self._create_folders()
         self._open_tables(streamed)
+        consumed = []
         for stage in _stages(streamed):
+            consumed += self._payload_files(stage[0].stage)
             run_together(self.spark, [partial(self._append, dataset) for dataset in stage])
-        self._publish([dataset for dataset in chosen if not dataset.streamed])
+        self._publish([dataset for dataset in chosen if not dataset.streamed], consumed)
         return self._register(chosen)
 
     def refresh(self, *names: str) -> Snapshot:
@@ -79,18 +84,20 @@ class Pipeline:
         """
         self.config.check()
         self._create_folders()
+        for folder, suffix in watched_files(self.config).values():
+            folder.arrivals(self.spark, suffix)
         stored = self.warehouse.snapshot()
         lines = []
         for dataset in with_upstream(self.datasets, self.datasets):
             upstream = [no_rows(self.spark, self.datasets[name].schema) for name in dataset.upstream]
-            built = dataset.build(*upstream) if upstream else dataset.build(self.spark, self.config)
+            built = dataset.build(*upstream or (no_rows(self.spark, schemas.FILE_LINES), self.config))
             rows = stored.read(dataset.name) if dataset.name in stored else self.spark.range(0)
             lines.append(
                 rows.select(
                     F.lit(dataset.name).alias("dataset"),
                     F.lit(dataset.kind).alias("kind"),
                     F.lit(",".join(sorted(dataset.upstream))).alias("upstream"),
-                    F.lit(not schema_differences(built.schema, dataset.schema)).alias("schema_ok"),
+                    F.lit(not schema_differences(built.schema, dataset.stored_schema)).alias("schema_ok"),
                     F.count("*").alias("rows_written"),
                 )
             )
@@ -123,24 +130,30 @@ class Pipeline:
             raise FileNotFoundError(path)
         return path
 
+    def _payload_files(self, stage: Stage) -> list[str]:
+        """The Parquet files of payloads that a stage is about to take in, which later merges can pass over."""
+        if stage is Stage.PREPARED:
+            return self.warehouse.read("raw_race").inputFiles()
+        return self.config.landing.read(self.spark).inputFiles() if self.config.landing.bundled else []
+
     def _append(self, dataset: Dataset) -> None:
+        tables = self.warehouse.snapshot()
         if dataset.stage is Stage.INGESTED:
-            stream = dataset.build(self.spark, self.config)
+            folder, suffix = watched_files(self.config)[dataset.name]
+            ingest_files(tables, dataset.name, folder, suffix, lambda lines: dataset.build(lines, self.config))
         else:
-            stream = dataset.build(*map(self.warehouse.snapshot().stream, dataset.upstream))
-        append_stream(self.warehouse, dataset.name, stream)
+            append_stream(self.warehouse, dataset.name, dataset.build(*map(tables.stream, dataset.upstream)))
 
-    def _publish(self, derived: Sequence[Dataset]) -> None:
+    def _publish(self, derived: Sequence[Dataset], consumed: Sequence[str] = ()) -> None:
         with self.warehouse.update() as update:
             for stage in _stages(derived):
-                run_together(self.spark, [partial(_recompute, update, dataset) for dataset in stage])
+                run_together(self.spark, [partial(_recompute, update, dataset, consumed) for dataset in stage])
             if derived and self.config.audit:
                 require_sound(update, {dataset.name: dataset.key for dataset in derived})
 
     def _register(self, datasets: Sequence[Dataset]) -> Snapshot:
         snapshot = self.warehouse.snapshot()
-        for dataset in datasets:
-            catalog.register(snapshot, dataset.name, dataset.comment, self.config.database)
+        catalog.register_all(snapshot, {dataset.name: dataset.comment for dataset in datasets}, self.config.database)
         return snapshot
 
 
@@ -164,5 +177,7 @@ def _stages(datasets: Sequence[Dataset]) -> list[list[Dataset]]:
     return [list(stage) for _, stage in groupby(datasets, key=lambda dataset: dataset.stage)]
 
 
-def _recompute(update: Update, dataset: Dataset) -> None:
-    update.replace(dataset.name, conform(dataset.build(*map(update.read, dataset.upstream)), dataset.schema))
+def _recompute(update: Update, dataset: Dataset, consumed: Sequence[str]) -> None:
+    dataset.store(update, *map(update.read, dataset.upstream))
+    if dataset.stage is Stage.CURATED:
+        record_read(update, dataset.name, consumed)

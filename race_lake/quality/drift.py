@@ -2,80 +2,77 @@
 
 from __future__ import annotations
 
-import json
-from collections import Counter
-from collections.abc import Callable, Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, LongType, StructType
+from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructField, StructType
 
 from race_lake import schemas
+from race_lake.functions.binding import bind
 from race_lake.functions.documents import is_json_object
 from race_lake.sources.payloads import payload_lines
 
-_LONGS = range(-(1 << 63), 1 << 63)
+# Spark hands out any JSON value as text. Every string, keys included, gets this mark in front, so that
+# the first character of a value tells its type.
+_MARK = "~"
+_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 
 
 def schema_drift(landed: DataFrame) -> DataFrame:
     """Every ``path`` with an ``unknown`` key, a ``missing`` one or a value of the wrong ``type``.
 
-    The documents are those that the ingest accepts. Each is compared where it is read, and only its
-    counts of findings are shuffled.
+    The documents are those that the ingest accepts. Each is compared by built-in functions where it is
+    read, and only counts of findings are shuffled.
     """
+    marked = F.regexp_replace("line", _STRING, f'"{_MARK}$1"')
     return (
         payload_lines(landed)
         .where(is_json_object(F.col("line")))
-        .select("file_name", "landed_at", F.inline(_comparison(schemas.PAYLOAD)("line")))
+        .select("file_name", "landed_at", F.inline(bind(marked, lambda text: _inside(text, schemas.PAYLOAD, ""))))
         .groupBy("path", "problem")
         .agg(
-            F.sum("occurrences").alias("occurrences"),
+            F.count("*").alias("occurrences"),
             F.count_distinct("file_name").alias("file_count"),
             F.min("landed_at").alias("first_landed"),
         )
     )
 
 
-def _shape(declared: DataType) -> object:
-    """A declared type in the form of parsed JSON: a dictionary, a list of one shape, ``int`` or ``str``."""
+def _finding(path: Column, problem: str) -> Column:
+    return F.struct(path.alias("path"), F.lit(problem).alias("problem"))
+
+
+def _fits(value: Column, declared: DataType) -> Column:
+    if isinstance(declared, LongType):
+        return value.rlike("^-?[0-9]+$") & (value.isNull() | value.try_cast("long").isNotNull())
+    return value.startswith({StringType: _MARK, ArrayType: "[", StructType: "{"}[type(declared)])
+
+
+def _findings(value: Column, declared: DataType, path: str) -> Column:
+    """The findings about one value and all inside it; null if it is null or a sound scalar."""
+    wrong = F.when(~_fits(value, declared), F.array(_finding(F.lit(path), "type")))
     if isinstance(declared, StructType):
-        return {field.name: _shape(field.dataType) for field in declared}
+        return wrong.otherwise(_inside(value, declared, f"{path}."))
     if isinstance(declared, ArrayType):
-        return [_shape(declared.elementType)]
-    return int if isinstance(declared, LongType) else str
+        elements = F.from_json(value, "array<string>")
+        found = F.transform(elements, lambda element: _findings(element, declared.elementType, path))
+        return wrong.otherwise(F.flatten(F.array_compact(found)))
+    return wrong
 
 
-def _comparison(declared: StructType) -> Callable[[str], Column]:
-    """A function from a column of documents to their findings.
+def _inside(text: Column, declared: StructType, prefix: str) -> Column:
+    """The findings about the keys and values of an object. Of a repeated key the last value counts."""
+    names = [_MARK + name for name in declared.names]
 
-    It runs on Arrow batches. Spark's variant functions can express the same walk, but they copy a
-    document once for every level of nesting, which makes them slower.
-    """
-    document_shape = _shape(declared)
-    finding = pa.struct({"path": pa.string(), "problem": pa.string(), "occurrences": pa.int64()})
-
-    def walk(value: object, shape: object, path: str) -> Iterator[tuple[str, str]]:
-        if type(value) is type(shape) is list:
-            for element in value:
-                yield from walk(element, shape[0], path)
-        elif type(value) is type(shape) is dict:
-            prefix = f"{path}." if path else ""
-            for key in value.keys() ^ shape.keys():
-                yield prefix + key, "missing" if key in shape else "unknown"
-            for key, inner in shape.items():
-                found = value.get(key)
-                if type(found) is not inner or (inner is int and found not in _LONGS):
-                    yield from walk(found, inner, prefix + key)
-        elif value is not None:
-            yield path, "type"
-
-    def count_findings(document: str) -> list[tuple[bytes, str, int]]:
-        counts = Counter(walk(json.loads(document), document_shape, ""))
-        # An escaped key may be half of a surrogate pair, which UTF-8 cannot hold.
-        return [(path.encode(errors="replace"), problem, count) for (path, problem), count in counts.items()]
-
-    def compare(documents: pa.Array) -> pa.Array:
-        return pa.array([count_findings(document.as_py()) for document in documents], pa.list_(finding))
-
-    return F.arrow_udf(compare, "array<struct<path:string,problem:string,occurrences:long>>")
+    def about(keys: Column, problem: str) -> Column:
+        return F.transform(keys, lambda key: _finding(F.overlay(key, F.lit(prefix), 1, len(_MARK)), problem))
+
+    def of_keys(keys: Column) -> Column:
+        wanted = F.lit(names)
+        return F.concat(about(F.array_except(keys, wanted), "unknown"), about(F.array_except(wanted, keys), "missing"))
+
+    def of_values(values: Column) -> Column:
+        found = (_findings(values[_MARK + field.name], field.dataType, prefix + field.name) for field in declared)
+        return F.flatten(F.array_compact(F.array(*found)))
+
+    as_texts = StructType([StructField(name, StringType()) for name in names])
+    return F.concat(bind(F.json_object_keys(text), of_keys), bind(F.from_json(text, as_texts), of_values))

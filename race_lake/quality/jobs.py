@@ -8,8 +8,9 @@ from race_lake.layers import summaries
 from race_lake.layers.history import History
 from race_lake.quality import completeness, drift, payloads, quarantine, references, track_files
 from race_lake.sources.folders import WatchedFolder
-from race_lake.sources.tables import read_landed_files, read_table, table_path
+from race_lake.sources.tables import on_all_cores, read_table, table_path
 from race_lake.sources.track_types import parse_track_types
+from race_lake.storage.scratch import materialize
 from race_lake.storage.warehouse import Warehouse
 
 
@@ -39,7 +40,7 @@ def quarantine_bad_payloads(
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and values of landed documents that the ingest drops or converts."""
-    return drift.schema_drift(read_landed_files(spark, data_dir))
+    return drift.schema_drift(on_all_cores(read_table(spark, data_dir, "landed_files")))
 
 
 def strict_conversion_failures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,8 +61,10 @@ def race_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def summary_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """An account, per season, of every result and point between the layers."""
     history = History(spark, data_dir)
-    driver_summary = summaries.driver_performance(history.facts, history.drivers, history.teams)
-    return completeness.reconcile(history.results, history.facts, driver_summary)
+    ids = [f"{part}_Id" for part in ("race", "driver", "team", "circuit")]
+    facts = materialize(history.facts.select("season_year", *ids, "driver_Race_Final_Position", "driver_Race_Points"))
+    driver_summary = summaries.driver_performance(facts, history.drivers, history.teams)
+    return completeness.reconcile(history.results, facts, driver_summary)
 
 
 def missing_rounds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from race_lake.functions.text import has_content, lines
 from race_lake.operators.conform import conform
 from race_lake.session import run_together
 from race_lake.sources.folders import WatchedFolder
+from race_lake.sources.ingest import first_landings
 from race_lake.sources.payloads import DEFAULT_BASE_URL, JSON_SUFFIX, raw_rows
 from race_lake.storage.warehouse import Update, Warehouse
 from race_lake.streaming.flows import fold_stream
@@ -64,7 +65,10 @@ def screen_files(
     A ``strict`` run raises ``BadFile`` instead, and stores nothing of the batch that holds it.
     """
 
-    def sort_batch(landed: DataFrame, update: Update) -> None:
+    def sort_batch(arrivals: DataFrame, update: Update) -> None:
+        landed = landing.files_of(arrivals)
+        if landing.bundled:
+            landed = first_landings(landed, update.read(VERDICT_TABLE) if VERDICT_TABLE in update else landed.limit(0))
         judged = judge_files(landed).withColumn("body", F.when(F.col("quarantined"), F.col("body"))).persist()
         try:
             quarantined = judged.where("quarantined").select("file_name", "landed_at", "status", "body")
@@ -80,4 +84,4 @@ def screen_files(
         finally:
             judged.unpersist()
 
-    fold_stream(warehouse, VERDICT_TABLE, landing.stream(warehouse.spark, suffix=""), sort_batch)
+    fold_stream(warehouse, VERDICT_TABLE, landing.arrivals(warehouse.spark), sort_batch)

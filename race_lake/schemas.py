@@ -81,6 +81,7 @@ TRACK_TYPE_LINE = _optional(circuit_Id=TEXT, track_type=TEXT)
 # Inputs that are not datasets.
 
 FILES = _required(file_name=TEXT, landed_at=TIMESTAMP, body=TEXT)
+FILE_LINES = _required(file_name=TEXT, landed_at=TIMESTAMP, line_index=LONG, is_first=BOOLEAN, line=TEXT)
 RUN_REQUESTS = _joined(
     _required(request_id=LONG, requested_at=TIMESTAMP),
     _optional(season_requested=TEXT, round_requested=TEXT, job_mode=TEXT, full_refresh=TEXT, full_refresh_all=BOOLEAN),
@@ -145,6 +146,10 @@ RACE_CIRCUITS = _joined(_CIRCUIT_PLACE, _CIRCUIT_FIGURES, ARRIVAL)
 _LOADED = _required(load_date_time=TIMESTAMP)
 _REFRESHED = _required(refreshed_at=TIMESTAMP)
 
+# Stored beside the columns of these tables, unseen by readers, so that a merge can break ties as a rebuild does.
+PAYLOAD_LINEAGE = T.StructType(ARRIVAL.fields[1:])
+RESULT_LINEAGE = T.StructType(RESULT_ARRIVAL.fields[1:])
+
 FACT_RACE_RESULTS = _joined(RESULT_VALUES, _REFRESHED)
 DIM_DRIVERS = _joined(_DRIVER_VALUES, _LOADED)
 DIM_TEAMS = _joined(_TEAM_VALUES, _LOADED)

@@ -79,6 +79,11 @@ def iteration_session(spark: SparkSession, rows: int) -> SparkSession:
         "spark.sql.constraintPropagation.enabled": "false",
         "spark.sql.codegen.useIdInClassName": "false",
     }
+    return session_with(spark, settings)
+
+
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A new session that has the runtime settings of ``spark``, and these on top."""
     own = spark.newSession()
     for key, value in (spark.conf.getAll | settings).items() - own.conf.getAll.items():
         # Settings outside Spark's namespace, such as credentials, are meant for the file system.

@@ -5,16 +5,18 @@ from __future__ import annotations
 import time
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from race_lake import schemas
 from race_lake.storage import files
-from race_lake.storage.parquet import FILE_STREAM_OPTIONS, stream_parquet
+from race_lake.storage.parquet import ANY_FILE_AGE, stream_source
+from race_lake.storage.warehouse import no_rows
 
 MARKER_FILE = ".keep"
 _DELIVERY_PATH = r"/delivery_(\d{1,15})_[0-9a-f]+/[^/]+\z"
+_FILES_PER_BATCH = 50_000
+_LISTING = "path string, modificationTime timestamp, length long, content binary"
 
 
 def epoch_ms() -> int:
@@ -42,16 +44,17 @@ class WatchedFolder:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The files that are there now. Spark does not list loose files that are hidden or empty."""
-        if self.bundled:
-            return spark.read.schema(schemas.FILES).parquet(self.path)
-        return self._loose_files(spark.read)
+        return self._whole_files(spark, [self.path])
 
-    def stream(self, spark: SparkSession, suffix: str) -> DataFrame:
-        """The files whose names end in ``suffix``. A name comes once, even if it is written again."""
-        if self.bundled:
-            bundles = stream_parquet(spark, self.path, schemas.FILES)
-            return bundles.where(F.col("file_name").endswith(suffix)).dropDuplicates(["file_name"])
-        return self._loose_files(spark.readStream.options(pathGlobFilter=f"*{suffix}", **FILE_STREAM_OPTIONS))
+    def arrivals(self, spark: SparkSession, suffix: str = "") -> DataFrame:
+        """A stream of the ``path`` of each new bundle, or loose file with the suffix. No content is read."""
+        options = {} if self.bundled else {"pathGlobFilter": f"*{suffix}", "recursiveFileLookup": True}
+        reader = spark.readStream.options(maxFilesPerTrigger=_FILES_PER_BATCH, **ANY_FILE_AGE, **options)
+        return reader.load(stream_source(spark, self.path), "binaryFile", _LISTING).select("path")
+
+    def files_of(self, arrivals: DataFrame) -> DataFrame:
+        """The files of one batch of ``arrivals``, each in one piece."""
+        return self._whole_files(arrivals.sparkSession, arrived_paths(arrivals))
 
     def add_bundle(self, landed: DataFrame) -> None:
         """Land many files at once, leaving earlier ones as they are."""
@@ -73,11 +76,25 @@ class WatchedFolder:
             raise ValueError(f"{self.path} holds bundles, not loose files")
         return f"{self.path}/{files.unique_name(f'delivery_{epoch_ms()}_')}"
 
-    def _loose_files(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        delivered_ms = F.regexp_extract("_metadata.file_path", _DELIVERY_PATH, 1).try_cast("long")
-        encoded_name = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
-        return reader.text(self.path, wholetext=True, recursiveFileLookup=True).select(
-            F.url_decode(encoded_name).alias("file_name"),
-            F.coalesce(F.timestamp_millis(delivered_ms), "_metadata.file_modification_time").alias("landed_at"),
-            F.col("value").alias("body"),
-        )
+    def _whole_files(self, spark: SparkSession, paths: list[str]) -> DataFrame:
+        if not paths:
+            return no_rows(spark, schemas.FILES)
+        if self.bundled:
+            return spark.read.schema(schemas.FILES).parquet(*paths)
+        texts = spark.read.text(paths, wholetext=True, recursiveFileLookup=True)
+        return texts.select(*loose_file_columns(), F.col("value").alias("body"))
+
+
+def arrived_paths(arrivals: DataFrame) -> list[str]:
+    """The paths in one batch of arrivals, whose number is bounded, as Spark's readers take them."""
+    return sorted(files.literal(row.path) for row in arrivals.collect())
+
+
+def loose_file_columns() -> tuple[Column, Column]:
+    """The ``file_name`` and ``landed_at`` of the loose file that a row is read from."""
+    delivered_ms = F.regexp_extract("_metadata.file_path", _DELIVERY_PATH, 1).try_cast("long")
+    encoded_name = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
+    return (
+        F.url_decode(encoded_name).alias("file_name"),
+        F.coalesce(F.timestamp_millis(delivered_ms), "_metadata.file_modification_time").alias("landed_at"),
+    )

@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from race_lake import schemas
 from race_lake.functions.documents import with_document
-from race_lake.functions.text import has_content, lines
 from race_lake.sources.folders import WatchedFolder
+from race_lake.sources.lines import body_lines
 
 JSON_SUFFIX = ".json"
 DEFAULT_BASE_URL = "https://feed.example/api"
 RACE_URL = "%s/%s/%s/race"
 _RACE_FILE_NAME = r"^(\d+)_(\d+)_\d+\.json\z"
 
-# The ingest reads a loose file in one piece; this many documents make about 50 MB.
-_DOCUMENTS_PER_FILE = 5_000
+# Spark pads a task's number to five digits in file names, so more would not sort in their order.
+_MAX_DELIVERY_FILES = 100_000
 
 
 def race_url(base_url: str, season: Column, race_round: Column) -> Column:
@@ -32,20 +34,21 @@ def named_race(file_name: Column) -> tuple[Column, Column]:
 
 def payload_lines(landed: DataFrame) -> DataFrame:
     """Every non-blank ``line`` of the JSON files, with its ``line_index`` from 0."""
-    return (
-        landed.where(F.col("file_name").endswith(JSON_SUFFIX))
-        .select("file_name", "landed_at", F.posexplode_outer(lines(F.col("body"))).alias("line_index", "line"))
-        .where(has_content(F.col("line")))
-    )
+    return body_lines(landed.where(F.col("file_name").endswith(JSON_SUFFIX)))
 
 
 def parse_payloads(landed: DataFrame, base_url: str = DEFAULT_BASE_URL, strict: bool = False) -> DataFrame:
-    """One raw row for every non-blank line of the JSON files. Works on streams too.
+    """One raw row for every non-blank line of the JSON files. Works on streams too."""
+    return parse_payload_lines(payload_lines(landed), base_url, strict)
+
+
+def parse_payload_lines(lines: DataFrame, base_url: str, strict: bool) -> DataFrame:
+    """One raw row for every line.
 
     A line that is not a JSON object gives a row whose payload columns are null, so that a broken
     answer stays visible. With ``strict`` it fails the job instead.
     """
-    documents = with_document(payload_lines(landed), F.col("line"), schemas.PAYLOAD)
+    documents = with_document(lines, F.col("line"), schemas.PAYLOAD)
     if strict:
         complaint = F.format_string("line %d of %s is not a JSON object", F.col("line_index") + 1, "file_name")
         documents = documents.withColumn("document", F.coalesce("document", F.raise_error(complaint)))
@@ -81,14 +84,27 @@ def line_number() -> Column:
 def land_payloads(payloads: DataFrame, folder: WatchedFolder) -> None:
     """Write raw rows as one new delivery of JSON files in the feed's shape, a document per line.
 
-    The documents go out oldest first. File names and line numbers then carry the order of
-    corrections, which the dropped lineage columns held before.
+    The documents go out oldest first, and each task writes one file. File names and line numbers then
+    carry the order of corrections, which the dropped lineage columns held before.
     """
-    documents = payloads.orderBy(*schemas.ARRIVAL.names).select(
-        *(F.col(column).alias(key) for key, column in schemas.PAYLOAD_COLUMNS.items())
-    )
-    writer = documents.write.options(maxRecordsPerFile=_DOCUMENTS_PER_FILE, ignoreNullFields=False, compression="none")
-    writer.json(folder.new_delivery())
+    order = schemas.ARRIVAL.names
+    if int(payloads.sparkSession.conf.get("spark.sql.shuffle.partitions")) > _MAX_DELIVERY_FILES:
+        payloads = payloads.repartitionByRange(_MAX_DELIVERY_FILES, *order).sortWithinPartitions(*order)
+    else:
+        payloads = payloads.orderBy(*order)
+    writer = payloads.select(*_feed_keys()).write.option("maxRecordsPerFile", 0)
+    writer.json(folder.new_delivery(), ignoreNullFields=False, compression="none")
+
+
+def payload_files(payloads: DataFrame) -> DataFrame:
+    """Raw rows as one JSON file each, for a bundle, landed at the time when the row was loaded.
+
+    The names sort as the rows' earlier names and ids do, and before those that the feed gives.
+    """
+    unsigned_id = F.lpad((F.col("payload_id").cast("decimal(20)") + Decimal(1 << 63)).cast("string"), 20, "0")
+    name = F.format_string(f"0-history-%s %s{JSON_SUFFIX}", F.coalesce("file_name", F.lit("")), unsigned_id)
+    body = F.to_json(F.struct(*_feed_keys()), {"ignoreNullFields": "false"})
+    return payloads.select(name.alias("file_name"), F.col("load_date_time").alias("landed_at"), body.alias("body"))
 
 
 def read_documents(spark: SparkSession, folder: WatchedFolder) -> DataFrame:
@@ -97,6 +113,10 @@ def read_documents(spark: SparkSession, folder: WatchedFolder) -> DataFrame:
     return reader.json(folder.path).select("_metadata.file_name", "*")
 
 
+def _feed_keys() -> list[Column]:
+    return [F.col(column).alias(key) for key, column in schemas.PAYLOAD_COLUMNS.items()]
+
+
 def _first_payload_id() -> Column:
     """A file's ids count up from a hash of its name, so that they need no coordination and survive a replay."""
     return F.shiftrightunsigned(F.xxhash64("file_name"), 2)

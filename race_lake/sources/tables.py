@@ -40,12 +40,11 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_parquet(spark, table_path(data_dir, name), INPUT_SCHEMAS[name])
 
 
-def read_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed JSON files, ready to be parsed on all cores.
+def on_all_cores(landed: DataFrame) -> DataFrame:
+    """A scan of landed files, ready to be parsed on all cores.
 
     Their text compresses so well that a few input splits can hold minutes of parsing. They are
     shuffled only when there are fewer splits than cores.
     """
-    landed = read_table(spark, data_dir, "landed_files")
-    cores = spark.sparkContext.defaultParallelism
+    cores = landed.sparkSession.sparkContext.defaultParallelism
     return landed.repartition(cores, "file_name") if landed.rdd.getNumPartitions() < cores else landed

@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from race_lake import schemas
 from race_lake.functions.text import content_lines
-from race_lake.sources.folders import WatchedFolder
+from race_lake.sources.lines import body_lines
 
 CSV_SUFFIX = ".csv"
 
 # The track types that a file is meant to hold.
 TRACK_TYPES = ("street", "permanent", "hybrid")
 
-# The ingest reads a loose file in one piece; this many lines make about 30 MB.
-_LINES_PER_FILE = 1_000_000
+# A file in a bundle is one value; this many lines make about 3 MB.
+_LINES_PER_FILE = 100_000
 
 
 def csv_files(uploaded: DataFrame) -> DataFrame:
@@ -26,16 +26,19 @@ def csv_files(uploaded: DataFrame) -> DataFrame:
 
 
 def parse_track_types(uploaded: DataFrame) -> DataFrame:
-    """One row for every data line of the CSV files. Works on streams too.
+    """One row for every data line of the CSV files. Works on streams too."""
+    return parse_track_type_lines(body_lines(uploaded.where(F.col("file_name").endswith(CSV_SUFFIX))))
+
+
+def parse_track_type_lines(lines: DataFrame) -> DataFrame:
+    """One row for every line but the first of each file.
 
     The header is dropped whatever it says, and fields bind by position. Values are kept as written,
     except that an empty one is null; judging them is left to the quality checks.
     """
     fields = F.from_csv("line", schemas.TRACK_TYPE_LINE.simpleString(), {"escape": '"'})
     return (
-        csv_files(uploaded)
-        .select("file_name", "landed_at", F.posexplode_outer("lines").alias("line_index", "line"))
-        .where(F.col("line_index") > 0)
+        lines.where(~F.col("is_first"))
         .withColumn("fields", fields)
         .select(
             "file_name",
@@ -45,11 +48,17 @@ def parse_track_types(uploaded: DataFrame) -> DataFrame:
     )
 
 
-def land_track_types(track_types: DataFrame, folder: WatchedFolder) -> None:
-    """Write track types as one new delivery of CSV files.
+def track_type_files(track_types: DataFrame) -> DataFrame:
+    """All track type rows as CSV files for a bundle, each landed at the time when its rows were loaded.
 
-    They will share a load time, so pass one per circuit. Empty text will be read back as null.
+    A file holds the repeats of one row. Empty text will be read back as null.
     """
-    writer = track_types.select(*schemas.TRACK_TYPE_LINE.names).write.option("maxRecordsPerFile", _LINES_PER_FILE)
-    as_written = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    writer.csv(folder.new_delivery(), compression="none", header=True, escape='"', **as_written)
+    columns = schemas.TRACK_TYPE_LINE.names
+    as_written = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    line = F.concat(F.to_csv(F.struct(*columns), as_written), F.lit("\n"))
+    counted = track_types.groupBy(line.alias("line"), F.col("load_date_time").alias("landed_at")).count()
+    parts = counted.withColumn("skipped", F.explode(F.sequence(F.lit(0), F.col("count") - 1, F.lit(_LINES_PER_FILE))))
+    name = F.concat_ws("-", F.lit("history"), F.unix_micros("landed_at"), F.md5("line"), "skipped")
+    repeats = F.least(F.col("count") - F.col("skipped"), F.lit(_LINES_PER_FILE)).cast("int")
+    body = F.concat(F.lit(",".join(columns) + "\n"), F.repeat("line", repeats))
+    return parts.select(F.concat(name, F.lit(CSV_SUFFIX)).alias("file_name"), "landed_at", body.alias("body"))

@@ -1,61 +1,122 @@
-"""Catalog names for warehouse tables, so that SQL and outside tools can find them."""
+"""Catalog names for warehouse tables, so that SQL and outside tools can find them.
+
+Every version of a table gets an external table of its own, in a second database, and never changes.
+One view there, the pointer, joins up the current versions of all tables that are replaced as a whole.
+Their names are views that pick their part of it, and Spark plans them as plain scans. Altering the
+pointer thus switches all names in one step, columns included, and no name is ever missing or empty.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+from functools import partial
 from hashlib import sha256
 
 from pyspark.sql import SparkSession
-from pyspark.sql.types import StructType
 
-from race_lake.storage.warehouse import Snapshot, Warehouse
+from race_lake.session import run_together
+from race_lake.storage import files
+from race_lake.storage.warehouse import NULL_PART, Snapshot, Warehouse, folder_values
 
 
 def default_database(warehouse: Warehouse) -> str:
     """A database name that belongs to this warehouse alone."""
-    return f"race_lake_{sha256(warehouse.root.encode()).hexdigest()[:12]}"
+    return f"race_lake_{_digest(warehouse.root)}"
 
 
 def register(snapshot: Snapshot, name: str, comment: str, database: str | None = None) -> str:
-    """Point ``database.name`` at a table of the snapshot, and return that name.
+    """Give one table of the snapshot a name, as ``register_all`` does, and return it with its database."""
+    return f"`{register_all(snapshot, {name: comment}, database)}`.{name}"
+
+
+def register_all(snapshot: Snapshot, comments: Mapping[str, str], database: str | None = None) -> str:
+    """Name tables in a database, switch all its names to the snapshot together, and return the database."""
+    spark, database = snapshot.spark, database or default_database(snapshot.warehouse)
+    for created, folder in ((database, f"_catalog/{database}"), (f"{database}_versions", "_versions")):
+        location = _quoted(f"{snapshot.warehouse.root}/{folder}")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{created}` LOCATION {location}")
+    existing = {row.viewName for row in spark.sql(f"SHOW VIEWS IN `{database}`").collect() if not row.isTemporary}
+    named = [name for name in snapshot.tables if name in comments or name in existing]
+    sources = dict(zip(named, run_together(spark, [partial(_version, snapshot, name, database) for name in named])))
+
+    pointer = f"`{database}_versions`.pointer"
+    if switched := {name: source for name, source in sources.items() if not snapshot.tables[name].streamed}:
+        _define_view(spark, pointer, _side_by_side(switched), "The current version of every replaced table.")
+
+    def define(name: str) -> None:
+        if name not in switched:
+            _define_view(spark, f"`{database}`.{name}", sources[name], comments.get(name, ""))
+        elif name not in existing:
+            query = f"SELECT {name}.* FROM {pointer} WHERE dataset = '{name}'"
+            _define_view(spark, f"`{database}`.{name}", query, comments[name], "WITH SCHEMA EVOLUTION")
+
+    run_together(spark, [partial(define, name) for name in named])
+    return database
+
+
+def follow(warehouse: Warehouse) -> None:
+    """Switch the names that the warehouse's tables have in this session's catalog to its newest release."""
+    spark, folder = warehouse.spark, f"{warehouse.root}/_catalog"
+    for database in files.subfolders(spark, folder) if files.exists(spark, folder) else []:
+        if spark.catalog.databaseExists(f"`{database}`"):
+            register_all(warehouse.snapshot(), {}, database)
+
 
-    The catalog's tables are external: replacing their definition touches no data. A table with
-    adopted history becomes a view over its two locations.
-    """
+def _version(snapshot: Snapshot, name: str, database: str) -> str:
+    """Define external tables for a table's files, and return the query that reads it from them."""
     spark, table = snapshot.spark, snapshot.tables[name]
-    database = database or default_database(snapshot.warehouse)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {_quoted(f'{snapshot.warehouse.root}/_catalog')}")
-    full_name = f"`{database}`.{name}"
-    folders = {path.rpartition("/")[0] if table.split_by else path for path in snapshot.locations(name)}
-    if len(folders) > 1:
-        raise ValueError(f"{name} lies in several versions; replace it with its own rows before naming it")
-    location = folders.pop() if folders else f"{snapshot.warehouse.root}/_catalog"
-    if table.history:
-        _point_at(spark, f"{full_name}_history", table.schema, table.history, comment)
-        _point_at(spark, f"{full_name}_appended", table.schema, location, comment)
+    visible = ", ".join(f"`{column}`" for column in table.schema.names if column not in table.hidden)
+    columns = {level: "int" for level in table.levels} | {at.name: at.dataType.simpleString() for at in table.schema}
+
+    def external(locations: Sequence[str]) -> str:
+        version = f"`{database}_versions`.{name}_{_digest(repr((locations, columns)))}"
+        location = locations[0] if locations and not table.levels else f"{snapshot.warehouse.root}/_versions"
         spark.sql(
-            f"CREATE OR REPLACE VIEW {full_name} COMMENT {_quoted(comment)} AS "
-            f"SELECT * FROM {full_name}_history UNION ALL SELECT * FROM {full_name}_appended"
+            f"CREATE TABLE IF NOT EXISTS {version} ({', '.join(f'`{at}` {kind}' for at, kind in columns.items())}) "
+            f"USING parquet LOCATION {_quoted(location)} "
+            + (f"PARTITIONED BY ({', '.join(table.levels)})" if table.levels else "")
         )
-    elif table.split_by:
-        # The catalog keeps a location for every partition, so the definition is made anew.
-        spark.sql(f"DROP TABLE IF EXISTS {full_name}")
-        spark.sql(f"{_definition(full_name, table.schema, location, comment)} PARTITIONED BY ({table.split_by})")
-        spark.catalog.recoverPartitions(full_name)
+        if table.streamed:
+            spark.catalog.refreshTable(version)
+        return version
+
+    locations = snapshot.locations(name)
+    if not locations:
+        versions = [external([])]
+    elif table.levels:
+        versions = [external(locations)]
+        parts = (_partition(table.levels, folder, location) for folder, location in zip(table.folders, locations))
+        spark.sql(f"ALTER TABLE {versions[0]} ADD IF NOT EXISTS {' '.join(parts)}")
     else:
-        _point_at(spark, full_name, table.schema, location, comment)
-    return full_name
+        versions = [external([location]) for location in (*locations, table.history) if location]
+    return " UNION ALL ".join(f"SELECT {visible} FROM {version}" for version in versions)
+
+
+def _partition(levels: Sequence[str], folder: str, location: str) -> str:
+    values = ", ".join(f"{level} = {folder_values(folder)[level].replace(NULL_PART, 'null')}" for level in levels)
+    return f"PARTITION ({values}) LOCATION {_quoted(location)}"
+
+
+def _side_by_side(sources: Mapping[str, str]) -> str:
+    """A query with the rows of all sources, each as a struct in the column of its ``dataset``."""
+
+    def branch(name: str) -> str:
+        structs = ", ".join(f"{'struct(*)' if other == name else 'NULL'} AS {other}" for other in sources)
+        return f"SELECT '{name}' AS dataset, {structs} FROM ({sources[name]})"
+
+    return " UNION ALL ".join(map(branch, sources))
 
 
-def _point_at(spark: SparkSession, name: str, schema: StructType, location: str, comment: str) -> None:
-    if spark.catalog.tableExists(name):
-        spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(location)}")
+def _define_view(spark: SparkSession, view: str, query: str, comment: str, binding: str = "") -> None:
+    """Replacing a view would drop it first, so an existing one is altered."""
+    if spark.catalog.tableExists(view):
+        spark.sql(f"ALTER VIEW {view} AS {query}")
     else:
-        spark.sql(_definition(name, schema, location, comment))
+        spark.sql(f"CREATE VIEW {view} COMMENT {_quoted(comment)} {binding} AS {query}")
 
 
-def _definition(name: str, schema: StructType, location: str, comment: str) -> str:
-    columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
-    return f"CREATE TABLE {name} ({columns}) USING parquet LOCATION {_quoted(location)} COMMENT {_quoted(comment)}"
+def _digest(text: str) -> str:
+    return sha256(text.encode()).hexdigest()[:12]
 
 
 def _quoted(text: str) -> str:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -72,6 +73,26 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
+def create_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder and its parents, unless they exist."""
+    system, location = _resolve(spark, path)
+    system.mkdirs(location)
+
+
+def move_parts(spark: SparkSession, source: str, target: str) -> None:
+    """Move the files that Spark wrote in one folder into another. After a crash, a second call moves the rest."""
+    system, folder = _resolve(spark, source)
+    for name in (child.getPath().getName() for child in system.listStatus(folder)):
+        if name.startswith("part-"):
+            if not system.rename(folder.suffix(f"/{name}"), _resolve(spark, f"{target}/{name}")[1]):
+                raise OSError(f"{source}/{name} could not be moved to {target}")
+
+
+def literal(path: str) -> str:
+    """A path that Spark's readers will not take for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def create_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Make a new folder inside ``parent`` that is removed again when the application ends."""
     path = f"{parent.rstrip('/')}/{unique_name(prefix)}"

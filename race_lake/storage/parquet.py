@@ -1,4 +1,4 @@
-"""Reading Parquet files as a stream."""
+"""Reading files as a stream."""
 
 from __future__ import annotations
 
@@ -9,13 +9,18 @@ from race_lake.storage import files
 
 # By default a file stream silently skips files that are a week older than the newest it has seen,
 # which would lose backfills. The size bound makes a large backlog save its progress on the way.
-FILE_STREAM_OPTIONS = {"maxFileAge": "36500d", "maxBytesPerTrigger": str(1 << 40)}
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+FILE_STREAM_OPTIONS = {**ANY_FILE_AGE, "maxBytesPerTrigger": str(1 << 40)}
+
+
+def stream_source(spark: SparkSession, path: str) -> str:
+    """A file stream takes a folder or a pattern, so one file is given as a pattern of one name."""
+    if not files.is_file(spark, path):
+        return path
+    folder, _, name = files.absolute(spark, path).rpartition("/")
+    return f"{folder}/{{{name}}}"
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A stream over a folder of Parquet files, or over a single one."""
-    if files.is_file(spark, path):
-        # A file stream takes a folder or a pattern, so one file is given as a pattern of one name.
-        folder, _, name = files.absolute(spark, path).rpartition("/")
-        path = f"{folder}/{{{name}}}"
-    return spark.readStream.schema(schema).options(**FILE_STREAM_OPTIONS).parquet(path)
+    return spark.readStream.schema(schema).options(**FILE_STREAM_OPTIONS).parquet(stream_source(spark, path))

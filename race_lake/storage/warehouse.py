@@ -5,7 +5,7 @@ file that says which folders make up each table::
 
     _releases/0000000007.json
     dim_teams/version=3f9c.../part-....parquet
-    results/version=81aa.../season_year=2024/part-....parquet
+    fact_race_results/version=81aa.../season_year=2024/bucket=17/part-....parquet
     raw_race/version=c07e.../rows/part-....parquet     filled by a stream
     raw_race/version=c07e.../progress/                 that stream's checkpoint
 
@@ -18,12 +18,12 @@ from __future__ import annotations
 import json
 import logging
 from bisect import bisect_left
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, field, replace
 from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -31,7 +31,9 @@ from race_lake.storage import files
 from race_lake.storage.parquet import stream_parquet
 from race_lake.storage.scratch import scratch_path
 
-_NULL_PART = "__HIVE_DEFAULT_PARTITION__"
+BUCKETS_SETTING = "spark.race_lake.buckets"
+NULL_PART = "__HIVE_DEFAULT_PARTITION__"
+_BUCKET = "bucket"
 _publishing = Lock()
 _log = logging.getLogger(__name__)
 
@@ -49,22 +51,58 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 class Table:
     """Where one table's rows are.
 
-    ``folders`` are relative to the table's own folder. ``split_by`` names an integer column with one
-    folder per value. A ``streamed`` table is filled by a stream, on top of the rows at ``history``,
-    which were loaded before the warehouse existed and are read where they lie.
+    ``folders`` are relative to the table's own folder, or to that of the table ``files_of``.
+    ``split_by`` names an integer column with one folder per value, and the hash of ``bucket_by`` deals
+    rows over as many folders as there are ``buckets``. The ``hidden`` columns are stored for merges and
+    not shown to readers; the ``ledger`` lists the input files that the rows already account for.
+
+    A ``streamed`` table is filled by a stream, on top of the rows at ``history``, which were loaded
+    before the warehouse existed and are read where they lie.
     """
 
     schema_json: str
     folders: list[str]
     split_by: str | None = None
+    bucket_by: str | None = None
+    buckets: int = 1
+    hidden: list[str] = field(default_factory=list)
+    ledger: str | None = None
+    files_of: str | None = None
     streamed: bool = False
     history: str | None = None
 
     @property
     def schema(self) -> StructType:
-        """The table's columns."""
+        """The table's columns, hidden ones included."""
         return StructType.fromJson(json.loads(self.schema_json))
 
+    @property
+    def levels(self) -> list[str]:
+        """The names of the levels of folders inside a version."""
+        return [level for level in (self.split_by, self.bucket_by and _BUCKET) if level]
+
+    def with_bucket(self, rows: DataFrame) -> DataFrame:
+        """The rows with a column for every level."""
+        return rows.withColumn(_BUCKET, F.pmod(F.xxhash64(self.bucket_by), self.buckets)) if self.bucket_by else rows
+
+    def arranged(self, rows: DataFrame) -> DataFrame:
+        """The rows dealt out so that each folder gets few, evenly sized files, and a large one many tasks."""
+        return self.with_bucket(rows).hint("rebalance", *self.levels).select(*rows.columns) if self.levels else rows
+
+    def folders_for(self, rows: DataFrame) -> list[str]:
+        """The folders that may hold rows like these, going by those of ``split_by`` and ``bucket_by`` they have."""
+        known = {self.split_by: self.split_by, _BUCKET: self.bucket_by}
+        if not self.folders or not (levels := [level for level in self.levels if known[level] in rows.columns]):
+            return self.folders
+        found = (self.with_bucket(rows) if _BUCKET in levels else rows).select(*levels).distinct().collect()
+        wanted = {tuple(NULL_PART if value is None else str(value) for value in values) for values in found}
+        return [folder for folder in self.folders if tuple(map(folder_values(folder).get, levels)) in wanted]
+
+
+def folder_values(folder: str) -> dict[str, str]:
+    """The values in a folder's path, by level."""
+    return dict(level.split("=") for level in folder.split("/"))
+
 
 class Snapshot:
     """The tables of one release. Only its streamed tables go on growing."""
@@ -79,29 +117,53 @@ class Snapshot:
     def __contains__(self, name: str) -> bool:
         return name in self.tables
 
-    def locations(self, name: str) -> list[str]:
-        """The folders that hold a table's Parquet files, without its adopted history."""
+    def home(self, name: str) -> str:
+        """The folder that holds all versions of a table."""
+        return f"{self.warehouse.root}/{self.tables[name].files_of or name}"
+
+    def locations(self, name: str, folders: Collection[str] | None = None) -> list[str]:
+        """The paths of a table's Parquet files, or of those in some of its ``folders``, without adopted history."""
         table = self.tables[name]
         suffix = "/rows" if table.streamed else ""
-        return [f"{self.warehouse.root}/{name}/{folder}{suffix}" for folder in table.folders]
+        return [f"{self.home(name)}/{folder}{suffix}" for folder in (table.folders if folders is None else folders)]
 
     def progress(self, name: str) -> str:
         """The checkpoint of the stream that fills a streamed table."""
-        return f"{self.warehouse.root}/{name}/{self.tables[name].folders[0]}/progress"
+        return f"{self.home(name)}/{self.tables[name].folders[0]}/progress"
 
     def read(self, name: str) -> DataFrame:
         """All rows of a table."""
+        return self.read_stored(name).drop(*self.tables[name].hidden)
+
+    def read_stored(self, name: str, folders: Collection[str] | None = None) -> DataFrame:
+        """The rows of a table, or of some of its ``folders``, with their hidden columns."""
         table = self.tables[name]
-        locations = self.locations(name)
+        locations = self.locations(name, folders)
         if not locations or (table.streamed and not files.exists(self.spark, locations[0])):
             rows = no_rows(self.spark, table.schema)
         elif table.split_by:
-            reader = self.spark.read.schema(table.schema).option("basePath", f"{self.warehouse.root}/{name}")
+            reader = self.spark.read.schema(table.schema).option("basePath", self.home(name))
             rows = reader.parquet(*locations).select(*table.schema.names)
         else:
             rows = self.spark.read.schema(table.schema).parquet(*locations)
         return rows.union(self.spark.read.schema(table.schema).parquet(table.history)) if table.history else rows
 
+    def read_near(self, name: str, rows: DataFrame) -> DataFrame:
+        """The stored rows in just those folders that may hold rows like these."""
+        return self.read_stored(name, self.tables[name].folders_for(rows))
+
+    def changes_since(self, bookmark: str, name: str) -> tuple[DataFrame, DataFrame] | None:
+        """The rows, then and now, of the buckets that have changed; None if no file from then is left."""
+        then, now = self.tables.get(bookmark), self.tables[name]
+        if then is None or set(then.folders).isdisjoint(now.folders):
+            return None
+        changed = {folder_values(folder)[_BUCKET] for folder in set(then.folders) ^ set(now.folders)}
+
+        def rows(of: str) -> DataFrame:
+            return self.read_stored(of, [at for at in self.tables[of].folders if folder_values(at)[_BUCKET] in changed])
+
+        return rows(bookmark), rows(name)
+
     def stream(self, name: str) -> DataFrame:
         """A streamed table as the source of another stream."""
         table = self.tables[name]
@@ -119,39 +181,48 @@ class Snapshot:
 class Update(Snapshot):
     """Changes on top of a release. They are visible here at once and to others when published."""
 
-    def replace(self, name: str, rows: DataFrame, split_by: str | None = None) -> DataFrame:
-        """Give a table new content, and return it as stored."""
-        if split_by:
-            # This gives few, evenly sized files per part and spreads a large part over many tasks.
-            rows = rows.hint("rebalance", split_by)
-        self.tables[name] = Table(rows.schema.json(), self._write(name, rows, split_by), split_by)
+    def replace(
+        self,
+        name: str,
+        rows: DataFrame,
+        split_by: str | None = None,
+        bucket_by: str | None = None,
+        hidden: Sequence[str] = (),
+    ) -> DataFrame:
+        """Give a table new content and a new layout, and return it as readers will see it."""
+        buckets = _bucket_count(self.spark) if bucket_by else 1
+        table = self.tables[name] = Table(rows.schema.json(), [], split_by, bucket_by, buckets, list(hidden))
+        self.rewrite(name, table.arranged(rows), [])
         return self.read(name)
 
-    def replace_parts(self, name: str, rows: DataFrame, parts: Collection[int | None]) -> None:
-        """Give the listed parts of a split table new content. The files of other parts stay as they are."""
-        table = self.tables[name]
-        dropped = {f"{table.split_by}={_NULL_PART if part is None else part}" for part in parts}
-        kept = [folder for folder in table.folders if folder.rpartition("/")[2] not in dropped]
-        self.tables[name] = replace(table, folders=kept + self._write(name, rows, table.split_by))
-
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to a table that is not split, creating it if need be."""
-        table = self.tables.get(name) or Table(rows.schema.json(), [])
-        self.tables[name] = replace(table, folders=table.folders + self._write(name, rows, None))
+    def rewrite(self, name: str, rows: DataFrame, folders: Collection[str]) -> None:
+        """Put rows in the place of some of a table's folders. The files of the others stay as they are."""
+        table, written = self.tables[name], [files.unique_name("version=v")]
+        table.with_bucket(rows).write.partitionBy(*table.levels).parquet(f"{self.home(name)}/{written[0]}")
+        for level in table.levels:
+            inner = ((at, part) for at in written for part in files.subfolders(self.spark, f"{self.home(name)}/{at}"))
+            written = [f"{at}/{part}" for at, part in inner if part.startswith(level)]
+        dropped = set(folders)
+        self.tables[name] = replace(table, folders=[at for at in table.folders if at not in dropped] + written)
+
+    def append(self, name: str, rows: DataFrame, split_by: str | None = None) -> None:
+        """Add rows to a table, creating it if need be."""
+        table = self.tables.setdefault(name, Table(rows.schema.json(), [], split_by))
+        self.rewrite(name, table.arranged(rows), [])
+
+    def bookmark(self, bookmark: str, name: str) -> None:
+        """Remember a bucketed table as it is now, for ``changes_since``. No file is copied."""
+        self.tables[bookmark] = replace(self.tables[name], files_of=name, ledger=None)
 
     def reset_streamed(self, name: str, schema: StructType, history: str | None = None) -> None:
         """Start a streamed table afresh, with no appended rows and no progress."""
         adopted = files.absolute(self.spark, history) if history else None
         self.tables[name] = Table(schema.json(), [files.unique_name("version=v")], streamed=True, history=adopted)
 
-    def _write(self, name: str, rows: DataFrame, split_by: str | None) -> list[str]:
-        version = files.unique_name("version=v")
-        path = f"{self.warehouse.root}/{name}/{version}"
-        if split_by is None:
-            rows.write.parquet(path)
-            return [version]
-        rows.write.partitionBy(split_by).parquet(path)
-        return [f"{version}/{part}" for part in files.subfolders(self.spark, path) if part.startswith(split_by)]
+
+def _bucket_count(spark: SparkSession) -> int:
+    """Unless it is set, the cluster's size stands in for that of the data: one bucket for two cores."""
+    return int(spark.conf.get(BUCKETS_SETTING, None) or min(max(4, spark.sparkContext.defaultParallelism // 2), 1024))
 
 
 class Warehouse:
@@ -182,10 +253,10 @@ class Warehouse:
     def compact(self, name: str) -> None:
         """Rewrite a table that appends or merges have left in many folders as one version of evenly sized files."""
         with self.update() as update:
-            table, rows = update.tables[name], update.read(name)
+            table, rows = update.tables[name], update.read_stored(name)
             if table.streamed:
                 raise ValueError(f"the files of {name} belong to its stream; a full refresh rewrites them")
-            update.replace(name, rows if table.split_by else rows.hint("rebalance"), table.split_by)
+            update.rewrite(name, table.arranged(rows) if table.levels else rows.hint("rebalance"), table.folders)
 
     @contextmanager
     def update(self) -> Iterator[Update]:
@@ -206,7 +277,7 @@ class Warehouse:
         old, kept = set(), set()
         for release in range(1, newest + 1):
             for name, table in self.snapshot(release).tables.items():
-                folders = (f"{self.root}/{name}/{folder}" for folder in table.folders)
+                folders = (f"{self.root}/{table.files_of or name}/{folder}" for folder in table.folders)
                 (kept if release > newest - keep_releases else old).update(folders)
         return sorted(old - kept)
 

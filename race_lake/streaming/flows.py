@@ -1,6 +1,6 @@
-"""The two ways in which a stream reaches the warehouse exactly once.
+"""The ways in which a stream reaches the warehouse exactly once.
 
-Both process whatever is available, save their progress and return. Calling them again, also after
+All process whatever is available, save their progress and return. Calling them again, also after
 a crash, goes on where they stopped.
 """
 
@@ -63,10 +63,9 @@ def fold_stream(
             failures.append(failure)
             raise
 
-    with _registering:
-        writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply_once)
     try:
-        _drain(name, writer, f"{warehouse.root}/_progress/{name}")
+        writer = stream.writeStream.outputMode(output_mode)
+        for_each_batch(name, writer, apply_once, f"{warehouse.root}/_progress/{name}")
     except StreamingQueryException:
         if failures:
             raise failures[0] from None
@@ -76,6 +75,13 @@ def fold_stream(
             fold(no_rows(warehouse.spark, stream.schema), update)
 
 
+def for_each_batch(name: str, writer: DataStreamWriter, apply: Callable[[DataFrame, int], None], progress: str) -> None:
+    """Hand every available batch and its number to ``apply``. After a crash, the last one may come again."""
+    with _registering:
+        writer = writer.foreachBatch(apply)
+    _drain(name, writer, progress)
+
+
 def _drain(name: str, writer: DataStreamWriter, checkpoint: str) -> None:
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     try:

@@ -5,12 +5,15 @@ Each function brings its table up to date and returns it. No row is dropped for
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from race_lake.functions.conditions import present
-from race_lake.functions.times import utc_year
+from race_lake.functions.times import utc_date, utc_year
 from race_lake.layers.prepared import result_count
+from race_lake.session import run_together
 from race_lake.storage.merge import swap_rows
 from race_lake.storage.scratch import materialize
 from race_lake.storage.warehouse import Update, Warehouse
@@ -19,7 +22,10 @@ from race_lake.streaming.flows import fold_stream
 ACTIVITY_TABLE = "load_activity"
 SESSIONS_TABLE = "load_sessions"
 FULFILMENT_TABLE = "request_fulfilment"
+OPEN_REQUESTS_TABLE = "open_requests"
+_EVENTS_TABLE = "requests_and_loads"
 
+_RACE = ("season_requested", "round_requested")
 _SESSION_GAP_SECONDS = 30 * 60
 _FULFILMENT_SECONDS = 60 * 60
 
@@ -80,50 +86,43 @@ def follow_refetch_sessions(warehouse: Warehouse, payloads: DataFrame) -> DataFr
     return warehouse.read(SESSIONS_TABLE).where(F.col("payloads") > 1).drop("year")
 
 
-def follow_request_fulfilment(
-    warehouse: Warehouse, requests: DataFrame, payloads: DataFrame, max_delay: str | None = None
-) -> DataFrame:
+def follow_request_fulfilment(warehouse: Warehouse, requests: DataFrame, payloads: DataFrame) -> DataFrame:
     """Match requests to run with the payloads loaded for the same race within the next hour.
 
-    A request without a match is appended with a null payload when it arrives. Should a match come
-    later it is appended too, and the returned view hides the earlier row.
+    Matches are appended to one table. Requests without one wait in another, and leave it as soon as a
+    payload answers them, however late. Returns both, the open requests with a null payload.
 
-    By default the join remembers a short row for every request and payload. ``max_delay``, such as
-    ``"30 days"``, bounds that state by giving up on rows that arrive later than this.
+    The streams hold no state. A short row about every request and payload is stored by month, and a
+    batch is joined with just the days that lie within an hour of its own rows.
     """
-    race = ["season_requested", "round_requested"]
-    asked = requests.where(F.coalesce("job_mode", F.lit("run")) == "run").select("request_id", *race, "requested_at")
-    loaded = payloads.select("payload_id", *race, "load_date_time")
-    if max_delay:
-        asked = asked.withWatermark("requested_at", max_delay)
-        loaded = loaded.withWatermark("load_date_time", max_delay)
-
-    # The hour is part of the join key. It spreads a much requested race over tasks, and keeps a
-    # request from being compared with all the loads of that race.
-    request_hour, load_hour = (
-        F.floor(F.unix_seconds(instant) / _FULFILMENT_SECONDS) for instant in ("requested_at", "load_date_time")
-    )
-    # Each side ends in a projection. Its nullability, which the saved state must keep, then does not
-    # depend on whether the optimiser drops the filters of a batch that is empty on that side.
-    matches = (
-        asked.withColumn("hour", F.explode(F.lit([0, 1])))
-        .withColumn("hour", request_hour + F.col("hour"))
-        .join(loaded.withColumn("hour", load_hour), [*race, "hour"])
-        .where(f"load_date_time BETWEEN requested_at AND requested_at + INTERVAL {_FULFILMENT_SECONDS} SECONDS")
-        .selectExpr(
-            "request_id",
-            "payload_id",
-            *race,
-            "requested_at",
-            "(unix_micros(load_date_time) - unix_micros(requested_at)) div 1000 AS wait_ms",
-        )
+    asked = requests.where(F.coalesce("job_mode", F.lit("run")) == "run")
+    events = asked.select("request_id", *_RACE, F.col("requested_at").alias("time")).unionByName(
+        payloads.select("payload_id", *_RACE, F.col("load_date_time").alias("time")), allowMissingColumns=True
     )
 
     def record(batch: DataFrame, update: Update) -> None:
-        update.append(FULFILMENT_TABLE, _without_answered_requests(materialize(batch)))
-
-    fold_stream(warehouse, FULFILMENT_TABLE, matches.unionByName(asked, allowMissingColumns=True), record)
-    return _without_answered_requests(warehouse.read(FULFILMENT_TABLE))
+        batch = materialize(batch.withColumns(_calendar(F.col("time"))))
+        nearby = batch.withColumn("is_new", F.lit(True))
+        if _EVENTS_TABLE in update:
+            nearby = nearby.unionByName(_events_near(update, batch).withColumn("is_new", F.lit(False)))
+        matches = materialize(_new_matches(nearby))
+        answered = matches.select("request_id").distinct()
+        unanswered = batch.where(present("request_id")).join(answered, "request_id", "left_anti")
+
+        def track_open_requests() -> None:
+            if OPEN_REQUESTS_TABLE in update:
+                closed = matches.withColumns(_calendar(F.col("requested_at"))).select("request_id", "month").distinct()
+                swap_rows(update, OPEN_REQUESTS_TABLE, ["request_id"], closed, materialize(unanswered))
+            else:
+                update.replace(OPEN_REQUESTS_TABLE, unanswered, split_by="month")
+
+        appends = [(FULFILMENT_TABLE, matches), (_EVENTS_TABLE, batch, "month")]
+        run_together(update.spark, [track_open_requests, *(partial(update.append, *rows) for rows in appends)])
+
+    fold_stream(warehouse, FULFILMENT_TABLE, events, record)
+    tables = warehouse.snapshot()
+    still_open = tables.read(OPEN_REQUESTS_TABLE).select("request_id", *_RACE, F.col("time").alias("requested_at"))
+    return tables.read(FULFILMENT_TABLE).unionByName(still_open, allowMissingColumns=True)
 
 
 def _combined(loads: DataFrame, period: Column) -> DataFrame:
@@ -139,9 +138,33 @@ def _sessions(bursts: DataFrame) -> DataFrame:
     return _combined(bursts, reach).withColumn("year", utc_year("first_load"))
 
 
-def _without_answered_requests(records: DataFrame) -> DataFrame:
-    matches = records.where(present("payload_id"))
-    waiting = records.where(~present("payload_id")).join(
-        matches.select("request_id").distinct(), "request_id", "left_anti"
+def _calendar(time: Column) -> dict[str, Column]:
+    day = utc_date(time)
+    return {"day": day, "month": F.year(day) * 100 + F.month(day)}
+
+
+def _events_near(update: Update, batch: DataFrame) -> DataFrame:
+    """The stored events of the days that the batch touches. The calendar bounds the list of those."""
+    reach = F.make_dt_interval(secs=F.lit(_FULFILMENT_SECONDS))
+    edges = batch.select(F.explode(F.array(F.col("time") - reach, F.col("time") + reach)).alias("edge"))
+    touched = edges.withColumns(_calendar(F.col("edge"))).select("day", "month").distinct()
+    return update.read_near(_EVENTS_TABLE, touched).where(F.col("day").isin([row.day for row in touched.collect()]))
+
+
+def _new_matches(events: DataFrame) -> DataFrame:
+    """The matches of which at least one side ``is_new``.
+
+    The hour is part of the join key. It spreads a much requested race over tasks, and keeps a request
+    from being compared with all the loads of that race.
+    """
+    hour = F.floor(F.unix_seconds("time") / _FULFILMENT_SECONDS)
+    both_hours = F.explode(F.array(hour, hour + 1))
+    asked = events.where(present("request_id")).select("request_id", *_RACE, "time", "is_new", both_hours)
+    loaded = events.where(present("payload_id")).select("payload_id", *_RACE, "time", "is_new", hour)
+    waited = F.unix_micros("time") - F.unix_micros("requested_at")
+    return (
+        asked.toDF("request_id", *_RACE, "requested_at", "newly_asked", "hour")
+        .join(loaded.toDF("payload_id", *_RACE, "time", "newly_loaded", "hour"), [*_RACE, "hour"])
+        .where((F.col("newly_asked") | F.col("newly_loaded")) & waited.between(0, _FULFILMENT_SECONDS * 1_000_000))
+        .select("request_id", "payload_id", *_RACE, "requested_at", F.floor(waited / 1000).alias("wait_ms"))
     )
-    return matches.unionByName(waiting)

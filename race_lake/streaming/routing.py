@@ -16,56 +16,81 @@ LIVE_TABLE = "live_payloads"
 BACKFILL_TABLE = "backfill_payloads"
 MAX_LIVE_DAYS_BEHIND = 30
 _FIRST_LOADS_TABLE = "race_day_first_loads"
+_FRONTIERS_TABLE = "written_frontiers"
+
+
+class OutOfOrderDelivery(RuntimeError):
+    """Payloads came after later loads had been routed, and would have changed the frontier of those."""
 
 
 def route_payloads(warehouse: Warehouse, payloads: DataFrame) -> DataFrame:
-    """Append a line about each payload to the live or the backfill table, and return both together.
+    """Append each whole payload to the live or the backfill table, and return a line about all of them.
 
     A payload is measured against the frontier: the newest race day among the payloads loaded
-    strictly before it, leaving out races that had not been run yet. The stream must come in load
-    order. What is kept between batches is the first load time of each race day, so a batch may end
-    even between payloads of one load.
+    strictly before it, leaving out races that had not been run yet. A first pass over everything that
+    is available notes when each race day was first loaded, so files may come in any order and batching.
+    If a later delivery would change a frontier that is already written, nothing of it is routed and
+    ``OutOfOrderDelivery`` is raised.
     """
 
-    def route(batch: DataFrame, update: Update) -> None:
-        batch = materialize(batch)
+    def note_first_loads(batch: DataFrame, update: Update) -> DataFrame:
         loads = batch.where(F.col("race_Date") <= utc_date("load_date_time")).select("race_Date", "load_date_time")
         if _FIRST_LOADS_TABLE in update:
             loads = loads.union(update.read(_FIRST_LOADS_TABLE))
-        first_loads = loads.groupBy("race_Date").agg(F.min("load_date_time").alias("load_date_time"))
-        routed = _routed(batch, update.replace(_FIRST_LOADS_TABLE, first_loads))
+        earliest = loads.groupBy("race_Date").agg(F.min("load_date_time").alias("load_date_time"))
+        first_loads = update.replace(_FIRST_LOADS_TABLE, earliest)
+        if _FRONTIERS_TABLE in update:
+            _require_unchanged(update.read(_FRONTIERS_TABLE), first_loads)
+        return first_loads
+
+    def route(batch: DataFrame, update: Update) -> None:
+        batch = materialize(batch)
+        # A file may have arrived since the first pass.
+        measured = _with_frontier(batch, note_first_loads(batch, update))
+        routes = {"undated": F.col("race_Date").isNull(), "backfill": F.col("days_behind") > MAX_LIVE_DAYS_BEHIND}
+        routed = measured.withColumn("days_behind", F.datediff("frontier", "race_Date"))
+        routed = routed.withColumn("route", first_match(routes, "live"))
         update.append(LIVE_TABLE, routed.where("route = 'live'"))
         update.append(BACKFILL_TABLE, routed.where("route != 'live'"))
+        written = routed.select(F.col("frontier").alias("written"), "load_date_time")
+        if _FRONTIERS_TABLE in update:
+            written = written.union(update.read(_FRONTIERS_TABLE))
+        last_loads = written.groupBy("written").agg(F.max("load_date_time").alias("load_date_time"))
+        update.replace(_FRONTIERS_TABLE, last_loads)
 
-    headers = payloads.select(
-        "payload_id", F.col("races.raceId").alias("race_Id"), race_date().alias("race_Date"), "load_date_time"
-    )
-    fold_stream(warehouse, LIVE_TABLE, headers, route)
+    dated = payloads.withColumn("race_Date", race_date())
+    fold_stream(warehouse, _FIRST_LOADS_TABLE, dated.select("race_Date", "load_date_time"), note_first_loads)
+    fold_stream(warehouse, LIVE_TABLE, dated, route)
     tables = warehouse.snapshot()
-    return tables.read(LIVE_TABLE).union(tables.read(BACKFILL_TABLE))
+    reported = ["payload_id", "races.raceId AS race_Id", "race_Date", "frontier", "days_behind", "route"]
+    return tables.read(LIVE_TABLE).union(tables.read(BACKFILL_TABLE)).selectExpr(*reported)
+
 
+def _require_unchanged(frontiers: DataFrame, first_loads: DataFrame) -> None:
+    """Frontiers only grow with time, so it is enough to check the last load that was given each one."""
+    changed = _with_frontier(frontiers, first_loads).where(~F.col("frontier").eqNullSafe(F.col("written")))
+    if first := changed.orderBy("load_date_time").first():
+        raise OutOfOrderDelivery(
+            f"payloads were routed against the frontier {first.written}, which would now be {first.frontier}; "
+            "route the stream again in a new warehouse"
+        )
 
-def _routed(headers: DataFrame, first_loads: DataFrame) -> DataFrame:
-    """The headers with their frontier, which is that of their load day's start or of a step during it.
+
+def _with_frontier(rows: DataFrame, first_loads: DataFrame) -> DataFrame:
+    """The rows with their frontier, which is that of their load day's start or of a step during it.
 
     There is one row per load day and one step per race day. The calendar thus bounds the window
     and the broadcast, and the payloads are not shuffled at all.
     """
-    headers = headers.withColumn("load_day", utc_date("load_date_time"))
+    by_day = rows.withColumn("load_day", utc_date("load_date_time"))
     earlier_days = Window.orderBy("load_day").rowsBetween(Window.unboundedPreceding, -1)
     days = (
         first_loads.select(utc_date("load_date_time").alias("load_day"), F.struct("*").alias("step"))
-        .unionByName(headers.select("load_day").distinct(), allowMissingColumns=True)
+        .unionByName(by_day.select("load_day").distinct(), allowMissingColumns=True)
         .groupBy("load_day")
         .agg(F.collect_list("step").alias("steps"))
         .withColumn("at_midnight", F.max(F.array_max("steps.race_Date")).over(earlier_days))
     )
     earlier_steps = F.filter("steps", lambda step: step["load_date_time"] < F.col("load_date_time"))
-    routes = {"undated": F.col("race_Date").isNull(), "backfill": F.col("days_behind") > MAX_LIVE_DAYS_BEHIND}
-    return (
-        headers.join(F.broadcast(materialize(days)), "load_day")
-        .withColumn("frontier", F.greatest("at_midnight", F.array_max(earlier_steps["race_Date"])))
-        .withColumn("days_behind", F.datediff("frontier", "race_Date"))
-        .withColumn("route", first_match(routes, "live"))
-        .select("payload_id", "race_Id", "race_Date", "frontier", "days_behind", "route")
-    )
+    frontier = F.greatest("at_midnight", F.array_max(earlier_steps["race_Date"]))
+    return by_day.join(F.broadcast(materialize(days)), "load_day").select(*rows.columns, frontier.alias("frontier"))

@@ -2,8 +2,10 @@
 
 import json
 import os
+from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 from uuid import uuid4
 
 import pyarrow as pa
@@ -89,6 +91,19 @@ def write_tables(folder, **tables):
     return str(folder)
 
 
+@contextmanager
+def unreadable(uris):
+    """Corrupt files on purpose for the length of the block, so that any job that reads one fails."""
+    contents = {path: path.read_bytes() for path in (Path(unquote(urlparse(uri).path)) for uri in uris)}
+    for path, content in contents.items():
+        path.write_bytes(bytes(len(content)))
+    try:
+        yield
+    finally:
+        for path, content in contents.items():
+            path.write_bytes(content)
+
+
 def frame(spark, rows, ddl):
     """A DataFrame from tuples."""
     schema = StructType.fromDDL(ddl)

@@ -6,18 +6,25 @@ import pytest
 
 from race_lake.layers import curated, prepared
 from race_lake.layers.history import History
-from race_lake.maintenance import current, export, jobs, running_summaries, versions
+from race_lake.maintenance import export, jobs, versions
+from race_lake.maintenance.current import FACTS
+from race_lake.plans.datasets import DATASETS
+from race_lake.plans.jobs import fact_race_results, warehouse_config
+from race_lake.plans.pipeline import Pipeline
 from race_lake.sql_definitions import definition
+from race_lake.storage.catalog import default_database
 from race_lake.storage.warehouse import Warehouse
-from tests.builders import document, landed_file, raw_row, result, write_tables
+from tests.builders import add_rows, document, landed_file, raw_row, result, unreadable, write_tables
 from tests.compare import assert_same_rows, run_sql, tuples
 
+DERIVED = [name for name, dataset in DATASETS.items() if not dataset.streamed]
+
 
 @pytest.mark.parametrize(
     ("job", "table"),
     [
-        (jobs.upsert_fact_results, current.RESULTS_TABLE),
-        (jobs.upsert_dim_drivers, current.DRIVERS_TABLE),
+        (jobs.upsert_fact_results, FACTS),
+        (jobs.upsert_dim_drivers, "dim_drivers"),
         (jobs.merge_team_history, versions.TEAM_HISTORY_TABLE),
     ],
 )
@@ -34,18 +41,88 @@ def test_merging_files_again_changes_nothing_and_needs_no_history(spark, messy,
     assert_same_rows(warehouse.read(table), once)
 
 
-def test_merged_summaries_equal_rebuilt_ones(spark, messy_dir, tmp_path):
-    warehouse, history = Warehouse(spark, str(tmp_path)), History(spark, messy_dir)
-    for arriving in ("payload_id >= 600", "payload_id < 900"):
-        running_summaries.merge_into_summaries(warehouse, history.payloads.where(arriving), history.track_types)
+@pytest.mark.parametrize(
+    ("job", "tables"),
+    [
+        (jobs.upsert_fact_results, [FACTS]),
+        (jobs.backfill_season_partitions, [FACTS]),
+        (jobs.upsert_dim_drivers, ["dim_drivers"]),
+        (jobs.upsert_summaries, DERIVED),
+    ],
+)
+@pytest.mark.side_by_side
+def test_a_merge_after_a_run_changes_the_tables_that_readers_use(spark, messy, tmp_path, job, tables):
+    data_dir = write_tables(tmp_path / job.__name__, **messy)
+    warehouse = Pipeline(spark, warehouse_config(spark, history_dir=data_dir)).run().warehouse
+
+    with unreadable(History(spark, data_dir).payloads.inputFiles()):
+        job(spark, data_dir, warehouse.root)
+
+    for name in tables:
+        rebuilt = run_sql(data_dir, definition(name, payloads="stored_and_landed_payloads"))
+        assert warehouse.read(name).columns == DATASETS[name].schema.names
+        assert_same_rows(spark.table(f"{default_database(warehouse)}.{name}").select(*rebuilt.column_names), rebuilt)
+
+
+def test_merged_summaries_equal_rebuilt_ones_whichever_jobs_changed_the_facts(spark, messy, tmp_path):
+    data_dir = write_tables(tmp_path / "data", circuit_track_type=messy["circuit_track_type"])
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    # No later payload touches this season, so the tallies are never made afresh.
+    add_rows(data_dir, "raw_race", [raw_row(-1, "2001-01-01", document("old", [result("ada")], season=1901))])
+
+    for arriving in (lambda number: number >= 600, lambda number: number < 900):
+        add_rows(data_dir, "raw_race", [row for row in messy["raw_race"] if arriving(row["payload_id"])])
+        jobs.upsert_summaries(spark, data_dir, warehouse.root)
+    for name in DERIVED:
+        rebuilt = run_sql(data_dir, definition(name))
+        assert_same_rows(warehouse.read(name).select(*rebuilt.column_names), rebuilt)
+
+    assert not jobs.withdrawn_results(spark, data_dir, warehouse.root).isEmpty()
+    jobs.upsert_summaries(spark, data_dir, warehouse.root)
+    for dataset in (DATASETS[name] for name in DERIVED if name.endswith("summary")):
+        rebuilt = dataset.build(*map(warehouse.read, dataset.upstream))
+        assert_same_rows(warehouse.read(dataset.name).drop("refreshed_at"), rebuilt.drop("refreshed_at"))
+
+
+@pytest.mark.parametrize("job", [jobs.upsert_fact_results, jobs.upsert_summaries, jobs.withdrawn_results])
+@pytest.mark.side_by_side
+def test_merging_one_race_leaves_other_buckets_and_old_files_unread(spark, tmp_path, job):
+    races = [raw_row(n, "2024-06-01", document(f"r{n}", [result("ada", points=1), result("bo")])) for n in range(40)]
+    old_file = landed_file("old.json", "2024-07-01", document("r1", [result("ada", points=1), result("bo")]))
+    data_dir = write_tables(tmp_path / job.__name__, raw_race=races, landed_files=[old_file])
+    warehouse = Warehouse(spark)
+    job(spark, data_dir, warehouse.root)
+    before = warehouse.snapshot()
+    own_bucket = before.read_near(FACTS, spark.sql("SELECT 'r7' AS race_Id"))
+    other_buckets = set(before.read(FACTS).inputFiles()) - set(own_bucket.inputFiles())
+    old_inputs = [path.as_uri() for path in Path(data_dir).glob("[rl]a*/*.parquet")]
+
+    add_rows(data_dir, "raw_race", [raw_row(99, "2024-08-01", document("r7", [result("ada", points=11)]))])
+    with unreadable([*other_buckets, *old_inputs]):
+        job(spark, data_dir, warehouse.root)
+
+    assert len(other_buckets) > 2 and len(old_inputs) == 2
+    assert other_buckets < set(warehouse.read(FACTS).inputFiles())
+    assert tuples(warehouse.read(FACTS).selectExpr("sum(driver_Race_Points)")) == [(50,)]
+
+
+def test_later_corrections_withdraw_drivers_and_only_a_newer_list_brings_them_back(spark, tmp_path):
+    def listing(*drivers):
+        return document("r", [result(driver) for driver in drivers])
+
+    def drivers_after_upsert(*files):
+        add_rows(data_dir, "landed_files", files)
+        return sorted(fact.driver_Id for fact in jobs.upsert_fact_results(spark, data_dir, root).collect())
+
+    data_dir, root = write_tables(tmp_path / "data"), str(tmp_path / "warehouse")
+    first = landed_file("first.json", "2025-07-01", listing("ada", "bo"))
+    assert drivers_after_upsert(first) == ["ada", "bo"]
+    assert jobs.withdrawn_results(spark, data_dir, root).isEmpty()
 
-    rebuilt = {
-        running_summaries.DRIVER_SUMMARY_TABLE: "driver_performance_summary",
-        running_summaries.TEAM_SUMMARY_TABLE: "team_performance_summary",
-        running_summaries.CIRCUIT_SUMMARY_TABLE: "circuit_summary",
-    }
-    for table, name in rebuilt.items():
-        assert_same_rows(warehouse.read(table).drop("refreshed_at"), run_sql(messy_dir, definition(name)))
+    add_rows(data_dir, "raw_race", [raw_row(5, "2025-07-02", listing("ada"))])
+    assert tuples(jobs.withdrawn_results(spark, data_dir, root).select("driver_Id", "current_payload_id")) == [("bo", 5)]
+    assert drivers_after_upsert(first) == ["ada"]
+    assert drivers_after_upsert(landed_file("appeal.json", "2025-07-03", listing("ada", "bo"))) == ["ada", "bo"]
 
 
 def test_merged_summaries_drop_emptied_groups_and_rename_untouched_ones(spark, tmp_path):
@@ -61,9 +138,9 @@ def test_merged_summaries_drop_emptied_groups_and_rename_untouched_ones(spark, t
     by_driver = jobs.upsert_summaries(spark, data_dir, warehouse.root)
 
     assert tuples(by_driver.select("driver_Id", "team_name")) == [("ada", "renamed"), ("bo", "renamed")]
-    by_team = warehouse.read(running_summaries.TEAM_SUMMARY_TABLE)
+    by_team = warehouse.read("team_performance_summary")
     assert tuples(by_team.select("team_Id", "drivers_used")) == [("blue", 2)]
-    by_circuit = warehouse.read(running_summaries.CIRCUIT_SUMMARY_TABLE)
+    by_circuit = warehouse.read("circuit_summary")
     assert tuples(by_circuit.select("circuit_Id", "total_races_held")) == [("ring", 2)]
 
 
@@ -72,12 +149,13 @@ def test_a_backfill_moves_facts_and_leaves_other_seasons_files_alone(spark, tmp_
     moved = landed_file("a.json", "2025-07-01", document("r2022", [result("ada", points=5)], season=2023))
     data_dir = write_tables(tmp_path / "data", raw_race=stored, landed_files=[moved])
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    before = set(fact_race_results(spark, data_dir, warehouse.root).inputFiles())
 
     report = jobs.backfill_season_partitions(spark, data_dir, warehouse.root)
 
     assert tuples(report) == [(2021, 1, 1, 1, 0, False), (2022, 1, 0, 0, 0, True), (2023, 0, 1, 1, 5, True)]
-    before, after = (set(warehouse.snapshot(release).read(current.RESULTS_TABLE).inputFiles()) for release in (1, 2))
-    assert [Path(path).parent.name for path in before & after] == ["season_year=2021"]
+    after = set(warehouse.read(FACTS).inputFiles())
+    assert [Path(path).parents[1].name for path in before & after] == ["season_year=2021"]
     repeated = jobs.backfill_season_partitions(spark, data_dir, warehouse.root)
     assert tuples(repeated) == [(2021, 1, 1, 1, 0, False), (2023, 1, 1, 1, 5, False)]
 
@@ -108,7 +186,7 @@ def test_backfills_split_and_corrections_join_team_versions(spark, tmp_path):
 def test_only_the_withdrawn_facts_leave_the_stored_table(spark, messy_dir, tmp_path):
     withdrawn = set(tuples(jobs.withdrawn_results(spark, messy_dir, str(tmp_path)).select(*curated.RESULT_KEY)))
 
-    stored = curated.as_facts(Warehouse(spark, str(tmp_path)).read(current.RESULTS_TABLE))
+    stored = Warehouse(spark, str(tmp_path)).read(FACTS)
     assert withdrawn
     assert tuples(stored) == [fact for fact in tuples(History(spark, messy_dir).facts) if fact[1:3] not in withdrawn]
     assert jobs.withdrawn_results(spark, messy_dir, str(tmp_path)).isEmpty()

@@ -9,6 +9,7 @@ from pyspark.errors import AnalysisException, PySparkException, StreamingQueryEx
 from pyspark.sql import functions as F
 
 from race_lake import schemas
+from race_lake.cli import all_jobs
 from race_lake.layers import prepared
 from race_lake.operators.conform import SchemaMismatch
 from race_lake.plans import jobs
@@ -20,6 +21,7 @@ from race_lake.quality.release import AuditFailed
 from race_lake.session import session_settings
 from race_lake.sources.folders import MARKER_FILE, WatchedFolder
 from race_lake.sql_definitions import definition
+from race_lake.storage import files
 from race_lake.storage.warehouse import Warehouse
 from tests.builders import document, landed_file, records, result, write_loose
 from tests.compare import assert_same_rows, run_sql, tuples
@@ -79,11 +81,11 @@ def test_each_file_is_loaded_once_however_late_or_often_it_is_written(spark, con
     database = f"once_{bundled}"
     config = replace(config, landing=replace(config.landing, bundled=bundled), database=database)
 
-    def loaded_after(*files):
+    def loaded_after(*landing):
         if bundled:
-            config.landing.add_bundle(records(spark, list(files), schemas.FILES))
+            config.landing.add_bundle(records(spark, list(landing), schemas.FILES))
         else:
-            write_loose(config.landing.path, *files)
+            write_loose(config.landing.path, *landing)
         Pipeline(spark, config).run("raw_race")
         return tuples(spark.sql(f"SELECT file_name, races.raceId FROM {database}.raw_race"))
 
@@ -169,14 +171,53 @@ def test_unsound_tables_are_not_published(spark, config, name, spoil, problem):
     assert sound.warehouse.snapshot().release == sound.release
 
 
-def test_a_warehouse_rebuilt_from_files_has_the_same_current_rows(spark, messy_dir, tmp_path):
+def test_a_rebuilt_warehouse_has_the_same_history_and_current_rows(spark, messy, messy_dir, tmp_path):
     jobs.rebuild_from_history(spark, messy_dir, str(tmp_path))
 
-    tables, load_times = Warehouse(spark, str(tmp_path)).snapshot(), ("refreshed_at", "load_date_time")
-    for name in DERIVED:
-        rebuilt = tables.read(name).drop(*load_times)
+    tables = Warehouse(spark, str(tmp_path)).snapshot()
+    for name in ("raw_race", "circuit_track_type"):
+        load_times = sorted((row["load_date_time"].timestamp(),) for row in messy[name])
+        assert tuples(tables.read(name).select("load_date_time")) == load_times
+    for name in [*DERIVED, "team_summary_as_of", "track_type_as_of_race"]:
+        rebuilt = tables.read(name) if name in tables else all_jobs()[name](spark, str(tmp_path))
         expected = run_sql(messy_dir, definition(name, track_type_rows="track_types_through_csv"))
-        assert_same_rows(rebuilt, expected.select(rebuilt.columns))
+        assert_same_rows(rebuilt.select(*expected.column_names), expected)
+
+
+def test_names_show_one_release_after_every_step_of_a_refresh(spark, config, monkeypatch):
+    config = replace(config, database="every_step")
+    write_loose(config.landing.path, FIRST)
+    Pipeline(spark, config).run()
+    write_loose(config.landing.path, BACKDATED)
+    Pipeline(spark, config).run(*STREAMED)
+    execute, seen = spark.sql, []
+    both = """SELECT (SELECT sum(driver_Race_Points) FROM every_step.fact_race_results),
+                     (SELECT sum(total_points) FROM every_step.driver_performance_summary)"""
+
+    def execute_and_read(statement):
+        outcome = execute(statement)
+        seen.append(tuple(execute(both).first()))
+        return outcome
+
+    monkeypatch.setattr(spark, "sql", execute_and_read)
+    Pipeline(spark, config).refresh(*DERIVED)
+    assert set(seen) == {(25, 25), (50, 50)}
+
+
+def test_a_stop_while_a_batch_is_moved_into_place_neither_loses_nor_doubles_it(spark, config, monkeypatch):
+    config = replace(config, landing=replace(config.landing, bundled=True))
+    config.landing.add_bundle(records(spark, [FIRST, CORRECTION], schemas.FILES))
+    move = files.move_parts
+
+    def move_and_stop(*arguments):
+        move(*arguments)
+        raise TimeoutError
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="TimeoutError"):
+        patch.setattr(files, "move_parts", move_and_stop)
+        Pipeline(spark, config).run("raw_race")
+    config.landing.add_bundle(records(spark, [FIRST, BACKDATED], schemas.FILES))
+    assert Pipeline(spark, config).run("raw_race").read("raw_race").count() == 3
 
 
 def test_a_full_refresh_replays_everything_with_the_same_winners(spark, config):
@@ -274,7 +315,8 @@ def test_validation_finds_wrong_definitions(spark, config):
     def validate(**changes):
         return Pipeline(spark, config, redefined("dim_teams", **changes)).validate()
 
-    assert tuples(validate(build=lambda teams: teams).where("NOT schema_ok").select("dataset")) == [("dim_teams",)]
+    for wrong in (lambda teams: teams.withColumn("colour", F.lit("red")), lambda teams: teams.drop("payload_id")):
+        assert tuples(validate(build=wrong).where("NOT schema_ok").select("dataset")) == [("dim_teams",)]
     with pytest.raises(AnalysisException, match="colour"):
         validate(build=lambda teams: teams.select("colour"))
     with pytest.raises(ValueError, match="unknown dataset 'crews'"):

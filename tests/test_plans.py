@@ -10,9 +10,13 @@ from pyspark.sql import functions as F
 from race_lake.layers import prepared, summaries
 from race_lake.layers.history import History
 from race_lake.operators.joins import lookup
+from race_lake.quality.drift import schema_drift
 from race_lake.session import session_settings
+from race_lake.sources.ingest import first_landings
 from race_lake.sources.payloads import parse_payloads
 from race_lake.sources.tables import read_table
+from race_lake.storage import catalog
+from race_lake.storage.warehouse import Warehouse
 
 
 def plan_of(rows):
@@ -47,6 +51,30 @@ def test_filters_do_not_make_spark_parse_a_document_again(spark, sample_dir):
     assert plan_of(filtered).count("from_json(") == plan_of(payloads).count("from_json(")
 
 
+def test_new_files_are_told_from_repeats_without_shuffling_their_text(spark, sample_dir):
+    landed = read_table(spark, sample_dir, "landed_files")
+    assert "Exchange" not in plan_of(parse_payloads(first_landings(landed, spark.sql("SELECT 'other' AS file_name"))))
+
+    one_repeat = first_landings(landed, landed.orderBy("file_name").limit(1))
+    new_files = plan_of(one_repeat).partition("+- Project")[0]
+    assert "LeftAnti" in new_files and "Exchange hashpartitioning" not in new_files
+    assert one_repeat.count() == landed.count() - 1
+
+
+def test_a_catalog_name_is_planned_as_a_pruned_scan_of_its_own_table(spark):
+    warehouse = Warehouse(spark)
+    warehouse.replace("other", spark.range(5))
+    warehouse.replace("split", spark.range(9).selectExpr("id", "-id AS unused", "int(id % 3) AS part"), "part")
+    database = catalog.register_all(warehouse.snapshot(), {"other": "", "split": ""})
+    plan = plan_of(spark.sql(f"SELECT id FROM {database}.split WHERE part = 1 AND id > 2"))
+    assert plan.count("FileScan") == 1 and "ReadSchema: struct<id:bigint>" in plan
+    assert re.search(r"PartitionFilters: \[[^]]*= 1", plan) and "GreaterThan(id,2)" in plan
+
+
+def test_drift_is_found_without_python(spark, sample_dir):
+    assert "Python" not in plan_of(schema_drift(read_table(spark, sample_dir, "landed_files")))
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_summaries_force_no_broadcast_and_stay_in_the_jvm(spark, sample_dir):
     history = History(spark, sample_dir)

@@ -6,15 +6,21 @@ from pathlib import Path
 from urllib.error import URLError
 
 import pytest
+from pyspark.sql import functions as F
 
 from race_lake import schemas
+from race_lake.layers import curated, prepared
+from race_lake.quality.quarantine import judge_files
+from race_lake.session import session_settings
 from race_lake.sources.feed import ArchivedFeed, LiveFeed
 from race_lake.sources.folders import MARKER_FILE, WatchedFolder
 from race_lake.sources.jobs import land_payload_files
-from race_lake.sources.payloads import line_number, parse_payloads
+from race_lake.sources.lines import body_lines, loose_lines
+from race_lake.sources.payloads import land_payloads, line_number, parse_payloads
 from race_lake.sources.track_types import parse_track_types
 from race_lake.sql_definitions import definition
-from tests.builders import FEED, document, landed_file, records, result, write_loose
+from race_lake.storage import files
+from tests.builders import FEED, document, landed_file, raw_row, records, result, write_loose
 from tests.compare import assert_same_rows, run_sql, tuples
 
 
@@ -34,6 +40,41 @@ def test_a_wrong_type_costs_only_its_own_field(spark):
     assert entries == [("2", None, "4"), ("1", 7, None)]
 
 
+def test_a_bad_element_costs_only_itself_and_only_numbers_pass_for_text(spark):
+    odd_driver = {"driverId": "bo", "name": ["x"], "surname": True, "url": 'a "name": {b'}
+    listed = document("r1", [result("ada"), 5, "x", [{}], None, result("bo", driver=odd_driver)])
+    listed["races"]["raceName"] = "after the list"
+    bodies = {"a.json": listed, "b.json": document({"x": 1}, []), "c.json": document(False, [])}
+
+    first, *others = parse_payloads(files_of(spark, **bodies)).orderBy("file_name").collect()
+
+    assert [entry and entry.driver.driverId for entry in first.races.results] == ["ada", None, None, None, None, "bo"]
+    assert first.races.results[-1].driver == (None, "bo", None, None, None, None, None, 'a "name": {b')
+    assert first.races.raceName == "after the list"
+    assert [(row.races.raceId, row.races.round) for row in others] == [(None, "1")] * 2
+    assert tuples(judge_files(files_of(spark, **bodies)).select("status")) == [("no_race",), ("no_race",), ("ok",)]
+
+
+def test_a_large_loose_file_is_read_by_many_tasks_with_its_line_numbers(spark, tmp_path):
+    body = " \n" * 700 + "".join(f"line {number} é\r" + ["\n", "x\n\n", "\r\n\t\n"][number % 3] for number in range(3000))
+    landed = [landed_file("big [1]*.json", "2025-07-01", body + "last"), landed_file("small.json", "2025-07-02", "a\nb")]
+    write_loose(tmp_path, *landed)
+
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        lines = loose_lines(spark, [files.literal(str(path)) for path in tmp_path.iterdir()])
+    assert lines.select(F.spark_partition_id()).distinct().count() > 30
+    assert_same_rows(lines, body_lines(records(spark, landed, schemas.FILES)))
+
+
+def test_the_newest_of_over_a_thousand_landed_corrections_wins(spark, tmp_path):
+    loads = [raw_row(number, "2024-06-01", document("r", [result("ada", points=number)])) for number in range(1100)]
+    folder = WatchedFolder(str(tmp_path))
+    with session_settings(spark, {"spark.sql.files.maxRecordsPerFile": "1"}):
+        land_payloads(records(spark, loads[::-1], schemas.RAW_RACE), folder)
+    facts = curated.fact_race_results(prepared.results(parse_payloads(folder.read(spark))))
+    assert tuples(facts.select("driver_Race_Points")) == [(1099,)]
+
+
 def test_every_filled_line_is_a_row_and_broken_ones_are_null(spark):
     body = '{"season": 1}\r\n \t\n{"season": 2\n<html>\n{"season": 3} x\n{"season": 4}'
     parsed = parse_payloads(files_of(spark, **{"a.json": body, "b.JSON": body, "c.json.tmp": body, "d.json": ""}))
@@ -65,13 +106,13 @@ def test_csv_fields_bind_by_position_and_stay_as_written(spark):
 
 
 def test_loose_files_read_like_a_bundle_of_them(spark, tmp_path):
-    files = [
+    landed = [
         landed_file("a b+%20é.json", "2025-07-01T10:00", "one\r\ntwo \U0001f3c1\n"),
         landed_file("b", "2020-01-01", "x"),
     ]
-    write_loose(tmp_path / "loose", *files)
+    write_loose(tmp_path / "loose", *landed)
     bundles = WatchedFolder(str(tmp_path / "bundles"), bundled=True)
-    bundles.add_bundle(records(spark, files, schemas.FILES))
+    bundles.add_bundle(records(spark, landed, schemas.FILES))
     assert_same_rows(WatchedFolder(str(tmp_path / "loose")).read(spark), bundles.read(spark))
 
 

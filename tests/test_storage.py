@@ -128,6 +128,23 @@ def test_a_catalog_name_follows_its_table(spark, warehouse, split_by):
     assert warehouse.snapshot(1).read("t").count() == 2
 
 
+@pytest.mark.parametrize("split_by", [None, "part"])
+def test_a_catalog_name_gains_columns_and_is_never_missing_or_empty(spark, warehouse, monkeypatch, split_by):
+    warehouse.replace("t", frame(spark, [("a", 1, 1)], ROWS), split_by)
+    name, execute, seen = catalog.register(warehouse.snapshot(), "t", "A table."), spark.sql, set()
+
+    def execute_and_read(statement):
+        outcome = execute(statement)
+        seen.add(tuple(tuples(execute(f"SELECT * FROM {name}"))))
+        return outcome
+
+    monkeypatch.setattr(spark, "sql", execute_and_read)
+    wider = frame(spark, [("b", 2, 0.5, "new")], "key string, part int, turn double, more string")
+    warehouse.replace("t", wider, split_by)
+    catalog.follow(warehouse)
+    assert seen == {(("a", 1, 1),), (("b", 2, 0.5, "new"),)}
+
+
 @pytest.mark.parametrize("ddl", ["a int", "a int, b int", "A int, b string", "a int, b string, c int"])
 def test_undeclared_names_and_types_are_refused(spark, ddl):
     with pytest.raises(SchemaMismatch):

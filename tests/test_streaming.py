@@ -6,12 +6,13 @@ from pathlib import Path
 import pytest
 
 from race_lake.cli import all_jobs
-from race_lake.sources.tables import stream_table, table_path
+from race_lake.sources.tables import read_table, stream_table, table_path
 from race_lake.sql_definitions import definition
+from race_lake.storage.parquet import FILE_STREAM_OPTIONS
 from race_lake.storage.warehouse import Warehouse
 from race_lake.streaming import jobs, monitoring, routing
 from race_lake.streaming.flows import fold_stream
-from tests.builders import add_rows, document, instant, raw_row, result, write_tables
+from tests.builders import add_rows, document, instant, raw_row, result, unreadable, write_tables
 from tests.compare import assert_same_rows, run_sql, tuples
 
 STREAMED_INPUTS = {
@@ -31,10 +32,12 @@ STREAMED_INPUTS = {
 
 def forget_last_commit(warehouse_dir):
     """Leave the state of a crash after a batch was written and before Spark noted that."""
-    (commits,) = Path(warehouse_dir).rglob("commits")
-    last = max(int(note.name) for note in commits.iterdir() if note.name.isdigit())
-    for name in (str(last), f".{last}.crc"):
-        (commits / name).unlink(missing_ok=True)
+    checkpoints = list(Path(warehouse_dir).rglob("commits"))
+    assert checkpoints
+    for commits in checkpoints:
+        last = max(int(note.name) for note in commits.iterdir() if note.name.isdigit())
+        for name in (str(last), f".{last}.crc"):
+            (commits / name).unlink(missing_ok=True)
 
 
 @pytest.mark.parametrize("name", STREAMED_INPUTS)
@@ -85,21 +88,64 @@ def test_a_correction_takes_points_back_from_another_team_and_season(deliver):
     assert tuples(deliver(jobs.stream_team_points, first, corrected)) == [(2024, "blue", 1, 0, 1, 18)]
 
 
-@pytest.mark.parametrize(("max_delay", "answer"), [(None, (7, 3_600_000)), ("1 day", (None, None))])
-def test_a_very_late_payload_answers_its_request_unless_the_delay_is_bounded(deliver, tmp_path, max_delay, answer):
-    def fulfilment(spark, data_dir, warehouse_dir):
-        streams = (stream_table(spark, data_dir, table) for table in ("run_requests", "raw_race"))
-        matched = monitoring.follow_request_fulfilment(Warehouse(spark, warehouse_dir), *streams, max_delay)
-        return tuples(matched.select("request_id", "payload_id", "wait_ms"))
+def test_a_late_payload_closes_its_request_and_reads_only_its_own_month(spark, deliver, tmp_path):
+    def answers(*payloads):
+        return deliver(jobs.stream_request_fulfilment, *payloads).select("request_id", "payload_id", "wait_ms")
 
     requests = [
         {"request_id": number, "requested_at": instant(time), "season_requested": "2024", "round_requested": "1"}
-        for number, time in enumerate(["2024-01-01T10:30", "2024-06-01T10:30"])
+        for number, time in enumerate(["2024-01-31T23:30", "2024-06-01T10:30", "2024-09-01T10:30"])
     ]
     add_rows(tmp_path / "data", "run_requests", requests)
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
 
-    assert deliver(fulfilment, raw_row(8, "2024-06-01T10:30:00.001999", {})) == [(0, None, None), (1, 8, 1)]
-    assert deliver(fulfilment, raw_row(7, "2024-01-01T11:30", {})) == [(0, *answer), (1, 8, 1)]
+    assert tuples(answers(raw_row(8, "2024-06-01T10:30:00.001999", {}))) == [(0, None, None), (1, 8, 1), (2, None, None)]
+    other_months = [path.as_uri() for path in tmp_path.glob("warehouse/**/month=20240[69]/*.parquet")]
+    with unreadable(other_months):
+        later = answers(raw_row(7, "2024-02-01T00:30", {}))
+
+    assert len(other_months) == 3
+    assert tuples(later) == [(0, 7, 3_600_000), (1, 8, 1), (2, None, None)]
+    assert tuples(warehouse.read(monitoring.FULFILMENT_TABLE).select("request_id", "payload_id")) == [(0, 7), (1, 8)]
+    assert tuples(warehouse.read(monitoring.OPEN_REQUESTS_TABLE).select("request_id")) == [(2,)]
+
+
+def test_a_second_batch_of_team_points_reads_only_the_bucket_of_its_race(spark, deliver, tmp_path):
+    races = [raw_row(number, "2024-06-01", document(f"r{number}", [result("ada", points=1)])) for number in range(40)]
+    deliver(jobs.stream_team_points, *races)
+    tables = Warehouse(spark, str(tmp_path / "warehouse")).snapshot()
+    own_bucket = tables.read_near("counted_results", spark.sql("SELECT 'r7' AS race_Id"))
+    other_buckets = set(tables.read("counted_results").inputFiles()) - set(own_bucket.inputFiles())
+
+    with unreadable(other_buckets):
+        totals = deliver(jobs.stream_team_points, raw_row(99, "2024-07-01", document("r7", [result("ada", points=11)])))
+    assert len(other_buckets) > 2 and tuples(totals) == [(2024, "red", 40, 40, 40, 50)]
+
+
+def test_routes_do_not_depend_on_how_unsorted_files_are_batched(spark, messy, tmp_path, monkeypatch):
+    monkeypatch.setitem(FILE_STREAM_OPTIONS, "maxBytesPerTrigger", "1")
+    for part in range(4):
+        add_rows(tmp_path / "data", "raw_race", messy["raw_race"][part::4])
+    data_dir, warehouse = write_tables(tmp_path / "data"), Warehouse(spark)
+
+    routed = jobs.stream_late_payload_routing(spark, data_dir, warehouse.root)
+
+    assert warehouse.snapshot().batches[routing.LIVE_TABLE] >= 3
+    assert_same_rows(routed, run_sql(data_dir, definition("stream_late_payload_routing")))
+    payloads = read_table(spark, data_dir, "raw_race")
+    stored = warehouse.read(routing.LIVE_TABLE).union(warehouse.read(routing.BACKFILL_TABLE))
+    assert_same_rows(stored.select(*payloads.columns), payloads)
+
+
+def test_a_late_delivery_is_refused_only_if_it_would_change_a_written_frontier(deliver):
+    def route(number, loaded, day):
+        return deliver(jobs.stream_late_payload_routing, raw_row(number, loaded, document("r", [], day)))
+
+    route(1, "2024-06-01", "2024-05-20")
+    route(2, "2024-06-05", "2024-05-21")
+    assert route(3, "2024-06-03", "2024-05-20").count() == 3
+    with pytest.raises(routing.OutOfOrderDelivery, match="2024-05-20, which would now be 2024-05-22"):
+        route(4, "2024-06-04", "2024-05-22")
 
 
 def test_requests_and_payloads_may_arrive_in_turns(spark, messy, tmp_path):
