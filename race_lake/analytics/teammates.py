@@ -10,7 +10,7 @@ from race_lake.functions.results import scored
 from race_lake.operators import graph
 from race_lake.operators.joins import lookup
 from race_lake.session import run_together
-from race_lake.storage.scratch import materialize
+from race_lake.storage.scratch import materialize, materialize_result
 
 _LINE_UP = ["race_Id", "team_Id"]
 _DRIVERS_PER_TILE = 256
@@ -47,12 +47,12 @@ def head_to_head(facts: DataFrame) -> DataFrame:
 
 def groups(facts: DataFrame) -> DataFrame:
     """Each driver's group of all who are linked by chains of teammates, and their own number of teammates."""
-    members = _line_ups(facts)
+    spark, members = facts.sparkSession, _line_ups(facts)
     components, teammates = run_together(
-        facts.sparkSession,
+        spark,
         [
-            lambda: materialize(graph.connected_components(members)),
-            lambda: materialize(graph.neighbour_counts(members)),
+            lambda: materialize_result(spark, lambda: graph.connected_components(members)),
+            lambda: materialize_result(spark, lambda: graph.neighbour_counts(members)),
         ],
     )
     named = components.groupBy("component").agg(F.min("node").alias("group_Id"), F.count("*").alias("group_size"))

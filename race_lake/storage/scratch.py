@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from race_lake.storage import files
 
+_SCOPE = "race_lake.scratch_scope"
 _application_folders: dict[tuple[str, str], str] = {}
 
 
@@ -22,12 +25,30 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in this application's own part of the shared folder, which lasts until it ends."""
-    parent = shared_folder(spark)
-    application = (spark.sparkContext.applicationId, parent)
-    if application not in _application_folders:
-        _application_folders[application] = files.create_temporary_folder(spark, parent, "race_lake-")
-    return f"{_application_folders[application]}/{files.unique_name(f'{label}-')}"
+    """An unused path in the shared folder. It lasts until the enclosing ``scratch_scope`` or the application ends."""
+    return f"{_current_folder(spark)}/{files.unique_name(f'{label}-')}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space that this thread, and actions that it runs together, take inside the block."""
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_SCOPE)
+    with files.temporary_folder(spark, _current_folder(spark), "scope-") as folder:
+        context.setLocalProperty(_SCOPE, folder)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_SCOPE, outer)
+
+
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store what a computation of many steps returns, and free the scratch tables of its steps."""
+    path = scratch_path(spark, "rows")
+    with scratch_scope(spark):
+        rows = compute()
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame, into: SparkSession | None = None) -> DataFrame:
@@ -40,3 +61,13 @@ def materialize(rows: DataFrame, into: SparkSession | None = None) -> DataFrame:
     path = scratch_path(spark, "rows")
     rows.write.parquet(path)
     return (into or spark).read.schema(rows.schema).parquet(path)
+
+
+def _current_folder(spark: SparkSession) -> str:
+    if scope := spark.sparkContext.getLocalProperty(_SCOPE):
+        return scope
+    parent = shared_folder(spark)
+    application = (spark.sparkContext.applicationId, parent)
+    if application not in _application_folders:
+        _application_folders[application] = files.create_temporary_folder(spark, parent, "race_lake-")
+    return _application_folders[application]

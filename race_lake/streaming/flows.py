@@ -16,6 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from race_lake.operators.conform import conform
+from race_lake.storage.scratch import scratch_scope
 from race_lake.storage.warehouse import Update, Warehouse, no_rows
 
 _log = logging.getLogger(__name__)
@@ -77,8 +78,13 @@ def fold_stream(
 
 def for_each_batch(name: str, writer: DataStreamWriter, apply: Callable[[DataFrame, int], None], progress: str) -> None:
     """Hand every available batch and its number to ``apply``. After a crash, the last one may come again."""
+
+    def apply_and_tidy(batch: DataFrame, number: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            apply(batch, number)
+
     with _registering:
-        writer = writer.foreachBatch(apply)
+        writer = writer.foreachBatch(apply_and_tidy)
     _drain(name, writer, progress)
 
 

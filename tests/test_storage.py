@@ -8,9 +8,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql.types import StructType
 
 from race_lake.operators.conform import SchemaMismatch, conform
+from race_lake.session import run_together
 from race_lake.storage import catalog, files
 from race_lake.storage.merge import merge_latest, upsert
-from race_lake.storage.scratch import materialize, shared_folder
+from race_lake.storage.scratch import materialize, materialize_result, shared_folder
 from race_lake.storage.warehouse import ConcurrentUpdate, Warehouse
 from tests.builders import frame
 from tests.compare import tuples
@@ -172,6 +173,17 @@ def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):
     assert stored.count() == 3
 
 
+def test_the_steps_of_a_result_are_freed_and_other_scratch_tables_kept(spark):
+    earlier, steps = materialize(spark.range(2)), []
+
+    def compute():
+        steps.extend([materialize(earlier), *run_together(spark, [lambda: materialize(spark.range(3))])])
+        return steps[0].union(steps[1])
+
+    assert (materialize_result(spark, compute).count(), earlier.count()) == (5, 2)
+    assert not any(files.exists(spark, path) for step in steps for path in step.inputFiles())
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def session(master):
         return SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
