@@ -6,6 +6,8 @@ the last return the columns of ``documents``.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from race_lake.llm.co_training import without_low_quality
 from race_lake.llm.decontamination import without_leaks
 from race_lake.llm.mixing import cycling_weights, mix_documents
 from race_lake.llm.simhash import without_near_duplicates
-from race_lake.storage.scratch import materialize
+from race_lake.storage.scratch import materialize_result
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,5 +59,5 @@ def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFram
     docs = jobs.read_texts(spark, sf_dir, "documents")
     *preparing, (_, last) = STAGES
     for _, stage in preparing:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = materialize_result(spark, partial(stage, spark, docs, sf_dir))
     return last(spark, docs, sf_dir, folder)
