@@ -79,18 +79,19 @@ def drivers(payloads: DataFrame) -> DataFrame:
     )
 
 
-def teams(payloads: DataFrame) -> DataFrame:
-    """The team of every listed result, as that payload describes it."""
+def teams(payloads: DataFrame, *more_fields: str) -> DataFrame:
+    """The team of every listed result, as that payload describes it, with ``more_fields`` under their own names."""
     texts = {"team_id": "team.teamId", "name": "team.teamName", "nationality": "team.nationality"}
     numbers = {
         "first_Appearance": "team.firstAppareance",
         "constructors_championships": "team.constructorsChampionships",
         "drivers_championships": "team.driversChampionships",
     }
+    more = {field: f"team.{field}" for field in more_fields}
     return (
-        _per_result(payloads, {"race_Date": race_date()}, texts | numbers)
+        _per_result(payloads, {"race_Date": race_date()}, texts | numbers | more)
         .withColumns({name: F.col(name).try_cast("int") for name in numbers})
-        .select(*schemas.RACE_TEAMS.names)
+        .select(*schemas.RACE_TEAMS.names, *more_fields)
     )
 
 

@@ -55,13 +55,14 @@ def merge_new_files(update: Update, name: str, source: PayloadFiles, *more_upstr
     """Merge the payloads of those files that a curated table has not seen, creating the table if need be.
 
     Of the facts, only the buckets of arriving races are read, and only those of their seasons written.
+    A table with other columns than the original ones, such as widened facts, is refused.
     """
     dataset, unread = DATASETS[name], unread_rows(update, name, source.scan)
     if unread is None:
         return Merge.inserting(no_rows(update.spark, dataset.stored_schema))
     arrivals = DATASETS[dataset.upstream[0]].build(source.parse(unread))
     if name in update:
-        newest = conform(dataset.build(arrivals, *more_upstream), dataset.stored_schema)
+        newest = conform(dataset.build(arrivals, *more_upstream), update.tables[name].schema)
         if name == FACTS and _WITHDRAWALS in update:
             newest = _without_withdrawn(update, materialize(newest))
         merge = merge_newest(update, name, newest, dataset.key, dataset.order)

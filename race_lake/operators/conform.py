@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 
 class SchemaMismatch(ValueError):
@@ -22,6 +22,26 @@ def schema_differences(actual: StructType, declared: StructType) -> list[str]:
     ]
 
 
+def widened_columns(stored: StructType, declared: StructType, prefix: str = "") -> list[str]:
+    """SQL for each declared column, from rows of an earlier schema. Values are cast, and new fields are null."""
+
+    def converted(value: str, old: DataType, new: DataType) -> str:
+        if old.simpleString() == new.simpleString():
+            return value
+        if isinstance(new, StructType):
+            return f"if({value} IS NULL, NULL, struct({', '.join(widened_columns(old, new, f'{value}.'))}))"
+        if isinstance(new, ArrayType):
+            return f"transform({value}, element -> {converted('element', old.elementType, new.elementType)})"
+        return f"cast({value} AS {new.simpleString()})"
+
+    def column(name: str, new: DataType) -> str:
+        if name not in stored.names:
+            return f"cast(NULL AS {new.simpleString()})"
+        return converted(f"{prefix}`{name}`", stored[name].dataType, new)
+
+    return [f"{column(field.name, field.dataType)} AS `{field.name}`" for field in declared]
+
+
 def conform(rows: DataFrame, declared: StructType) -> DataFrame:
     """The rows in the declared column order.
 

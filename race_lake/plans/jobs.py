@@ -15,6 +15,7 @@ from race_lake.layers import prepared, summaries
 from race_lake.layers.history import History
 from race_lake.plans.config import SETTING_PREFIX, RunConfig
 from race_lake.plans.datasets import DATASETS, Stage
+from race_lake.plans.evolution import WIDE_DATASETS, definitions_of
 from race_lake.plans.pipeline import Pipeline
 from race_lake.plans.requests import judge_requests
 from race_lake.quality.release import AUDIT_TABLE
@@ -98,6 +99,27 @@ def rebuild_from_history(spark: SparkSession, data_dir: str, warehouse_dir: str
     return Pipeline(spark, config).run().read("circuit_summary").drop("refreshed_at")
 
 
+def evolve_payload_schema(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Widen a warehouse to the feed's newer schema, and return the team summary with what was recovered.
+
+    The warehouse is first brought up to date as it is. Then the landed files are read again and all that
+    depends on them is refreshed. Later runs go on with the wider definitions.
+    """
+    config = warehouse_config(spark, warehouse_dir, history_dir=data_dir, landing=_bundles(data_dir, "landed_files"))
+    before = after = Pipeline(spark, config).run()
+    if definitions_of(before) is not WIDE_DATASETS:
+        after = Pipeline(spark, replace(config, full_refresh="raw_race"), WIDE_DATASETS).run()
+
+    summary = "team_performance_summary"
+    return (
+        after.read(summary)
+        .drop("refreshed_at")
+        .join(before.read(summary).select("team_Id", F.col("total_points").alias("points_before")), "team_Id", "left")
+        .join(after.read("fact_race_results").groupBy("team_Id").agg(F.sum("pitStops").alias("pit_stops")), "team_Id")
+        .join(after.read("dim_teams").select(F.col("team_id").alias("team_Id"), "first_Appearance"), "team_Id")
+    )
+
+
 def check_run_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge each queued request for a run, and give the address that an accepted one would fetch."""
     return judge_requests(read_table(spark, data_dir, "run_requests"))

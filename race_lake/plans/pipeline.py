@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from race_lake import schemas
 from race_lake.operators.conform import schema_differences
 from race_lake.plans.config import RunConfig
-from race_lake.plans.datasets import DATASETS, Dataset, Stage, watched_files, with_upstream
+from race_lake.plans.datasets import Dataset, Stage, watched_files, with_upstream
+from race_lake.plans.evolution import definitions_of
 from race_lake.quality.release import require_sound
 from race_lake.session import run_together
 from race_lake.sources.feed import Feed, LiveFeed
@@ -32,11 +33,11 @@ class Pipeline:
     own progress, so a run that was stopped at any point only has to be started again.
     """
 
-    def __init__(self, spark: SparkSession, config: RunConfig, datasets: Mapping[str, Dataset] = DATASETS):
+    def __init__(self, spark: SparkSession, config: RunConfig, datasets: Mapping[str, Dataset] | None = None):
         self.spark = spark
         self.config = config
-        self.datasets = datasets
         self.warehouse = Warehouse(spark, config.warehouse_dir)
+        self.datasets = datasets or definitions_of(self.warehouse.snapshot())
 
     def execute(self) -> DataFrame:
         """Validate or run, as the configured mode says, and report on every dataset."""
@@ -111,10 +112,7 @@ class Pipeline:
         """Create missing append-only tables and reset those that are to be refreshed in full."""
         with self.warehouse.update() as update:
             for dataset in self.datasets.values():
-                if self._is_reset(dataset) and dataset.name in update:
-                    history = self._history(dataset) or update.tables[dataset.name].history
-                    update.reset_streamed(dataset.name, dataset.schema, history)
-                elif dataset in chosen and dataset.name not in update:
+                if self._is_reset(dataset) if dataset.name in update else dataset in chosen:
                     update.reset_streamed(dataset.name, dataset.schema, self._history(dataset))
 
     def _is_reset(self, dataset: Dataset) -> bool:

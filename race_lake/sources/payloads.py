@@ -6,6 +6,7 @@ from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from race_lake import schemas
 from race_lake.functions.documents import with_document
@@ -42,13 +43,15 @@ def parse_payloads(landed: DataFrame, base_url: str = DEFAULT_BASE_URL, strict:
     return parse_payload_lines(payload_lines(landed), base_url, strict)
 
 
-def parse_payload_lines(lines: DataFrame, base_url: str, strict: bool) -> DataFrame:
+def parse_payload_lines(
+    lines: DataFrame, base_url: str, strict: bool, declared: StructType = schemas.PAYLOAD
+) -> DataFrame:
     """One raw row for every line.
 
     A line that is not a JSON object gives a row whose payload columns are null, so that a broken
     answer stays visible. With ``strict`` it fails the job instead.
     """
-    documents = with_document(lines, F.col("line"), schemas.PAYLOAD)
+    documents = with_document(lines, F.col("line"), declared)
     if strict:
         complaint = F.format_string("line %d of %s is not a JSON object", F.col("line_index") + 1, "file_name")
         documents = documents.withColumn("document", F.coalesce("document", F.raise_error(complaint)))

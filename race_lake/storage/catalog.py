@@ -13,7 +13,9 @@ from functools import partial
 from hashlib import sha256
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
+from race_lake.operators.conform import widened_columns
 from race_lake.session import run_together
 from race_lake.storage import files
 from race_lake.storage.warehouse import NULL_PART, Snapshot, Warehouse, folder_values
@@ -64,32 +66,26 @@ def follow(warehouse: Warehouse) -> None:
 
 def _version(snapshot: Snapshot, name: str, database: str) -> str:
     """Define external tables for a table's files, and return the query that reads it from them."""
-    spark, table = snapshot.spark, snapshot.tables[name]
-    visible = ", ".join(f"`{column}`" for column in table.schema.names if column not in table.hidden)
-    columns = {level: "int" for level in table.levels} | {at.name: at.dataType.simpleString() for at in table.schema}
-
-    def external(locations: Sequence[str]) -> str:
-        version = f"`{database}_versions`.{name}_{_digest(repr((locations, columns)))}"
-        location = locations[0] if locations and not table.levels else f"{snapshot.warehouse.root}/_versions"
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {version} ({', '.join(f'`{at}` {kind}' for at, kind in columns.items())}) "
-            f"USING parquet LOCATION {_quoted(location)} "
-            + (f"PARTITIONED BY ({', '.join(table.levels)})" if table.levels else "")
-        )
+    spark, table, locations = snapshot.spark, snapshot.tables[name], snapshot.locations(name)
+    visible = StructType([field for field in table.schema if field.name not in table.hidden])
+
+    def external(schema: StructType, location: str, partitions: str = "") -> str:
+        types = dict.fromkeys(table.levels, "int") | {field.name: field.dataType.simpleString() for field in schema}
+        columns = ", ".join(f"`{column}` {kind}" for column, kind in types.items())
+        layout = f"PARTITIONED BY ({', '.join(table.levels)})" if table.levels else ""
+        version = f"`{database}_versions`.{name}_{_digest(columns + location + partitions)}"
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {version} ({columns}) USING parquet {layout} LOCATION {location}")
+        if partitions:
+            spark.sql(f"ALTER TABLE {version} ADD IF NOT EXISTS {partitions}")
         if table.streamed:
             spark.catalog.refreshTable(version)
-        return version
-
-    locations = snapshot.locations(name)
-    if not locations:
-        versions = [external([])]
-    elif table.levels:
-        versions = [external(locations)]
-        parts = (_partition(table.levels, folder, location) for folder, location in zip(table.folders, locations))
-        spark.sql(f"ALTER TABLE {versions[0]} ADD IF NOT EXISTS {' '.join(parts)}")
-    else:
-        versions = [external([location]) for location in (*locations, table.history) if location]
-    return " UNION ALL ".join(f"SELECT {visible} FROM {version}" for version in versions)
+        return f"SELECT {', '.join(widened_columns(schema, visible))} FROM {version}"
+
+    if table.levels:
+        partitions = " ".join(_partition(table.levels, *place) for place in zip(table.folders, locations))
+        return external(table.schema, _quoted(f"{snapshot.warehouse.root}/_versions"), partitions)
+    adopted = [external(table.history_schema, _quoted(table.history))] if table.history else []
+    return " UNION ALL ".join([*(external(table.schema, _quoted(location)) for location in locations), *adopted])
 
 
 def _partition(levels: Sequence[str], folder: str, location: str) -> str:

@@ -18,15 +18,17 @@ from __future__ import annotations
 import json
 import logging
 from bisect import bisect_left
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
+from functools import partial
 from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from race_lake.operators.conform import widened_columns
 from race_lake.storage import files
 from race_lake.storage.parquet import stream_parquet
 from race_lake.storage.scratch import scratch_path
@@ -57,7 +59,7 @@ class Table:
     not shown to readers; the ``ledger`` lists the input files that the rows already account for.
 
     A ``streamed`` table is filled by a stream, on top of the rows at ``history``, which were loaded
-    before the warehouse existed and are read where they lie.
+    before the warehouse existed and are read where they lie, in the shape that they had when adopted.
     """
 
     schema_json: str
@@ -70,12 +72,25 @@ class Table:
     files_of: str | None = None
     streamed: bool = False
     history: str | None = None
+    history_schema_json: str | None = None
 
     @property
     def schema(self) -> StructType:
         """The table's columns, hidden ones included."""
         return StructType.fromJson(json.loads(self.schema_json))
 
+    @property
+    def history_schema(self) -> StructType:
+        """The columns of the adopted rows."""
+        return StructType.fromJson(json.loads(self.history_schema_json or self.schema_json))
+
+    def with_history(self, rows: DataFrame, read: Callable[[str, StructType], DataFrame]) -> DataFrame:
+        """The appended rows together with the adopted ones, which are converted if the table has been widened."""
+        if self.history is None:
+            return rows
+        adopted = read(self.history, self.history_schema)
+        return rows.union(adopted.selectExpr(*widened_columns(self.history_schema, self.schema)))
+
     @property
     def levels(self) -> list[str]:
         """The names of the levels of folders inside a version."""
@@ -146,7 +161,7 @@ class Snapshot:
             rows = reader.parquet(*locations).select(*table.schema.names)
         else:
             rows = self.spark.read.schema(table.schema).parquet(*locations)
-        return rows.union(self.spark.read.schema(table.schema).parquet(table.history)) if table.history else rows
+        return table.with_history(rows, lambda path, schema: self.spark.read.schema(schema).parquet(path))
 
     def read_near(self, name: str, rows: DataFrame) -> DataFrame:
         """The stored rows in just those folders that may hold rows like these."""
@@ -170,7 +185,7 @@ class Snapshot:
         if not table.streamed:
             raise ValueError(f"{name} is replaced as a whole, so no stream can follow it")
         rows = stream_parquet(self.spark, self.locations(name)[0], table.schema)
-        return rows.union(stream_parquet(self.spark, table.history, table.schema)) if table.history else rows
+        return table.with_history(rows, partial(stream_parquet, self.spark))
 
     def attach(self, *names: str) -> None:
         """Make tables temporary views, so that all SQL in the session reads this one release."""
@@ -215,9 +230,11 @@ class Update(Snapshot):
         self.tables[bookmark] = replace(self.tables[name], files_of=name, ledger=None)
 
     def reset_streamed(self, name: str, schema: StructType, history: str | None = None) -> None:
-        """Start a streamed table afresh, with no appended rows and no progress."""
-        adopted = files.absolute(self.spark, history) if history else None
-        self.tables[name] = Table(schema.json(), [files.unique_name("version=v")], streamed=True, history=adopted)
+        """Start a streamed table afresh, with no appended rows and no progress. It keeps any adopted history."""
+        table = self.tables.get(name) or Table(schema.json(), [], streamed=True)
+        if history and (adopted := files.absolute(self.spark, history)) != table.history:
+            table = replace(table, history=adopted, history_schema_json=schema.json())
+        self.tables[name] = replace(table, schema_json=schema.json(), folders=[files.unique_name("version=v")])
 
 
 def _bucket_count(spark: SparkSession) -> int:

@@ -22,8 +22,9 @@ from race_lake.session import session_settings
 from race_lake.sources.folders import MARKER_FILE, WatchedFolder
 from race_lake.sql_definitions import definition
 from race_lake.storage import files
+from race_lake.storage.catalog import default_database
 from race_lake.storage.warehouse import Warehouse
-from tests.builders import document, landed_file, records, result, write_loose
+from tests.builders import add_rows, document, instant, landed_file, raw_row, records, result, write_loose, write_tables
 from tests.compare import assert_same_rows, run_sql, tuples
 
 STREAMED = [name for name, dataset in DATASETS.items() if dataset.streamed]
@@ -263,6 +264,28 @@ def test_adopted_history_is_read_in_place_and_outlives_a_full_refresh(spark, con
     assert spark.read.parquet(*tables.locations("raw_race")).count() == 1
 
 
+def test_widening_recovers_values_keeps_the_history_and_lasts(spark, tmp_path):
+    drifted = result("ada", points=12.5, pitStops=2, team={"teamId": "red", "firstAppearance": 1999})
+    data_dir = write_tables(
+        tmp_path / "data",
+        raw_race=[raw_row(1, "2024-06-01", document("r1", [result("ada", points=25)]))],
+        landed_files=[landed_file("a.json", "2025-07-01", document("r2", [drifted]))],
+    )
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    widened = jobs.evolve_payload_schema(spark, data_dir, warehouse.root)
+    assert tuples(widened) == [("red", None, 2, 2, 2, 37.5, 1, 25, 2, 1999)]
+
+    add_rows(data_dir, "landed_files", [landed_file("b.json", "2025-07-02", document("r3", [drifted]))])
+    jobs.run_all_datasets(spark, data_dir, warehouse.root)
+
+    database = default_database(warehouse)
+    raw = spark.sql(f"SELECT races.results[0].points, load_date_time FROM {database}.raw_race")
+    loads = {"2025-07-01": 12.5, "2025-07-02": 12.5, "2024-06-01": 25}
+    assert tuples(raw) == [(points, instant(day).timestamp()) for day, points in loads.items()]
+    facts = spark.sql(f"SELECT race_Id, driver_Race_Points, pitStops FROM {database}.fact_race_results")
+    assert tuples(facts) == [("r1", 25, None), ("r2", 12.5, 2), ("r3", 12.5, 2)]
+
+
 def test_one_race_is_fetched_and_a_second_fetch_corrects_it(spark, config, tmp_path):
     answer = tmp_path / "feed" / "2024" / "1" / "race"
     answer.parent.mkdir(parents=True)
