@@ -17,7 +17,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from race_lake.llm.arrays import bind, running
+from race_lake.functions.binding import bind
+from race_lake.llm.arrays import running
 from race_lake.llm.boosting import BoostedTrees
 from race_lake.llm.columns import unused_name
 from race_lake.llm.logistic import calibrate, sigmoid

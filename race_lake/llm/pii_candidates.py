@@ -13,7 +13,8 @@ from operator import add
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from race_lake.llm.arrays import bind, running
+from race_lake.functions.binding import bind
+from race_lake.llm.arrays import running
 
 # Words that announce each kind of personal data. Spans with equal starts are listed in this order.
 CUES = {
