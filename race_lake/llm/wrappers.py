@@ -84,7 +84,7 @@ class Wrapper:
     def article(self, page: Page) -> list[str]:
         """The blocks of text of one of those pages' article, in page order."""
         region = self._region(page.root)
-        blocks = []
+        blocks = [] if self._has_headline(region) else self._headline_before(region, page.root)
         for node in region.walk():
             slot = self.slots[node]
             if node.tag == "h1" and region.tag == "article":
@@ -101,6 +101,12 @@ class Wrapper:
     def _has_headline(self, node: Node) -> bool:
         return any(inner.tag == "h1" and not self.slots[inner].template for inner in node.walk())
 
+    def _headline_before(self, region: Node, root: Node) -> list[str]:
+        """A headline that the markup leaves just outside the article."""
+        siblings = next((node.children for node in root.walk() if region in node.children), [region])
+        headlines = (node for node in siblings[: siblings.index(region)] if node.tag == "h1")
+        return [block for node in headlines if self._has_headline(node) for block in node.blocks]
+
     def _region(self, root: Node) -> Node:
         """Start at the element that is marked as the article, if any, and narrow down to where the content is."""
         node = root

@@ -26,6 +26,7 @@ LAYOUTS = {
         <div class="q"><h1>{title}</h1><div class="z">{body}</div></div></div></form>""",
     "table": """<table><tr><td>Our offers<td><h1>{title}</h1>{body}<p>Printed from our site.<td>{aside}
         <tr><td>Imprint</table>""",
+    "beside": "<h1>The Daily</h1><h1>{title}</h1><div>{aside}</div><article>{body}</article><div>{aside}</div>",
     "flat": "<p>We use biscuits to improve this site.</p><h1>{title}</h1>{body}<p>Thank you for reading.</p>",
 }
 
@@ -94,7 +95,7 @@ def test_copies_and_a_line_that_many_articles_share_are_not_template():
 
 
 def test_every_page_of_every_host_gets_its_article_however_the_hosts_are_split(spark):
-    sites = [*LAYOUTS, *["unmarked"] * 5]
+    sites = [*LAYOUTS, *["unmarked"] * 4]
     rows = [(n, f"https://{sites[n % 10].upper()}.example/{n}", page_of(sites[n % 10], n // 10)) for n in range(150)]
     expected = [(n, url, "\n\n".join(article_blocks(n // 10))) for n, url, _ in rows]
     long = [prose(number, 20) for number in range(20_000)]
