@@ -2,7 +2,7 @@
 
 An item that may differ by k edits is cut into k + 1 pieces, of which one must survive unchanged. One
 automaton finds all pieces in a single pass, and the text around each hit is verified by edit distance.
-No occurrence within the budget is missed, and the documents are never shuffled.
+No occurrence within the budget is missed, and the search needs no shuffle.
 
 Both sides are compared in lower case, with each run of anything but letters and digits as one space.
 """
@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from race_lake.llm.batches import map_texts, slices_of
+from race_lake.llm.columns import document_key, unused_name
 from race_lake.llm.edit_distance import LANE_BITS, lane_distances, position_masks, substring_distance
 from race_lake.storage.scratch import materialize
 
@@ -53,23 +54,41 @@ class Matching:
             raise ValueError("error_percent must be from 0 to 99, and min_chars at least 1")
 
 
-def find_leaks(documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """One row per document and item in it: ``doc_id``, ``item_id``, least edit ``distance`` and ``budget``.
+def list_leaks(documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
+    """Every ``doc_id`` with its ``leaks``: the ``item_id``, least edit ``distance`` and ``budget`` of each item in it.
 
     Null and empty texts match nothing on either side, and neither does an empty table. Texts of any
-    length are searched whole. Ids are handed on as they are, null or not. A repeated document is
-    reported each time, a repeated item once.
+    length are searched whole. Each input row gives one row about its own text, also with a null or
+    repeated id. A repeated item is listed once.
     """
-    found = [documents.select("doc_id", F.inline(leaks)) for leaks in _leaks_by_block(benchmark, matching)]
-    return reduce(DataFrame.union, found)
+    first, *later = _leaks_by_block(benchmark, matching)
+    if not later:
+        return documents.select("doc_id", F.sort_array(first).alias("leaks"))
+    more = _keyed_leaks(documents, later).groupBy("key").agg(F.collect_set("leak").alias("more"))
+    listed = documents.select(document_key("text").alias("key"), first.alias("leaks")).join(more, "key", "left")
+    return listed.select("key.doc_id", F.sort_array(F.coalesce(F.concat("leaks", "more"), "leaks")).alias("leaks"))
+
+
+def find_leaks(documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
+    """What ``list_leaks`` finds, as one row per document and item."""
+    return list_leaks(documents, benchmark, matching).select("doc_id", F.inline_outer("leaks")).dropna(subset="budget")
 
 
 def without_leaks(documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """The documents, with all their columns, in which ``find_leaks`` finds nothing."""
-    for block, leaks in enumerate(_leaks_by_block(benchmark, matching)):
-        # Filters that follow each other would run together, with all their blocks in memory at once.
-        documents = (materialize(documents) if block else documents).where(F.size(leaks) == 0)
-    return documents
+    """The documents, with all their columns, in which ``list_leaks`` finds nothing."""
+    first, *later = _leaks_by_block(benchmark, matching)
+    clean = documents.where(F.size(first) == 0)
+    if not later:
+        return clean
+    key = unused_name(documents, "key")
+    leaking = materialize(_keyed_leaks(documents, later).select(F.col("key").alias(key)).distinct())
+    return clean.join(leaking, document_key("text") == F.col(key), "left_anti")
+
+
+def _keyed_leaks(documents: DataFrame, blocks: Sequence[Column]) -> DataFrame:
+    """Each block gets a scan of its own, so that no task holds more than one."""
+    found = (documents.select(document_key("text").alias("key"), F.explode(leaks).alias("leak")) for leaks in blocks)
+    return reduce(DataFrame.union, found)
 
 
 def _leaks_by_block(benchmark: DataFrame, matching: Matching) -> Iterator[Column]:

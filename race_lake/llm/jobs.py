@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from race_lake.llm.co_training import classify_quality
 from race_lake.llm.compression_bands import judge_compression
-from race_lake.llm.decontamination import find_leaks
+from race_lake.llm.decontamination import list_leaks
 from race_lake.llm.main_text import extract_main_text
 from race_lake.llm.mixing import cycling_weights, plan_mix
 from race_lake.llm.pii import find_personal_data, train_span_model
@@ -22,7 +22,6 @@ from race_lake.llm.simhash import near_duplicate_groups
 from race_lake.llm.token_shards import read_documents, write_token_shards
 from race_lake.llm.url_filter import judge_urls, write_rule_index
 from race_lake.llm.warc import read_archives, write_archives
-from race_lake.operators.joins import join_null_safe
 from race_lake.sources.tables import table_path
 from race_lake.storage import files
 from race_lake.storage.scratch import scratch_path
@@ -41,14 +40,11 @@ _SMALL_FILE_BYTES = 128 << 20
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say of every document whether it holds benchmark items, which, and with how many edits at least."""
-    documents = read_texts(spark, data_dir, "documents")
-    leaks = find_leaks(documents, read_input(spark, data_dir, "benchmark")).groupBy("doc_id")
-    listed = leaks.agg(F.sort_array(F.collect_set(F.struct("distance", "item_id", "budget"))).alias("leaks"))
-    return join_null_safe(documents.select("doc_id"), listed, ["doc_id"], "left").select(
+    return list_leaks(read_texts(spark, data_dir, "documents"), read_input(spark, data_dir, "benchmark")).select(
         "doc_id",
-        F.col("leaks").isNotNull().alias("contaminated"),
-        F.zeroifnull(F.array_size("leaks")).alias("n_items"),
-        F.col("leaks")[0]["distance"].alias("least_distance"),
+        (F.size("leaks") > 0).alias("contaminated"),
+        F.size("leaks").alias("n_items"),
+        F.array_min("leaks.distance").alias("least_distance"),
         F.to_json("leaks").alias("leaks"),
     )
 

@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from race_lake.llm.decontamination import Matching, find_leaks, without_leaks
+from race_lake.llm.decontamination import Matching, find_leaks, list_leaks, without_leaks
 from race_lake.llm.edit_distance import lane_distances, position_masks, substring_distance
 from tests.llm.corpus import BENCHMARK, bag, documents, frame, odd_documents, prose
 
@@ -97,6 +97,14 @@ def test_the_filter_hands_clean_documents_on_unchanged(spark):
     assert bag(kept) == bag(documents(spark, clean))
 
 
+def test_rows_that_share_an_id_are_judged_by_their_own_text(spark):
+    items = [(number, prose(f"item {number}", 30)) for number in range(4)]
+    rows = documents(spark, [(doc_id, text) for doc_id in (1, None) for text in (prose(1), str(items), str(items))])
+    for matching in (Matching(), Matching(block_chars=200)):
+        listed = list_leaks(rows, frame(spark, BENCHMARK, items), matching).selectExpr("doc_id", "size(leaks)")
+        assert bag(listed) == Counter({(1, 0): 1, (1, 4): 2, (None, 0): 1, (None, 4): 2})
+
+
 def test_empty_tables_hold_no_leaks(spark):
     rows = documents(spark, [(1, prose(1))])
     assert without_leaks(rows, frame(spark, BENCHMARK, [])).count() == 1
