@@ -120,7 +120,8 @@ def test_later_corrections_withdraw_drivers_and_only_a_newer_list_brings_them_ba
     assert jobs.withdrawn_results(spark, data_dir, root).isEmpty()
 
     add_rows(data_dir, "raw_race", [raw_row(5, "2025-07-02", listing("ada"))])
-    assert tuples(jobs.withdrawn_results(spark, data_dir, root).select("driver_Id", "current_payload_id")) == [("bo", 5)]
+    withdrawn = jobs.withdrawn_results(spark, data_dir, root)
+    assert tuples(withdrawn.select("driver_Id", "current_payload_id")) == [("bo", 5)]
     assert drivers_after_upsert(first) == ["ada"]
     assert drivers_after_upsert(landed_file("appeal.json", "2025-07-03", listing("ada", "bo"))) == ["ada", "bo"]
 

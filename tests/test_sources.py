@@ -56,8 +56,9 @@ def test_a_bad_element_costs_only_itself_and_only_numbers_pass_for_text(spark):
 
 
 def test_a_large_loose_file_is_read_by_many_tasks_with_its_line_numbers(spark, tmp_path):
-    body = " \n" * 700 + "".join(f"line {number} é\r" + ["\n", "x\n\n", "\r\n\t\n"][number % 3] for number in range(3000))
-    landed = [landed_file("big [1]*.json", "2025-07-01", body + "last"), landed_file("small.json", "2025-07-02", "a\nb")]
+    ends = ["\r\n", "\rx\n\n", "\r\r\n\t\n"]
+    body = " \n" * 700 + "".join(f"line {number} é{ends[number % 3]}" for number in range(3000)) + "last"
+    landed = [landed_file("big [1]*.json", "2025-07-01", body), landed_file("small.json", "2025-07-02", "a\nb")]
     write_loose(tmp_path, *landed)
 
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):

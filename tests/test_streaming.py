@@ -99,7 +99,8 @@ def test_a_late_payload_closes_its_request_and_reads_only_its_own_month(spark, d
     add_rows(tmp_path / "data", "run_requests", requests)
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
 
-    assert tuples(answers(raw_row(8, "2024-06-01T10:30:00.001999", {}))) == [(0, None, None), (1, 8, 1), (2, None, None)]
+    at_first = answers(raw_row(8, "2024-06-01T10:30:00.001999", {}))
+    assert tuples(at_first) == [(0, None, None), (1, 8, 1), (2, None, None)]
     other_months = [path.as_uri() for path in tmp_path.glob("warehouse/**/month=20240[69]/*.parquet")]
     with unreadable(other_months):
         later = answers(raw_row(7, "2024-02-01T00:30", {}))
