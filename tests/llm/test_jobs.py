@@ -55,12 +55,12 @@ def folder_of(spark, path, **rows):
 @pytest.fixture(scope="module")
 def folders(spark, sample_dir, tmp_path_factory):
     # The junk, the insults and the personal data are made up for the test.
-    texts = [prose(n).replace(" ", "!!! ") if n in JUNK else prose(n) + " nitwit" * (n in INSULTING) for n in range(200)]
+    texts = [prose(n).replace(" ", "!!! " if n in JUNK else " ") + " nitwit" * (n in INSULTING) for n in range(200)]
     texts[3], texts[4] = prose(3, 3000), f"kim@mail.example 192.0.2.1 {prose(4)} call (202) 555-0143"
     texts += [texts[2], texts[2].replace(" ", "\n", 3), f"{texts[3]} more", f"{prose(203)} {ITEM}"]
     odd = {
         "documents": odd_documents(long_words=8000) + [(n, t, "en", f"s{n % 3}", len(t)) for n, t in enumerate(texts)],
-        "labels": [(n, int(n not in JUNK), int(n in INSULTING)) for n in range(150)] + [(None, 1, 0), (199, None, None)],
+        "labels": [(n, int(n not in JUNK), int(n in INSULTING)) for n in range(150)] + [(None, 1, 0), (199,)],
         "benchmark": [(1, ITEM), (None, None)],
         "pages": [*ODD_PAGES, (20, "HTTP://A.Example.NET/en/x?y", "<p>x"), (21, "http://example.net", "<p>y")],
     }

@@ -48,7 +48,8 @@ def test_trees_learn_an_interaction_and_their_sql_agrees(spark):
 
 def test_certain_spans_equal_those_of_the_plain_patterns(spark, model):
     draw = random.Random(1)
-    pieces = [*"@.. -+()_1é😀\n", "a@b.c", "1.2.3", "255", "256", "007", "4111 1111 1111 1111", "+1 555 0100", "00000000"]
+    pieces = [*"@.. -+()_1é😀\n", "a@b.c", "1.2.3", "255", "256", "007"]
+    pieces += ["4111 1111 1111 1111", "+1 555 0100", "00000000"]
     rows = odd_documents() + [(number, "".join(draw.choices(pieces, k=number % 40))) for number in range(900)]
     expected = Counter((row[0], well_formed(row[1] or "")) for row in rows)
     assert len({span[0] for _, spans in expected for span in spans}) == 4
@@ -85,9 +86,11 @@ def test_format_and_context_decide_about_the_other_spans(spark, model):
 
 
 def test_unseen_examples_are_found_precisely_and_with_honest_probabilities(spark, model):
-    examples = materialize(made_up_examples(spark, 1500, seed=99).distinct().selectExpr("xxhash64(text) AS doc_id", "*"))
+    unseen = made_up_examples(spark, 1500, seed=99).distinct()
+    examples = materialize(unseen.selectExpr("xxhash64(text) AS doc_id", "*"))
     truth = {(row.doc_id, *span) for row in examples.collect() for span in row.spans}
-    found = {(row.doc_id, *span[:3]): span for row in find_personal_data(examples, model).collect() for span in row.spans}
+    rows = find_personal_data(examples, model).collect()
+    found = {(row.doc_id, *span[:3]): span for row in rows for span in row.spans}
     added = {key: span.probability for key, span in found.items() if not span.certain}
     assert len(truth & found.keys()) > 0.93 * len(truth) and len(added) > 0.5 * len(truth)
     precision = len(truth & added.keys()) / len(added)

@@ -15,11 +15,15 @@ from race_lake.llm.simhash import fuzzy_keys, near_duplicate_groups, spanning_li
 from tests.llm.corpus import bag, documents, odd_documents, prose
 
 
+def mask(bits):
+    return sum(1 << bit for bit in bits)
+
+
 def plain_fingerprint(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
     shingles = [words[at : at + 3] for at in range(max(len(words) - 2, bool(words)))]
     hashes = [xxhash.xxh64(" ".join(shingle).encode(), seed=42).intdigest() for shingle in shingles]
-    return sum(1 << bit for bit in range(64) if 2 * sum(value >> bit & 1 for value in hashes) > len(hashes))
+    return mask(bit for bit in range(64) if 2 * sum(value >> bit & 1 for value in hashes) > len(hashes))
 
 
 def groups_of(nodes, links):
@@ -57,7 +61,7 @@ def test_words_up_to_two_bits_apart_share_a_codeword():
 
 
 def test_every_way_of_flipping_three_bits_leaves_a_shared_key():
-    flips = np.array([sum(1 << bit for bit in bits) for n in range(4) for bits in combinations(range(64), n)], np.uint64)
+    flips = np.array([mask(bits) for count in range(4) for bits in combinations(range(64), count)], np.uint64)
     for base in np.random.default_rng(2).integers(0, 1 << 64, 6, np.uint64):
         near = (flips ^ base).view(np.int64)
         tables = zip(fuzzy_keys(near[:1]), fuzzy_keys(near))
@@ -70,7 +74,7 @@ def test_every_way_of_flipping_three_bits_leaves_a_shared_key():
 def test_few_links_connect_what_all_pairs_would_however_crowded_keys_are_cut(spark, max_distance, slice_rows):
     draw = random.Random(3)
     bases = [draw.getrandbits(63) - (1 << 62) for _ in range(3)]
-    prints = {draw.choice(bases) ^ sum(1 << bit for bit in draw.sample(range(62), draw.randrange(6))) for _ in range(1200)}
+    prints = {draw.choice(bases) ^ mask(draw.sample(range(62), draw.randrange(6))) for _ in range(1200)}
     rows = spark.createDataFrame(pa.table({"fingerprint": sorted(prints)}))
     links = [tuple(link) for link in spanning_links(rows, max_distance, slice_rows).collect()]
     assert groups_of(prints, links) == groups_of(prints, all_links(prints, max_distance))

@@ -51,7 +51,8 @@ def test_pages_come_back_with_each_payload_stored_once(spark, tmp_path):
     assert Counter((row.page_id, row.refers_to_page) for row in revisits) == Counter(
         [(7, 3), (9, 3), (9, 3), (None, 3), (2, 1)]
     )
-    assert all(row.payload is None and responses[row.refers_to_record].page_id == row.refers_to_page for row in revisits)
+    assert all(row.payload is None for row in revisits)
+    assert all(responses[row.refers_to_record].page_id == row.refers_to_page for row in revisits)
     assert {(row.page_id, row.url, row.payload.decode()) for row in responses.values()} == {
         (page_id, url, html or "") for page_id, url, html in ROWS if page_id in (3, 1, -4, 5, 6)
     }
