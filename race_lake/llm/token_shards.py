@@ -11,6 +11,7 @@ from __future__ import annotations
 import io
 from collections.abc import Iterator
 from dataclasses import dataclass, fields
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -149,10 +150,12 @@ def _compress(rows: pa.RecordBatch, end_id: int, max_rules: int) -> _Shard:
 
 def _append_to_file(shards: Iterator[_Shard], folder: str) -> Iterator[pa.RecordBatch]:
     """Write the shards of one task, and yield their rows of the manifest."""
+    if (first := next(shards, None)) is None:
+        return
     name, file = create_task_file(folder, ".repair")
     task, start = TaskContext.get().partitionId(), 0
     with file:
-        for shard in shards:
+        for shard in chain([first], shards):
             offset, tokens = file.tell(), int(shard.ends[-1])
             place = {"file": name, "offset": offset, "bytes": file.write(shard.to_bytes())}
             content = {"task": task, "start_in_task": start, "n_tokens": tokens, "n_documents": len(shard.ends)}
