@@ -60,4 +60,4 @@ def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFram
     *preparing, (_, last) = STAGES
     for _, stage in preparing:
         docs = materialize_result(spark, partial(stage, spark, docs, sf_dir))
-    return last(spark, docs, sf_dir, folder)
+    return last(spark, docs, sf_dir, folder) if folder else last(spark, docs, sf_dir)
