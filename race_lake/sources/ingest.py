@@ -23,7 +23,8 @@ def first_landings(landed: DataFrame, loaded: DataFrame) -> DataFrame:
     Repeats are found from the names alone. Without any, the files pass straight through. Otherwise only
     those with a repeated name are shuffled, as long as the list of such names measures small.
     """
-    names = landed.select("file_name", F.lit(True).alias("new")).union(loaded.select("file_name", F.lit(False)))
+    known = loaded.join(landed, "file_name", "left_semi")
+    names = landed.select("file_name", F.lit(True).alias("new")).union(known.select("file_name", F.lit(False)))
     counted = names.groupBy("file_name").agg(F.count_if("new").alias("new"), F.count("*").alias("all"))
     repeated = counted.where((F.col("new") > 0) & (F.col("all") > 1))
     if repeated.isEmpty():
