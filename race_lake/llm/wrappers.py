@@ -11,7 +11,7 @@ from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
-from race_lake.llm.html_tree import TEXT, Node, Page
+from race_lake.llm.html_tree import Node, Page
 
 _CONSTANT_SHARE = 0.8
 _MIN_SITE_SHARE = 0.25
@@ -20,6 +20,7 @@ _MIN_PAGES_AMONG_CONTENT = 4
 _COPY_SHARE = 0.9
 _DOMINANT_SHARE = 0.6
 _MAX_LINK_SHARE = 0.5
+_PLAIN_BOXES = ("div", "td", "tr")
 # Longer lists of children are matched stretch by stretch, which keeps the time linear in their length.
 _STRETCH = 64
 
@@ -83,14 +84,14 @@ class Wrapper:
 
     def article(self, page: Page) -> list[str]:
         """The blocks of text of one of those pages' article, in page order."""
-        region = self._region(page.root)
-        blocks = [] if self._has_headline(region) else self._headline_before(region, page.root)
-        for node in region.walk():
-            slot = self.slots[node]
-            if node.tag == "h1" and region.tag == "article":
-                blocks += node.blocks
-            elif node.tag == "h1" or region.tag == "article" or not slot.navigation:
-                blocks += [block for block in node.blocks if block not in slot.template]
+        blocks = []
+        for part in self._parts(page.root):
+            for node in part.walk():
+                slot = self.slots[node]
+                if node.tag == "h1" and part.tag == "article":
+                    blocks += node.blocks
+                elif node.tag == "h1" or part.tag == "article" or not slot.navigation:
+                    blocks += [block for block in node.blocks if block not in slot.template]
         return blocks
 
     def _weight(self, node: Node) -> float:
@@ -98,38 +99,54 @@ class Wrapper:
         slot = self.slots[node]
         return slot.content_chars / max(slot.pages, 1)
 
+    def _longest_run(self, node: Node) -> float:
+        """The weight of the heaviest leaf. An article has long runs of paragraphs, while comments come in pieces."""
+        return max((self._weight(inner) for inner in node.walk() if inner.blocks and inner.tag != "h1"), default=0)
+
     def _has_headline(self, node: Node) -> bool:
         return any(inner.tag == "h1" and not self.slots[inner].template for inner in node.walk())
 
-    def _headline_before(self, region: Node, root: Node) -> list[str]:
-        """A headline that the markup leaves just outside the article."""
-        siblings = next((node.children for node in root.walk() if region in node.children), [region])
-        headlines = (node for node in siblings[: siblings.index(region)] if node.tag == "h1")
-        return [block for node in headlines if self._has_headline(node) for block in node.blocks]
-
-    def _region(self, root: Node) -> Node:
-        """Start at the element that is marked as the article, if any, and narrow down to where the content is."""
+    def _marked(self, root: Node) -> Node:
+        """The element that the markup calls the article or the main part, unless the content is elsewhere."""
         node = root
         for tag in ("main", "article"):
             if marked := [inner for inner in node.walk() if inner.tag == tag]:
                 best = max(marked, key=lambda inner: (self._has_headline(inner), self._weight(inner)))
                 if self._has_headline(best) or self._weight(best) >= (1 - _DOMINANT_SHARE) * self._weight(node):
                     node = best
-        while node.tag != "article" and node.children:
-            largest = max(node.children, key=self._weight)
-            if not largest.children or self._weight(largest) <= _DOMINANT_SHARE * sum(map(self._weight, node.children)):
-                break
-            titled = self._has_headline(largest)
-            if any(self._continues(other, largest, titled) for other in node.children if other is not largest):
-                break
-            node = largest
         return node
 
-    def _continues(self, other: Node, largest: Node, titled: bool) -> bool:
-        """Whether a sibling belongs to the same article as the largest child, which may hold the headline."""
-        if titled:
-            return other.label == largest.label and other.label not in ("div", "td", "tr") and self._weight(other) > 0
-        return self._has_headline(other) or (other.label in (TEXT, largest.label) and self._weight(other) > 0)
+    def _parts(self, root: Node) -> list[Node]:
+        """The siblings that make up the article, found by narrowing down as long as there is only one."""
+        parts = [self._marked(root)]
+        while len(parts) == 1 and parts[0].tag != "article" and parts[0].children:
+            parts = self._article_among(parts[0].children)
+        if any(map(self._has_headline, parts)):
+            return parts
+        siblings = next((node.children for node in root.walk() if parts[0] in node.children), parts)
+        before = siblings[: siblings.index(parts[0])]
+        return [node for node in before if node.tag == "h1" and self._has_headline(node)] + parts
+
+    def _article_among(self, siblings: list[Node]) -> list[Node]:
+        """The stretch from the headline to the end of the text, without the boxes of the layout around it."""
+        *others, body = sorted(siblings, key=self._longest_run)
+        if not (others and self._has_headline(body) and self._longest_run(body) > 2 * self._longest_run(others[-1])):
+            body = max(siblings, key=lambda node: self._weight(node) * (node.tag != "h1"))
+        titled = bool(body.children) and self._has_headline(body)
+        dominant = bool(body.children) and self._weight(body) > _DOMINANT_SHARE * sum(map(self._weight, siblings))
+
+        def belongs(other: Node) -> bool:
+            if other is body or (not titled and self._has_headline(other)):
+                return True
+            if titled:
+                apart = other.label != body.label or other.label in _PLAIN_BOXES
+            else:
+                apart = other.label != body.label and other.tag in (*_PLAIN_BOXES, "section")
+            on_most_pages = self.slots[other].pages >= max(2, _CONSTANT_SHARE * self.root.pages)
+            return self._weight(other) > 0 and not (apart and (dominant or on_most_pages))
+
+        places = [place for place, node in enumerate(siblings) if belongs(node)]
+        return siblings[places[0] : places[-1] + 1]
 
 
 def _merge(slot: Slot, node: Node) -> Iterator[Slot]:

@@ -27,6 +27,8 @@ LAYOUTS = {
     "table": """<table><tr><td>Our offers<td><h1>{title}</h1>{body}<p>Printed from our site.<td>{aside}
         <tr><td>Imprint</table>""",
     "beside": "<h1>The Daily</h1><h1>{title}</h1><div>{aside}</div><article>{body}</article><div>{aside}</div>",
+    "chatty": '<div class="u"><h1>{title}</h1>{body}</div><div class="v">{comments}</div>',
+    "loose": '<div class="t">{aside}</div><h1>{title}</h1>{body}<div class="v">{aside}</div>',
     "flat": "<p>We use biscuits to improve this site.</p><h1>{title}</h1>{body}<p>Thank you for reading.</p>",
 }
 
@@ -38,7 +40,9 @@ def article_blocks(number):
 def page_of(layout, number, blocks=None):
     title, *paragraphs = blocks or article_blocks(number)
     body = "".join(f"<p>{paragraph}</p>" for paragraph in paragraphs)
-    return LAYOUTS[layout].format(title=title, body=body, aside=prose(-number, 8), long=prose(f"long {number}", 300))
+    comments = "".join(f"<div><p>{prose(f'comment {number} {at}', 20)}</p></div>" for at in range(12))
+    around = {"aside": prose(-number, 8), "long": prose(f"long {number}", 300), "comments": comments}
+    return LAYOUTS[layout].format(title=title, body=body, **around)
 
 
 def articles(*sources):
@@ -86,6 +90,23 @@ def test_only_other_pages_of_the_site_reveal_an_unmarked_template():
     assert articles(page_of("unmarked", 1), page_of("unmarked", 2)) == [article_blocks(1), article_blocks(2)]
 
 
+def test_sections_lists_and_occasional_boxes_stay_in_the_article():
+    def page(number, form):
+        blocks = [prose(f"{number} {at}", 200 if at == 1 else 6) for at in range(4)]
+        return form.format(*blocks), blocks
+
+    sections = "<section><h1>{}</h1><p>{}</section><section><h2>{}</h2><p>{}</section>"
+    listed, boxed = "<h1>{}</h1><p>{}<ul><li>{}<li>{}</ul>", "<h1>{}</h1><p>{}<p>{}<div class=code><pre>{}</div>"
+    lead = "<div><h1>{}</h1></div><div class=lead>{}</div><div class=lead><p>{}<p>{}</div>"
+    for forms in ([sections] * 3, [listed] * 3, [listed, listed, boxed], [boxed], [lead] * 3):
+        sources, expected = zip(*(page(number, form) for number, form in enumerate(forms)))
+        assert articles(*sources) == list(expected)
+
+    stories = [[prose(f"{number} {at}", 50 if at == 1 else 40) for at in range(5)] for number in range(3)]
+    standfirst = "<div class=top><h1>{}</h1><p>{}</div><div class=rest><div>{}</div><div>{}</div><div>{}</div></div>"
+    assert articles(*(standfirst.format(*blocks) for blocks in stories)) == stories
+
+
 def test_copies_and_a_line_that_many_articles_share_are_not_template():
     original = article_blocks(3)
     near_copies = [[*original[:-1], f"{original[-1]} edit{number}"] for number in range(20)]
@@ -95,7 +116,7 @@ def test_copies_and_a_line_that_many_articles_share_are_not_template():
 
 
 def test_every_page_of_every_host_gets_its_article_however_the_hosts_are_split(spark):
-    sites = [*LAYOUTS, *["unmarked"] * 4]
+    sites = [*LAYOUTS, *["unmarked"] * 2]
     rows = [(n, f"https://{sites[n % 10].upper()}.example/{n}", page_of(sites[n % 10], n // 10)) for n in range(150)]
     expected = [(n, url, "\n\n".join(article_blocks(n // 10))) for n, url, _ in rows]
     long = [prose(number, 20) for number in range(20_000)]
