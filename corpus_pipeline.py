@@ -1,7 +1,8 @@
 """From raw documents to token shards for training, in five stages.
 
 Each stage takes the session, all documents that the stage before it kept, and the data folder. All but
-the last return the columns of ``documents``.
+the last return the columns that they were given, whatever their names. Texts of any length are read whole,
+a null text counts as empty, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -20,28 +21,41 @@ from race_lake.storage.scratch import materialize_result
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the co-trained classifier rejects. It learns that good documents are sound and not toxic."""
+    """Drop what the co-trained classifier rejects. It learns that good documents are sound and not toxic.
+
+    Null ids and metadata are judged like any others, and repeated rows stay or go together. Without
+    usable labels all documents stay.
+    """
     good = (F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1)
     return without_low_quality(docs, jobs.read_input(spark, sf_dir, "labels").select("doc_id", good.alias("label")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each SimHash group."""
+    """Keep the document with the least id of each SimHash group.
+
+    A null id counts last, and of tied or repeated rows exactly one stays. All empty texts form one group.
+    """
     return without_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
+    """Drop documents that hold a benchmark item. Each row is judged by its own text, and empty ones stay."""
     return without_leaks(docs, jobs.read_input(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until the sources have their target weights. A repeat keeps its id."""
+    """Repeat or leave out documents until the sources have their target weights. A repeat keeps its id.
+
+    Null is a source of its own, rows equal in id and text share their fate, and a source without words goes.
+    """
     return mix_documents(docs, cycling_weights(docs, jobs.SOURCE_WEIGHTS))
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None) -> DataFrame:
-    """Store the mix as token shards, and list each document as it is read back from them."""
+    """Store the mix as token shards, and list each document as it is read back from them.
+
+    An empty text gives only the end id. Null ids come last, and each repeat is stored again.
+    """
     return jobs.stored_as_tokens(docs, folder)
 
 
