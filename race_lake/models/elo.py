@@ -68,14 +68,15 @@ def _surprises(rated: DataFrame) -> DataFrame:
     The weights add up, so a field of any size shrinks to a few hundred grid points at most.
     """
     position = F.col("rating") / _GRID_SPACING
-    cell = F.floor(position)
 
     def grid_point(offset: int) -> Column:
-        share = prod((position - cell - other) / (offset - other) for other in _GRID_OFFSETS if other != offset)
-        return F.struct(((cell + offset) * _GRID_SPACING).alias("point"), share.alias("share"))
+        others = [other for other in _GRID_OFFSETS if other != offset]
+        share = F.expr(" * ".join(f"(within - {other})" for other in others)) / prod(offset - other for other in others)
+        return F.struct(((F.col("cell") + offset) * _GRID_SPACING).alias("point"), share.alias("share"))
 
     grids = (
-        rated.select("race_Id", F.inline(F.array(*map(grid_point, _GRID_OFFSETS))))
+        rated.withColumns({"cell": F.floor(position), "within": position - F.floor(position)})
+        .select("race_Id", F.inline(F.array(*map(grid_point, _GRID_OFFSETS))))
         .groupBy("race_Id", "point")
         .agg(F.sum("share").alias("weight"))
         .groupBy("race_Id")
