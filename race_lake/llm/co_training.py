@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -95,7 +96,7 @@ def _co_train(documents: DataFrame, labels: DataFrame, settings: CoTraining) ->
     markers = marker_words(sample, settings.markers_per_class)
     described = materialize(_described(documents, markers, settings))
     labelled = _in_memory(described.join(F.broadcast(sample.select("key", "label")), "key").dropDuplicates(["key"]))
-    unlabelled = materialize(described.dropDuplicates(["key"]).join(known, "doc_id", "left_anti"))
+    unlabelled = materialize(described.join(known, "doc_id", "left_anti"))
 
     views = {view: _fit_view(view, labelled, labelled[:0]) for view in _OTHER_VIEW}
     model = QualityModel(settings, markers, views, prior_log_odds(labelled["label"].to_numpy()), [])
@@ -172,14 +173,21 @@ def _surest_verdicts(unlabelled: DataFrame, model: QualityModel, quota: int) ->
     opinions = [F.struct(F.lit(view).alias("teacher"), F.col(f"{view}_log_odds").alias("odds")) for view in _OTHER_VIEW]
     sure = (
         _with_log_odds(unlabelled, model)
-        .select("key", *_OTHER_VIEW, F.inline(F.array(*opinions)))
+        .select("key", F.inline(F.array(*opinions)))
         .where(F.abs("odds") >= math.log(model.settings.confidence / (1 - model.settings.confidence)))
-        .withColumns({"label": (F.col("odds") > 0).cast("double"), "salt": F.pmod(F.hash("key"), _SALTS)})
+        .withColumn("label", (F.col("odds") > 0).cast("double"))
     )
-    for keys in (["teacher", "label", "salt"], ["teacher", "label"]):
-        sure = top_per_key(sure, keys, [F.abs("odds").desc(), F.xxhash64("key")], quota)
+    # Few verdicts cover all documents, so each is first cut down within many random shares.
+    order = [F.abs("odds").desc(), F.xxhash64("key")]
+    salted = sure.withColumn("salt", F.pmod(F.hash("key"), _SALTS))
+    shortlist = materialize(top_per_key(salted, ["teacher", "label", "salt"], order, quota))
     good = round(quota * float(sigmoid(model.prior)))
-    return sure.where(F.col("place") <= F.when(F.col("label") == 1, good).otherwise(quota - good))
+    chosen = (
+        shortlist.where((F.col("teacher") == teacher) & (F.col("label") == label)).orderBy(*order).limit(count)
+        for teacher in _OTHER_VIEW
+        for label, count in enumerate([quota - good, good])
+    )
+    return unlabelled.join(F.broadcast(reduce(DataFrame.union, chosen)), "key").dropDuplicates(["key", "teacher"])
 
 
 def _scores(described: DataFrame, model: QualityModel) -> DataFrame:
