@@ -7,7 +7,6 @@ repeated attempt left behind.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 from urllib.parse import quote
 from uuid import uuid4
@@ -38,8 +37,9 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def task_count(spark: SparkSession, total_bytes: int | None) -> int:
-    """Enough tasks to use every core and to give none much more than ``BYTES_PER_TASK``."""
-    return max(spark.sparkContext.defaultParallelism, math.ceil((total_bytes or 0) / BYTES_PER_TASK))
+    """Tasks of about ``BYTES_PER_TASK`` at most, in whole waves, so that the last ones leave no core idle."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores * max(1, round((total_bytes or 0) / BYTES_PER_TASK / cores))
 
 
 def spread_by_bytes(listing: DataFrame, *order: str) -> DataFrame:
