@@ -66,7 +66,7 @@ def screen_files(
     """
 
     def sort_batch(arrivals: DataFrame, update: Update) -> None:
-        landed = landing.files_of(arrivals)
+        landed = landing.files_of(warehouse.spark, arrivals)
         if landing.bundled:
             landed = first_landings(landed, update.read(VERDICT_TABLE) if VERDICT_TABLE in update else landed.limit(0))
         judged = judge_files(landed).withColumn("body", F.when(F.col("quarantined"), F.col("body"))).persist()

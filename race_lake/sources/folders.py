@@ -52,9 +52,9 @@ class WatchedFolder:
         reader = spark.readStream.options(maxFilesPerTrigger=_FILES_PER_BATCH, **ANY_FILE_AGE, **options)
         return reader.load(stream_source(spark, self.path), "binaryFile", _LISTING).select("path")
 
-    def files_of(self, arrivals: DataFrame) -> DataFrame:
+    def files_of(self, spark: SparkSession, arrivals: DataFrame) -> DataFrame:
         """The files of one batch of ``arrivals``, each in one piece."""
-        return self._whole_files(arrivals.sparkSession, arrived_paths(arrivals))
+        return self._whole_files(spark, arrived_paths(arrivals))
 
     def add_bundle(self, landed: DataFrame) -> None:
         """Land many files at once, leaving earlier ones as they are."""

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from race_lake.operators.conform import conform
 from race_lake.operators.latest import first_per_key
+from race_lake.session import run_together
 from race_lake.sources.folders import WatchedFolder, arrived_paths
 from race_lake.sources.lines import body_lines, loose_lines
+from race_lake.sources.tables import on_all_cores
 from race_lake.storage import files
 from race_lake.storage.scratch import materialize
 from race_lake.storage.warehouse import Snapshot
@@ -28,7 +30,7 @@ def first_landings(landed: DataFrame, loaded: DataFrame) -> DataFrame:
     counted = names.groupBy("file_name").agg(F.count_if("new").alias("new"), F.count("*").alias("all"))
     repeated = counted.where((F.col("new") > 0) & (F.col("all") > 1))
     if repeated.isEmpty():
-        return landed
+        return on_all_cores(landed)
     repeated = materialize(repeated)
     rivals = landed.join(repeated.where(F.col("new") == F.col("all")), "file_name", "left_semi")
     return landed.join(repeated, "file_name", "left_anti").union(first_per_key(rivals, ["file_name"], landed.columns))
@@ -49,13 +51,21 @@ def ingest_files(
         files.create_folder(spark, target)
 
     def write_draft(arrivals: DataFrame, draft: str) -> None:
-        if folder.bundled:
-            landed = folder.files_of(arrivals).where(F.col("file_name").endswith(suffix))
-            landed.select("file_name").write.parquet(f"{draft}/names")
-            lines = body_lines(first_landings(landed, spark.read.schema("file_name string").parquet(targets["names"])))
-        else:
-            lines = loose_lines(spark, arrived_paths(arrivals))
-        conform(parse(lines), tables.tables[name].schema).write.parquet(f"{draft}/rows")
+        def write_rows(lines: DataFrame) -> None:
+            conform(parse(lines), tables.tables[name].schema).write.parquet(f"{draft}/rows")
+
+        if not folder.bundled:
+            write_rows(loose_lines(spark, arrived_paths(arrivals)))
+            return
+        landed = folder.files_of(spark, arrivals).where(F.col("file_name").endswith(suffix))
+        loaded = spark.read.schema("file_name string").parquet(targets["names"])
+        run_together(
+            spark,
+            [
+                lambda: write_rows(body_lines(first_landings(landed, loaded))),
+                lambda: landed.select("file_name").write.parquet(f"{draft}/names"),
+            ],
+        )
 
     def load(arrivals: DataFrame, number: int) -> None:
         note = f"{work}/drafted/{number}"

@@ -6,7 +6,10 @@ the tables that it holds.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from race_lake import schemas
 from race_lake.storage.parquet import stream_parquet
@@ -19,6 +22,7 @@ INPUT_SCHEMAS = {
     "track_type_files": schemas.FILES,
     "run_requests": schemas.RUN_REQUESTS,
 }
+_MAX_SCANS = 6
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -43,8 +47,11 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def on_all_cores(landed: DataFrame) -> DataFrame:
     """A scan of landed files, ready to be parsed on all cores.
 
-    Their text compresses so well that a few input splits can hold minutes of parsing. They are
-    shuffled only when there are fewer splits than cores.
+    Their text compresses so well that a few input splits can hold minutes of parsing. Where cores would
+    be idle, several tasks therefore scan each split, and each keeps its own share. Nothing is shuffled.
     """
-    cores = landed.sparkSession.sparkContext.defaultParallelism
-    return landed.repartition(cores, "file_name") if landed.rdd.getNumPartitions() < cores else landed
+    cores, splits = landed.sparkSession.sparkContext.defaultParallelism, landed.rdd.getNumPartitions()
+    if not splits or (shares := min(cores // splits, _MAX_SCANS)) < 2:
+        return landed
+    share = F.pmod(F.hash("file_name"), shares)
+    return reduce(DataFrame.union, (landed.where(share == number) for number in range(shares)))

@@ -97,6 +97,12 @@ def test_each_file_is_loaded_once_however_late_or_often_it_is_written(spark, con
     assert len(loaded_after()) == 2
 
 
+def test_a_file_name_is_never_taken_for_a_pattern(spark, config):
+    names = ["a b+%20é.json", "a*.json", "{x,y}[1].json"]
+    write_loose(config.landing.path, *(FIRST | {"file_name": name} for name in names))
+    assert tuples(Pipeline(spark, config).run("raw_race").read("raw_race").select("file_name")) == list(zip(names))
+
+
 @pytest.mark.parametrize("job", [jobs.run_one_race, jobs.run_reference_increment, jobs.rebuild_from_history])
 @pytest.mark.side_by_side
 def test_a_repeated_job_appends_nothing(spark, messy_dir, tmp_path, job):
