@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from itertools import chain
 
 import numpy as np
@@ -14,7 +15,11 @@ from race_lake.llm.batches import TextFunction, Words
 _IDS = pa.list_(pa.uint32())
 _REMEMBERED_WORDS = 2_000_000
 _WORDS_PER_CALL = 256
-_PROBE = " It's 12 o'clock , isn't  it?\tYes\n\nno\x0b3 4\x0c. .\r\nÇa ́va 日本 語 of the New York "
+_PROBE = " It's 12 o'clock , isn't  it?\tYes\n\nno\x0b3 4\x0c. .\r\nÇa \u0301va 日本 語 of the New York "
+# An added token of another form could span words, or be taken for a plain one.
+_SPECIAL_TOKEN = re.compile(r"[<\[]\S+[>\]]")
+_PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?$"
+_PLAIN_PROBE = ["The", "END.", "Déjà,", "mcDuff", "a."]
 
 
 def text_encoder(definition: str) -> TextFunction:
@@ -27,8 +32,8 @@ def text_encoder(definition: str) -> TextFunction:
     tokenizer.no_truncation()
     tokenizer.no_padding()
     whole, *words = _encode(tokenizer, [_PROBE, *_PROBE.split()])
-    spaced_tokens = any(len(token.content.split()) != 1 for token in tokenizer.get_added_tokens_decoder().values())
-    if whole == list(chain.from_iterable(words)) and not spaced_tokens:
+    bracketed = all(_SPECIAL_TOKEN.fullmatch(token.content) for token in tokenizer.get_added_tokens_decoder().values())
+    if bracketed and whole == list(chain.from_iterable(words)):
         return _WordEncoder(tokenizer).encode
     return lambda texts: pa.array([_encode(tokenizer, [text])[0] for text in texts.to_pylist()], _IDS)
 
@@ -45,13 +50,25 @@ class _WordEncoder:
         tokenizer.add_tokens([AddedToken("\n", normalized=False)])
         self.tokenizer, self.separator = tokenizer, tokenizer.token_to_id("\n")
         self.words, self.ids = pa.array([], pa.string()), pa.array([], _IDS)
+        probe = pa.array(_PLAIN_PROBE)
+        self.by_stem = self._ids_by_stem(probe) == self._ids_of(probe)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text."""
         words = Words.of(texts.cast(pa.string()))
-        ids = self._ids_of(words.vocabulary).take(words.ids)
+        ids = (self._ids_by_stem if self.by_stem else self._ids_of)(words.vocabulary).take(words.ids)
         return pa.ListArray.from_arrays(ids.offsets.take(np.cumsum([0, *words.counts])), ids.values)
 
+    def _ids_by_stem(self, vocabulary: pa.Array) -> pa.Array:
+        """Where case does not matter and a closing mark stands alone, ``Word,`` reuses the ids of ``word``."""
+        plain = pc.match_substring_regex(vocabulary, _PLAIN_WORD)
+        stems = pc.if_else(plain, pc.ascii_lower(pc.ascii_rtrim(vocabulary, ".,")), vocabulary)
+        closed = pc.less(pc.binary_length(stems), pc.binary_length(vocabulary))
+        marks = pc.if_else(closed, pc.utf8_slice_codeunits(vocabulary, -1), "")
+        parts = pa.concat_arrays([stems, marks]).dictionary_encode()
+        ids = self._ids_of(parts.dictionary).take(parts.indices.to_numpy().reshape(2, -1).T.ravel())
+        return pa.ListArray.from_arrays(ids.offsets.to_numpy()[::2], ids.values)
+
     def _ids_of(self, vocabulary: pa.Array) -> pa.Array:
         places = pc.index_in(self.words, vocabulary).fill_null(-1).to_numpy()
         slots = np.full(len(vocabulary), -1)

@@ -55,6 +55,7 @@ def test_the_encoder_equals_the_tokenizer_on_whole_texts(name):
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
     encode = text_encoder(tokenizer.to_str())
     pieces = [*" \t\n\r\x0b\x0c\x1c\x85\xa0\u2028\u0301", "'s", "'", "Σ", "İ", "12", "the", "<|endoftext|>", "!", "😀"]
+    pieces += ["<|ENDOFTEXT|>", "The", "É", "ß", ".", ", ", " "]
 
     @settings(max_examples=150, deadline=None, database=None, derandomize=True)
     @given(st.lists(st.lists(st.sampled_from(pieces) | st.text(max_size=3)).map("".join), min_size=1, max_size=5))
