@@ -30,10 +30,11 @@ from race_lake.llm.shared_files import (
     write_with_manifest,
 )
 from race_lake.llm.tokenizing import text_encoder
+from race_lake.session import session_settings
 from race_lake.storage import files
 from race_lake.storage.scratch import materialize
 
-_ENCODED_BYTES = 8 << 20
+_ENCODED_BYTES = 4 << 20
 _MANIFEST = "file string, offset long, bytes long, task long, start_in_task long, n_tokens long, n_documents long"
 
 
@@ -87,7 +88,9 @@ def write_token_shards(
 
         return ordered.mapInArrow(write, _MANIFEST)
 
-    write_with_manifest(spark, folder, write_into)
+    # Spark's default batches of 64 MB would be held several times over, on both sides of the pipe.
+    with session_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(_ENCODED_BYTES)}):
+        write_with_manifest(spark, folder, write_into)
 
 
 def list_shards(spark: SparkSession, folder: str) -> DataFrame:
@@ -129,7 +132,10 @@ def read_span(spark: SparkSession, folder: str, start: int, stop: int) -> DataFr
 def _encoded(batches: Iterator[pa.RecordBatch], encode: TextFunction) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices_of(byte_lengths(batch["text"]), _ENCODED_BYTES):
-            yield pa.record_batch({"doc_id": batch["doc_id"][part], "ids": encode(batch["text"][part])})
+            ids = encode(batch["text"][part])
+            # Arrow would keep its working memory, which the grammar's arrays cannot reuse.
+            pa.default_memory_pool().release_unused()
+            yield pa.record_batch({"doc_id": batch["doc_id"][part], "ids": ids})
 
 
 def _in_shards(batches: Iterator[pa.RecordBatch], shard_tokens: int) -> Iterator[pa.RecordBatch]:
