@@ -13,10 +13,12 @@ from pyspark.sql import SparkSession
 Result = TypeVar("Result")
 
 # Results do not depend on these settings. They split skewed joins even where that costs another
-# shuffle, and keep streaming state off the heap with checkpoints that hold only the changes.
+# shuffle, list the folders of a small fact table without starting a job, and keep streaming state off
+# the heap with checkpoints that hold only the changes.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "64",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
