@@ -31,8 +31,11 @@ def url_path(url: Column) -> Column:
 
 
 def document_key(*content: str) -> Column:
-    """A key that is never null and tells documents apart even where their ids are equal or missing."""
-    return F.struct("doc_id", F.xxhash64(*content).alias("content"))
+    """A key that is never null and tells documents apart even where their ids are equal or missing.
+
+    It has the type that it would have when read from a table, so a join with stored keys keeps its partitioning.
+    """
+    return F.struct("doc_id", F.xxhash64(*content)).cast("struct<doc_id: long, content: long>")
 
 
 def unused_name(rows: DataFrame, name: str) -> str:
