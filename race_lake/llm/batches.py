@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -9,9 +10,11 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+BATCH_BYTES = 4 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _CHUNK_BYTES = 2 << 20
 
 TextFunction = Callable[[pa.Array], pa.Array]
@@ -28,6 +31,22 @@ def byte_lengths(texts: pa.Array) -> np.ndarray:
     return pc.binary_length(texts).to_numpy()
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand rows to Python 4 MB at a time from now on, unless the session has a size of its own.
+
+    Spark's default batches of 64 MB of text are held several times over, on both sides of the pipe.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
+def release_memory() -> None:
+    """Give back what a task has used, since its Python worker lives on."""
+    gc.collect()
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def map_texts(text: Column, prepare: Callable[[], TextFunction], returns: str) -> Column:
     """One value per text, null counting as empty. Each task calls ``prepare`` once to get its function."""
 
@@ -36,7 +55,9 @@ def map_texts(text: Column, prepare: Callable[[], TextFunction], returns: str) -
         function = prepare()
         for texts in batches:
             yield pa.concat_arrays([function(texts[part]) for part in slices_of(byte_lengths(texts), _CHUNK_BYTES)])
+        release_memory()
 
+    use_small_batches(SparkSession.active())
     return per_text(F.coalesce(text, F.lit("")))
 
 

@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from race_lake.llm.batches import TextFunction, byte_lengths, slices_of
+from race_lake.llm.batches import BATCH_BYTES, TextFunction, byte_lengths, release_memory, slices_of, use_small_batches
 from race_lake.llm.grammar import Grammar
 from race_lake.llm.shared_files import (
     create_task_file,
@@ -30,11 +30,9 @@ from race_lake.llm.shared_files import (
     write_with_manifest,
 )
 from race_lake.llm.tokenizing import text_encoder
-from race_lake.session import session_settings
 from race_lake.storage import files
 from race_lake.storage.scratch import materialize
 
-_ENCODED_BYTES = 4 << 20
 _MANIFEST = "file string, offset long, bytes long, task long, start_in_task long, n_tokens long, n_documents long"
 
 
@@ -84,13 +82,13 @@ def write_token_shards(
         def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             encoded = _encoded(batches, text_encoder(definition.value))
             shards = (_compress(rows, end_id, max_rules) for rows in _in_shards(encoded, shard_tokens))
-            return _append_to_file(shards, target)
+            yield from _append_to_file(shards, target)
+            release_memory()
 
         return ordered.mapInArrow(write, _MANIFEST)
 
-    # Spark's default batches of 64 MB would be held several times over, on both sides of the pipe.
-    with session_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(_ENCODED_BYTES)}):
-        write_with_manifest(spark, folder, write_into)
+    use_small_batches(spark)
+    write_with_manifest(spark, folder, write_into)
 
 
 def list_shards(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,6 +108,7 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
             buffers = [None, pa.py_buffer(4 * bounds), pa.py_buffer(shard.grammar.decode(0, entry["n_tokens"]))]
             ids = pa.Array.from_buffers(pa.large_binary(), len(shard.ends), buffers).cast(pa.binary())
             yield pa.record_batch({"doc_id": shard.doc_ids, "start": entry["start"] + bounds[:-1], "ids": ids})
+        release_memory()
 
     shards = spread_by_bytes(list_shards(spark, folder), "start")
     return shards.mapInArrow(read, "doc_id long, start long, ids binary")
@@ -131,7 +130,7 @@ def read_span(spark: SparkSession, folder: str, start: int, stop: int) -> DataFr
 
 def _encoded(batches: Iterator[pa.RecordBatch], encode: TextFunction) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in slices_of(byte_lengths(batch["text"]), _ENCODED_BYTES):
+        for part in slices_of(byte_lengths(batch["text"]), BATCH_BYTES):
             ids = encode(batch["text"][part])
             # Arrow would keep its working memory, which the grammar's arrays cannot reuse.
             pa.default_memory_pool().release_unused()
