@@ -2,7 +2,10 @@
 
 Repetition shrinks to almost nothing under zstandard, and encoded or random data hardly shrinks. Prose
 lies between, in a band that sinks as texts get longer. Chunks of a fixed size are judged too, since
-the ratio of a whole text can hide junk of one kind behind junk of the other. Nothing is shuffled.
+the ratio of a whole text can hide junk of one kind behind junk of the other.
+
+Fixed limits must be wide enough for any prose. Within one corpus and language the band is far narrower,
+so it can be fitted to the ratios of all documents. The texts are read once and never shuffled.
 """
 
 from __future__ import annotations
@@ -13,14 +16,19 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from race_lake.functions.conditions import first_match
 from race_lake.llm.batches import Words, map_texts, struct_of
+from race_lake.operators.joins import lookup
+from race_lake.storage.scratch import materialize
 
 _SYMBOL = "[#*$%&|<>]"
 _WINDOW_WORDS = 3
+_CLASSES_PER_DOUBLING = 4
+_NEIGHBOUR_CLASSES = 2
+_RATIO_DIGITS = 3
 _MEASURES = """
     n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,
     ratio double, low_limit double, high_limit double, repetitive_share double, incompressible_share double
@@ -58,13 +66,33 @@ class Bands:
         return np.interp(scale, np.log2(knots), low), np.interp(scale, np.log2(knots), high)
 
 
-def judge_compression(documents: DataFrame, bands: Bands = Bands()) -> DataFrame:
+@dataclass(frozen=True)
+class Fitting:
+    """How the band for whole texts is narrowed to what is usual among documents alike in length and in ``by``.
+
+    Its limits lie ``fence`` interquartile ranges outside the quartiles of their ratios, and at least
+    ``low_margin`` of the median below it and ``high_margin`` above. The latter is wider because names,
+    numbers and quotations make sound prose less compressible. A text may always compress ``slack_bytes``
+    better or worse than the median, so one repeated line does not condemn a short one. Quartiles of under
+    ``min_documents`` say too little, so the fixed limits stay there.
+    """
+
+    by: tuple[str, ...] = ()
+    fence: float = 2.5
+    low_margin: float = 0.09
+    high_margin: float = 0.25
+    slack_bytes: int = 96
+    min_documents: int = 20
+
+
+def judge_compression(documents: DataFrame, bands: Bands = Bands(), fitting: Fitting | None = None) -> DataFrame:
     """Every ``doc_id`` with its counts and ratios, whether it is ``kept`` and otherwise the first ``reason``.
 
     ``base_failed`` marks texts with too few words, or too many in three-word windows that recur. A
     null or empty text has counts of zero and a ratio of one, and fails as too short. Texts of any
     length are measured whole, and one exactly on a limit is kept. Each input row gives one row, also
-    with a null or repeated id.
+    with a null or repeated id, and an empty table gives none. With ``fitting``, all documents that pass
+    the base rule narrow the band, which never gets wider than ``bands``; null is a group like any other.
     """
 
     def measure(texts: pa.Array) -> pa.Array:
@@ -83,10 +111,52 @@ def judge_compression(documents: DataFrame, bands: Bands = Bands()) -> DataFrame
             "chunks_out_of_band": F.col("repetitive_share") + F.col("incompressible_share") > bands.max_chunk_share,
         }
     )
-    measured = documents.select("doc_id", measures.alias("measures")).select("doc_id", "measures.*")
+    if fitting is None:
+        measured = documents.select("doc_id", measures.alias("measures")).select("doc_id", "measures.*")
+    else:
+        classed = documents.select("doc_id", measures.alias("measures"), _peers(fitting))
+        stored = materialize(classed.select("doc_id", "measures.*", "peers"))
+        fitted = materialize(_fitted_limits(stored.where(~too_short & ~repeated), fitting))
+        narrowed = {"low_limit": F.greatest("low_limit", "low"), "high_limit": F.least("high_limit", "high")}
+        measured = lookup(stored, fitted, "peers").withColumns(narrowed).drop(*fitted.columns)
     return measured.withColumns({"base_failed": too_short | repeated, "kept": reason.isNull(), "reason": reason})
 
 
+def _peers(fitting: Fitting) -> Column:
+    """What the documents that share a band have in common: their ``group`` and their class of ``length``."""
+    length = F.floor(_CLASSES_PER_DOUBLING * F.log2(F.greatest(F.octet_length("text"), F.lit(1))))
+    group = F.array(*(F.col(name).cast("string") for name in fitting.by)).cast("array<string>")
+    return F.struct(group.alias("group"), length.alias("length")).alias("peers")
+
+
+def _fitted_limits(measured: DataFrame, fitting: Fitting) -> DataFrame:
+    """The ``low`` and ``high`` limit of all ``peers`` that are numerous enough.
+
+    Ratios are counted in a histogram first, so a class of any size has about a thousand rows at most. A
+    large group of copies would shrink the band of its class around itself. So no limit may be tighter than
+    the median of those of the neighbouring lengths, among which a length without limits counts as loosest.
+    """
+    histogram = measured.groupBy("peers", F.round("ratio", _RATIO_DIGITS).alias("ratio")).count()
+    quartiles = F.percentile("ratio", [0.25, 0.5, 0.75], F.col("count")).alias("quartiles")
+    classes = histogram.groupBy("peers").agg(quartiles, F.sum("count").alias("documents"))
+    first, median, third = (F.col("quartiles")[place] for place in range(3))
+    reach = fitting.fence * (third - first)
+    slack = fitting.slack_bytes / F.pow(2.0, F.col("peers.length") / _CLASSES_PER_DOUBLING)
+    fences = {
+        "low": F.least(first - reach, (1 - fitting.low_margin) * median, median - slack),
+        "high": F.greatest(third + reach, (1 + fitting.high_margin) * median, median + slack),
+    }
+    near = Window.partitionBy("peers.group").orderBy("peers.length")
+
+    def widened(limit: str, loosest: float) -> Column:
+        limits = F.collect_list(limit).over(near.rangeBetween(-_NEIGHBOUR_CLASSES, _NEIGHBOUR_CLASSES))
+        usual = F.coalesce(F.get(F.sort_array(limits, asc=loosest > 0), _NEIGHBOUR_CLASSES), F.lit(loosest))
+        return (F.greatest if loosest > 0 else F.least)(limit, usual).alias(limit)
+
+    fenced = classes.where(F.col("documents") >= fitting.min_documents).withColumns(fences)
+    return fenced.select("peers", widened("low", -np.inf), widened("high", np.inf))
+
+
 def _counts(texts: pa.Array, encoded: list[bytes]) -> dict[str, np.ndarray]:
     words = Words.of(texts)
     in_repeat = np.zeros(len(words.ids), bool)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from race_lake.llm.co_training import classify_quality
-from race_lake.llm.compression_bands import judge_compression
+from race_lake.llm.compression_bands import Fitting, judge_compression
 from race_lake.llm.decontamination import list_leaks
 from race_lake.llm.main_text import extract_main_text
 from race_lake.llm.mixing import cycling_weights, plan_mix
@@ -56,8 +56,8 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compression_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge every document by its word counts and by how well it compresses."""
-    judged = judge_compression(read_texts(spark, data_dir, "documents"))
+    """Judge every document by its word counts, and by how it compresses beside others of its length and language."""
+    judged = judge_compression(read_texts(spark, data_dir, "documents"), fitting=Fitting(by=("lang",)))
     first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
     return judged.select(*first, *(name for name in judged.columns if name not in first))
 

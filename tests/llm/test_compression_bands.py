@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 
 from race_lake.llm.batches import Words
-from race_lake.llm.compression_bands import Bands, judge_compression
+from race_lake.llm.compression_bands import Bands, Fitting, judge_compression
 from tests.llm.corpus import bag, documents, odd_documents, prose
 
 COUNTS = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
@@ -75,3 +75,35 @@ def test_limits_are_interpolated_by_the_logarithm_of_the_length():
 
 def test_an_empty_table_gets_no_verdicts(spark):
     assert judge_compression(documents(spark, [])).isEmpty()
+    assert judge_compression(documents(spark, []), fitting=Fitting()).isEmpty()
+
+
+def stuffed(seed, words):
+    """Prose with a filler after every word, which the fixed limits let pass."""
+    return prose(seed, words).replace(" ", "$$ ")
+
+
+def rejections(spark, rows, fitting):
+    judged = judge_compression(documents(spark, rows), fitting=fitting)
+    return {row.doc_id: row.reason for row in judged.where("NOT kept").collect()}
+
+
+def test_fitted_bands_reject_what_is_unusual_in_its_own_language(spark):
+    rows = [(number, prose(number, 200 + number), None) for number in range(600)]
+    rows += [(1000, stuffed("junk", 300), None), (1001, f"{prose('code', 330)} {noise(1, 20)}", None)]
+    rows += [(1002, stuffed("other script", 300), "xx")]
+    unusual = {1000: "repetitive", 1001: "incompressible"}
+    assert rejections(spark, rows, None) == {}
+    assert rejections(spark, rows, Fitting(by=("lang",))) == unusual
+    assert rejections(spark, rows, Fitting()) == unusual | {1002: "repetitive"}
+
+
+def test_a_large_group_of_copies_does_not_push_prose_out_of_its_band(spark):
+    rows = [(number, prose(number, 200 + number)) for number in range(600)]
+    rows += [(1000 + number, f"{stuffed('copied', 300)} {number}") for number in range(900)]
+    assert rejections(spark, rows, Fitting()) == {}
+
+
+def test_too_few_documents_keep_the_fixed_limits(spark):
+    odd = documents(spark, odd_documents(long_words=5000))
+    assert bag(judge_compression(odd, fitting=Fitting(by=("lang", "ratio")))) == bag(judge_compression(odd))
