@@ -4,6 +4,8 @@ The rules are stored as Arrow files, sorted by the 64-bit xxhash of their text.
 the files once, and its tasks share them through a memory map. A URL is turned into the few rule texts
 that could fit it. Their digests are looked up by binary search, a batch at a time, and a hit counts
 only if the stored text is equal too. The pages are not shuffled.
+
+An index that is too large for one executor stays where it is, and the lookups travel to its files instead.
 """
 
 from __future__ import annotations
@@ -11,16 +13,18 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkFiles
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from race_lake.llm.columns import ascii_lower, url_host, url_path
-from race_lake.llm.shared_files import create_task_file, read_manifest, write_with_manifest
+from race_lake.llm.shared_files import create_task_file, open_file, read_manifest, write_with_manifest
+from race_lake.operators.joins import lookup
 from race_lake.storage.scratch import materialize
 
 _MANIFEST = "file string, bytes long, shard int, shards int, host_labels array<int>, path_lengths array<int>"
@@ -37,7 +41,12 @@ class DigestArray:
     @classmethod
     def mapped(cls, path: str) -> DigestArray:
         """Map a file into memory without copying it."""
-        stored = pa.ipc.open_file(pa.memory_map(path)).get_batch(0)
+        return cls.read(pa.memory_map(path))
+
+    @classmethod
+    def read(cls, file: pa.NativeFile) -> DigestArray:
+        """The rules of an open file."""
+        stored = pa.ipc.open_file(file).get_batch(0)
         return cls(stored["digest"].to_numpy(zero_copy_only=True), stored["rule"], stored["verdict"])
 
     def find(self, digests: np.ndarray, rules: pa.Array) -> np.ndarray:
@@ -98,32 +107,61 @@ def judge_urls(
     A rule fits its host and all subdomains, if the path starts with its own. The longest rule decides,
     and of equally long ones that with the longer host. Without a rule the verdict is ``default``, as for
     a url that is null or has no ``://``, whose host and path are empty. Each input row gives one row,
-    also with a null or repeated id. The index takes disk on every executor, so one of over
-    ``max_index_bytes`` is refused.
+    also with a null or repeated id, and an empty table gives none. An index of up to ``max_index_bytes``
+    is copied to every executor's disk; a larger one gives the same rows by shuffling the addresses.
     """
-    shards = _distribute(pages.sparkSession, index_folder, max_index_bytes)
+    shards = [row.asDict() for row in read_manifest(pages.sparkSession, index_folder).collect()]
+    url = F.col("url")
+    parsed = pages.select(F.col("page_id").cast("long"), url_host(url).alias("host"), url_path(url).alias("path"))
+    decide = _decide_in_place if sum(shard["bytes"] for shard in shards) <= max_index_bytes else _decide_by_shard
+    return decide(parsed, shards).select(*parsed.columns, "rule", "verdict").fillna({"verdict": default})
+
+
+def _decide_in_place(parsed: DataFrame, shards: list[dict]) -> DataFrame:
+    """Add ``rule`` and ``verdict``. Every executor, also one that joins later, fetches and maps all files."""
+    for shard in shards:
+        parsed.sparkSession.sparkContext.addFile(shard["path"])
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         arrays = [(shard, DigestArray.mapped(SparkFiles.get(shard["file"]))) for shard in shards]
         for batch in batches:
             rules, verdicts = _longest_listed(batch["candidates"], arrays)
-            judged = batch.drop_columns("candidates").append_column("rule", rules)
-            yield judged.append_column("verdict", verdicts.fill_null(default))
+            yield batch.drop_columns("candidates").append_column("rule", rules).append_column("verdict", verdicts)
 
-    url = F.col("url")
-    parsed = pages.select(F.col("page_id").cast("long"), url_host(url).alias("host"), url_path(url).alias("path"))
     asking = parsed.withColumn("candidates", _candidate_rules(shards))
     return asking.mapInArrow(judge, "page_id long, host string, path string, rule string, verdict string")
 
 
-def _distribute(spark: SparkSession, folder: str, max_bytes: int) -> list[dict]:
-    """Have every executor, also one that joins later, fetch the files of an index. Returns one entry per file."""
-    shards = [row.asDict() for row in read_manifest(spark, folder).collect()]
-    if (size := sum(shard["bytes"] for shard in shards)) > max_bytes:
-        raise ValueError(f"the index has {size} bytes, over the {max_bytes} that an executor may hold")
-    for shard in shards:
-        spark.sparkContext.addFile(shard["path"])
-    return shards
+def _decide_by_shard(parsed: DataFrame, shards: list[dict]) -> DataFrame:
+    """The same, with each task holding one file at a time.
+
+    Equal addresses ask once. Lookups are dealt out in even ranges of their file and the hash of their
+    address, so a rule that a third of all addresses ask for gets a third of the tasks.
+    """
+    paths = {shard["shard"]: shard["path"] for shard in shards}
+
+    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        @lru_cache(maxsize=1)
+        def array_of(shard: int) -> DigestArray:
+            with open_file(paths[shard]) as file:
+                return DigestArray.read(file)
+
+        for batch in batches:
+            for shard in sorted(paths.keys() & batch["shard"].unique().to_pylist()):
+                array, asked = array_of(shard), batch.filter(pc.equal(batch["shard"], shard))
+                places = array.find(asked["digest"].to_numpy(), asked["rule"])
+                listed = asked.select(["host", "path", "rank", "rule"]).filter(places >= 0)
+                yield listed.append_column("verdict", array.verdicts.take(places[places >= 0]))
+
+    addresses = materialize(parsed.select("host", "path").distinct())
+    candidates = addresses.select("*", F.posexplode(_candidate_rules(shards)).alias("rank", "candidate"))
+    shard = F.pmod("candidate.digest", shards[0]["shards"]).alias("shard")
+    lookups = candidates.select("host", "path", "rank", "candidate.*", shard)
+    routed = lookups.repartitionByRange("shard", F.xxhash64("host", "path")).sortWithinPartitions("shard")
+    hits = routed.mapInArrow(probe, "host string, path string, rank int, rule string, verdict string")
+    longest = F.min(F.struct(-F.length("rule"), "rank", "rule", "verdict")).alias("longest")
+    decided = hits.groupBy("host", "path").agg(longest).select("host", "path", "longest.rule", "longest.verdict")
+    return lookup(parsed, decided, ["host", "path"])
 
 
 def _candidate_rules(shards: list[dict]) -> Column:

@@ -12,6 +12,8 @@ from tests.llm.corpus import PAGES, bag, frame
 
 RULES = pa.schema({"host": pa.string(), "path": pa.string(), "verdict": pa.string()})
 
+either_way = pytest.mark.parametrize("max_index_bytes", [1 << 30, 0], ids=["in_place", "by_shard"])
+
 
 def judged(spark, folder, rules, rows, shard_rules=1000, **options):
     write_rule_index(frame(spark, RULES, rules), str(folder / "index"), shard_rules)
@@ -25,7 +27,8 @@ def test_rules_with_equal_digests_are_told_apart_by_their_text():
     assert stored.find(np.array(digests), pa.array(rules)).tolist() == list(asked.values())
 
 
-def test_urls_are_cut_and_matched_as_stated(spark, tmp_path):
+@either_way
+def test_urls_are_cut_and_matched_as_stated(spark, tmp_path, max_index_bytes):
     rules = [("NET", "/", "block"), ("example.net", "/en/", "allow"), ("ads.example", None, "block")]
     rules += [("ads.example", "", "allow"), (None, "/", "block"), ("", "", "block"), ("org", "/", None)]
     expected = {
@@ -41,11 +44,12 @@ def test_urls_are_cut_and_matched_as_stated(spark, tmp_path):
         **dict.fromkeys(["example.net/en/", "", None], ("", "", None, "unknown")),
     }
     rows = [(page_id, url) for url in expected for page_id in (1, 1, None)]
-    found = judged(spark, tmp_path, rules, rows, default="unknown")
+    found = judged(spark, tmp_path, rules, rows, default="unknown", max_index_bytes=max_index_bytes)
     assert bag(found) == Counter((page_id, *expected[url]) for page_id, url in rows)
 
 
-def test_a_sharded_index_equals_trying_every_rule(spark, tmp_path):
+@either_way
+def test_a_sharded_index_equals_trying_every_rule(spark, tmp_path, max_index_bytes):
     draw = random.Random(1)
 
     def address(labels, letters):
@@ -60,16 +64,22 @@ def test_a_sharded_index_equals_trying_every_rule(spark, tmp_path):
         return ("".join(best), rules[best]) if best else (None, "allow")
 
     rows = [(number, f"http://{host}{path}") for number, (host, path) in enumerate(urls)]
-    found = judged(spark, tmp_path, [(*rule, verdict) for rule, verdict in rules.items()], rows, shard_rules=20)
+    listed = [(*rule, verdict) for rule, verdict in rules.items()]
+    found = judged(spark, tmp_path, listed, rows, shard_rules=20, max_index_bytes=max_index_bytes)
     assert len(list(tmp_path.glob("index/*.arrow"))) > 4
     assert bag(found) == Counter((number, *url, *decide(*url)) for number, url in enumerate(urls))
 
 
-def test_empty_tables_and_an_oversized_index(spark, tmp_path):
-    rule, page = ("net", "/", "block"), (1, "http://a.net/")
-    assert bag(judged(spark, tmp_path / "a", [], [page]), "rule", "verdict") == Counter([(None, "allow")])
-    assert judged(spark, tmp_path / "b", [rule], []).isEmpty()
-    with pytest.raises(ValueError, match="may hold"):
-        judged(spark, tmp_path / "c", [rule], [page], max_index_bytes=1)
+def test_an_oversized_index_is_not_copied_to_the_executors(spark, tmp_path):
+    found = judged(spark, tmp_path, [("net", "/", "block")], [(1, "http://a.net/")], max_index_bytes=1)
+    assert bag(found, "rule", "verdict") == Counter([("net/", "block")])
+    assert not [path for path in spark.sparkContext.listFiles if str(tmp_path) in path]
+
+
+@either_way
+def test_empty_tables_and_a_malformed_rule(spark, tmp_path, max_index_bytes):
+    rule, page, way = ("net", "/", "block"), (1, "http://a.net/"), {"max_index_bytes": max_index_bytes}
+    assert bag(judged(spark, tmp_path / "a", [], [page], **way), "rule", "verdict") == Counter([(None, "allow")])
+    assert judged(spark, tmp_path / "b", [rule], [], **way).isEmpty()
     with pytest.raises(ValueError, match="slash"):
         judged(spark, tmp_path / "d", [("net", "work", "block")], [page])
