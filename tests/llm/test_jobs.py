@@ -11,7 +11,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from race_lake.llm import jobs
+from race_lake.llm import cli, jobs
 from race_lake.sql_definitions import definition
 from race_lake.storage.scratch import materialize
 from tests.compare import assert_same_rows
@@ -121,3 +121,13 @@ def test_each_stage_drops_what_it_is_for_and_the_shards_hold_the_mix(spark, fold
 
 def test_the_pipeline_runs_on_empty_tables(spark, folders):
     assert corpus_pipeline.run(spark, folders["empty"]).isEmpty()
+
+
+def test_the_command_line_offers_every_job_and_stores_its_result(spark, folders, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    rules, verdicts = tmp_path / "rules", str(tmp_path / "verdicts")
+    cli.main(["url_verdicts", "--data", folders["odd"], "--folder", str(rules), "--output", verdicts])
+
+    assert {job.__name__ for job in cli.JOBS} == RESULTS.keys()
+    assert list(rules.glob("*.arrow"))
+    assert spark.read.parquet(verdicts).where("page_id = 20").first().rule == "example.net/en/"
