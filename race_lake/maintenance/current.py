@@ -7,7 +7,7 @@ correction from a stale or repeated row, and their ledgers tell which input file
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from threading import Lock
 
 from pyspark.sql import DataFrame
@@ -18,7 +18,7 @@ from race_lake.functions.conditions import present
 from race_lake.layers.curated import RESULT_KEY, with_latest_track_type
 from race_lake.operators.conform import conform
 from race_lake.operators.joins import join_null_safe
-from race_lake.plans.datasets import DATASETS
+from race_lake.plans.datasets import DATASETS, Dataset
 from race_lake.storage.ledger import record_read, unread_rows
 from race_lake.storage.merge import Merge, merge_latest, merge_newest, swap_rows
 from race_lake.storage.scratch import materialize
@@ -64,7 +64,8 @@ def merge_new_files(update: Update, name: str, source: PayloadFiles, *more_upstr
     if name in update:
         newest = conform(dataset.build(arrivals, *more_upstream), update.tables[name].schema)
         if name == FACTS and _WITHDRAWALS in update:
-            newest = _without_withdrawn(update, materialize(newest))
+            newest = materialize(newest)
+            newest = _without_withdrawn(newest, update.read_near(_WITHDRAWALS, newest))
         merge = merge_newest(update, name, newest, dataset.key, dataset.order)
     else:
         merge = Merge.inserting(dataset.store(update, arrivals, *more_upstream))
@@ -101,7 +102,7 @@ def remove_withdrawn(update: Update) -> DataFrame:
 
     Every entry of that list is a fact, so the table alone tells which list it is. A payload without
     results leaves no row there and so withdraws nobody. Only buckets that have changed since the last
-    check are read. Each withdrawal is remembered, so that merging an older list does not undo it.
+    check are read. Each withdrawal is remembered, so that neither an older list nor a rebuild undoes it.
     """
     changes = update.changes_since(_CHECKED_FACTS, FACTS)
     reported = [*RESULT_KEY, "team_Id", "driver_Race_Final_Position", "driver_Race_Points"]
@@ -123,6 +124,19 @@ def remove_withdrawn(update: Update) -> DataFrame:
     return withdrawn.selectExpr(*reported, "refreshed_at AS last_listed_at", "newest.payload_id AS current_payload_id")
 
 
-def _without_withdrawn(update: Update, arrivals: DataFrame) -> DataFrame:
-    compared = arrivals.join(update.read_near(_WITHDRAWALS, arrivals), list(RESULT_KEY), "left")
+def respecting_withdrawals(update: Update, dataset: Dataset) -> Dataset:
+    """The dataset as a rebuild must define it: facts that were withdrawn stay out until a newer list has them."""
+    if dataset.name != FACTS or _WITHDRAWALS not in update:
+        return dataset
+    return replace(dataset, build=lambda results: _without_withdrawn(dataset.build(results), update.read(_WITHDRAWALS)))
+
+
+def forget_withdrawals(update: Update) -> None:
+    """For a replay of the landed files, which may no longer hold the lists that withdrew anyone."""
+    if _WITHDRAWALS in update:
+        update.tables[_WITHDRAWALS] = replace(update.tables[_WITHDRAWALS], folders=[])
+
+
+def _without_withdrawn(facts: DataFrame, withdrawals: DataFrame) -> DataFrame:
+    compared = facts.join(withdrawals, list(RESULT_KEY), "left")
     return compared.where(F.col("newest").isNull() | (F.struct(*_LIST_ORDER) > F.col("newest"))).drop("newest")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from race_lake import schemas
+from race_lake.maintenance.current import forget_withdrawals, respecting_withdrawals
 from race_lake.operators.conform import schema_differences
 from race_lake.plans.config import RunConfig
 from race_lake.plans.datasets import Dataset, Stage, watched_files, with_upstream
@@ -114,6 +115,8 @@ class Pipeline:
             for dataset in self.datasets.values():
                 if self._is_reset(dataset) if dataset.name in update else dataset in chosen:
                     update.reset_streamed(dataset.name, dataset.schema, self._history(dataset))
+                if dataset.name == "raw_race" and self._is_reset(dataset):
+                    forget_withdrawals(update)
 
     def _is_reset(self, dataset: Dataset) -> bool:
         """Resetting a table also resets the streams that read it, or they would get its rows twice."""
@@ -176,6 +179,6 @@ def _stages(datasets: Sequence[Dataset]) -> list[list[Dataset]]:
 
 
 def _recompute(update: Update, dataset: Dataset, consumed: Sequence[str]) -> None:
-    dataset.store(update, *map(update.read, dataset.upstream))
+    respecting_withdrawals(update, dataset).store(update, *map(update.read, dataset.upstream))
     if dataset.stage is Stage.CURATED:
         record_read(update, dataset.name, consumed)

@@ -1,5 +1,6 @@
 """What the upkeep jobs leave in the warehouse."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -11,6 +12,8 @@ from race_lake.maintenance.current import FACTS
 from race_lake.plans.datasets import DATASETS
 from race_lake.plans.jobs import fact_race_results, warehouse_config
 from race_lake.plans.pipeline import Pipeline
+from race_lake.sources.folders import WatchedFolder
+from race_lake.sources.tables import table_path
 from race_lake.sql_definitions import definition
 from race_lake.storage.catalog import default_database
 from race_lake.storage.warehouse import Warehouse
@@ -126,6 +129,23 @@ def test_later_corrections_withdraw_drivers_and_only_a_newer_list_brings_them_ba
     assert drivers_after_upsert(landed_file("appeal.json", "2025-07-03", listing("ada", "bo"))) == ["ada", "bo"]
 
 
+def test_a_run_keeps_withdrawn_drivers_out_until_the_raw_table_is_replayed(spark, tmp_path):
+    def facts_after_run(**options):
+        return tuples(Pipeline(spark, replace(config, **options)).run(FACTS).read(FACTS).select("driver_Id"))
+
+    lists = [["ada", "bo", "cy"], ["ada"]]
+    loads = [raw_row(n, "2024-06-01", document("r", list(map(result, names)))) for n, names in enumerate(lists)]
+    data_dir = write_tables(tmp_path / "data", raw_race=loads)
+    landing = WatchedFolder(table_path(data_dir, "landed_files"), bundled=True)
+    config = warehouse_config(spark, str(tmp_path / "warehouse"), history_dir=data_dir, landing=landing)
+    assert jobs.withdrawn_results(spark, data_dir, config.warehouse_dir).count() == 2
+
+    appeal = landed_file("appeal.json", "2025-07-01", document("r", [result("ada"), result("cy")]))
+    add_rows(data_dir, "landed_files", [appeal])
+    assert facts_after_run() == [("ada",), ("cy",)]
+    assert facts_after_run(full_refresh="raw_race") == [("ada",), ("bo",), ("cy",)]
+
+
 def test_merged_summaries_drop_emptied_groups_and_rename_untouched_ones(spark, tmp_path):
     stored = [document("r1", [result("ada", "red")], circuit_id="park"), document("r2", [result("bo", "blue")])]
     corrected = document("r1", [result("ada", team={"teamId": "blue", "teamName": "renamed"})])
