@@ -18,7 +18,8 @@ from race_lake.functions.conditions import present
 from race_lake.layers.curated import RESULT_KEY, with_latest_track_type
 from race_lake.operators.conform import conform
 from race_lake.operators.joins import join_null_safe
-from race_lake.plans.datasets import DATASETS, Dataset
+from race_lake.plans.datasets import Dataset
+from race_lake.plans.evolution import definitions_of, widened_for
 from race_lake.storage.ledger import record_read, unread_rows
 from race_lake.storage.merge import Merge, merge_latest, merge_newest, swap_rows
 from race_lake.storage.scratch import materialize
@@ -55,12 +56,13 @@ def merge_new_files(update: Update, name: str, source: PayloadFiles, *more_upstr
     """Merge the payloads of those files that a curated table has not seen, creating the table if need be.
 
     Of the facts, only the buckets of arriving races are read, and only those of their seasons written.
-    A table with other columns than the original ones, such as widened facts, is refused.
+    A widened warehouse is merged under its wider definitions.
     """
-    dataset, unread = DATASETS[name], unread_rows(update, name, source.scan)
+    datasets = definitions_of(update)
+    dataset, unread = datasets[name], unread_rows(update, name, source.scan)
     if unread is None:
         return Merge.inserting(no_rows(update.spark, dataset.stored_schema))
-    arrivals = DATASETS[dataset.upstream[0]].build(source.parse(unread))
+    arrivals = datasets[dataset.upstream[0]].build(widened_for(update, source.parse(unread)))
     if name in update:
         newest = conform(dataset.build(arrivals, *more_upstream), update.tables[name].schema)
         if name == FACTS and _WITHDRAWALS in update:

@@ -18,6 +18,7 @@ from race_lake.layers.history import History
 from race_lake.maintenance import current, export, reloads, running_summaries, versions
 from race_lake.maintenance.current import FACTS, PayloadFiles, merge_new_files
 from race_lake.operators.joins import join_null_safe
+from race_lake.plans.evolution import payload_schema_of
 from race_lake.session import run_together
 from race_lake.sources.payloads import parse_payloads
 from race_lake.sources.tables import on_all_cores, read_table
@@ -30,7 +31,7 @@ from race_lake.storage.warehouse import Update, Warehouse
 def upsert_fact_results(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Merge the landed files into the stored facts, and return all facts with what happened to each."""
     with _caught_up(spark, data_dir, warehouse_dir, FACTS) as update:
-        merge = merge_new_files(update, FACTS, _landed(spark, data_dir))
+        merge = merge_new_files(update, FACTS, _landed(update, data_dir))
     actions = merge.added.select(*curated.RESULT_KEY, "action")
     return join_null_safe(update.read(FACTS), actions, curated.RESULT_KEY, "left").fillna({"action": "kept"})
 
@@ -38,22 +39,23 @@ def upsert_fact_results(spark: SparkSession, data_dir: str, warehouse_dir: str |
 def upsert_dim_drivers(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Merge the landed files into the stored drivers, and return all drivers with what happened to each."""
     with _caught_up(spark, data_dir, warehouse_dir, "dim_drivers") as update:
-        merge = merge_new_files(update, "dim_drivers", _landed(spark, data_dir))
+        merge = merge_new_files(update, "dim_drivers", _landed(update, data_dir))
     actions = merge.outcomes.select("driver_Id", "action")
     return join_null_safe(update.read("dim_drivers"), actions, ["driver_Id"], "left").fillna({"action": "kept"})
 
 
 def upsert_summaries(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Carry the landed files through to all seven derived tables, and return the driver summary."""
-    history, landed = History(spark, data_dir), _landed(spark, data_dir).shared()
+    history = History(spark, data_dir)
     more_upstream = {FACTS: [], "dim_drivers": [], "dim_teams": [], "dim_circuits": [history.track_types]}
 
-    def merge(name: str) -> None:
+    def merge(name: str, landed: PayloadFiles) -> None:
         for source in (PayloadFiles(history.payloads), landed):
             merge_new_files(update, name, source, *more_upstream[name])
 
     with _caught_up(spark, data_dir, warehouse_dir) as update:
-        run_together(spark, [partial(merge, name) for name in more_upstream])
+        parsed_once = _landed(update, data_dir).shared()
+        run_together(spark, [partial(merge, name, parsed_once) for name in more_upstream])
         current.apply_track_types(update, history.track_types)
         running_summaries.update_summaries(update)
     return update.read("driver_performance_summary").drop("refreshed_at")
@@ -63,7 +65,7 @@ def backfill_season_partitions(spark: SparkSession, data_dir: str, warehouse_dir
     """Backfill the landed files into the stored facts, and report which seasons were rewritten."""
     with _caught_up(spark, data_dir, warehouse_dir, FACTS) as update:
         before = update.read(FACTS)
-        merge = merge_new_files(update, FACTS, _landed(spark, data_dir))
+        merge = merge_new_files(update, FACTS, _landed(update, data_dir))
     return current.season_report(before, update.read(FACTS), merge)
 
 
@@ -77,7 +79,7 @@ def merge_team_history(spark: SparkSession, data_dir: str, warehouse_dir: str |
     """Merge the landed files into the stored team versions, and return all with what happened to each."""
     states = []
     with _caught_up(spark, data_dir, warehouse_dir) as update:
-        for source in (PayloadFiles(History(spark, data_dir).payloads), _landed(spark, data_dir)):
+        for source in (PayloadFiles(History(spark, data_dir).payloads), _landed(update, data_dir)):
             if (unread := unread_rows(update, versions.TEAM_HISTORY_TABLE, source.scan)) is not None:
                 versions.merge_team_versions(update, source.parse(unread))
                 record_read(update, versions.TEAM_HISTORY_TABLE, source.scan.inputFiles())
@@ -111,8 +113,9 @@ def export_results_wide(spark: SparkSession, data_dir: str, warehouse_dir: str |
     return spark.table(export.publish_export(Warehouse(spark, warehouse_dir), wide)).select(*wide.columns)
 
 
-def _landed(spark: SparkSession, data_dir: str) -> PayloadFiles:
-    return PayloadFiles(read_table(spark, data_dir, "landed_files"), lambda new: parse_payloads(on_all_cores(new)))
+def _landed(update: Update, data_dir: str) -> PayloadFiles:
+    scan, declared = read_table(update.spark, data_dir, "landed_files"), payload_schema_of(update)
+    return PayloadFiles(scan, lambda new: parse_payloads(on_all_cores(new), declared=declared))
 
 
 @contextmanager

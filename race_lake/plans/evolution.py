@@ -16,6 +16,7 @@ from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 from race_lake import schemas
 from race_lake.layers import prepared
+from race_lake.operators.conform import widened_columns
 from race_lake.plans.datasets import DATASETS, Dataset, Sources
 from race_lake.sources.payloads import parse_payload_lines
 from race_lake.storage.warehouse import Snapshot
@@ -27,6 +28,18 @@ def definitions_of(tables: Snapshot) -> Mapping[str, Dataset]:
     return WIDE_DATASETS if widened else DATASETS
 
 
+def payload_schema_of(tables: Snapshot) -> StructType:
+    """The schema with which a warehouse reads landed documents."""
+    return _PAYLOAD if definitions_of(tables) is WIDE_DATASETS else schemas.PAYLOAD
+
+
+def widened_for(tables: Snapshot, payloads: DataFrame) -> DataFrame:
+    """Raw rows, converted to the wider schema if the warehouse has it."""
+    if definitions_of(tables) is not WIDE_DATASETS:
+        return payloads
+    return payloads.selectExpr(*widened_columns(payloads.schema, WIDE_DATASETS["raw_race"].schema))
+
+
 def _widened(declared: StructType, **fields: DataType) -> StructType:
     """The struct with some fields retyped in place, or added at the end."""
     changed = {name: StructField(name, kind) for name, kind in fields.items()}
@@ -36,11 +49,12 @@ def _widened(declared: StructType, **fields: DataType) -> StructType:
 _TEAM = _widened(schemas.TEAM, firstAppearance=schemas.INT)
 _RESULT = _widened(schemas.RESULT, points=schemas.DOUBLE, team=_TEAM, pitStops=schemas.INT)
 _RACE = _widened(schemas.RACE, results=ArrayType(_RESULT))
+_PAYLOAD = _widened(schemas.PAYLOAD, races=_RACE)
 _RESULT_COLUMNS = {"driver_Race_Points": schemas.DOUBLE, "pitStops": schemas.INT}
 
 
 def _payloads(lines: DataFrame, sources: Sources) -> DataFrame:
-    return parse_payload_lines(lines, sources.base_url, sources.strict, _widened(schemas.PAYLOAD, races=_RACE))
+    return parse_payload_lines(lines, sources.base_url, sources.strict, _PAYLOAD)
 
 
 def _results(payloads: DataFrame) -> DataFrame:

@@ -38,9 +38,11 @@ def payload_lines(landed: DataFrame) -> DataFrame:
     return body_lines(landed.where(F.col("file_name").endswith(JSON_SUFFIX)))
 
 
-def parse_payloads(landed: DataFrame, base_url: str = DEFAULT_BASE_URL, strict: bool = False) -> DataFrame:
+def parse_payloads(
+    landed: DataFrame, base_url: str = DEFAULT_BASE_URL, strict: bool = False, declared: StructType = schemas.PAYLOAD
+) -> DataFrame:
     """One raw row for every non-blank line of the JSON files. Works on streams too."""
-    return parse_payload_lines(payload_lines(landed), base_url, strict)
+    return parse_payload_lines(payload_lines(landed), base_url, strict, declared)
 
 
 def parse_payload_lines(

@@ -10,6 +10,7 @@ from race_lake.layers.history import History
 from race_lake.maintenance import export, jobs, versions
 from race_lake.maintenance.current import FACTS
 from race_lake.plans.datasets import DATASETS
+from race_lake.plans.evolution import WIDE_DATASETS
 from race_lake.plans.jobs import fact_race_results, warehouse_config
 from race_lake.plans.pipeline import Pipeline
 from race_lake.sources.folders import WatchedFolder
@@ -146,6 +147,22 @@ def test_a_run_keeps_withdrawn_drivers_out_until_the_raw_table_is_replayed(spark
     assert facts_after_run(full_refresh="raw_race") == [("ada",), ("bo",), ("cy",)]
 
 
+def test_a_merge_into_a_widened_warehouse_keeps_what_only_the_wider_schema_holds(spark, tmp_path):
+    drifted = result("ada", points=12.5, pitStops=2)
+    data_dir = write_tables(
+        tmp_path / "data",
+        raw_race=[raw_row(1, "2024-06-01", document("r1", [result("ada", points=25)]))],
+        landed_files=[landed_file("a.json", "2025-07-01", document("r2", [drifted]))],
+    )
+    warehouse = Pipeline(spark, warehouse_config(spark, history_dir=data_dir), WIDE_DATASETS).run("raw_race").warehouse
+
+    by_driver = jobs.upsert_summaries(spark, data_dir, warehouse.root)
+
+    facts = warehouse.read(FACTS).select("race_Id", "driver_Race_Points", "pitStops")
+    assert tuples(facts) == [("r1", 25, None), ("r2", 12.5, 2)]
+    assert tuples(by_driver.select("total_points")) == [(37.5,)]
+
+
 def test_merged_summaries_drop_emptied_groups_and_rename_untouched_ones(spark, tmp_path):
     stored = [document("r1", [result("ada", "red")], circuit_id="park"), document("r2", [result("bo", "blue")])]
     corrected = document("r1", [result("ada", team={"teamId": "blue", "teamName": "renamed"})])
