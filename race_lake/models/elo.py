@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 from math import prod
 
@@ -12,6 +13,7 @@ from pyspark.sql.types import StructType
 from race_lake.functions.conditions import present
 from race_lake.functions.results import scored
 from race_lake.operators.joins import lookup
+from race_lake.operators.ordered import rows_per_slice
 from race_lake.operators.ranking import with_share_beaten
 from race_lake.storage.scratch import materialize
 from race_lake.storage.warehouse import Warehouse, no_rows
@@ -37,11 +39,12 @@ def elo_ratings(facts: DataFrame) -> DataFrame:
     ranked = materialize(scored(facts, *entry).where(present("rank")).select(*entry, "rank"))
     entries = Warehouse(spark).replace("entries", with_share_beaten(ranked, contest, "rank"), split_by="season_year")
 
+    surprises_of = _surprise_step(crowded=rows_per_slice(ranked, contest) is not None)
     tables = [no_rows(spark, StructType.fromDDL(_RATINGS))]
     for (season,) in sorted(entries.select("season_year").distinct().collect()):
         ratings = tables[-1].select("driver_Id", F.col("rating_after").alias("rating"))
         rated = entries.where(F.col("season_year") == season).join(ratings, "driver_Id", "left")
-        surprises = _surprises(rated.fillna({"rating": START_RATING}))
+        surprises = surprises_of(rated.fillna({"rating": START_RATING}))
         tables.append(materialize(_after_season(season, surprises.unionByName(ratings, allowMissingColumns=True))))
     return reduce(DataFrame.union, tables).where(F.col("contests") > 0)
 
@@ -60,12 +63,15 @@ def _after_season(season: int, surprises: DataFrame) -> DataFrame:
     )
 
 
-def _surprises(rated: DataFrame) -> DataFrame:
-    """Each entry's surprise, without meeting every opponent.
+def _surprise_step(crowded: bool) -> Callable[[DataFrame], DataFrame]:
+    """The step that gives each rated entry of a season its surprise, without meeting every opponent.
 
     The expectation is a smooth function of the opponent's rating. Each opponent can therefore be
     replaced by Lagrange weights on the eight nearest points of a grid, with an error below 1e-12.
     The weights add up, so a field of any size shrinks to a few hundred grid points at most.
+
+    If some race is too ``crowded`` for one task, the weights are summed before they are shuffled.
+    Otherwise the entries are shuffled by race, and their far more numerous weights not at all.
     """
     position = F.col("rating") / _GRID_SPACING
 
@@ -74,18 +80,26 @@ def _surprises(rated: DataFrame) -> DataFrame:
         share = F.expr(" * ".join(f"(within - {other})" for other in others)) / prod(offset - other for other in others)
         return F.struct(((F.col("cell") + offset) * _GRID_SPACING).alias("point"), share.alias("share"))
 
-    grids = (
-        rated.withColumns({"cell": F.floor(position), "within": position - F.floor(position)})
-        .select("race_Id", F.inline(F.array(*map(grid_point, _GRID_OFFSETS))))
-        .groupBy("race_Id", "point")
-        .agg(F.sum("share").alias("weight"))
-        .groupBy("race_Id")
-        .agg(F.collect_list(F.struct("point", "weight")).alias("grid"))
-    )
+    placing = {"cell": F.floor(position), "within": position - F.floor(position)}
+    shares = F.inline(F.array(*map(grid_point, _GRID_OFFSETS)))
     against_field = F.aggregate("grid", F.lit(0.0), lambda total, at: total + at["weight"] * _expectation(at["point"]))
     # The field includes the driver, who expects one half against their own rating.
     surprise = F.col("share_beaten") - (against_field - 0.5) / (F.col("field") - 1)
-    return lookup(rated, grids, "race_Id", "inner").select("driver_Id", "rating", surprise.alias("surprise"))
+
+    def step(rated: DataFrame) -> DataFrame:
+        rated = rated if crowded else rated.repartition("race_Id")
+        grids = (
+            rated.withColumns(placing)
+            .select("race_Id", shares)
+            .groupBy("race_Id", "point")
+            .agg(F.sum("share").alias("weight"))
+            .groupBy("race_Id")
+            .agg(F.collect_list(F.struct("point", "weight")).alias("grid"))
+        )
+        with_grids = lookup(rated, grids, "race_Id", "inner") if crowded else rated.join(grids.hint("merge"), "race_Id")
+        return with_grids.select("driver_Id", "rating", surprise.alias("surprise"))
+
+    return step
 
 
 def _expectation(opponent: Column) -> Column:
