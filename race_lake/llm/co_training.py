@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from race_lake.llm.columns import document_key, unused_name
-from race_lake.llm.logistic import Linear, calibrate, fit_logistic, prior_log_odds, sigmoid
+from race_lake.llm.logistic import Features, Linear, calibrate, fit_logistic, prior_log_odds, sigmoid
 from race_lake.llm.quality_views import METADATA_SLOTS, bare_words, marker_words, metadata_view, text_view
 from race_lake.operators.latest import first_per_key, top_per_key
 from race_lake.storage.scratch import materialize
@@ -42,7 +42,6 @@ class CoTraining:
 
     metadata: tuple[str, ...] = ("source", "lang", "n_chars")
     max_labelled: int = 10_000
-    markers_per_class: int = 24
     exchanges: int = 3
     growth: int = 300
     confidence: float = 0.95
@@ -93,17 +92,17 @@ def _co_train(documents: DataFrame, labels: DataFrame, settings: CoTraining) ->
     agreed = labels.groupBy("doc_id").agg(F.avg(F.col("label").cast("double")).alias("label"))
     known = materialize(agreed.where(F.col("label").isin(0, 1)).join(documents.select("doc_id"), "doc_id", "left_semi"))
     sample = _labelled_sample(documents, known, settings)
-    markers = marker_words(sample, settings.markers_per_class)
+    markers = marker_words(sample)
     described = materialize(_described(documents, markers, settings))
     labelled = _in_memory(described.join(F.broadcast(sample.select("key", "label")), "key").dropDuplicates(["key"]))
     unlabelled = materialize(described.join(known, "doc_id", "left_anti"))
 
-    views = {view: _fit_view(view, labelled, labelled[:0]) for view in _OTHER_VIEW}
+    views = {view: _fit_view(view, labelled, labelled[:0], markers) for view in _OTHER_VIEW}
     model = QualityModel(settings, markers, views, prior_log_odds(labelled["label"].to_numpy()), [])
     for exchange in range(1, settings.exchanges + 1):
         lessons = _in_memory(_surest_verdicts(unlabelled, model, exchange * settings.growth))
         by_teacher = {view: lessons.filter(pc.equal(lessons["teacher"], view)) for view in _OTHER_VIEW}
-        views = {view: _fit_view(view, labelled, by_teacher[other]) for view, other in _OTHER_VIEW.items()}
+        views = {view: _fit_view(view, labelled, by_teacher[other], markers) for view, other in _OTHER_VIEW.items()}
         taught = {view: len(rows) for view, rows in by_teacher.items()}
         model = QualityModel(settings, markers, views, model.prior, [*model.taught, taught])
     return described, model
@@ -137,15 +136,21 @@ def _in_memory(rows: DataFrame) -> pa.Table:
     return rows.withColumn("lot", F.xxhash64("key")).drop("key").toArrow().sort_by("lot")
 
 
-def _fit_view(view: str, labelled: pa.Table, taught: pa.Table) -> Linear:
+def _features(view: str, described: pa.Array, markers: list[str]) -> Features:
+    if view == "text":
+        dense = described.field("shares").flatten().to_numpy().reshape(len(described), -1)
+        flags, ones = len(markers), described.field("markers")
+    else:
+        dense, flags, ones = np.zeros((len(described), 0)), METADATA_SLOTS, described
+    return Features(dense, flags, pc.list_parent_indices(ones).to_numpy(), ones.flatten().to_numpy().astype(np.intp))
+
+
+def _fit_view(view: str, labelled: pa.Table, taught: pa.Table, markers: list[str]) -> Linear:
     """Fit on true and taught labels, and calibrate on true ones, each scored by a fit without its fold."""
     rows = pa.concat_tables([table.select([view, "label"]) for table in (labelled, taught)], promote_options="default")
     if not len(rows):
         return Linear(np.zeros(0), 0.0)
-    features, labels = pc.list_flatten(rows[view]).to_numpy().reshape(len(rows), -1), rows["label"].to_numpy()
-    if view == "metadata":
-        slots, features = features, np.zeros((len(rows), METADATA_SLOTS), np.uint8)
-        np.put_along_axis(features, slots, 1, axis=1)
+    features, labels = _features(view, rows[view].combine_chunks(), markers), rows["label"].to_numpy()
     folds = np.append(np.arange(len(labelled)) % _FOLDS, np.full(len(taught), _FOLDS))
     unseen = np.zeros(len(rows))
     for fold in range(_FOLDS):
@@ -160,7 +165,10 @@ def _with_log_odds(described: DataFrame, model: QualityModel) -> DataFrame:
     def log_odds(view: str) -> Column:
         weights = F.from_json(F.lit(str(model.views[view].weights.tolist())), "array<double>")
         if view == "text":
-            terms = F.zip_with(view, weights, lambda feature, weight: feature * weight)
+            terms = F.concat(
+                F.transform("text.shares", lambda share, place: share * F.get(weights, place)),
+                F.transform("text.markers", lambda marker: F.get(weights, F.size("text.shares") + marker)),
+            )
         else:
             terms = F.transform(view, lambda slot: F.get(weights, slot))
         return F.aggregate(terms, F.lit(model.views[view].bias), lambda total, term: total + F.zeroifnull(term))

@@ -2,12 +2,38 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
 _MAX_STEPS = 50
 _TOLERANCE = 1e-3
+_RESIDUAL_SHARE = 1e-4
+
+
+@dataclass(frozen=True)
+class Features:
+    """A matrix of a few ``dense`` columns, then ``flags`` columns that are zero but for ones at ``rows``, ``columns``.
+
+    Memory and time follow the number of ones, so there may be a column for each word of a large vocabulary.
+    """
+
+    dense: np.ndarray
+    flags: int
+    rows: np.ndarray
+    columns: np.ndarray
+
+    def __getitem__(self, chosen: np.ndarray) -> Features:
+        kept, places = chosen[self.rows], np.cumsum(chosen) - 1
+        return Features(self.dense[chosen], self.flags, places[self.rows[kept]], self.columns[kept])
+
+    def __matmul__(self, weights: np.ndarray) -> np.ndarray:
+        count, width = self.dense.shape
+        return self.dense @ weights[:width] + np.bincount(self.rows, weights[width:][self.columns], count)
+
+    def totals(self, amounts: np.ndarray) -> np.ndarray:
+        """The sum of each column, with each row weighted by its amount."""
+        return np.append(amounts @ self.dense, np.bincount(self.columns, amounts[self.rows], self.flags))
 
 
 @dataclass(frozen=True)
@@ -17,7 +43,7 @@ class Linear:
     weights: np.ndarray
     bias: float
 
-    def __call__(self, features: np.ndarray) -> np.ndarray:
+    def __call__(self, features: Features | np.ndarray) -> np.ndarray:
         return features @ self.weights + self.bias
 
 
@@ -31,31 +57,53 @@ def prior_log_odds(labels: np.ndarray) -> float:
     return float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
 
 
-def fit_logistic(features: np.ndarray, targets: np.ndarray, ridge: float) -> Linear:
+def fit_logistic(features: Features | np.ndarray, targets: np.ndarray, ridge: float) -> Linear:
     """Newton's method with step halving. Targets that are all alike give the prior and no weights."""
-    weights = np.zeros(features.shape[1])
+    if isinstance(features, np.ndarray):
+        features = Features(features, 0, np.zeros(0, int), np.zeros(0, int))
+    width = features.dense.shape[1] + features.flags
     if len(np.unique(targets)) < 2:
-        return Linear(weights, prior_log_odds(targets))
-    varying = np.flatnonzero(np.ptp(features, axis=0))
-    design = np.column_stack([features[:, varying], np.ones(len(targets))])
-    penalty = np.append(np.full(len(varying), ridge), 1e-6)
+        return Linear(np.zeros(width), prior_log_odds(targets))
+    design = replace(features, dense=np.column_stack([np.ones(len(targets)), features.dense]))
+    penalty = np.append(1e-6, np.full(width, ridge))
 
     def loss(point: np.ndarray) -> float:
         log_odds = design @ point
         return np.logaddexp(0, log_odds).sum() - targets @ log_odds + penalty @ point**2 / 2
 
-    point = np.append(np.zeros(len(varying)), prior_log_odds(targets))
+    point = np.append(prior_log_odds(targets), np.zeros(width))
     for _ in range(_MAX_STEPS):
         chance, before = sigmoid(design @ point), loss(point)
-        curvature = (design.T * (chance * (1 - chance))) @ design + np.diag(penalty)
-        step = np.linalg.solve(curvature, design.T @ (chance - targets) + penalty * point)
+        step = _newton_step(design, chance * (1 - chance), penalty, design.totals(chance - targets) + penalty * point)
         while (after := loss(point - step)) > before:
             step /= 2
         point -= step
         if before - after < _TOLERANCE:
             break
-    weights[varying] = point[:-1]
-    return Linear(weights, float(point[-1]))
+    return Linear(point[1:], float(point[0]))
+
+
+def _newton_step(design: Features, variances: np.ndarray, penalty: np.ndarray, gradient: np.ndarray) -> np.ndarray:
+    """Solve by conjugate gradients, which never form the square matrix of curvatures.
+
+    They are preconditioned by its block for the dense columns and by its diagonal for the flags.
+    """
+    width = design.dense.shape[1]
+    block = np.linalg.inv((design.dense.T * variances) @ design.dense + np.diag(penalty[:width]))
+    diagonal = (design.totals(variances) + penalty)[width:]
+
+    def scaled(residual: np.ndarray) -> np.ndarray:
+        return np.append(block @ residual[:width], residual[width:] / diagonal)
+
+    step, residual, direction = np.zeros(len(gradient)), gradient, scaled(gradient)
+    error = first_error = residual @ direction
+    while error > _RESIDUAL_SHARE * first_error:
+        curved = design.totals(variances * (design @ direction)) + penalty * direction
+        length = error / (direction @ curved)
+        step, residual = step + length * direction, residual - length * curved
+        earlier, error = error, residual @ (towards := scaled(residual))
+        direction = towards + error / earlier * direction
+    return step
 
 
 def calibrate(scores: np.ndarray, labels: np.ndarray) -> tuple[float, float]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from race_lake.llm.batches import Words, map_texts
+from race_lake.llm.batches import TextFunction, Words, map_texts, struct_of
 
 METADATA_SLOTS = 512
 _PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
@@ -25,8 +26,8 @@ def bare_words(text: Column) -> Column:
     return F.array_remove(F.array_distinct(F.transform(words, lambda word: F.btrim(word, F.lit(_PUNCTUATION)))), "")
 
 
-def marker_words(labelled: DataFrame, per_class: int) -> list[str]:
-    """The ``words`` whose documents stray furthest from the mean ``label``, downwards and upwards."""
+def marker_words(labelled: DataFrame) -> list[str]:
+    """All ``words`` whose documents stray significantly from the mean ``label``, downwards or upwards."""
     mean = labelled.agg(F.avg("label")).first()[0]
     if mean in (None, 0, 1):
         return []
@@ -35,13 +36,16 @@ def marker_words(labelled: DataFrame, per_class: int) -> list[str]:
     telling = counts.agg(F.count("*").alias("documents"), F.round(deviations, 6).alias("deviations")).where(
         (F.col("documents") >= _MIN_MARKER_DOCUMENTS) & (F.abs("deviations") >= _MIN_MARKER_DEVIATIONS)
     )
-    worst, best = (telling.orderBy(order("deviations"), "word").limit(per_class) for order in (F.asc, F.desc))
-    return sorted({row.word for row in worst.union(best).collect()})
+    return sorted(row.word for row in telling.select("word").collect())
 
 
 def text_view(text: Column, markers: Sequence[str]) -> Column:
-    """The shares of words of various forms and of repeated ones, then 1 or 0 for each marker word."""
-    return map_texts(text, lambda: lambda texts: _text_features(texts, markers), "array<float>")
+    """The ``shares`` of words of various forms and of repeated ones, and the numbers of the ``markers`` that occur."""
+
+    def prepare() -> TextFunction:
+        return partial(_text_features, markers=pa.array(markers, pa.string()))
+
+    return map_texts(text, prepare, "struct<shares: array<float>, markers: array<int>>")
 
 
 def metadata_view(documents: DataFrame, columns: Sequence[str]) -> Column:
@@ -56,7 +60,7 @@ def metadata_view(documents: DataFrame, columns: Sequence[str]) -> Column:
     return F.array(*map(slot, columns)).cast("array<int>")
 
 
-def _text_features(texts: pa.Array, markers: Sequence[str]) -> pa.Array:
+def _text_features(texts: pa.Array, markers: pa.Array) -> pa.Array:
     words = Words.of(texts)
     vocabulary, lengths = words.vocabulary, pc.utf8_length(words.vocabulary).to_numpy()
     bare = pc.utf8_trim(pc.utf8_lower(vocabulary), _PUNCTUATION)
@@ -79,8 +83,12 @@ def _text_features(texts: pa.Array, markers: Sequence[str]) -> pa.Array:
         amounts.append(np.bincount(words.owners[repeats], minlength=len(texts)))
     shares = np.column_stack([*amounts, np.ones(len(texts))]) / np.maximum(words.counts, 1)[:, None]
 
-    marker = pc.index_in(bare, pa.array(markers, bare.type)).fill_null(-1).to_numpy()[words.ids]
-    marked = np.zeros((len(texts), len(markers)))
-    marked[words.owners[marker >= 0], marker[marker >= 0]] = 1
-    features = np.hstack([shares, marked]).astype(np.float32)
-    return pa.FixedSizeListArray.from_arrays(features.ravel(), features.shape[1]).cast(pa.list_(pa.float32()))
+    marker = pc.index_in(bare, markers.cast(bare.type)).fill_null(-1).to_numpy()[words.ids]
+    found = np.unique(words.owners[marker >= 0].astype(np.int64) * len(markers) + marker[marker >= 0])
+    owners, numbers = np.divmod(found, max(len(markers), 1))
+    offsets = np.searchsorted(owners, np.arange(len(texts) + 1))
+    dense = pa.FixedSizeListArray.from_arrays(shares.astype(np.float32).ravel(), shares.shape[1])
+    return struct_of(
+        shares=dense.cast(pa.list_(pa.float32())),
+        markers=pa.ListArray.from_arrays(offsets.astype(np.int32), numbers.astype(np.int32)),
+    )

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from race_lake.llm.co_training import CoTraining, classify_quality, train_quality_model, without_low_quality
-from race_lake.llm.logistic import calibrate, fit_logistic, sigmoid
+from race_lake.llm.logistic import Features, calibrate, fit_logistic, sigmoid
 from tests.llm.corpus import bag, documents, frame, odd_documents, prose
 
 LABEL = pa.schema({"doc_id": pa.int64(), "label": pa.int32()})
@@ -29,6 +29,32 @@ def test_logistic_regression_and_calibration_recover_true_odds():
     assert calibrate(-fitted(features), labels)[0] == 0
 
 
+def test_flags_are_fitted_like_the_same_columns_written_out():
+    draw = np.random.default_rng(2)
+    dense, flags = draw.normal(size=(2000, 3)), draw.random((2000, 150)) < 0.05
+    written_out = np.hstack([dense, flags])
+    labels = (draw.random(2000) < sigmoid(written_out @ draw.normal(size=153))).astype(float)
+    features, chosen = Features(dense, 150, *np.nonzero(flags)), np.arange(2000) % 3 > 0
+    expected = fit_logistic(written_out[chosen], labels[chosen], ridge=0.05)(written_out)
+    assert fit_logistic(features[chosen], labels[chosen], ridge=0.05)(features) == pytest.approx(expected, abs=0.01)
+
+
+def test_every_telling_word_counts_also_those_of_a_rare_language(spark):
+    # The insults are made up for the test.
+    insults = [("en", f"rude{n:02}") for n in range(50)] * 2 + [("es", f"malo{n:02}") for n in range(10)]
+    rows = []
+    for number in range(68 * len(insults)):
+        lang, insult = insults[number // 4 % len(insults)]
+        rows.append((number, f"{prose(number)} {f'nice{number % 97:02}' if number % 4 else insult}", lang))
+    known = 64 * len(insults)
+    labels = frame(spark, LABEL, [(number, int(number % 4 > 0)) for number in range(known)])
+    model = train_quality_model(documents(spark, rows[:known]), labels, CoTraining(exchanges=0))
+    rejected = {row.doc_id for row in model.score(documents(spark, rows[known:])).collect() if not row.kept}
+    assert Counter(rows[number][2] for number in rejected if number % 4 == 0) == {"en": 100, "es": 10}
+    assert all(number % 4 == 0 for number in rejected)
+    assert {insult for _, insult in insults} <= set(model.markers)
+
+
 def test_unlabelled_documents_of_the_sample_are_judged_well(spark, sample_dir):
     docs, labels = (spark.read.parquet(f"{sample_dir}/{name}.parquet") for name in ("documents", "labels"))
     labels = labels.withColumnRenamed("quality", "label")
