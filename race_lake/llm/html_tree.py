@@ -75,10 +75,6 @@ class Node:
             yield (node := waiting.pop())
             waiting.extend(reversed(node.children))
 
-    def shape(self) -> tuple:
-        """The labels of the tree without its text."""
-        return self.label, *(child.shape() for child in self.children)
-
 
 @dataclass(frozen=True)
 class Page:

@@ -7,9 +7,13 @@ of the layout in which the site's content gathers.
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
+from itertools import groupby
+from typing import NamedTuple
+
+import numpy as np
 
 from race_lake.llm.html_tree import Node, Page
 
@@ -21,8 +25,10 @@ _COPY_SHARE = 0.9
 _DOMINANT_SHARE = 0.6
 _MAX_LINK_SHARE = 0.5
 _PLAIN_BOXES = ("div", "td", "tr")
-# Longer lists of children are matched stretch by stretch, which keeps the time linear in their length.
-_STRETCH = 64
+# A matched node outweighs any number of matched texts, which only decide between equally large matches.
+_NODE_SCORE = 1 << 32
+# This bounds memory only: a score that was forgotten is computed again.
+_REMEMBERED_SCORES = 1 << 19
 
 
 @dataclass(eq=False)
@@ -31,6 +37,7 @@ class Slot:
 
     label: str
     children: list[Slot] = field(default_factory=list)
+    recurring: frozenset[str] = frozenset()
     pages: int = 0
     texts: Counter[str] = field(default_factory=Counter)
     link_chars: int = 0
@@ -39,28 +46,108 @@ class Slot:
     content_chars: int = 0
 
 
+class _Shape(NamedTuple):
+    """A tree without its varying text: its label, its own recurring texts and the numbers of its children's shapes."""
+
+    label: str
+    recurring: frozenset[str]
+    children: tuple[int, ...]
+
+
 def match_trees(first: Slot | Node, second: Node) -> tuple[int, dict[int, int]]:
     """The size of the largest order-keeping match, and which child of ``first`` each matched one of ``second`` gets."""
     if first.label != second.label:
         return 0, {}
-    size, partners = 1, {}
-    for offset in range(0, min(len(first.children), len(second.children)), _STRETCH):
-        rows, columns = (tree.children[offset : offset + _STRETCH] for tree in (first, second))
-        best = [[0] * (len(columns) + 1) for _ in range(len(rows) + 1)]
-        for i, row in enumerate(rows):
-            for j, column in enumerate(columns):
-                best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], best[i][j] + match_trees(row, column)[0])
-        i, j = len(rows), len(columns)
-        size += best[i][j]
-        while best[i][j]:
-            if best[i][j] == best[i - 1][j]:
-                i -= 1
-            elif best[i][j] == best[i][j - 1]:
-                j -= 1
-            else:
-                i, j = i - 1, j - 1
-                partners[offset + j] = offset + i
-    return size, partners
+    matcher = _Matcher(frozenset())
+    return matcher.score(matcher.number(first), matcher.number(second)) // _NODE_SCORE, matcher.partners(first, second)
+
+
+class _Matcher:
+    """Exact simple tree matching over whole lists of children, in memory linear in their length.
+
+    Equally shaped trees share a number, so each pair of shapes is scored once, and what two lists have in
+    common at their ends is paired without a search. Of equally large matches, the one that brings most
+    ``recurring`` texts together wins, so a constant box finds its twin among paragraphs of its own shape.
+    """
+
+    def __init__(self, recurring: frozenset[str]) -> None:
+        self.recurring = recurring
+        self.shapes: list[_Shape] = []
+        self.by_shape: dict[_Shape, int] = {}
+        self.by_tree: dict[Slot | Node, int] = {}
+        self.scores: dict[tuple[int, int], int] = {}
+
+    def number(self, tree: Slot | Node) -> int:
+        """Note the present shape of a tree and of all below it, and return its number."""
+        recurring = tree.recurring if isinstance(tree, Slot) else self.recurring.intersection(tree.blocks)
+        shape = _Shape(tree.label, recurring, tuple(map(self.number, tree.children)))
+        number = self.by_tree[tree] = self.by_shape.setdefault(shape, len(self.shapes))
+        if number == len(self.shapes):
+            self.shapes.append(shape)
+        return number
+
+    def score(self, first: int, second: int) -> int:
+        """The worth of the best match between two shapes of the same label."""
+        if (first, second) not in self.scores:
+            one, other = self.shapes[first], self.shapes[second]
+            head, rows, columns = _without_common_ends(one.children, other.children)
+            score = _NODE_SCORE + len(one.recurring & other.recurring)
+            for child in one.children[:head] + one.children[head + len(rows) :]:
+                score += self.score(child, child)
+            if rows and columns:
+                score += int(self._prefix_scores(*sorted((rows, columns), key=len))[-1])
+            if len(self.scores) >= _REMEMBERED_SCORES:
+                self.scores.clear()
+            self.scores[first, second] = score
+        return self.scores[first, second]
+
+    def partners(self, first: Slot | Node, second: Node) -> dict[int, int]:
+        """Which child of ``first`` each matched one of ``second`` gets. Both trees must have been numbered."""
+        return dict(self._pairs(*(self.shapes[self.by_tree[tree]].children for tree in (first, second)), 0, 0))
+
+    def _pairs(self, rows: Sequence[int], columns: Sequence[int], top: int, left: int) -> Iterator[tuple[int, int]]:
+        """The column and row of each pair of the best match, found by halving the rows (Hirschberg, 1975)."""
+        bottom, right = top + len(rows), left + len(columns)
+        head, rows, columns = _without_common_ends(rows, columns)
+        yield from zip(range(left, left + head), range(top, top + head))
+        top, left = top + head, left + head
+        yield from zip(range(left + len(columns), right), range(top + len(rows), bottom))
+        if len(rows) == 1 and columns:
+            if cut := int(self._prefix_scores(rows, columns).argmax()):
+                yield left + cut - 1, top
+        elif rows and columns:
+            half = len(rows) // 2
+            lower = self._prefix_scores(rows[half:][::-1], columns[::-1])
+            cut = len(columns) - int((self._prefix_scores(rows[:half], columns)[::-1] + lower).argmax())
+            yield from self._pairs(rows[:half], columns[:cut], top, left)
+            yield from self._pairs(rows[half:], columns[cut:], top + half, left + cut)
+
+    def _prefix_scores(self, rows: Sequence[int], columns: Sequence[int]) -> np.ndarray:
+        """The worth of the best match of all rows with no column, with the first, with the first two and so on."""
+        kinds, places = np.unique(columns, return_inverse=True)
+        by_label = defaultdict(list)
+        for place, kind in enumerate(kinds.tolist()):
+            by_label[self.shapes[kind].label].append((place, kind))
+        best = np.zeros(len(columns) + 1, np.int64)
+        for row, run in groupby(rows):
+            gains = np.zeros(len(kinds), np.int64)
+            for place, kind in by_label[self.shapes[row].label]:
+                gains[place] = self.score(row, kind)
+            gains = gains[places]
+            # Of a run of equal rows, no more can be matched than there are columns that fit.
+            for _ in zip(run, range(np.count_nonzero(gains))):
+                np.maximum.accumulate(np.maximum(best[1:], best[:-1] + gains), out=best[1:])
+        return best
+
+
+def _without_common_ends(rows: Sequence[int], columns: Sequence[int]) -> tuple[int, Sequence[int], Sequence[int]]:
+    """The length of the common prefix, and what lies between it and the common suffix on either side."""
+    head, tail, shorter = 0, 0, min(len(rows), len(columns))
+    while head < shorter and rows[head] == columns[head]:
+        head += 1
+    while head + tail < shorter and rows[-1 - tail] == columns[-1 - tail]:
+        tail += 1
+    return head, rows[head : len(rows) - tail], columns[head : len(columns) - tail]
 
 
 class Wrapper:
@@ -69,12 +156,15 @@ class Wrapper:
     def __init__(self, pages: Sequence[Page]) -> None:
         self.root = Slot("body")
         self.slots: dict[Node, Slot] = {}
-        aligned: dict[tuple, list[Slot]] = {}
+        originals = list(_without_copies(pages))
+        matcher = _Matcher(_recurring_texts(originals))
+        aligned: dict[int, list[Slot]] = {}
         for page in pages:
-            if (shape := page.root.shape()) not in aligned:
-                aligned[shape] = list(_merge(self.root, page.root))
+            if (shape := matcher.number(page.root)) not in aligned:
+                matcher.number(self.root)
+                aligned[shape] = list(_merge(self.root, page.root, matcher))
             self.slots.update(zip(page.root.walk(), aligned[shape]))
-        for page in _without_copies(pages):
+        for page in originals:
             for node in page.root.walk():
                 slot = self.slots[node]
                 slot.pages += 1
@@ -149,10 +239,18 @@ class Wrapper:
         return siblings[places[0] : places[-1] + 1]
 
 
-def _merge(slot: Slot, node: Node) -> Iterator[Slot]:
+def _recurring_texts(pages: Sequence[Page]) -> frozenset[str]:
+    """The texts that are on enough pages to be template, should they stand at the same node."""
+    counts = Counter(text for page in pages for text in {block for node in page.root.walk() for block in node.blocks})
+    least = max(2, _MIN_SITE_SHARE * len(pages))
+    return frozenset(text for text, count in counts.items() if count >= least)
+
+
+def _merge(slot: Slot, node: Node, matcher: _Matcher) -> Iterator[Slot]:
     """Add a page's tree to the wrapper, and yield the slot of each of its nodes in page order."""
     yield slot
-    partners, known = match_trees(slot, node)[1], slot.children
+    slot.recurring |= matcher.recurring.intersection(node.blocks)
+    partners = matcher.partners(slot, node) if (known := slot.children) else {}
     slot.children, taken = [], 0
     for place, child in enumerate(node.children):
         if place in partners:
@@ -160,7 +258,7 @@ def _merge(slot: Slot, node: Node) -> Iterator[Slot]:
             taken = partners[place] + 1
         else:
             slot.children.append(Slot(child.label))
-        yield from _merge(slot.children[-1], child)
+        yield from _merge(slot.children[-1], child, matcher)
     slot.children += known[taken:]
 
 

@@ -1,5 +1,6 @@
 """Articles of made-up sites, with and without markup that says where they are."""
 
+import random
 import re
 from collections import Counter
 
@@ -60,6 +61,40 @@ def test_tree_matching_keeps_order_and_ancestry():
     assert match_trees(first, tree("b", "c")) == (0, {})
 
 
+def test_tree_matching_equals_the_full_table_for_lists_of_any_length():
+    draw = random.Random(4)
+
+    def tree(label, width):
+        children = [tree(draw.choice("abc"), min(width - 1, 2)) for _ in range(draw.randint(0, width))]
+        return Node(label, label, children=children)
+
+    def size(first, second):
+        if first.label != second.label:
+            return 0
+        best = [0] * (len(second.children) + 1)
+        for row in first.children:
+            above = best[:]
+            for at, column in enumerate(second.children):
+                best[at + 1] = max(best[at], above[at + 1], above[at] + size(row, column))
+        return 1 + best[-1]
+
+    for width in [3, 10, 150] * 15:
+        first, second = tree("a", width), tree("a", width)
+        found, partners = match_trees(first, second)
+        paired = sum(size(first.children[row], second.children[column]) for column, row in partners.items())
+        assert found == size(first, second) == 1 + paired
+        assert [partners[column] for column in sorted(partners)] == sorted(set(partners.values()))
+
+
+@pytest.mark.parametrize("place", [0, 30, 63])
+@pytest.mark.parametrize("paragraph", ["<p class=text>{}</p>", "<div>{}</div>"])
+def test_a_constant_box_is_template_also_after_a_very_long_article(paragraph, place):
+    lengths = [100 if number == place else 5 + number * 7 % 26 for number in range(64)]
+    site = [[prose(f"{number} {at}", 12) for at in range(1 + length)] for number, length in enumerate(lengths)]
+    layout = "<div><h1>{}</h1>{}<div>Tell your friends about this story.</div></div>"
+    assert articles(*(layout.format(title, "".join(map(paragraph.format, body))) for title, *body in site)) == site
+
+
 @pytest.mark.parametrize(
     ("source", "blocks"),
     [
