@@ -10,6 +10,7 @@ Both sides are compared in lower case, with each run of anything but letters and
 from __future__ import annotations
 
 import math
+import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -32,6 +33,9 @@ _PIECES_PER_GROUP = 3
 _LANES = 8192
 # Groups are compared on code points modulo this. Confusing two characters can only lower a distance.
 _SYMBOLS = 128
+# Scripts that put no space between words: Thai, Lao, Tibetan, Burmese, Khmer, Japanese and Chinese.
+_UNSPACED = r"\u0e00-\u109f\u1780-\u17ff\u3005-\u312f\u31a0-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff"
+_INSIDE_WORD = re.compile(f"(?<=[^ {_UNSPACED}])[^ {_UNSPACED}]")
 _LEAKS = pa.list_(pa.struct({"item_id": pa.int64(), "distance": pa.int32(), "budget": pa.int32()}))
 _LEAKS_DDL = "array<struct<item_id: long, distance: int, budget: int>>"
 
@@ -41,8 +45,9 @@ class Matching:
     """What counts as an occurrence of an item.
 
     An item's budget is ``error_percent`` of its length, rounded down. Items of under ``min_chars``
-    characters would turn up in innocent prose and are not looked for. The benchmark is sent to the
-    executors in blocks of about ``block_chars`` characters; each block costs one pass over the documents.
+    characters would, with edits, turn up in innocent prose. Their budget is zero, and they must neither
+    start nor end inside a word; in scripts without spaces each character is a word. The benchmark is sent
+    to the executors in blocks of about ``block_chars`` characters; each costs one pass over the documents.
     """
 
     error_percent: int = 10
@@ -107,15 +112,22 @@ class _PieceIndex:
     Most hits of a short piece are chance. So the pigeonhole argument is used twice: neighbouring pieces
     form groups, and some group of n pieces must occur with fewer than n edits. Groups fit a machine
     word and are checked thousands at a time. Only where one fits is the whole item compared.
+    Short items are not cut up, and have an automaton of their own.
     """
 
     def __init__(self, items: Sequence[tuple[int | None, str]], matching: Matching) -> None:
         _, joined, starts, ends = _normalise([text for _, text in items])
-        self.items = [
-            (item_id, joined[start:end], (end - start) * matching.error_percent // 100)
-            for (item_id, _), start, end in zip(items, starts.tolist(), ends.tolist())
-            if end - start >= matching.min_chars
-        ]
+        self.items, short = [], defaultdict(list)
+        for (item_id, _), start, end in zip(items, starts.tolist(), ends.tolist()):
+            if end - start >= matching.min_chars:
+                self.items.append((item_id, joined[start:end], (end - start) * matching.error_percent // 100))
+            elif end > start:
+                short[joined[start:end]].append(item_id)
+        self.short = ahocorasick.Automaton()
+        for text, item_ids in short.items():
+            self.short.add_word(text, (text, item_ids))
+        self.short.make_automaton()
+
         groups, uses = [], defaultdict(list)
         for item, (_, text, budget) in enumerate(self.items):
             pieces = _even_cuts(len(text), budget + 1)
@@ -158,8 +170,20 @@ class _PieceIndex:
             )
             if distance <= budget:
                 leaks[owner].append((item_id, distance, budget))
+        if len(self.short):
+            for found, start, end in zip(leaks, starts.tolist(), ends.tolist()):
+                found.extend((item_id, 0, 0) for item_id in self._short_items(joined[start:end]))
         return pa.array(leaks, _LEAKS)
 
+    def _short_items(self, text: str) -> Iterator[int | None]:
+        """The ids of the short items that stand in one text as whole words."""
+        found = {
+            item: item_ids
+            for last, (item, item_ids) in self.short.iter(text)
+            if not (_INSIDE_WORD.match(text, last + 1 - len(item)) or _INSIDE_WORD.match(text, last + 1))
+        }
+        return chain.from_iterable(found.values())
+
     def _hits(self, text: str) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Exact hits in bounded batches: where each ends, its group, and where its item would start."""
         found = chain.from_iterable(self.automaton.iter(text) if self.items else ())

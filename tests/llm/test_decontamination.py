@@ -30,6 +30,8 @@ def brute_force(rows, items, matching):
             budget = len(item) * matching.error_percent // 100
             if len(item) >= matching.min_chars and (distance := table_distance(item, text)) <= budget:
                 found[doc_id, item_id, distance, budget] += 1
+            elif 0 < len(item) < matching.min_chars and f" {item} " in f" {text} ":
+                found[doc_id, item_id, 0, 0] += 1
     return found
 
 
@@ -89,6 +91,16 @@ def test_case_and_punctuation_hide_nothing_but_a_leak_cannot_span_documents(spar
     assert bag(found, "doc_id", "distance") == Counter([(3, 0)])
 
 
+def test_short_items_are_found_unedited_and_as_whole_words(spark):
+    # The questions are made up for the test.
+    items = frame(spark, BENCHMARK, [(1, "Who won at Spa?"), (2, "谁赢得了比赛？"), (3, "who won at spa"), (4, "?!")])
+    leaking = [(1, "WHO won, at Spa"), (2, "Who won at Spa? Say who won at Spa."), (3, "请问谁赢得了比赛呢")]
+    clean = [(4, "Who won at Spain?"), (5, "Who win at Spa?"), (6, "Anywho won at Spa"), (7, "Who won"), (8, "at Spa")]
+    rows = documents(spark, leaking + clean).coalesce(1)
+    assert bag(find_leaks(rows, items)) == Counter((*pair, 0, 0) for pair in [(1, 1), (1, 3), (2, 1), (2, 3), (3, 2)])
+    assert bag(without_leaks(rows, items)) == bag(documents(spark, clean))
+
+
 def test_the_filter_hands_clean_documents_on_unchanged(spark):
     items = [(number, prose(f"item {number}", 30)) for number in range(4)]
     clean = odd_documents()
