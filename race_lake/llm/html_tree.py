@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 TEXT = "#text"
@@ -29,6 +30,7 @@ _IMPLIED_ENDS = {
     **dict.fromkeys(_HEADINGS, _HEADINGS),
 }
 _FLOWING = frozenset("blockquote h2 h3 h4 h5 h6 p pre".split())
+_LANDMARKS = frozenset("article h1 main".split())
 
 # Elements, ARIA roles and words of class names or ids that stand for something other than the article.
 _UNREAD = frozenset("audio button canvas object select svg template video".split())
@@ -85,7 +87,11 @@ class Page:
 
 
 def parse_page(source: str) -> Page:
-    """Parse any text as HTML, in linear time. Missing and stray end tags are dealt with much as browsers do."""
+    """Parse any text as HTML, in linear time. Missing and stray end tags are dealt with much as browsers do.
+
+    Chrome and hidden elements are recognised at any depth. Once they are gone, containers that lie over
+    120 levels deep give way to their content, except for the outermost main part, article and headline.
+    """
     builder, title, position = _TreeBuilder(), "", 0
     while markup := _MARKUP.search(source, position):
         builder.text(source[position : markup.start()])
@@ -107,7 +113,8 @@ def parse_page(source: str) -> Page:
             builder.start(tag, attributes)
     builder.text(source[position:])
     builder.end_block()
-    _simplify(builder.root, _plain_chars(builder.root))
+    _simplify(builder.root)
+    _flatten_below(builder.root, _MAX_DEPTH)
     return Page(title, builder.root)
 
 
@@ -120,12 +127,14 @@ class _Open:
     linked: bool = False
     unread: bool = False
     in_article: bool = False
+    embedded: bool = False
 
 
 class _TreeBuilder:
     def __init__(self) -> None:
         self.root = Node("body", "body")
         self.open = [_Open("body", self.root)]
+        self.open_tags: Counter[str] = Counter()
         self.pieces: list[str] = []
         self.link_chars = 0
 
@@ -144,42 +153,52 @@ class _TreeBuilder:
 
     def start(self, tag: str, source: str) -> None:
         attributes = {name.lower(): "".join(values) for name, *values in _ATTRIBUTE.findall(source)} if source else {}
-        if tag not in _INLINE and not any(entry.tag in _UNREAD for entry in self.open if entry.unread):
+        if tag not in _INLINE and not self.open[-1].embedded:
             self.end_block()
             while (block := self.open[-1].block).tag == "p" or block.tag in _IMPLIED_ENDS.get(tag, ()):
-                self.open = [entry for entry in self.open if entry.block is not block]
-        if tag in _VOID or len(self.open) > _MAX_DEPTH or (source.endswith("/") and tag != "a"):
+                while self.open[-1].block is block:
+                    self._pop()
+        if tag in _VOID or (source.endswith("/") and tag != "a"):
             return
 
         outer = self.open[-1]
         names = _MODIFIER.sub("", f"{attributes.get('class', '')} {attributes.get('id', '')}") if attributes else ""
         words = [word.lower() for word in _NAME_WORD.findall(names)]
         hidden = "hidden" in attributes or ("style" in attributes and bool(_HIDING_STYLE.search(attributes["style"])))
-        unread = outer.unread or hidden or tag in _UNREAD
+        embedded = outer.embedded or tag in _UNREAD
+        unread = outer.unread or hidden or embedded
         if tag in _INLINE or outer.unread:
             unread = unread or not _ADVERT_WORDS.isdisjoint(words)
             if unread or "href" in attributes:
-                self.open.append(_Open(tag, outer.block, "href" in attributes, unread, outer.in_article))
+                self._push(_Open(tag, outer.block, "href" in attributes, unread, outer.in_article, embedded))
             return
 
         role = attributes.get("role", "").lower()
         meaning = role if role in ("article", "main") and tag in ("div", "section") else tag
         node = Node(meaning, ".".join([tag, *words[:1]]), _is_chrome(tag, role, words, outer.in_article))
         outer.block.children.append(node)
-        self.open.append(_Open(tag, node, outer.linked, unread, outer.in_article or meaning in ("article", "main")))
+        self._push(_Open(tag, node, outer.linked, unread, outer.in_article or meaning in ("article", "main"), embedded))
 
     def end(self, tag: str) -> None:
         ends = _HEADINGS if tag in _HEADINGS else (tag,)
-        depth = len(self.open) - 1
-        while depth and self.open[depth].tag not in ends:
-            depth -= 1
-        if not depth:
+        if not any(map(self.open_tags.get, ends)):
             if tag == "p":
                 self.end_block()
             return
+        depth = len(self.open) - 1
+        while self.open[depth].tag not in ends:
+            depth -= 1
         if self.open[depth - 1].block is not self.open[-1].block:
             self.end_block()
-        del self.open[depth:]
+        while len(self.open) > depth:
+            self._pop()
+
+    def _push(self, entry: _Open) -> None:
+        self.open.append(entry)
+        self.open_tags[entry.tag] += 1
+
+    def _pop(self) -> None:
+        self.open_tags[self.open.pop().tag] -= 1
 
 
 def _decoded(text: str) -> str:
@@ -197,25 +216,53 @@ def _is_chrome(tag: str, role: str, words: list[str], in_article: bool) -> bool:
     return bool(signs) or role in _CHROME_ROLES
 
 
-def _plain_chars(node: Node) -> int:
-    return sum(sum(map(len, leaf.blocks)) - leaf.link_chars for leaf in node.walk())
-
-
-def _wraps_article(node: Node, page_chars: int) -> bool:
+def _wraps_article(node: Node, tags: frozenset[str], chars: int, page_chars: int) -> bool:
     """Whether chrome is a misnomer, as for a form around the whole page or a menu that was never closed."""
-    tags = {inner.tag for inner in node.walk()}
     if "main" in tags or tags >= {"article", "h1"} or ("h1" in tags and node.tag not in ("header", "footer", "aside")):
-        return 2 * _plain_chars(node) > page_chars
+        return 2 * chars > page_chars
     return False
 
 
-def _simplify(node: Node, page_chars: int) -> None:
-    """Drop chrome and empty elements, and fold runs of paragraphs or list items into single leaves."""
+def _simplify(root: Node) -> None:
+    """Drop chrome and fold what is left, from the leaves upwards, since the tree may be too deep for recursion."""
+    upwards = list(root.walk())[::-1]
+    chars: dict[Node, int] = {}
+    tags: dict[Node, frozenset[str]] = {}
+    for node in upwards:
+        chars[node], tags[node] = sum(map(len, node.blocks)) - node.link_chars, _LANDMARKS & {node.tag}
+        for child in node.children:
+            chars[node] += chars[child]
+            tags[node] |= tags[child]
+
+    def stays(node: Node) -> bool:
+        return not node.chrome or _wraps_article(node, tags[node], chars[node], chars[root])
+
+    for node in upwards:
+        if node.children:
+            _fold(node, filter(stays, node.children))
+
+
+def _flatten_below(node: Node, levels: int, landmarks: frozenset[str] = _LANDMARKS) -> None:
+    """Replace containers more than ``levels`` below the node by their content, but for the outermost ``landmarks``."""
+    if levels:
+        for child in node.children:
+            _flatten_below(child, levels - 1)
+        return
+    content, waiting = [], node.children[::-1]
+    while waiting:
+        if (child := waiting.pop()).tag in landmarks:
+            _flatten_below(child, 0, landmarks - {child.tag})
+        if child.blocks or child.tag in landmarks:
+            content.append(child)
+        else:
+            waiting.extend(reversed(child.children))
+    node.children = content
+
+
+def _fold(node: Node, children: Iterable[Node]) -> None:
+    """Give the node these children without the empty ones, with runs of paragraphs or list items as single leaves."""
     kept: list[Node] = []
-    for child in node.children:
-        if child.chrome and not _wraps_article(child, page_chars):
-            continue
-        _simplify(child, page_chars)
+    for child in children:
         if kept and child.blocks and kept[-1].blocks and kept[-1].label == child.label and child.tag in (TEXT, "li"):
             kept[-1].blocks += child.blocks
             kept[-1].link_chars += child.link_chars

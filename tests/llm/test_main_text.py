@@ -114,6 +114,15 @@ def test_markup_is_read_as_a_browser_would(source, blocks):
     assert articles(source) == [blocks]
 
 
+@pytest.mark.parametrize("depth", [118, 130, 5000])
+def test_chrome_and_hidden_markup_count_at_any_depth(depth):
+    beside = "<nav><div>x</div>x</nav><div class=ad>x</div><p hidden>x</p><svg><text>x</text></svg><footer>x</footer>"
+    assert articles("<div>" * depth + f"<p>a<span hidden>x</span></p>{beside}<p>b") == [["a", "b"]]
+    for unclosed in ("<div>", "<form>", "<main>"):
+        site = [unclosed * depth + page_of("beside", number) for number in range(3)]
+        assert articles(*site) == [article_blocks(number) for number in range(3)]
+
+
 @settings(max_examples=200, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.lists(st.sampled_from([*"<>/&=\"' x", *re.findall("</?\\w+>", "".join(LAYOUTS.values()))]))))
 def test_no_soup_of_tags_is_an_error(soups):
