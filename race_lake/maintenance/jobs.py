@@ -18,6 +18,7 @@ from race_lake.layers.history import History
 from race_lake.maintenance import current, export, reloads, running_summaries, versions
 from race_lake.maintenance.current import FACTS, PayloadFiles, merge_new_files
 from race_lake.operators.joins import join_null_safe
+from race_lake.operators.sieve import left_join_few
 from race_lake.plans.evolution import payload_schema_of
 from race_lake.session import run_together
 from race_lake.sources.payloads import parse_payloads
@@ -33,7 +34,7 @@ def upsert_fact_results(spark: SparkSession, data_dir: str, warehouse_dir: str |
     with _caught_up(spark, data_dir, warehouse_dir, FACTS) as update:
         merge = merge_new_files(update, FACTS, _landed(update, data_dir))
     actions = merge.added.select(*curated.RESULT_KEY, "action")
-    return join_null_safe(update.read(FACTS), actions, curated.RESULT_KEY, "left").fillna({"action": "kept"})
+    return left_join_few(update.read(FACTS), actions, curated.RESULT_KEY, ["race_Id"]).fillna({"action": "kept"})
 
 
 def upsert_dim_drivers(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
