@@ -1,11 +1,20 @@
 """How much the jobs shuffle and write. All races here are made up."""
 
+from urllib.parse import unquote, urlparse
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from race_lake.layers.history import History
+from race_lake.layers.summaries import team_figures
 from race_lake.maintenance import jobs
+from race_lake.maintenance.current import FACTS
 from race_lake.operators.dealing import deal_groups
 from race_lake.operators.sieve import left_join_few, sift
+from race_lake.plans.datasets import DATASETS
+from race_lake.plans.jobs import warehouse_config
+from race_lake.plans.pipeline import Pipeline
 from race_lake.session import session_settings
 from race_lake.sql_definitions import definition
 from race_lake.storage.merge import merge_latest
@@ -63,6 +72,15 @@ def shuffled_rows(frames, column):
     return sum(below(execution.executedPlan()) for execution in executions)
 
 
+def row_groups(rows):
+    footers = (pq.read_metadata(unquote(urlparse(uri).path)) for uri in rows.inputFiles())
+    return [footer.row_group(number) for footer in footers for number in range(footer.num_row_groups)]
+
+
+def codecs(rows):
+    return {group.column(0).compression for group in row_groups(rows)}
+
+
 def test_an_upsert_shuffles_the_facts_of_untouched_races_once(spark, season_dir, written):
     facts = jobs.upsert_fact_results(spark, season_dir)
     assert tuples(facts.groupBy("action").count()) == [("kept", RESULTS - FIELD), ("updated", FIELD)]
@@ -100,3 +118,25 @@ def test_a_table_whose_release_names_no_hash_keeps_its_buckets(spark):
         merge_latest(update, "t", spark.range(1).selectExpr("id", "2 AS turn"), ["id"], ["turn"])
     assert update.tables["t"].bucket_hash == table.bucket_hash == "xxhash64"
     assert tuples(update.read("t")) == [(0, 2), *((number, 1) for number in range(1, 20))]
+
+
+def test_a_run_shuffles_results_once_and_packs_its_tables_tightly(spark, season_dir, written):
+    tables = Pipeline(spark, warehouse_config(spark, history_dir=season_dir)).run(FACTS)
+    facts = [rows for path, rows in written.items() if f"/{FACTS}/" in path]
+    assert shuffled_rows(facts, "driver_Id") == RESULTS + FIELD
+    assert codecs(tables.read(FACTS)) == codecs(tables.read("race_results_unnested")) == {"ZSTD"}
+    with session_settings(spark, {"spark.sql.parquet.compression.codec": "snappy"}):
+        assert codecs(tables.warehouse.replace("chosen", spark.range(1))) == {"SNAPPY"}
+
+
+def test_a_dimension_shuffles_only_the_rows_of_each_key_s_last_day(spark, season_dir, written):
+    scattered = History(spark, season_dir).race_drivers.repartition(8, "payload_id").localCheckpoint()
+    with Warehouse(spark).update() as update:
+        assert_same_rows(DATASETS["dim_drivers"].store(update, scattered), History(spark, season_dir).drivers)
+    assert shuffled_rows(written.values(), "surname") == FIELD
+
+
+def test_the_team_summary_shuffles_a_row_per_race_and_per_driver(spark, season_dir):
+    figures = team_figures(History(spark, season_dir).facts.coalesce(1).localCheckpoint())
+    assert shuffled_rows([figures], "race_Id") == RACES + FIELD
+    assert tuples(figures)[0] == ("t0", RACES, RACES, 2 * RACES, 2 * RACES, 2)
