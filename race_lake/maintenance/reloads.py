@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from race_lake.functions.conditions import first_match, present
 from race_lake.layers import prepared
 from race_lake.layers.curated import PAYLOAD_ORDER
+from race_lake.operators.joins import join_null_safe
 from race_lake.operators.ordered import OrderedGroups
+from race_lake.operators.sieve import sift
 from race_lake.storage.scratch import materialize
 
 
@@ -84,8 +86,16 @@ def identical_stretches(payloads: DataFrame) -> DataFrame:
 
 
 def last_of_stretches(payloads: DataFrame, stretches: DataFrame) -> DataFrame:
-    """The payloads that end a stretch. They win every tie, so no latest-state table changes."""
-    return payloads.join(stretches.select("last"), _arrival() == F.col("last"), "left_semi")
+    """The payloads that end a stretch. They win every tie, so no latest-state table changes.
+
+    Most payloads are certainly kept or certainly dropped, and are settled where they are read. Only those
+    that resemble both a kept and a dropped one are shuffled for an exact comparison.
+    """
+    kept = stretches.select("last.*")
+    dropped = materialize(join_null_safe(payloads.select(*PAYLOAD_ORDER), kept, PAYLOAD_ORDER, "left_anti"))
+    likely, _ = sift(payloads, kept, PAYLOAD_ORDER)
+    doubtful, certain = sift(likely, dropped, PAYLOAD_ORDER)
+    return certain.union(join_null_safe(doubtful, dropped, PAYLOAD_ORDER, "left_anti"))
 
 
 def _arrival() -> Column:

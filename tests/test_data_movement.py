@@ -140,3 +140,10 @@ def test_the_team_summary_shuffles_a_row_per_race_and_per_driver(spark, season_d
     figures = team_figures(History(spark, season_dir).facts.coalesce(1).localCheckpoint())
     assert shuffled_rows([figures], "race_Id") == RACES + FIELD
     assert tuples(figures)[0] == ("t0", RACES, RACES, 2 * RACES, 2 * RACES, 2)
+
+
+def test_compaction_does_not_shuffle_the_payloads_that_it_keeps(spark, season_dir, written):
+    warehouse = Warehouse(spark)
+    jobs.compact_raw_history(spark, season_dir, warehouse.root)
+    assert warehouse.read("compacted_raw_race").count() == RACES
+    assert shuffled_rows(written.values(), "races") == 0
