@@ -20,24 +20,29 @@ from race_lake.functions.results import scored, wins_and_podiums
 from race_lake.layers import summaries
 from race_lake.maintenance.current import FACTS
 from race_lake.operators.conform import conform
+from race_lake.operators.dealing import deal_groups
 from race_lake.plans.datasets import DATASETS
 from race_lake.session import run_together
 from race_lake.storage.merge import swap_rows
 from race_lake.storage.scratch import materialize
-from race_lake.storage.warehouse import Update
+from race_lake.storage.warehouse import Update, bucket_count
 
 _POSITION = "driver_Race_Final_Position"
 
 
 @dataclass(frozen=True)
 class _Tallied:
-    """How a summary is kept. ``tally`` sums facts by ``keys``, of which the first names whom a row is about."""
+    """How a summary is kept. ``tally`` sums facts by ``keys``, of which the first names whom a row is about.
+
+    ``fine`` tallies have nearly a row per fact, so nothing is gained by summing them before they are dealt to buckets.
+    """
 
     summary: str
     keys: tuple[str, ...]
     tally: Callable[[DataFrame], DataFrame]
     figures: Callable[[DataFrame], DataFrame]
     describe: Callable[..., DataFrame]
+    fine: bool = False
 
 
 def update_summaries(update: Update) -> None:
@@ -54,7 +59,7 @@ def update_summaries(update: Update) -> None:
 def _update_summary(update: Update, kept: _Tallied, changes: tuple[DataFrame, DataFrame] | None) -> None:
     dataset, table, subject = DATASETS[kept.summary], f"{kept.summary}_tallies", kept.keys[0]
     if changes is None:
-        figures = kept.figures(update.replace(table, kept.tally(update.read(FACTS)), bucket_by=subject))
+        figures = kept.figures(_tally_afresh(update, kept, table))
     else:
         then, now = map(kept.tally, changes)
         taken_back = then.withColumns({name: -F.col(name) for name in then.columns if name not in kept.keys})
@@ -70,6 +75,15 @@ def _update_summary(update: Update, kept: _Tallied, changes: tuple[DataFrame, Da
     update.replace(kept.summary, conform(described, dataset.schema))
 
 
+def _tally_afresh(update: Update, kept: _Tallied, table: str) -> DataFrame:
+    facts, subject = update.read(FACTS), kept.keys[0]
+    ordinary, *oversized = deal_groups(facts, subject, bucket_count(update.spark)) if kept.fine else [facts]
+    update.replace(table, kept.tally(ordinary), bucket_by=subject, arranged=kept.fine)
+    for more in oversized:
+        update.append(table, kept.tally(more))
+    return update.read(table)
+
+
 def _summed(tallies: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """One row per key, unless all its amounts cancel out."""
     amounts = [name for name in tallies.columns if name not in keys]
@@ -105,8 +119,11 @@ def _driver_figures(tallies: DataFrame) -> DataFrame:
 
 
 def _team_tallies(facts: DataFrame) -> DataFrame:
+    """A race is shuffled as one row with its teams, instead of once for each of them."""
     facts = scored(facts, "team_Id")
-    races = facts.groupBy("team_Id").agg(F.count_distinct("race_Id").alias("races_entered"))
+    fields = facts.where(present("race_Id")).groupBy("race_Id").agg(F.collect_set("team_Id").alias("teams"))
+    entries = fields.select(F.explode("teams").alias("team_Id"))
+    races = entries.groupBy("team_Id").agg(F.count("*").alias("races_entered"))
     return facts.groupBy("team_Id", "driver_Id").agg(*_scores()).unionByName(races, allowMissingColumns=True)
 
 
@@ -135,6 +152,7 @@ _SUMMARIES = (
         _driver_tallies,
         _driver_figures,
         summaries.describe_drivers,
+        fine=True,
     ),
     _Tallied(
         "team_performance_summary", ("team_Id", "driver_Id"), _team_tallies, _team_figures, summaries.describe_teams

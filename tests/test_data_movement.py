@@ -147,3 +147,13 @@ def test_compaction_does_not_shuffle_the_payloads_that_it_keeps(spark, season_di
     jobs.compact_raw_history(spark, season_dir, warehouse.root)
     assert warehouse.read("compacted_raw_race").count() == RACES
     assert shuffled_rows(written.values(), "races") == 0
+
+
+def test_tallies_shuffle_a_race_and_a_finish_once(spark, season_dir, written):
+    warehouse = Warehouse(spark)
+    jobs.upsert_summaries(spark, season_dir, warehouse.root)
+    assert tuples(warehouse.read("team_performance_summary").select("races_entered")) == [(RACES,)] * (FIELD // 2)
+    tallies = [rows for path, rows in written.items() if "/team_performance_summary_tallies/" in path]
+    assert shuffled_rows(tallies, "race_Id") == RACES
+    tallies = [rows for path, rows in written.items() if "/driver_performance_summary_tallies/" in path]
+    assert shuffled_rows(tallies, "driver_Id") <= RESULTS and shuffled_rows(tallies, "wins") == 0
