@@ -13,7 +13,7 @@ from race_lake.maintenance.current import FACTS
 from race_lake.operators.dealing import deal_groups
 from race_lake.operators.sieve import left_join_few, sift
 from race_lake.plans.datasets import DATASETS
-from race_lake.plans.jobs import warehouse_config
+from race_lake.plans.jobs import fact_race_results, warehouse_config
 from race_lake.plans.pipeline import Pipeline
 from race_lake.session import session_settings
 from race_lake.sql_definitions import definition
@@ -157,3 +157,12 @@ def test_tallies_shuffle_a_race_and_a_finish_once(spark, season_dir, written):
     assert shuffled_rows(tallies, "race_Id") == RACES
     tallies = [rows for path, rows in written.items() if "/driver_performance_summary_tallies/" in path]
     assert shuffled_rows(tallies, "driver_Id") <= RESULTS and shuffled_rows(tallies, "wins") == 0
+
+
+def test_a_backfill_rewrites_a_season_without_shuffling_its_other_races(spark, season_dir, written):
+    warehouse = Warehouse(spark)
+    fact_race_results(spark, season_dir, warehouse.root)
+    written.clear()
+    report = jobs.backfill_season_partitions(spark, season_dir, warehouse.root)
+    assert tuples(report) == [(2024, RESULTS, RESULTS, RACES, RESULTS + FIELD, True)]
+    assert shuffled_rows(written.values(), "driver_Race_Fast_Lap") <= 4 * FIELD
