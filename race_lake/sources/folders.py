@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from race_lake import schemas
 from race_lake.storage import files
-from race_lake.storage.parquet import ANY_FILE_AGE, stream_source
+from race_lake.storage.parquet import ANY_FILE_AGE, compression, stream_source
 from race_lake.storage.warehouse import no_rows
 
 MARKER_FILE = ".keep"
@@ -60,7 +60,8 @@ class WatchedFolder:
         """Land many files at once, leaving earlier ones as they are."""
         if not self.bundled:
             raise ValueError(f"{self.path} holds loose files, not bundles")
-        landed.select(*schemas.FILES.names).write.mode("append").parquet(self.path)
+        writer = landed.select(*schemas.FILES.names).write.mode("append")
+        writer.parquet(self.path, compression=compression(landed.sparkSession))
 
     def add_file(self, spark: SparkSession, name: str, body: str) -> None:
         """Land a single file now."""

@@ -16,6 +16,8 @@ from race_lake.plans.datasets import DATASETS
 from race_lake.plans.jobs import fact_race_results, warehouse_config
 from race_lake.plans.pipeline import Pipeline
 from race_lake.session import session_settings
+from race_lake.sources.folders import WatchedFolder
+from race_lake.sources.payloads import payload_files
 from race_lake.sql_definitions import definition
 from race_lake.storage.merge import merge_latest
 from race_lake.storage.warehouse import Table, Warehouse
@@ -166,3 +168,10 @@ def test_a_backfill_rewrites_a_season_without_shuffling_its_other_races(spark, s
     report = jobs.backfill_season_partitions(spark, season_dir, warehouse.root)
     assert tuples(report) == [(2024, RESULTS, RESULTS, RACES, RESULTS + FIELD, True)]
     assert shuffled_rows(written.values(), "driver_Race_Fast_Lap") <= 4 * FIELD
+
+
+def test_history_lands_in_tightly_packed_bundles(spark, season_dir, tmp_path):
+    folder, landed = WatchedFolder(str(tmp_path), bundled=True), payload_files(History(spark, season_dir).payloads)
+    folder.add_bundle(landed)
+    assert_same_rows(folder.read(spark), landed)
+    assert codecs(folder.read(spark)) == {"ZSTD"}
