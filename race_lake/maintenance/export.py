@@ -23,13 +23,17 @@ _FACT_COLUMNS = (
 
 
 def wide_results(facts: DataFrame, drivers: DataFrame, teams: DataFrame, circuits: DataFrame) -> DataFrame:
-    """Every fact with the current attributes of its driver, team and circuit; null where it lacks the id."""
+    """Every fact with the current attributes of its driver, team and circuit; null where it lacks the id.
+
+    The last join always sorts by circuit. That brings the rows of a race together in evenly sized tasks,
+    which can write them without another shuffle.
+    """
     attributes = {
         "driver_Id": drivers.selectExpr(
             "driver_Id", "name AS driver_name", "surname AS driver_surname", "nationality AS driver_nationality"
         ),
         "team_Id": team_names(teams),
-        "circuit_Id": circuits.selectExpr("circuit_Id", "name AS circuit_name", "country", "track_type"),
+        "circuit_Id": circuits.selectExpr("circuit_Id", "name AS circuit_name", "country", "track_type").hint("merge"),
     }
     wide = facts.select(*_FACT_COLUMNS)
     for key, dimension in attributes.items():
@@ -39,6 +43,7 @@ def wide_results(facts: DataFrame, drivers: DataFrame, teams: DataFrame, circuit
 
 def publish_export(warehouse: Warehouse, wide: DataFrame, database: str | None = None) -> str:
     """Store the rows with one folder per season, in place of any earlier export, and return their catalog name."""
-    warehouse.replace(EXPORT_TABLE, wide, split_by="season_year")
+    with warehouse.update() as update:
+        update.replace(EXPORT_TABLE, wide, split_by="season_year", arranged=True)
     comment = "Results with the current attributes of their driver, team and circuit."
     return catalog.register(warehouse.snapshot(), EXPORT_TABLE, comment, database)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -110,7 +110,8 @@ def compact_raw_history(spark: SparkSession, data_dir: str, warehouse_dir: str |
 def export_results_wide(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Publish the wide table of results, and read it back by name as an outside tool would."""
     history = History(spark, data_dir)
-    wide = export.wide_results(history.facts, history.drivers, history.teams, history.circuits)
+    dimensions = (history.drivers, history.teams, history.circuits)
+    wide = reduce(DataFrame.union, (export.wide_results(part, *dimensions) for part in history.facts_by("driver_Id")))
     return spark.table(export.publish_export(Warehouse(spark, warehouse_dir), wide)).select(*wide.columns)
 
 

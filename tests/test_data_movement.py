@@ -175,3 +175,13 @@ def test_history_lands_in_tightly_packed_bundles(spark, season_dir, tmp_path):
     folder.add_bundle(landed)
     assert_same_rows(folder.read(spark), landed)
     assert codecs(folder.read(spark)) == {"ZSTD"}
+
+
+def test_an_export_shuffles_its_facts_once_per_dimension(spark, season_dir, written):
+    assert jobs.export_results_wide(spark, season_dir).count() == RESULTS
+    assert shuffled_rows(written.values(), "driver_Race_Points") <= 3 * RESULTS + FIELD
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_oversized_drivers_are_exported_like_the_others(spark, messy_dir):
+    assert_same_rows(jobs.export_results_wide(spark, messy_dir), run_sql(messy_dir, definition("export_results_wide")))
