@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from race_lake.layers.history import History
@@ -26,7 +28,7 @@ def driver_and_team_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_podium(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from the seasons before 2023 and give every later starter's chance of a podium."""
     history = History(spark, data_dir)
-    return podium.predict_podiums(history.facts, history.circuits)
+    return podium.predict_podiums(reduce(DataFrame.union, history.facts_by("race_Id")), history.circuits)
 
 
 def predict_track_type(spark: SparkSession, data_dir: str) -> DataFrame:

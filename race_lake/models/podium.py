@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from race_lake.analytics.circuits import with_track_type
 from race_lake.functions.conditions import present
 from race_lake.functions.results import grid_slot, is_podium, scored
+from race_lake.operators.dealing import deal_groups
 from race_lake.operators.joins import lookup
+from race_lake.operators.sieve import sift
 from race_lake.storage.scratch import materialize
 
 FIRST_PREDICTED_DAY = date(2023, 1, 1)
@@ -55,23 +57,21 @@ def podium_examples(facts: DataFrame, circuits: DataFrame) -> DataFrame:
     """
     place = F.least(F.greatest(F.coalesce("rank", F.lit(_BACK_OF_FIELD)), F.lit(1)), F.lit(_BACK_OF_FIELD))
     starts = materialize(
-        with_track_type(scored(facts, *_FIELD, "driver_Id"), circuits).select(
+        scored(facts, *_FIELD, "driver_Id").select(
             *_FIELD,
             "driver_Id",
             "team_Id",
-            "track_type",
+            "circuit_Id",
             grid_slot().alias("slot"),
             is_podium().eqNullSafe(True).alias("podium"),
             F.log(_BACK_OF_FIELD / place).alias("merit"),
         )
     )
-    informed = starts
-    for entrant in ("driver", "team"):
-        informed = lookup(informed, _earlier_record(starts, entrant), [f"{entrant}_Id", "race_Date"])
+    starts = materialize(_with_streets(starts, circuits).drop("circuit_Id"))
+    informed = _with_record(materialize(_with_record(starts, "team").drop("team_Id")), "driver").drop("merit")
     records = [f"{entrant}_{figure}" for entrant in ("driver", "team") for figure in ("merit", "podiums", "experience")]
     informed = materialize(informed.fillna(0.0, records))
-    averages = [F.avg(record).alias(f"field_{record}") for record in records]
-    fields = materialize(informed.groupBy(*_FIELD).agg(F.count("*").alias("entrants"), *averages))
+    figures = {"entrants": F.count("*")} | {f"field_{record}": F.avg(record) for record in records}
 
     slot = F.coalesce("slot", F.lit(_BACK_OF_FIELD))
     features = [
@@ -85,11 +85,44 @@ def podium_examples(facts: DataFrame, circuits: DataFrame) -> DataFrame:
         *(F.col(record) for record in records),
         *(F.col(record) - F.col(f"field_{record}") for record in records),
     ]
-    return informed.join(fields, _FIELD).select(
+    return materialize(_with_field(informed, figures)).select(
         *_FIELD, "driver_Id", "podium", F.array(*(feature.cast("double") for feature in features)).alias("features")
     )
 
 
+def _with_streets(starts: DataFrame, circuits: DataFrame) -> DataFrame:
+    """Stored starts with their ``track_type`` where it is ``street``, the only one that a feature asks for."""
+    streets = materialize(circuits.select("circuit_Id", "track_type").where(F.col("track_type") == "street"))
+    near, far = sift(starts, streets, ["circuit_Id"])
+    return with_track_type(near, streets).unionByName(far, allowMissingColumns=True)
+
+
+def _with_field(starts: DataFrame, figures: dict[str, Column]) -> DataFrame:
+    """Stored starts with aggregates over their field: by a window, or by a join where a field is too large for one."""
+    ordinary, *oversized = deal_groups(starts, "race_Id")
+    field = Window.partitionBy(*_FIELD)
+    compared = ordinary.withColumns({name: figure.over(field) for name, figure in figures.items()})
+    for more in oversized:
+        fields = more.groupBy(*_FIELD).agg(*(figure.alias(name) for name, figure in figures.items()))
+        compared = compared.unionByName(more.join(materialize(fields), _FIELD))
+    return compared
+
+
+def _with_record(starts: DataFrame, entrant: str) -> DataFrame:
+    """Stored starts with the record of their driver or team on earlier days.
+
+    One window over an entrant's starts gives it. Only entrants with too many starts for that are summed by day.
+    """
+    key = f"{entrant}_Id"
+    ordinary, *oversized = deal_groups(starts, key)
+    before = Window.partitionBy(key).orderBy(F.unix_date("race_Date")).rangeBetween(Window.unboundedPreceding, -1)
+    totals = (F.count("*"), F.sum("merit"), F.count_if("podium"))
+    informed = ordinary.withColumns(_record(entrant, *(F.when(present(key), total.over(before)) for total in totals)))
+    for more in oversized:
+        informed = informed.unionByName(lookup(more, _earlier_record(more, entrant), [key, "race_Date"]))
+    return informed
+
+
 def _earlier_record(starts: DataFrame, entrant: str) -> DataFrame:
     """The record of a driver or team before each of its race days. The window sees one row per day."""
     key = f"{entrant}_Id"
@@ -99,16 +132,16 @@ def _earlier_record(starts: DataFrame, entrant: str) -> DataFrame:
         .agg(F.count("*").alias("starts"), F.sum("merit").alias("merit"), F.count_if("podium").alias("podiums"))
     )
     before = Window.partitionBy(key).orderBy("race_Date").rowsBetween(Window.unboundedPreceding, -1)
-    earlier_starts = F.sum("starts").over(before)
-    return daily.select(
-        key,
-        "race_Date",
-        F.log1p(earlier_starts).alias(f"{entrant}_experience"),
-        *(
-            (F.sum(figure).over(before) / (earlier_starts + _IMAGINED_STARTS)).alias(f"{entrant}_{figure}")
-            for figure in ("merit", "podiums")
-        ),
-    )
+    record = _record(entrant, *(F.sum(figure).over(before) for figure in ("starts", "merit", "podiums")))
+    return daily.withColumns(record).select(key, "race_Date", *record)
+
+
+def _record(entrant: str, starts: Column, merit: Column, podiums: Column) -> dict[str, Column]:
+    return {
+        f"{entrant}_experience": F.log1p(starts),
+        f"{entrant}_merit": merit / (starts + _IMAGINED_STARTS),
+        f"{entrant}_podiums": podiums / (starts + _IMAGINED_STARTS),
+    }
 
 
 def _only_on(track_type: str, value: Column) -> Column:

@@ -10,6 +10,7 @@ from race_lake.layers.history import History
 from race_lake.layers.summaries import team_figures
 from race_lake.maintenance import jobs
 from race_lake.maintenance.current import FACTS
+from race_lake.models.podium import podium_examples
 from race_lake.operators.dealing import deal_groups
 from race_lake.operators.sieve import left_join_few, sift
 from race_lake.plans.datasets import DATASETS
@@ -185,3 +186,21 @@ def test_an_export_shuffles_its_facts_once_per_dimension(spark, season_dir, writ
 @pytest.mark.usefixtures("as_if_large")
 def test_oversized_drivers_are_exported_like_the_others(spark, messy_dir):
     assert_same_rows(jobs.export_results_wide(spark, messy_dir), run_sql(messy_dir, definition("export_results_wide")))
+
+
+def test_the_records_of_drivers_are_not_shuffled_back_to_their_starts(spark, season_dir, written):
+    history = History(spark, season_dir)
+    assert podium_examples(history.facts, history.circuits).count() == RESULTS
+    # They travel once, with their starts, to be averaged over the field.
+    assert shuffled_rows(written.values(), "driver_merit") == RESULTS
+
+
+def test_oversized_entrants_get_the_same_records_as_the_others(spark, messy_dir, request):
+    def features():
+        examples = podium_examples(history.facts, history.circuits)
+        return examples.selectExpr("race_Id", "driver_Id", "posexplode(features)").toArrow()
+
+    history = History(spark, messy_dir)
+    by_window = features()
+    request.getfixturevalue("as_if_large")
+    assert_same_rows(features(), by_window)
