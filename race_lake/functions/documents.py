@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructField, StructType
@@ -22,23 +25,33 @@ def with_document(rows: DataFrame, text: Column, schema: StructType) -> DataFram
 
     Unknown keys are dropped, missing ones are null, a number is accepted where text is declared,
     and any other value or list element of the wrong type is null without affecting its neighbours.
-    A document that Spark's parser has no complaint about is parsed once.
+    A document that has no such value is parsed once, and its text is not searched for any.
     """
     outcome = StructType().add("elements", ArrayType(StructType([*schema, _END]))).add("complaint", StringType())
     options = {**_STANDARD_JSON, "columnNameOfCorruptRecord": "complaint"}
 
-    def parse(cleaned: Column) -> Column:
+    def at_once(source: Column) -> Column:
         def settle(attempt: Column) -> Column:
-            flawless = attempt["complaint"].isNull() & _holds_one_object(cleaned, attempt["elements"])
-            at_once = F.when(flawless, attempt["elements"][0].dropFields(_END.name))
-            return at_once.when(is_json_object(cleaned), _parsed_by_element(cleaned, schema))
+            flawless = attempt["complaint"].isNull() & _holds_one_object(source, attempt["elements"])
+            return F.when(flawless, attempt["elements"][0].dropFields(_END.name))
 
-        wrapped = F.concat(F.lit('{"elements":'), _enclosed(cleaned), F.lit("}"))
+        wrapped = F.concat(F.lit('{"elements":'), _enclosed(source), F.lit("}"))
         return bind(F.from_json(wrapped, outcome, options), settle)
 
+    def parse(source: Column) -> Column:
+        def settle(document: Column) -> Column:
+            def recheck(cleaned: Column) -> Column:
+                whole = F.when(cleaned == source, document).otherwise(at_once(cleaned))
+                return F.coalesce(whole, F.when(is_json_object(cleaned), _parsed_by_element(cleaned, schema)))
+
+            sound = document.isNotNull() & ~_may_hold_false_text(document, schema).eqNullSafe(True)
+            return F.when(sound, document).otherwise(bind(_without_false_texts(source, schema), recheck))
+
+        return bind(at_once(source), settle)
+
     # Spark would copy a projection into every later filter on the document, and parse it again for
     # each. It leaves a generator where it is.
-    return rows.withColumn("document", F.explode(F.transform(F.array(_without_false_texts(text, schema)), parse)))
+    return rows.withColumn("document", F.explode(F.transform(F.array(text), parse)))
 
 
 def _enclosed(text: Column) -> Column:
@@ -56,6 +69,16 @@ def _without_false_texts(text: Column, schema: StructType) -> Column:
     return F.regexp_replace(text, rf'"(?=\s*+:\s*+[\[{{tf])(?<="(?:{keys})")', '":null,""')
 
 
+def _may_hold_false_text(value: Column, declared: DataType) -> Column:
+    """True if some parsed text looks like an object, a list or a truth value; otherwise false or null."""
+    if isinstance(declared, StringType):
+        return value.startswith("{") | value.startswith("[") | value.isin("true", "false")
+    if isinstance(declared, ArrayType):
+        return F.exists(value, lambda element: _may_hold_false_text(element, declared.elementType))
+    fields = declared if isinstance(declared, StructType) else ()
+    return reduce(or_, (_may_hold_false_text(value[field.name], field.dataType) for field in fields), F.lit(False))
+
+
 def _text_keys(declared: DataType) -> set[str]:
     if isinstance(declared, ArrayType):
         return _text_keys(declared.elementType)

@@ -18,6 +18,9 @@ _DELIVERY_PATH = r"/delivery_(\d{1,15})_[0-9a-f]+/[^/]+\z"
 _FILES_PER_BATCH = 50_000
 _LISTING = "path string, modificationTime timestamp, length long, content binary"
 
+# One task parses a whole row group, and packed documents hold about ten times their size in text.
+_ROW_GROUP_BYTES = 4 << 20
+
 
 def epoch_ms() -> int:
     """The current time as it is written in the names of landed files."""
@@ -60,7 +63,7 @@ class WatchedFolder:
         """Land many files at once, leaving earlier ones as they are."""
         if not self.bundled:
             raise ValueError(f"{self.path} holds loose files, not bundles")
-        writer = landed.select(*schemas.FILES.names).write.mode("append")
+        writer = landed.select(*schemas.FILES.names).write.mode("append").option("parquet.block.size", _ROW_GROUP_BYTES)
         writer.parquet(self.path, compression=compression(landed.sparkSession))
 
     def add_file(self, spark: SparkSession, name: str, body: str) -> None:

@@ -5,7 +5,9 @@ from urllib.parse import unquote, urlparse
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
+from race_lake import schemas
 from race_lake.layers.history import History
 from race_lake.layers.summaries import team_figures
 from race_lake.maintenance import jobs
@@ -18,11 +20,11 @@ from race_lake.plans.jobs import fact_race_results, warehouse_config
 from race_lake.plans.pipeline import Pipeline
 from race_lake.session import session_settings
 from race_lake.sources.folders import WatchedFolder
-from race_lake.sources.payloads import payload_files
+from race_lake.sources.payloads import parse_payloads, payload_files
 from race_lake.sql_definitions import definition
 from race_lake.storage.merge import merge_latest
 from race_lake.storage.warehouse import Table, Warehouse
-from tests.builders import document, frame, landed_file, raw_row, result, write_tables
+from tests.builders import document, frame, landed_file, raw_row, records, result, write_tables
 from tests.compare import assert_same_rows, run_sql, tuples
 
 RACES, FIELD = 60, 10
@@ -204,3 +206,20 @@ def test_oversized_entrants_get_the_same_records_as_the_others(spark, messy_dir,
     by_window = features()
     request.getfixturevalue("as_if_large")
     assert_same_rows(features(), by_window)
+
+
+def test_a_large_bundle_can_be_split_between_tasks(spark, tmp_path):
+    filler = "array_join(transform(sequence(1, 100), n -> sha2(concat(id, ' ', n), 256)), '') AS body"
+    folder = WatchedFolder(str(tmp_path), bundled=True)
+    folder.add_bundle(spark.range(0, 3000, 1, 1).selectExpr("string(id) AS file_name", "now() AS landed_at", filler))
+    assert len(row_groups(folder.read(spark))) > 1
+
+
+def test_only_a_doubtful_document_is_searched_for_false_texts(spark, monkeypatch):
+    def parsed_urls(*urls):
+        landed = [landed_file(f"{number}.json", "2024-07-01", {"url": url}) for number, url in enumerate(urls)]
+        return [row.url for row in parse_payloads(records(spark, landed, schemas.FILES)).sort("file_name").collect()]
+
+    assert parsed_urls("[a]", "true", True, False, ["a"], {}) == ["[a]", "true", None, None, None, None]
+    monkeypatch.setattr(F, "regexp_replace", lambda text, *_: F.raise_error(text).cast("string"))
+    assert parsed_urls("plain") == ["plain"]
