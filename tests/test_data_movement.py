@@ -23,7 +23,7 @@ from race_lake.sources.folders import WatchedFolder
 from race_lake.sources.payloads import parse_payloads, payload_files
 from race_lake.sql_definitions import definition
 from race_lake.storage.merge import merge_latest
-from race_lake.storage.warehouse import Table, Warehouse
+from race_lake.storage.warehouse import BUCKETS_SETTING, Table, Warehouse
 from tests.builders import document, frame, landed_file, raw_row, records, result, write_tables
 from tests.compare import assert_same_rows, run_sql, tuples
 
@@ -173,6 +173,19 @@ def test_a_backfill_rewrites_a_season_without_shuffling_its_other_races(spark, s
     assert shuffled_rows(written.values(), "driver_Race_Fast_Lap") <= 4 * FIELD
 
 
+def test_a_backfill_spreads_a_large_season_over_tasks_of_few_rows(spark, season_dir, monkeypatch):
+    warehouse, most_rows = Warehouse(spark), 5 * FIELD
+    with session_settings(spark, {BUCKETS_SETTING: "1", "spark.sql.files.maxRecordsPerFile": str(FIELD)}):
+        fact_race_results(spark, season_dir, warehouse.root)
+    monkeypatch.setattr("race_lake.operators.dealing._MOST_TASK_ROWS", most_rows)
+    with session_settings(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        report = jobs.backfill_season_partitions(spark, season_dir, warehouse.root)
+        assert spark.conf.get("spark.sql.files.minPartitionNum") == "1"
+    assert tuples(report) == [(2024, RESULTS, RESULTS, RACES, RESULTS + FIELD, True)]
+    # The season has a single folder, so each file holds all that one task sorted.
+    assert max(group.num_rows for group in row_groups(warehouse.read(FACTS))) <= most_rows
+
+
 def test_history_lands_in_tightly_packed_bundles(spark, season_dir, tmp_path):
     folder, landed = WatchedFolder(str(tmp_path), bundled=True), payload_files(History(spark, season_dir).payloads)
     folder.add_bundle(landed)
