@@ -1,5 +1,6 @@
 """How much the jobs shuffle and write. All races here are made up."""
 
+import json
 from urllib.parse import unquote, urlparse
 
 import pyarrow.parquet as pq
@@ -14,13 +15,14 @@ from race_lake.maintenance import jobs
 from race_lake.maintenance.current import FACTS
 from race_lake.models.podium import podium_examples
 from race_lake.operators.dealing import deal_groups
+from race_lake.operators.packed_sort import sort_packed
 from race_lake.operators.sieve import left_join_few, sift
 from race_lake.plans.datasets import DATASETS
 from race_lake.plans.jobs import fact_race_results, warehouse_config
 from race_lake.plans.pipeline import Pipeline
 from race_lake.session import session_settings
 from race_lake.sources.folders import WatchedFolder
-from race_lake.sources.payloads import parse_payloads, payload_files
+from race_lake.sources.payloads import land_payloads, parse_payloads, payload_files
 from race_lake.sql_definitions import definition
 from race_lake.storage.merge import merge_latest
 from race_lake.storage.warehouse import BUCKETS_SETTING, Table, Warehouse
@@ -193,6 +195,42 @@ def test_history_lands_in_tightly_packed_bundles(spark, season_dir, tmp_path):
     assert codecs(folder.read(spark)) == {"ZSTD"}
 
 
+def test_a_delivery_shuffles_blocks_instead_of_single_payloads(spark, season_dir, tmp_path, monkeypatch):
+    delivered = []
+    monkeypatch.setattr(DataFrameWriter, "json", lambda writer, *_, **__: delivered.append(writer._df))
+    land_payloads(History(spark, season_dir).payloads, WatchedFolder(str(tmp_path)))
+    assert [rows.count() for rows in delivered] == [RACES + 1]
+    assert shuffled_rows(delivered, "races") == 0
+    assert shuffled_rows(delivered, "block") == 1
+
+
+def test_a_delivery_of_many_files_keeps_the_order_of_scattered_loads(spark, tmp_path, monkeypatch):
+    # In the session's time zone the clocks go back between these two times.
+    times, names = ["2024-11-03T08:45", "2024-11-03T09:15"], [None, "", "Z", "a", "\uffee", "\U0001f3c1"]
+    arrivals = [(time, name, number) for time in times for name in names for number in range(-10, 10)]
+    loads = [
+        raw_row(number, time, {"total": place}) | {"file_name": name}
+        for place, (time, name, number) in enumerate(arrivals)
+    ]
+    scattered = records(spark, loads, schemas.RAW_RACE).repartition(2, "total").sortWithinPartitions(F.hash("total"))
+    monkeypatch.setattr("race_lake.sources.payloads._MOST_FILE_ROWS", 35)
+
+    land_payloads(scattered, WatchedFolder(str(tmp_path)))
+
+    landed = [path.read_bytes().splitlines() for path in sorted(tmp_path.rglob("*.json"))]
+    assert [json.loads(line)["total"] for lines in landed for line in lines] == list(range(len(loads)))
+    assert max(map(len, landed)) <= 35
+
+
+@pytest.mark.parametrize("batch_rows", [7, 10_000])
+def test_odd_and_repeated_payloads_survive_a_packed_sort(spark, messy_dir, batch_rows):
+    once, order = History(spark, messy_dir).payloads, schemas.ARRIVAL.names
+    payloads = once.union(once)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows)}):
+        assert sort_packed(payloads, order, 3).collect() == payloads.orderBy(*order).collect()
+        assert sort_packed(payloads.limit(0), order, 3).isEmpty()
+
+
 def test_an_export_shuffles_its_facts_once_per_dimension(spark, season_dir, written):
     assert jobs.export_results_wide(spark, season_dir).count() == RESULTS
     assert shuffled_rows(written.values(), "driver_Race_Points") <= 3 * RESULTS + FIELD
